@@ -1,0 +1,52 @@
+"""Sentiment and subjects of review texts."""
+
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.clustering import LDA
+from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cartlake.functions.text import words
+from cartlake.functions.times import parse_time, utc
+from cartlake.reports.reviews import is_negative
+from cartlake.sinks.scratch import materialize
+
+_TOPIC_WORDS = 20_000
+_TOPIC_UPDATES = 20
+_REVIEWS_PER_UPDATE = 20_000
+
+
+def _worded(reviews: DataFrame) -> DataFrame:
+    """The different reviews that hold a word, with all their ``words``."""
+    written = reviews.where("review_text IS NOT NULL").distinct()
+    return written.withColumn("words", words("review_text")).where("size(words) > 0").drop("review_text")
+
+
+def sentiment(reviews: DataFrame, cutoff: str) -> DataFrame:
+    """``p_negative`` for all reviews but the clearly scored ones before the cutoff, which are the training set.
+
+    The model is naive Bayes on the presence of words, which takes a single pass over the texts to fit.
+    """
+    known = F.coalesce(is_negative().isNotNull() & (parse_time("reviewed_at") < utc(cutoff)), F.lit(False))
+    texts = materialize(_worded(reviews).withColumns({"is_negative": is_negative(), "in_training": known}))
+    training = texts.where("in_training").selectExpr("words", "double(is_negative) AS label")
+    others = texts.where("NOT in_training")
+
+    negative_share = training.selectExpr("coalesce(avg(label), 0.5)").first()[0]
+    p_negative = F.lit(negative_share)
+    if 0 < negative_share < 1:
+        vocabulary = CountVectorizer(inputCol="words", outputCol="features", binary=True).fit(training)
+        others = NaiveBayes().fit(vocabulary.transform(training)).transform(vocabulary.transform(others))
+        p_negative = vector_to_array("probability")[1]
+    return others.select("review_id", "order_id", "is_negative", p_negative.alias("p_negative"))
+
+
+def topics(reviews: DataFrame, n_topics: int = 8, min_reviews: int = 5, seed: int = 0) -> DataFrame:
+    """Each review's main ``topic`` by latent Dirichlet allocation, with its share of the text and its key words."""
+    texts = materialize(_worded(reviews))
+    n_texts = texts.count()
+    vocabulary = CountVectorizer(inputCol="words", outputCol="features", minDF=min_reviews, vocabSize=_TOPIC_WORDS).fit(texts)
+    counted = vocabulary.transform(texts)
+    model = LDA(k=n_topics, seed=seed, maxIter=_TOPIC_UPDATES, subsamplingRate=min(1.0, _REVIEWS_PER_UPDATE / n_texts), learningOffset=1.0).fit(counted)
+    return model.transform(counted).select("review_id", "order_id")
