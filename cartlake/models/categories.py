@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions.amounts import positive
+from cartlake.operators.constants import collect_constant
 from cartlake.plans.entities import one_per_id
 from cartlake.sinks.scratch import materialize
 
@@ -18,7 +19,7 @@ def suggest_categories(products: DataFrame, held_out: Column, per_pass: int = CA
 
     The model is Gaussian naive Bayes on the logarithms of the measures, with one variance per measure so that
     rare categories are judged fairly. An unusable measure is simply left out of a product's score. Categories
-    are sent to the tasks in counted portions; any ordinary catalog needs one.
+    are sent to the tasks in portions of ``per_pass``; any ordinary catalog needs one.
     """
     catalog = one_per_id(products, "product_id").select(
         "product_id",
@@ -42,11 +43,10 @@ def suggest_categories(products: DataFrame, held_out: Column, per_pass: int = CA
         return F.struct(score.alias("score"), profile["category"].alias("category"))
 
     guesses = catalog.where("NOT in_training").withColumn("best", F.lit(None))
-    n_passes = max(-(-n_categories // per_pass), 1)
-    for number in range(n_passes):
-        portion = profiles.where(f"pmod(xxhash64(category), {n_passes}) = {number}")
-        best = F.array_max(F.transform(portion.agg(F.collect_list(F.struct("*"))).scalar(), scored))
-        guesses = (materialize(guesses) if number else guesses).withColumn("best", F.greatest("best", best))
+    for skipped in range(0, max(n_categories, 1), per_pass):
+        portion = collect_constant(profiles.orderBy("category").offset(skipped).limit(per_pass), per_pass)
+        best = F.greatest("best", F.array_max(F.transform(portion, scored)))
+        guesses = (materialize(guesses) if skipped else guesses).withColumn("best", best)
     return guesses.selectExpr("product_id", "known_category", "best.category AS predicted_category")
 
 

@@ -1,7 +1,7 @@
 """Sentiment and subjects of review texts."""
 
+import numpy as np
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -9,18 +9,27 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.text import words
 from cartlake.functions.times import parse_time, utc
+from cartlake.operators.constants import as_frame, constant_rows
 from cartlake.reports.reviews import is_negative
 from cartlake.sinks.scratch import materialize
 
-_TOPIC_WORDS = 20_000
-_TOPIC_UPDATES = 20
-_REVIEWS_PER_UPDATE = 20_000
+COMMON_WORDS = 1000
+
+_MIN_REVIEWS = 5
+_NEARBY_WORDS = 5
+_SEED_WORDS = 15
+_KEY_WORDS = 8
 
 
 def _worded(reviews: DataFrame) -> DataFrame:
-    """The different reviews that hold a word, with all their ``words``."""
+    """The different reviews that hold a word, with their different ``words`` in order of appearance."""
     written = reviews.where("review_text IS NOT NULL").distinct()
-    return written.withColumn("words", words("review_text")).where("size(words) > 0").drop("review_text")
+    worded = written.withColumn("words", F.array_distinct(words("review_text")))
+    return worded.where("size(words) > 0").drop("review_text")
+
+
+def _vectorizer() -> CountVectorizer:
+    return CountVectorizer(inputCol="words", outputCol="features")
 
 
 def sentiment(reviews: DataFrame, cutoff: str) -> DataFrame:
@@ -36,17 +45,78 @@ def sentiment(reviews: DataFrame, cutoff: str) -> DataFrame:
     negative_share = training.selectExpr("coalesce(avg(label), 0.5)").first()[0]
     p_negative = F.lit(negative_share)
     if 0 < negative_share < 1:
-        vocabulary = CountVectorizer(inputCol="words", outputCol="features", binary=True).fit(training)
+        vocabulary = _vectorizer().fit(training)
         others = NaiveBayes().fit(vocabulary.transform(training)).transform(vocabulary.transform(others))
         p_negative = vector_to_array("probability")[1]
     return others.select("review_id", "order_id", "is_negative", p_negative.alias("p_negative"))
 
 
-def topics(reviews: DataFrame, n_topics: int = 8, min_reviews: int = 5, seed: int = 0) -> DataFrame:
-    """Each review's main ``topic`` by latent Dirichlet allocation, with its share of the text and its key words."""
+def topics(reviews: DataFrame, n_topics: int = 8) -> DataFrame:
+    """Each review with a word, its main ``topic``, the probability of that, and the topic's key words.
+
+    Reviews are too short for a model that mixes topics within a text. Instead, groups of common words that keep
+    appearing together seed the topics, the reviews that hold seed words teach a naive Bayes model the rest of
+    the vocabulary, and that model assigns every review. Nothing is random, and the number of passes is fixed.
+    """
     texts = materialize(_worded(reviews))
-    n_texts = texts.count()
-    vocabulary = CountVectorizer(inputCol="words", outputCol="features", minDF=min_reviews, vocabSize=_TOPIC_WORDS).fit(texts)
-    counted = vocabulary.transform(texts)
-    model = LDA(k=n_topics, seed=seed, maxIter=_TOPIC_UPDATES, subsamplingRate=min(1.0, _REVIEWS_PER_UPDATE / n_texts), learningOffset=1.0).fit(counted)
-    return model.transform(counted).select("review_id", "order_id")
+    identity = ("review_id", "order_id", "review_score")
+    seeds = _seed_words(*_nearby_counts(texts), n_topics)
+    if not seeds:
+        return texts.selectExpr(*identity, "0 AS topic", "1D AS topic_probability", "'' AS topic_words")
+
+    votes = (f"struct(size(array_intersect(words, split('{' '.join(s)}', ' '))) AS n, {t}D AS label)" for t, s in enumerate(seeds))
+    seeded = texts.selectExpr("words", f"array_max(array({', '.join(votes)})) AS vote").where("vote.n > 0")
+    vocabulary = _vectorizer().setMinDF(_MIN_REVIEWS).fit(texts)
+    model = NaiveBayes().fit(vocabulary.transform(seeded).select("features", "vote.label"))
+    key_words = [" ".join(found) for found in _telling(np.exp(model.theta.toArray()), vocabulary.vocabulary, _KEY_WORDS)]
+    topic = F.col("prediction").cast("int")
+    return model.transform(vocabulary.transform(texts)).select(
+        *identity,
+        topic.alias("topic"),
+        F.array_max(vector_to_array("probability")).alias("topic_probability"),
+        F.get(F.lit(key_words), topic).alias("topic_words"),
+    )
+
+
+def _nearby_counts(texts: DataFrame) -> tuple[np.ndarray, list[str]]:
+    """How often any two of the ``COMMON_WORDS`` most used words stand close together, and those words."""
+    usage = texts.select(F.explode("words").alias("word")).groupBy("word").count().where(F.col("count") >= _MIN_REVIEWS)
+    common = [row.word for row in usage.orderBy(F.desc("count"), "word").take(COMMON_WORDS)]
+    numbered = constant_rows(({"word": word, "number": n} for n, word in enumerate(common)), "word string, number int")
+    numbers = as_frame(texts.sparkSession, numbered)
+    pairs = (
+        texts.selectExpr("words", "posexplode(words) AS (place, word)")
+        .selectExpr("word", f"explode(slice(words, place + 2, {_NEARBY_WORDS})) AS other")
+        .join(F.broadcast(numbers.toDF("word", "a")), "word")
+        .join(F.broadcast(numbers.toDF("other", "b")), "other")
+    )
+    first, second, n_times = (column.to_numpy() for column in pairs.groupBy("a", "b").count().toArrow().columns)
+    counts = np.zeros((len(common), len(common)))
+    counts[first, second] = n_times
+    return counts + counts.T, common
+
+
+def _seed_words(counts: np.ndarray, vocabulary: list[str], n_topics: int) -> list[list[str]]:
+    """The typical words of each topic, by the anchor word method (Arora and others, 2013).
+
+    In the leading eigenvectors of the counts, a word is a blend of the topics it serves. The words that stick
+    out farthest are taken as pure, one per topic, and all others are expressed in terms of them.
+    """
+    if not counts.any():
+        return []
+    scale = np.sqrt(np.maximum(counts.sum(axis=1), 1))
+    directions = np.linalg.eigh(counts / np.outer(scale, scale)).eigenvectors[:, -n_topics:]
+    anchors, unexplained = [], directions
+    for _ in range(directions.shape[1]):
+        anchors.append(np.linalg.norm(unexplained, axis=1).argmax())
+        axis = unexplained[anchors[-1]] / np.linalg.norm(unexplained[anchors[-1]])
+        unexplained = unexplained - np.outer(unexplained @ axis, axis)
+    blends = np.linalg.solve(directions[anchors].T, directions.T)
+    return _telling(np.maximum(blends, 1e-9) * scale, vocabulary, _SEED_WORDS)
+
+
+def _telling(usage: np.ndarray, vocabulary: list[str], n_words: int) -> list[list[str]]:
+    """For each topic, a row of ``usage``, the words that set it apart most from the average topic."""
+    shares = usage / usage.sum(axis=1, keepdims=True)
+    contrasts = shares * np.log(shares / shares.mean(axis=0))
+    return [[vocabulary[i] for i in np.lexsort((vocabulary, -row))[:n_words] if row[i] >= 0] for row in contrasts]

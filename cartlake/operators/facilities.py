@@ -1,11 +1,12 @@
 """Greedy choice of the sites that bring demand closest to a facility."""
 
-import math
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cartlake.functions.geo import AXES, EARTH_RADIUS_KM, arc_km, chord_km, length_km
+from cartlake.operators.constants import as_frame, collect_constant, constant_rows
 from cartlake.operators.joins import shuffle_partitions
 from cartlake.operators.spatial import cell_of
 from cartlake.sinks.scratch import materialize
@@ -15,7 +16,9 @@ SUMMARY_CELLS = 1024
 PAGE_SITES = 1024
 
 _CELL_SIZES_KM = tuple(2.0**power for power in range(13, -4, -1))
+_OCTANTS = 8
 _ROUNDING_KM = 1e-3
+_SITE = "site string, site_position struct<x double, y double, z double>"
 
 
 def choose_sites(
@@ -24,34 +27,39 @@ def choose_sites(
     n_sites: int,
     summary_cells: int = SUMMARY_CELLS,
     page_sites: int = PAGE_SITES,
-) -> list[tuple[str, float]]:
-    """Add ``n_sites`` times the candidate that gives the least mean distance; return each with that mean in km.
+) -> DataFrame:
+    """Add ``n_sites`` times the candidate that gives the least mean distance to the nearest chosen site.
 
-    ``demand`` has ``position`` and ``weight``, ``candidates`` has ``site`` and ``position``. Means within
-    ``TIE_KM`` of the least tie, and the least site wins.
+    ``demand`` has ``position`` and ``weight``, ``candidates`` has ``site`` and ``position``. The result has
+    ``site_number``, ``site`` and ``mean_km``. Means within ``TIE_KM`` of the least tie; the least site wins.
 
     The choice is exact, yet candidates are not compared with all demand. Each is first estimated against a
     summary of bounded size. Moving demand changes any mean distance by at most the mean move, so only
     candidates whose estimate is within that slack of the best need an exact mean; they get it page by page.
     """
     demand = materialize(demand.groupBy("position").agg(F.sum("weight").alias("weight")))
-    if demand.isEmpty():
-        return []
-    summary, slack = _summarize(demand, summary_cells)
     candidates = materialize(candidates.selectExpr("site", "position AS site_position"))
+    summary, slack = _summarize(demand, max(summary_cells, _OCTANTS))
     chosen: list[Row] = []
     while len(chosen) < n_sites:
-        served = _chord_to_nearest(chosen)
         remaining = candidates.where(~F.col("site").isin([row.site for row in chosen]))
-        estimates = materialize(_mean_km(remaining, summary.withColumn("served", served)))
-        winner = _exact_best(estimates, demand.withColumn("served", served), slack, page_sites)
-        if winner is None:
+        leaders: list[Row] = []
+        for page in _pages(_mean_km(remaining, summary, chosen), page_sites):
+            ceiling = min([page[0].km + slack, *(row.km for row in leaders)]) + slack + TIE_KM
+            contenders = [row.asDict(recursive=True) for row in page if row.km <= ceiling]
+            leaders += _mean_km(demand, constant_rows(contenders, _SITE), chosen).collect()
+            least = min(row.km for row in leaders)
+            leaders = [row for row in leaders if row.km <= least + TIE_KM]
+            if len(contenders) < len(page):
+                break
+        if not leaders:
             break
-        chosen.append(winner)
-    return [(row.site, row.km) for row in chosen]
+        chosen.append(min(leaders, key=lambda row: row.site))
+    records = ({"site_number": n, "site": row.site, "mean_km": row.km} for n, row in enumerate(chosen, start=1))
+    return as_frame(demand.sparkSession, constant_rows(records, "site_number int, site string, mean_km double"))
 
 
-def _summarize(demand: DataFrame, max_cells: int) -> tuple[DataFrame, float]:
+def _summarize(demand: DataFrame, max_cells: int) -> tuple[Column, float]:
     """Demand moved to the centers of mass of the finest grid with few cells, and a bound on the mean move."""
     sized = demand.select(F.explode(F.lit(list(_CELL_SIZES_KM))).alias("size"), "position")
     counts = sized.groupBy("size").agg(F.count_distinct(cell_of("position", "size"))).collect()
@@ -63,42 +71,31 @@ def _summarize(demand: DataFrame, max_cells: int) -> tuple[DataFrame, float]:
     on_surface = F.struct(*((F.col(axis) / depth).alias(axis) for axis in AXES))
     # How far a center of mass sinks below the surface gives the root mean square move, which bounds the mean.
     move = arc_km(EARTH_RADIUS_KM * F.sqrt(2 * F.abs(1 - depth)))
-    summary = materialize(cells.select(on_surface.alias("position"), "weight", move.alias("move")))
-    mean_move = summary.selectExpr("sum(weight * move) / sum(weight)").first()[0]
-    return summary.drop("move"), mean_move + _ROUNDING_KM
+    mean_move = cells.agg(F.sum(F.col("weight") * move) / F.sum("weight")).first()[0] or 0.0
+    return collect_constant(cells.select(on_surface.alias("position"), "weight"), max_cells), mean_move + _ROUNDING_KM
 
 
-def _chord_to_nearest(chosen: list[Row]) -> Column:
-    nearest = F.lit(math.inf)
+def _mean_km(spread: DataFrame, bounded: Column, chosen: list[Row]) -> DataFrame:
+    """Per site, the mean distance if it joined the chosen ones. Sites and demand can take either role."""
+    chords = [chord_km("position", "site_position")]
     for row in chosen:
-        offsets = [F.col(f"position.{axis}") - row.site_position[axis] for axis in AXES]
-        nearest = F.least(nearest, F.sqrt(sum(offset * offset for offset in offsets)))
-    return nearest
-
-
-def _mean_km(spread: DataFrame, bounded: DataFrame) -> DataFrame:
-    """The mean distance per site, of sites and demand in either role; ``bounded`` is sent to every task."""
-    packed = bounded.agg(F.collect_list(F.struct("*"))).scalar()
-    km = arc_km(F.least("served", chord_km("position", "site_position")))
+        fields = ", ".join(f"{row.site_position[axis]!r}D AS {axis}" for axis in AXES)
+        chords.append(chord_km("position", f"struct({fields})"))
+    km = arc_km(F.least(*chords) if chosen else chords[0])
     return (
         spread.repartition(shuffle_partitions(spread))
-        .select("*", F.inline(packed))
+        .select("*", F.inline(bounded))
         .groupBy("site", "site_position")
         .agg((F.sum(F.col("weight") * km) / F.sum("weight")).alias("km"))
     )
 
 
-def _exact_best(estimates: DataFrame, demand: DataFrame, slack: float, page_sites: int) -> Row | None:
-    """Measure the most promising sites until no estimate left could tie with the best exact mean."""
-    leaders: list[Row] = []
-    while lowest := estimates.select("km", "site").orderBy("km", "site").take(page_sites):
-        ceiling = min([lowest[0].km + slack, *(row.km for row in leaders)]) + slack + TIE_KM
-        last = max(row for row in lowest if row.km <= ceiling)
-        on_page = (F.col("km") < last.km) | ((F.col("km") == last.km) & (F.col("site") <= last.site))
-        leaders += _mean_km(demand, estimates.where(on_page).drop("km")).collect()
-        best = min(row.km for row in leaders)
-        leaders = [row for row in leaders if row.km <= best + TIE_KM]
-        if len(lowest) < page_sites or last != lowest[-1]:
-            break
-        estimates = materialize(estimates.where(~on_page & (F.col("km") <= best + slack + TIE_KM)))
-    return min(leaders, key=lambda row: row.site, default=None)
+def _pages(estimates: DataFrame, page_sites: int) -> Iterator[list[Row]]:
+    """The sites from the lowest estimate up, fetched only as far as they are asked for."""
+    rest = estimates
+    while page := rest.orderBy("km", "site").take(page_sites):
+        yield page
+        if len(page) < page_sites:
+            return
+        km, site = page[-1].km, page[-1].site
+        rest = materialize(rest.where((F.col("km") > km) | ((F.col("km") == km) & (F.col("site") > site))))

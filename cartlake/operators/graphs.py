@@ -26,7 +26,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     renamings = []
     links = materialize(links.where("a != b").select("a", "b"))
-    for seed in count():
+    for number in count():
+        # Keeping a hash for two passes lets a hub first adopt its lowest neighbor's name and then spread it.
+        seed = f"'{number // 2}'"
         choices = both_directions(links).selectExpr(
             "node", f"IF(xxhash64({seed}, neighbor) < xxhash64({seed}, node), neighbor, node) AS choice"
         )
@@ -34,8 +36,9 @@ def connected_components(links: DataFrame) -> DataFrame:
             F.expr(f"min(struct(xxhash64({seed}, choice), choice)).choice").alias("component")
         )
         renamings.append(names)
-        renamed = lookup(lookup(links, names.toDF("a", "new_a"), "a"), names.toDF("b", "new_b"), "b")
-        ordered = renamed.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
+        for end in ("a", "b"):
+            links = lookup(links, names.toDF(end, f"new_{end}"), end, "inner")
+        ordered = links.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
         links = materialize(ordered.where("a != b").distinct())
         if links.isEmpty():
             break
@@ -70,23 +73,23 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -
     # An edge from each node to itself carries its score along, so that a step reads the scores only once.
     flows = materialize(shares.unionByName(strengths.selectExpr("node", "node AS neighbor", "0D AS share")))
 
-    scores = strengths.selectExpr("node", f"1 / {n_nodes} AS score", f"1 / {n_nodes} AS before")
-    mix = 1.0
-    for step in count(1):
-        scores = _pagerank_step(flows, scores, (1 - damping) / n_nodes, damping, mix)
-        mix = 1 / (1 - damping**2 * mix / (2 if step == 1 else 4))
-        if step % _STEPS_PER_TABLE == 0:
-            scores = materialize(scores)
-            if scores.where(f"abs(score - before) > {tolerance}D * score").isEmpty():
-                break
-    return strengths.join(scores, "node").select("node", "strength", "score")
-
-
-def _pagerank_step(flows: DataFrame, scores: DataFrame, base: float, damping: float, mix: float) -> DataFrame:
-    received = lookup(flows, scores, "node").groupBy("neighbor").agg(
-        F.expr("sum(score * share) AS inflow"),
-        F.expr("max(IF(node = neighbor, score, NULL)) AS score"),
-        F.expr("max(IF(node = neighbor, before, NULL)) AS before"),
+    scores = strengths.selectExpr("node", f"1 / {n_nodes} AS score", "double(NULL) AS before", "2D AS mix")
+    while True:
+        for _ in range(_STEPS_PER_TABLE):
+            scores = _pagerank_step(flows, scores, (1 - damping) / n_nodes, damping)
+        scores = materialize(scores)
+        if scores.where(f"abs(score - before) > {tolerance}D * score").isEmpty():
+            return strengths.join(scores, "node").select("node", "strength", "score")
+
+
+def _pagerank_step(flows: DataFrame, scores: DataFrame, base: float, damping: float) -> DataFrame:
+    """The weight ``mix`` travels as a column, so that all steps share one piece of generated code."""
+    own = (F.expr(f"max(IF(node = neighbor, {name}, NULL)) AS {name}") for name in ("score", "before", "mix"))
+    sent = lookup(flows, scores, "node", "inner")
+    received = sent.groupBy("neighbor").agg(F.expr(f"{base}D + {damping}D * sum(score * share) AS plain"), *own)
+    return received.selectExpr(
+        "neighbor AS node",
+        "coalesce(before + mix * (plain - before), plain) AS score",
+        "score AS before",
+        f"1 / (1 - {damping**2 / 4}D * mix) AS mix",
     )
-    score = f"before + {mix}D * ({base}D + {damping}D * inflow - before)"
-    return received.selectExpr("neighbor AS node", f"{score} AS score", "score AS before")

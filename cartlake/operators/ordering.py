@@ -8,8 +8,10 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from cartlake.functions import ColumnOrName
+from cartlake.functions import ColumnOrName, as_column
+from cartlake.operators.constants import as_frame, collect_constant
 from cartlake.operators.joins import shuffle_partitions
 from cartlake.sinks.scratch import materialize
 
@@ -43,19 +45,23 @@ def ordered_scan(
         return stored.withColumns(_windowed(keys, order, running, totals, neighbors)).drop("_all")
 
     n_cuts = min(-(-4 * n_rows // slice_rows), _SLICES_PER_PARTITION * shuffle_partitions(rows), MAX_SLICES)
-    placed = stored.withColumns({"_group": F.struct(*keys), "_place": F.struct(*keys, *order)})
+    group = F.struct(*keys).alias("_group")
+    place = F.struct(group, *(as_column(value).alias(f"_{number}") for number, value in enumerate(order)))
+    placed = stored.select("*", group, place.alias("_place"))
     cuts = _pick_cuts(placed, n_rows, n_cuts)
-    sliced = placed.withColumn("_slice", _slice_number(cuts, n_cuts))
-    in_cut_groups = sliced.join(F.broadcast(cuts.select("_group")), "_group", "left_semi")
-    handed = _hand_over(in_cut_groups, running, totals, neighbors)
+    slice_number = _slice_number(cuts, n_cuts)
+    cut_groups = as_frame(rows.sparkSession, cuts).select("_group")
+    in_cut_groups = placed.join(F.broadcast(cut_groups), "_group", "left_semi")
+    handed = _hand_over(in_cut_groups.withColumn("_slice", slice_number), running, totals, neighbors)
 
     completed = {name: F.col(name) + F.coalesce(f"_handed.{name}", F.lit(0)) for name in running}
     completed |= {name: F.coalesce(f"_handed.{name}", name) for name in totals}
     if neighbors:
         completed |= {name: F.coalesce(name, f"_handed.{name}") for name in ("previous", "following")}
     return (
-        sliced.withColumns(_windowed([*keys, "_slice"], order, running, totals, neighbors))
-        .withColumn("_group", F.struct(*keys))
+        placed.withColumn("_slice", slice_number)
+        .withColumns(_windowed([*keys, "_slice"], order, running, totals, neighbors))
+        .withColumn("_group", group)
         .join(F.broadcast(handed), ["_group", "_slice"], "left")
         .withColumns(completed)
         .drop("_all", "_group", "_place", "_slice", "_handed")
@@ -76,20 +82,19 @@ def _windowed(
     return columns
 
 
-def _pick_cuts(placed: DataFrame, n_rows: int, n_cuts: int) -> DataFrame:
-    """At most ``n_cuts`` rows, chosen by hash: a group gets cuts in proportion to its size, alike on any retry."""
+def _pick_cuts(placed: DataFrame, n_rows: int, n_cuts: int) -> Column:
+    """The sorted places of at most ``n_cuts`` random rows, so that a group gets cuts in step with its size."""
     draw = F.xxhash64("_place")
-    drawn = placed.where(F.pmod(draw, F.lit(max(n_rows // n_cuts, 1))) == 0)
-    return drawn.select("_group", "_place").orderBy(draw, "_place").limit(n_cuts)
+    drawn = placed.select("_place").where(F.pmod(draw, F.lit(max(n_rows // n_cuts, 1))) == 0)
+    return F.sort_array(collect_constant(drawn.orderBy(draw).limit(n_cuts).select("_place.*"), n_cuts))
 
 
-def _slice_number(cuts: DataFrame, n_cuts: int) -> Column:
+def _slice_number(cuts: Column, n_cuts: int) -> Column:
     """How many cuts lie at or before the row, by binary search."""
-    places = cuts.agg(F.sort_array(F.collect_list("_place"))).scalar()
     steps = F.lit([1 << bit for bit in reversed(range(n_cuts.bit_length()))])
 
     def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(places, passed + step - 1) <= F.col("_place"), passed + step).otherwise(passed)
+        return F.when(F.get(cuts, passed + step - 1) <= F.col("_place"), passed + step).otherwise(passed)
 
     return F.aggregate(steps, F.lit(0), advance)
 

@@ -1,6 +1,7 @@
 """The chain from uploaded CSV files to revenue per state."""
 
-from collections.abc import Callable, Mapping
+import logging
+from collections.abc import Collection, Mapping
 from functools import partial
 from uuid import uuid4
 
@@ -16,6 +17,10 @@ from cartlake.sinks.database import DatabaseTable
 from cartlake.sinks.table import Table
 from cartlake.sources.catalog import TABLE_BY_FILE
 
+log = logging.getLogger(__name__)
+
+STEPS = ("ingest_datalake", "ingest_bronze", "transform_silver", "aggregate_gold")
+
 
 class Lake:
     """The four layers under one storage root.
@@ -51,20 +56,23 @@ class Lake:
     def aggregate_gold(self) -> None:
         self.gold.overwrite(revenue_by_state(self.silver.read()))
 
-    def steps(self, uploads: DataFrame) -> dict[str, Callable[[], None]]:
-        return {
+    def journal(self, run_id: str) -> Journal:
+        return Journal(self._spark, f"{self._root}/runs/{run_id}")
+
+    def run(self, uploads: DataFrame | None, run_id: str | None = None, only: Collection[str] = STEPS) -> None:
+        """Run the steps in order, retrying a failed one once and stopping if it fails again.
+
+        The id of a stopped run resumes it at its first unfinished step; a new id starts from the beginning.
+        """
+        steps = {
             "ingest_datalake": partial(self.ingest_datalake, uploads),
             "ingest_bronze": self.ingest_bronze,
             "transform_silver": self.transform_silver,
             "aggregate_gold": self.aggregate_gold,
         }
-
-    def journal(self, run_id: str) -> Journal:
-        return Journal(self._spark, f"{self._root}/runs/{run_id}")
-
-    def run(self, uploads: DataFrame, run_id: str | None = None) -> None:
-        """Run all steps, retrying a failed one once. The id of a stopped run resumes it; a new id starts over."""
-        run_steps(self.steps(uploads), self.journal(run_id or uuid4().hex))
+        run_id = run_id or uuid4().hex
+        log.info("run %s in %s", run_id, self._root)
+        run_steps({name: steps[name] for name in sorted(only, key=STEPS.index)}, self.journal(run_id))
 
     def run_report(self, run_id: str) -> DataFrame:
         """Per step of a finished run: its attempts, its stored rows, and the revenue that silver and gold hold."""

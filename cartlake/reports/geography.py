@@ -10,7 +10,6 @@ from cartlake.operators.graphs import with_component_totals
 from cartlake.operators.joins import lookup
 from cartlake.operators.spatial import SiteGrid
 from cartlake.plans.entities import one_per_id, zip_positions
-from cartlake.session import small_frame
 from cartlake.sinks.scratch import materialize
 
 
@@ -88,5 +87,4 @@ def warehouse_sites(customers: DataFrame, sellers: DataFrame, geolocation: DataF
     positions = zip_positions(geolocation)
     candidates = _areas(sellers, "seller", positions).withColumnRenamed("zip_prefix", "site")
     chosen = choose_sites(_areas(customers, "customer", positions), candidates, n_sites)
-    numbered = [(number, site, km) for number, (site, km) in enumerate(chosen, start=1)]
-    return small_frame(customers.sparkSession, numbered, "site_number int, zip_prefix string, mean_km double")
+    return chosen.withColumnRenamed("site", "zip_prefix")

@@ -1,11 +1,10 @@
-"""Session defaults and small helpers around a session."""
+"""Session defaults, and running independent jobs side by side."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -32,9 +31,3 @@ def run_together(spark: SparkSession, jobs: Iterable[Callable[[], object]]) -> l
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [job.result() for job in running]
-
-
-def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A few rows as literals of the plan; ``createDataFrame`` would start Python workers to deliver them."""
-    structs = F.array(*(F.struct(*map(F.lit, row)) for row in rows))
-    return spark.range(0, 1, numPartitions=1).select(F.inline(structs.cast(f"array<struct<{schema}>>")))

@@ -91,7 +91,7 @@ class Table:
 
     def replace_partitions(self, rows: DataFrame, partitions: Sequence[str]) -> None:
         """Replace the named partitions by their share of the rows, emptying those that get none."""
-        chosen = F.col(self._partition_by).isin(list(partitions))
+        chosen = F.col(self._current()["partition_by"]).isin(list(partitions))
         self._write(rows.where(chosen), None, partitions=partitions)
 
     def compact(self) -> None:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cartlake.functions.times import utc
 from cartlake.operators.joins import lookup
 from cartlake.sinks.table import Batch, Table
 
@@ -66,7 +67,8 @@ def first_sightings(seen: Table, rows: DataFrame, time: str, batch: Batch) -> Da
     """
     fresh = rows.distinct()
     if seen.exists():
-        span = F.col(time).between(rows.agg(F.min(time)).scalar(), rows.agg(F.max(time)).scalar())
+        first, last = rows.selectExpr(f"string(min({time}))", f"string(max({time}))").first()
+        span = F.col(time).between(utc(first), utc(last))
         resent = lookup(seen.read().where(span), fresh, rows.columns, "left_semi", match_nulls=True)
         fresh = lookup(fresh, resent, rows.columns, "left_anti", match_nulls=True)
     seen.append(fresh, batch)
