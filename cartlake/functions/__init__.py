@@ -1,5 +1,7 @@
 """Column expressions. All of them run inside the JVM; none is a Python UDF."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,3 +10,8 @@ ColumnOrName = Column | str
 
 def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
+
+
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """The columns, each under its key."""
+    return [column.alias(name) for name, column in columns.items()]

@@ -2,13 +2,12 @@
 
 ``from_csv`` takes one record of a known width, whereas every uploaded file brings its own header. These
 expressions cut a file into records and a record into cells, so that columns can be bound by name afterwards.
+Each takes a column name or a SQL expression.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cartlake.functions import ColumnOrName, as_column
-
 # Cell texts that mean "no value": the defaults of pandas' CSV reader, which senders' tools follow.
 MISSING_WORDS = (
     "", "NA", "N/A", "n/a", "#NA", "#N/A", "#N/A N/A", "<NA>", "null", "NULL", "None",
@@ -18,37 +17,42 @@ MISSING_WORDS = (
 # Possessive quantifiers keep matching linear and off the call stack, however long a cell or record is.
 _QUOTED = r'(?:"(?:[^"]++|"")*+")?+'
 _CELL = _QUOTED + r"(?:[^,\r\n]++|\r(?!\n))*+"
-_RECORD = rf"(?!\A\uFEFF|\r?\n|\z){_CELL}(?:,{_CELL})*+"
+_LINE_WITHOUT_QUOTES = r'[^"\r\n]++(?=\r?\n)'
+_RECORD = rf"(?!\A\x{{FEFF}}|\r?\n|\z)(?:{_LINE_WITHOUT_QUOTES}|{_CELL}(?:,{_CELL})*+)"
 _NUMBER = r"^ *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 
 
-def records(content: ColumnOrName) -> Column:
+def records(content: str) -> Column:
     """The records of a file, header first, without byte-order mark, line ends and empty lines."""
-    return F.regexp_extract_all(content, F.lit(_RECORD), 0)
+    return F.expr(f"regexp_extract_all({content}, r'{_RECORD}', 0)")
 
 
-def first_record(content: ColumnOrName) -> Column:
-    """The header of a file, found without reading on; null if the file has no record."""
-    return F.regexp_substr(content, F.lit(_RECORD))
+def first_record(content: str) -> Column:
+    """The header of a file, found without reading on; empty if the file has no record."""
+    return F.expr(f"regexp_extract({content}, r'{_RECORD}', 0)")
 
 
-def cells(record: ColumnOrName) -> Column:
+def cells(record: str) -> Column:
     """The unquoted cells of a record."""
-    record = as_column(record)
-    written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_QUOTED}[^,]*+),"), 1)
-    return F.when(record.contains('"'), F.transform(written, _unquote)).otherwise(F.split(record, ","))
+    written = f"regexp_extract_all({record} || ',', r'({_QUOTED}[^,]*+),', 1)"
+    unquoted = """IF(cell LIKE '"%"', replace(substr(cell, 2, length(cell) - 2), '""', '"'), cell)"""
+    return F.expr(f"""IF(contains({record}, '"'), transform({written}, cell -> {unquoted}), split({record}, ','))""")
 
 
-def _unquote(cell: Column) -> Column:
-    inner = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
-    return F.when(cell.like('"%"'), inner).otherwise(cell)
+def cell_value(cell: str) -> Column:
+    """The cell verbatim, or null if it stands for a missing value."""
+    return F.expr(_value_of(cell))
 
 
-def cell_value(cell: Column) -> Column:
-    """The cell verbatim, or null if it stands for a missing value."""
-    return F.when(~cell.isin(*MISSING_WORDS), cell)
+def cell_values(row: str, places: str) -> Column:
+    """The ``cell_value`` at each of the places in a row of cells, counted from 0; null beyond the row's end."""
+    return F.expr(f"transform({places}, place -> {_value_of(f'get({row}, place)')})")
+
+
+def _value_of(cell: str) -> str:
+    return f"IF({cell} IN {MISSING_WORDS}, NULL, {cell})"
 
 
-def is_number(cell: ColumnOrName) -> Column:
+def is_number(cell: str) -> Column:
     """Whether the cell is a decimal number. A cast is laxer: it also takes ``Infinity`` and ``1d``."""
-    return as_column(cell).rlike(_NUMBER)
+    return F.expr(f"{cell} RLIKE r'{_NUMBER}'")

@@ -20,16 +20,20 @@ def utc(text: str) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
-def parse_time(text: ColumnOrName) -> Column:
-    """Read ISO time text, giving null for anything else instead of failing.
+def parse_time(column: str) -> Column:
+    """Read a column of ISO time text, giving null for anything else instead of failing.
 
     A year, month or date alone is its first midnight, and an offset is converted to UTC. The shape is checked
-    before casting because the cast alone would also accept text such as ``202301`` as a year.
+    before casting because the cast alone would also accept text such as ``202301`` as a year. A pattern costs
+    several times as much as the cast, so the two usual shapes are recognized by their length.
     """
-    text = as_column(text)
-    micros = F.unix_micros(text.try_cast("timestamp"))
-    return F.when(text.rlike(_WITHOUT_ZONE), text.try_cast("timestamp_ntz")).when(
-        text.rlike(_WITH_ZONE), F.timestamp_add("MICROSECOND", micros, utc("1970-01-01"))
+    usual = f"octet_length({column}) IN (10, 19) AND substr({column}, 5, 1) = '-' AND {column} >= '0001'"
+    return F.expr(
+        f"""CASE
+            WHEN {usual} OR {column} RLIKE r'{_WITHOUT_ZONE}' THEN try_cast({column} AS timestamp_ntz)
+            WHEN {column} RLIKE r'{_WITH_ZONE}'
+            THEN timestampadd(MICROSECOND, unix_micros(try_cast({column} AS timestamp)), TIMESTAMP_NTZ '1970-01-01')
+        END"""
     )
 
 

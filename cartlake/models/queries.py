@@ -4,60 +4,71 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.models import anomalies, categories, customers, delivery, forecast, recommendations, reviews
-from cartlake.plans.silver import fact_orders
+from cartlake.plans.silver import order_facts
+from cartlake.session import tuned
 from cartlake.sources.exports import read_sources, read_table, read_tables
 
 CUTOFF = "2024-10-01"
 
 
+@tuned
 def review_sentiment_model(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
     """Learn sentiment from scored review texts and score newer and unscored reviews."""
     return reviews.sentiment(read_table(spark, data_dir, "order_reviews"), cutoff)
 
 
+@tuned
 def review_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover the recurring subjects of review texts and assign each review to its main one."""
     return reviews.topics(read_table(spark, data_dir, "order_reviews"))
 
 
+@tuned
 def delivery_days_model(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
     """Predict at purchase how many days an order will take to arrive."""
     sellers, geolocation = read_tables(spark, data_dir, "sellers", "geolocation")
     return delivery.predict_days(read_sources(spark, data_dir), sellers, geolocation, cutoff)
 
 
+@tuned
 def late_delivery_risk(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
     """Estimate at purchase the risk that an order misses its promised day."""
     sellers, geolocation = read_tables(spark, data_dir, "sellers", "geolocation")
     return delivery.predict_lateness(read_sources(spark, data_dir), sellers, geolocation, cutoff)
 
 
+@tuned
 def product_category_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest categories from weight and size; products whose id ends in 0, 1 or 2 are held out as a check."""
     held_out = F.substring("product_id", -1, 1).isin("0", "1", "2")
     return categories.suggest_categories(read_table(spark, data_dir, "products"), held_out)
 
 
+@tuned
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster buyers into five segments by recency, frequency and spending."""
-    return customers.segments(fact_orders(read_sources(spark, data_dir)))
+    return customers.segments(order_facts(read_sources(spark, data_dir)))
 
 
+@tuned
 def repeat_purchase_propensity(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
     """Estimate which buyers will order again within 90 days."""
     return customers.repeat_propensity(read_table(spark, data_dir, "shop_orders"), cutoff)
 
 
+@tuned
 def product_recommendations(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
     """Recommend to every buyer ten products they have not bought."""
     return recommendations.recommend(*read_tables(spark, data_dir, "shop_orders", "order_items"), cutoff)
 
 
+@tuned
 def state_order_forecast(spark: SparkSession, data_dir: str, first_day: str = "2024-12-04") -> DataFrame:
     """Forecast each state's daily orders four weeks ahead and compare with what happened."""
     return forecast.forecast_orders(*read_tables(spark, data_dir, "shop_orders", "customers"), first_day)
 
 
+@tuned
 def suspicious_order_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank orders by how unusual their basket, payments and buyer history are."""
     tables = read_tables(spark, data_dir, "shop_orders", "order_items", "order_payments", "customers")

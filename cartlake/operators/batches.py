@@ -1,9 +1,11 @@
 """Cutting a stored table into the batches in which it arrived."""
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.functions.times import slot_of, utc
+from cartlake.functions.times import utc
 
 
 def arrived_before(arrival: str, cutoff: str) -> Column:
@@ -12,11 +14,14 @@ def arrived_before(arrival: str, cutoff: str) -> Column:
 
 
 def in_batches(rows: DataFrame, n_batches: int, arrival: str | None = None) -> list[DataFrame]:
-    """Split all rows into batches: equal spans of the ``arrival`` time, or by hash if the table records none."""
-    if arrival is None:
+    """Split all rows into batches of similar size: by ``arrival`` time, or by hash if the table records none."""
+    if arrival is None or n_batches == 1:
         number = F.pmod(F.xxhash64(*rows.columns), F.lit(n_batches))
-    else:
-        second = slot_of(arrival, 1)
-        first, last = (bound or 0 for bound in rows.agg(F.min(second), F.max(second)).first())
-        number = F.coalesce(F.floor((second - first) * n_batches / (last - first + 1)), F.lit(0))
-    return [rows.where(number == batch) for batch in range(n_batches)]
+        return [rows.where(number == batch) for batch in range(n_batches)]
+    fractions = [batch / n_batches for batch in range(1, n_batches)]
+    just_after = F.expr(f"{arrival} + INTERVAL 1 MICROSECOND")
+    (cutoffs,) = rows.select(F.percentile_approx(just_after, fractions).cast("array<string>")).first()
+    if cutoffs is None:
+        return in_batches(rows, n_batches)
+    arrived = [F.lit(False), *(arrived_before(arrival, cutoff) for cutoff in cutoffs), F.lit(True)]
+    return [rows.where(by_end & ~by_start) for by_start, by_end in pairwise(arrived)]

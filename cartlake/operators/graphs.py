@@ -1,13 +1,19 @@
 """Algorithms on undirected graphs, given as links between ``a`` and ``b``."""
 
-from itertools import count
+from collections.abc import Iterator
+from itertools import batched, count
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.operators.joins import lookup
 from cartlake.sinks.scratch import materialize
 
+# About a million links at Spark's default Arrow batch size.
+_BATCHES_IN_MEMORY = 100
 _STEPS_PER_TABLE = 8
 
 
@@ -21,27 +27,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Every ``node`` with a link to another, and its ``component``, named after one of the component's nodes.
 
     This is randomized contraction (Bögeholz, Brand and Todor, 2020). In each pass every node takes the name of
-    the neighbor, or itself, that hashes lowest. The graph shrinks by a constant factor per pass, so even a long
-    chain needs only logarithmically many, and a hub costs no more than a partial aggregate.
+    the lowest-hashing node that some task can connect it to. The graph shrinks by a constant factor per pass, so
+    even a long chain needs only logarithmically many, and a hub costs no more than a partial aggregate.
     """
     renamings = []
-    links = materialize(links.where("a != b").select("a", "b"))
-    for number in count():
-        # Keeping a hash for two passes lets a hub first adopt its lowest neighbor's name and then spread it.
-        seed = f"'{number // 2}'"
-        choices = both_directions(links).selectExpr(
-            "node", f"IF(xxhash64({seed}, neighbor) < xxhash64({seed}, node), neighbor, node) AS choice"
-        )
-        names = choices.groupBy("node").agg(
-            F.expr(f"min(struct(xxhash64({seed}, choice), choice)).choice").alias("component")
-        )
-        renamings.append(names)
-        for end in ("a", "b"):
-            links = lookup(links, names.toDF(end, f"new_{end}"), end, "inner")
-        ordered = links.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
-        links = materialize(ordered.where("a != b").distinct())
-        if links.isEmpty():
+    for seed in count():
+        stars = materialize(_stars_within_tasks(links.where("a != b"), seed))
+        if renamings and stars.isEmpty():
             break
+        names = stars.groupBy("node").agg(F.expr(f"min(struct(xxhash64('{seed}', root), root)).root AS component"))
+        renamings.append(names)
+        renamed = lookup(lookup(stars, names.toDF("node", "a"), "node"), names.toDF("root", "b"), "root")
+        links = renamed.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
     components = renamings.pop()
     for names in reversed(renamings):
@@ -50,6 +47,29 @@ def connected_components(links: DataFrame) -> DataFrame:
     return components
 
 
+def _stars_within_tasks(links: DataFrame, seed: int) -> DataFrame:
+    """Replace each bounded portion of the links by stars: every ``node`` with the lowest ``root`` it reaches."""
+
+    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for portion in batched(batches, _BATCHES_IN_MEMORY):
+            table = pa.Table.from_batches(portion)
+            ends = pa.chunked_array(table["a"].chunks + table["b"].chunks)
+            hashes = np.concatenate([table["hash_a"].to_numpy(), table["hash_b"].to_numpy()])
+            nodes = pc.unique(ends.take(np.argsort(hashes)))
+            a, b = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
+            root = np.arange(len(nodes))
+            while (apart := root[a] != root[b]).any():
+                a, b = root[a[apart]], root[b[apart]]
+                np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+                while (root != root[root]).any():
+                    root = root[root]
+            yield pa.record_batch({"node": nodes, "root": nodes.take(root)})
+
+    hashed = links.selectExpr("a", "b", f"xxhash64('{seed}', a) AS hash_a", f"xxhash64('{seed}', b) AS hash_b")
+    kind = dict(links.dtypes)["a"]
+    return hashed.mapInArrow(to_stars, f"node {kind}, root {kind}")
+
+
 def with_component_totals(nodes: DataFrame, links: DataFrame, *aggregates: Column) -> DataFrame:
     """Each row of ``nodes`` with aggregates over its connected component; a node without links is its own."""
     labeled = nodes.join(connected_components(links), "node", "left")
@@ -67,28 +87,32 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -
     if not 0 < damping < 1 or tolerance < 1e-12:
         raise ValueError("damping must lie between 0 and 1, and tolerance must be at least 1e-12")
     edges = both_directions(materialize(links))
-    strengths = materialize(edges.groupBy("node").agg(F.sum("weight").alias("strength")))
-    n_nodes = max(strengths.count(), 1)
-    shares = lookup(edges, strengths, "node").selectExpr("node", "neighbor", "weight / strength AS share")
+    strengths = edges.groupBy("node").agg(F.sum("weight").alias("strength"))
+    # Numbers are cheaper than names to shuffle and to aggregate by in every step.
+    nodes = materialize(strengths.withColumn("source", F.monotonically_increasing_id()))
+    n_nodes = max(nodes.count(), 1)
+    targets = nodes.selectExpr("node AS neighbor", "source AS target")
+    numbered = lookup(lookup(edges, nodes, "node"), targets, "neighbor")
+    shares = numbered.selectExpr("source", "target", "weight / strength AS share")
     # An edge from each node to itself carries its score along, so that a step reads the scores only once.
-    flows = materialize(shares.unionByName(strengths.selectExpr("node", "node AS neighbor", "0D AS share")))
+    flows = materialize(shares.unionByName(nodes.selectExpr("source", "source AS target", "0D AS share")))
 
-    scores = strengths.selectExpr("node", f"1 / {n_nodes} AS score", "double(NULL) AS before", "2D AS mix")
+    scores = nodes.selectExpr("source", f"1 / {n_nodes} AS score", "double(NULL) AS before", "2D AS mix")
     while True:
         for _ in range(_STEPS_PER_TABLE):
             scores = _pagerank_step(flows, scores, (1 - damping) / n_nodes, damping)
         scores = materialize(scores)
         if scores.where(f"abs(score - before) > {tolerance}D * score").isEmpty():
-            return strengths.join(scores, "node").select("node", "strength", "score")
+            return nodes.join(scores, "source").select("node", "strength", "score")
 
 
 def _pagerank_step(flows: DataFrame, scores: DataFrame, base: float, damping: float) -> DataFrame:
     """The weight ``mix`` travels as a column, so that all steps share one piece of generated code."""
-    own = (F.expr(f"max(IF(node = neighbor, {name}, NULL)) AS {name}") for name in ("score", "before", "mix"))
-    sent = lookup(flows, scores, "node", "inner")
-    received = sent.groupBy("neighbor").agg(F.expr(f"{base}D + {damping}D * sum(score * share) AS plain"), *own)
+    own = (F.expr(f"max(IF(source = target, {name}, NULL)) AS {name}") for name in ("score", "before", "mix"))
+    sent = lookup(flows, scores, "source", "inner")
+    received = sent.groupBy("target").agg(F.expr(f"{base}D + {damping}D * sum(score * share) AS plain"), *own)
     return received.selectExpr(
-        "neighbor AS node",
+        "target AS source",
         "coalesce(before + mix * (plain - before), plain) AS score",
         "score AS before",
         f"1 / (1 - {damping**2 / 4}D * mix) AS mix",

@@ -6,8 +6,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_ALWAYS_SPLIT = "spark.sql.adaptive.forceOptimizeSkewedJoin"
-
 
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -26,12 +24,8 @@ def lookup(
     Spark broadcasts the table if it finds it small. Otherwise adaptive execution splits the partitions of hot
     keys, but only when both sides come straight from a shuffle, and a table that is already partitioned by the
     key does not. Passing its keys through an identity expression gives it that shuffle, and costs nothing when
-    it is broadcast. Splitting is also switched on for joins whose partitioning a later step could have reused,
-    unless the session has its own setting.
+    it is broadcast.
     """
-    conf = rows.sparkSession.conf
-    if conf.get(_ALWAYS_SPLIT, None) is None:
-        conf.set(_ALWAYS_SPLIT, "true")
     keys = [on] if isinstance(on, str) else list(on)
     table = table.withColumns({key: F.expr(f"CASE WHEN `{key}` IS NOT NULL THEN `{key}` END") for key in keys})
     if not match_nulls:

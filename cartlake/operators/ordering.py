@@ -1,23 +1,28 @@
 """Running sums and neighboring rows in groups of any size.
 
-A window function gives each group to one task. Here a large group is cut into slices of consecutive rows, each
+A window function gives each group to one task. Here a hot group is cut into slices of consecutive rows, each
 slice gets its own window, and what a slice needs from the others is handed over in a small broadcast table.
 """
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from cartlake.functions import ColumnOrName, as_column
-from cartlake.operators.constants import as_frame, collect_constant
-from cartlake.operators.joins import shuffle_partitions
+from cartlake.operators.joins import lookup, shuffle_partitions
 from cartlake.sinks.scratch import materialize
 
-SLICE_ROWS = 20_000
-MAX_SLICES = 32_768
-_SLICES_PER_PARTITION = 16
+# A group of up to this many rows is never worth cutting.
+SMALL_GROUP = 50_000
+
+
+class _Request(NamedTuple):
+    order: Sequence[ColumnOrName]
+    running: Mapping[str, ColumnOrName]
+    totals: Mapping[str, ColumnOrName]
+    neighbors: Sequence[str]
 
 
 def ordered_scan(
@@ -28,88 +33,72 @@ def ordered_scan(
     running: Mapping[str, ColumnOrName] | None = None,
     totals: Mapping[str, ColumnOrName] | None = None,
     neighbors: Sequence[str] = (),
-    slice_rows: int = SLICE_ROWS,
+    small_group: int = SMALL_GROUP,
 ) -> DataFrame:
     """Add window results for the groups of ``keys``, each sorted ascending by ``order``.
 
     No two rows of a group may tie in ``order``. Without keys all rows form one group. ``running`` and ``totals``
     map new column names to non-null numbers, summed through the current row and over the whole group. The
     columns named in ``neighbors`` come back in the structs ``previous`` and ``following``, which are null at
-    the ends of a group. Groups are only cut if the largest is counted to have more than ``slice_rows`` rows.
+    the ends of a group.
+
+    A group is hot if it has more rows than the average shuffle partition, so there are fewer hot groups than
+    partitions.
     """
-    running, totals = dict(running or {}), dict(totals or {})
-    stored = materialize(rows if keys else rows.withColumn("_all", F.lit(True)))
-    keys = list(keys) or ["_all"]
-    n_rows, largest = stored.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
-    if not n_rows or largest <= slice_rows:
-        return stored.withColumns(_windowed(keys, order, running, totals, neighbors)).drop("_all")
-
-    n_cuts = min(-(-4 * n_rows // slice_rows), _SLICES_PER_PARTITION * shuffle_partitions(rows), MAX_SLICES)
-    group = F.struct(*keys).alias("_group")
-    place = F.struct(group, *(as_column(value).alias(f"_{number}") for number, value in enumerate(order)))
-    placed = stored.select("*", group, place.alias("_place"))
-    cuts = _pick_cuts(placed, n_rows, n_cuts)
-    slice_number = _slice_number(cuts, n_cuts)
-    cut_groups = as_frame(rows.sparkSession, cuts).select("_group")
-    in_cut_groups = placed.join(F.broadcast(cut_groups), "_group", "left_semi")
-    handed = _hand_over(in_cut_groups.withColumn("_slice", slice_number), running, totals, neighbors)
-
-    completed = {name: F.col(name) + F.coalesce(f"_handed.{name}", F.lit(0)) for name in running}
-    completed |= {name: F.coalesce(f"_handed.{name}", name) for name in totals}
-    if neighbors:
-        completed |= {name: F.coalesce(name, f"_handed.{name}") for name in ("previous", "following")}
-    return (
-        placed.withColumn("_slice", slice_number)
-        .withColumns(_windowed([*keys, "_slice"], order, running, totals, neighbors))
-        .withColumn("_group", group)
-        .join(F.broadcast(handed), ["_group", "_slice"], "left")
-        .withColumns(completed)
-        .drop("_all", "_group", "_place", "_slice", "_handed")
-    )
-
-
-def _windowed(
-    keys: list[str], order: Sequence[ColumnOrName], running: dict, totals: dict, neighbors: Sequence[str]
-) -> dict[str, Column]:
-    ordered = Window.partitionBy(*keys).orderBy(*order)
-    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    columns = {name: F.sum(value).over(so_far) for name, value in running.items()}
-    columns |= {name: F.sum(value).over(whole) for name, value in totals.items()}
-    if neighbors:
-        row = F.struct(*neighbors)
-        columns |= {"previous": F.lag(row).over(ordered), "following": F.lead(row).over(ordered)}
-    return columns
+    request = _Request(order, running or {}, totals or {}, neighbors)
+    if not keys:
+        return _scan_in_slices(rows.withColumn("_all", F.lit(True)), ["_all"], request).drop("_all")
+
+    rows = materialize(rows)
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
+    n_rows, largest = sizes.selectExpr("coalesce(sum(_size), 0)", "coalesce(max(_size), 0)").first()
+    fair_share = max(small_group, n_rows // shuffle_partitions(rows))
+    if largest <= fair_share:
+        return _scan(rows, keys, request)
 
+    hot_groups = F.broadcast(materialize(sizes.where(F.col("_size") > fair_share).drop("_size")))
+    hot, ordinary = (lookup(rows, hot_groups, keys, how, match_nulls=True) for how in ("left_semi", "left_anti"))
+    return _scan(ordinary, keys, request).unionByName(_scan_in_slices(hot, keys, request))
 
-def _pick_cuts(placed: DataFrame, n_rows: int, n_cuts: int) -> Column:
-    """The sorted places of at most ``n_cuts`` random rows, so that a group gets cuts in step with its size."""
-    draw = F.xxhash64("_place")
-    drawn = placed.select("_place").where(F.pmod(draw, F.lit(max(n_rows // n_cuts, 1))) == 0)
-    return F.sort_array(collect_constant(drawn.orderBy(draw).limit(n_cuts).select("_place.*"), n_cuts))
 
+def _scan(rows: DataFrame, keys: Sequence[str], request: _Request) -> DataFrame:
+    ordered = Window.partitionBy(*keys).orderBy(*request.order)
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    columns = {name: F.sum(value).over(so_far) for name, value in request.running.items()}
+    columns |= {name: F.sum(value).over(whole) for name, value in request.totals.items()}
+    if request.neighbors:
+        row = F.struct(*request.neighbors)
+        columns |= {"previous": F.lag(row).over(ordered), "following": F.lead(row).over(ordered)}
+    return rows.withColumns(columns)
 
-def _slice_number(cuts: Column, n_cuts: int) -> Column:
-    """How many cuts lie at or before the row, by binary search."""
-    steps = F.lit([1 << bit for bit in reversed(range(n_cuts.bit_length()))])
 
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) <= F.col("_place"), passed + step).otherwise(passed)
+def _scan_in_slices(rows: DataFrame, keys: Sequence[str], request: _Request) -> DataFrame:
+    """The slices are Spark's range partitions. They are written, since their bounds come from a random sample."""
+    sliced = materialize(rows.repartitionByRange(*keys, *request.order).withColumn("_slice", F.spark_partition_id()))
+    parts = [*keys, "_slice"]
+    within = _scan(sliced.repartitionById(shuffle_partitions(rows), "_slice"), parts, request)
 
-    return F.aggregate(steps, F.lit(0), advance)
+    completed = {name: F.expr(f"{name} + coalesce(_handed.{name}, 0)") for name in request.running}
+    completed |= {name: F.col(f"_handed.{name}") for name in request.totals}
+    if request.neighbors:
+        completed |= {name: F.coalesce(name, f"_handed.{name}") for name in ("previous", "following")}
+    handed = F.broadcast(_hand_over(sliced, keys, request))
+    return lookup(within, handed, parts, match_nulls=True).withColumns(completed).drop("_slice", "_handed")
 
 
-def _hand_over(sliced: DataFrame, running: dict, totals: dict, neighbors: Sequence[str]) -> DataFrame:
-    """What each slice of a cut group takes from the group's other slices: at most two rows per cut."""
-    summary = [F.sum(value).alias(name) for name, value in (running | totals).items()]
-    ordered = Window.partitionBy("_group").orderBy("_slice")
+def _hand_over(sliced: DataFrame, keys: Sequence[str], request: _Request) -> DataFrame:
+    """What each slice of a group takes from the group's other slices: one row per slice plus one per hot group."""
+    ordered = Window.partitionBy(*keys).orderBy("_slice")
     earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    handed = [F.sum(name).over(earlier).alias(name) for name in running]
-    handed += [F.sum(name).over(whole).alias(name) for name in totals]
-    if neighbors:
-        row = F.struct(*neighbors)
-        summary += [F.min_by(row, "_place").alias("_first"), F.max_by(row, "_place").alias("_last")]
+    summary = [F.sum(value).alias(name) for name, value in {**request.running, **request.totals}.items()]
+    handed = [F.sum(name).over(earlier).alias(name) for name in request.running]
+    handed += [F.sum(name).over(whole).alias(name) for name in request.totals]
+    if request.neighbors:
+        row = F.struct(*request.neighbors)
+        place = F.struct(*map(as_column, request.order))
+        summary += [F.min_by(row, place).alias("_first"), F.max_by(row, place).alias("_last")]
         handed += [F.lag("_last").over(ordered).alias("previous"), F.lead("_first").over(ordered).alias("following")]
-    slices = sliced.groupBy("_group", "_slice").agg(*summary)
-    return slices.select("_group", "_slice", F.struct(*handed).alias("_handed"))
+    slices = sliced.groupBy(*keys, "_slice").agg(*summary)
+    return slices.select(*keys, "_slice", F.struct(*handed).alias("_handed"))

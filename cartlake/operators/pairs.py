@@ -57,8 +57,7 @@ def _restore_withheld(meetings: DataFrame, withheld: DataFrame, in_large: DataFr
     """Of the two baskets withheld from a pair's items, only the smaller can hold the other item too."""
     for side in ("a", "b"):
         meetings = lookup(meetings, withheld.toDF(side, f"largest_{side}"), side)
-    suspects = meetings.selectExpr(
-        "a", "b", "n_both", "least(largest_a, largest_b).basket AS basket", "IF(largest_a <= largest_b, b, a) AS item"
-    )
+    other_item = "CASE WHEN largest_a <= largest_b THEN b WHEN largest_b < largest_a THEN a END AS item"
+    suspects = meetings.selectExpr("a", "b", "n_both", "least(largest_a, largest_b).basket AS basket", other_item)
     found = lookup(suspects, in_large.selectExpr("basket", "item", "1 AS missed"), ["basket", "item"])
     return found.selectExpr("a", "b", "n_both + coalesce(missed, 0) AS n_both")

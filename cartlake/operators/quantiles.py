@@ -11,10 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.operators.ordering import ordered_scan
+from cartlake.operators.ordering import SMALL_GROUP, ordered_scan
 
 
-def ranked_values(rows: DataFrame, keys: Sequence[str], column: str, *aggregates: Column) -> DataFrame:
+def ranked_values(
+    rows: DataFrame, keys: Sequence[str], column: str, *aggregates: Column, small_group: int = SMALL_GROUP
+) -> DataFrame:
     """One row per group and different non-null ``value``, with any further aggregates over its rows.
 
     ``copies`` counts the rows with that value, ``last_rank`` those with at most that value, and ``group_size``
@@ -22,7 +24,14 @@ def ranked_values(rows: DataFrame, keys: Sequence[str], column: str, *aggregates
     """
     present = rows.where(F.col(column).isNotNull())
     counted = present.groupBy(*keys, F.col(column).alias("value")).agg(F.count("*").alias("copies"), *aggregates)
-    return ordered_scan(counted, keys, ["value"], running={"last_rank": "copies"}, totals={"group_size": "copies"})
+    running, totals = {"last_rank": "copies"}, {"group_size": "copies"}
+    return ordered_scan(counted, keys, ["value"], running=running, totals=totals, small_group=small_group)
+
+
+def ranked_rows(rows: DataFrame, keys: Sequence[str], tie_breaker: str) -> DataFrame:
+    """Like ``ranked_values`` for rows with a non-null ``value`` that rarely repeats; it saves counting copies."""
+    one = F.lit(1)
+    return ordered_scan(rows, keys, ["value", tie_breaker], running={"last_rank": one}, totals={"group_size": one})
 
 
 def nearest_rank(percent: int) -> Column:

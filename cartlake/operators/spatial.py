@@ -29,7 +29,8 @@ def cell_of(position: str, size: float | str) -> Column:
 class SiteGrid:
     """Sites, given as rows of ``site`` (an id), ``position`` and ``weight``, summarized per cell.
 
-    Searches take points with a ``position`` and keep their other columns.
+    Searches take points with a ``position`` and keep their other columns. They deal the points out over all
+    tasks first, because a point is far more work than its size lets Spark expect.
     """
 
     def __init__(self, sites: DataFrame, fan_out: int = FAN_OUT):
@@ -61,7 +62,7 @@ class SiteGrid:
         bundle = F.coalesce("bundle", F.when(settled, F.struct("site", "weight")))
         matters = F.col("bundle").isNotNull() | (F.col("low").isNotNull() & (length_km(_NEAREST_CORNER) <= reach))
 
-        found = self._start(points).withColumn("bundle", F.lit(None))
+        found = self._start(points.repartition(shuffle_partitions(points))).withColumn("bundle", F.lit(None))
         for above, size in zip(self._sizes, self._sizes[1:]):
             opened = lookup(found, self._level(above, size), "parent").where(matters).withColumn("bundle", bundle)
             found = opened.selectExpr(*points.columns, "bundle", "IF(bundle IS NULL, cell, NULL) AS parent")

@@ -8,7 +8,7 @@ from cartlake.sinks.table import Table
 from cartlake.sources.catalog import DECLARED_TYPES, SOURCES, Source, SourceTables
 from cartlake.sources.uploads import newest_files
 
-LARGE_FILE_BYTES = 16 << 20
+LARGE_FILE_BYTES = 4 << 20
 
 _REJECTED = "rejected"
 _FILES = "files"
@@ -78,46 +78,48 @@ def parse_files(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> D
     that is neither missing nor a number. Small files are parsed where they are read. The records of a large
     file are dealt out first, so that it does not keep one task busy.
     """
-    is_large = F.col("n_bytes") > large_file_bytes
-    records = _records(files.where(~is_large)).unionByName(_records(files.where(is_large)).hint("rebalance"))
-    split = records.withColumn("cells", F.when(F.col("record_number") > 0, csv_text.cells("record")))
-    cleaned = split.withColumn("values", F.transform("cells", csv_text.cell_value))
-    bound = cleaned.selectExpr("*", *(f"get(values, places.{name}) AS {name}" for name in DECLARED_TYPES))
-
-    amount = F.coalesce(*_AMOUNTS)
-    reason = F.when(F.size("cells") > F.col("width"), "extra_cells").when(~csv_text.is_number(amount), "bad_amount")
-    judged = bound.withColumns({"reason": reason, "amount": amount})
-    return judged.selectExpr(
+    headed = _with_layout(files)
+    small, large = (
+        headed.where(size).selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (record_number, record)")
+        for size in (f"n_bytes <= {large_file_bytes}", f"n_bytes > {large_file_bytes}")
+    )
+    # The header, or the single null of an empty file, keeps no cells and becomes the row that lists the file.
+    records = small.union(large.hint("rebalance"))
+    split = records.withColumn("cells", csv_text.cells("IF(record_number > 0, record, NULL)"))
+    bound = split.withColumns(
+        {name: csv_text.cell_value(f"get(cells, places.{name})") for name in DECLARED_TYPES}
+        | {"other_values": csv_text.cell_values("cells", "other_places")}
+    )
+
+    amount = f"coalesce({', '.join(_AMOUNTS)})"
+    reason = F.when(F.expr("size(cells) > width"), "extra_cells").when(~csv_text.is_number(amount), "bad_amount")
+    section = f"CASE WHEN cells IS NULL THEN '{_FILES}' WHEN reason IS NULL THEN table_name ELSE '{_REJECTED}' END"
+    return bound.withColumn("reason", reason).selectExpr(
         "file_name",
         "upload_id",
         "table_name",
         "bigint(record_number) AS record_number",
         *(f"CAST(IF(reason IS NULL, {name}, NULL) AS {kind}) AS {name}" for name, kind in DECLARED_TYPES.items()),
-        "map_from_arrays(other_names, transform(other_places, place -> get(values, place))) AS undeclared",
+        "IF(cells IS NULL, NULL, map_from_arrays(other_names, other_values)) AS undeclared",
         "reason",
-        "IF(reason = 'bad_amount', amount, NULL) AS bad_value",
+        f"IF(reason = 'bad_amount', {amount}, NULL) AS bad_value",
         "IF(reason IS NULL, NULL, cells) AS cells",
-        f"CASE WHEN cells IS NULL THEN '{_FILES}' WHEN reason IS NULL THEN table_name ELSE '{_REJECTED}' END"
-        " AS section",
+        f"{section} AS section",
     )
 
 
-def _records(files: DataFrame) -> DataFrame:
-    """Each record with what its file's header says; the header is record 0, and an empty file gives one row."""
-    cut = files.select("file_name", "upload_id", "table_name", csv_text.records("content").alias("records"))
-    headed = cut.withColumns({"header": csv_text.cells(F.get("records", 0)), "declared": declared_columns()})
+def _with_layout(files: DataFrame) -> DataFrame:
+    """Each file's ``records`` and what its header says: its ``width`` and where, from 0, each column stands."""
+    cut = files.select("file_name", "upload_id", "table_name", "n_bytes", csv_text.records("content").alias("records"))
+    headed = cut.withColumns({"header": csv_text.cells("get(records, 0)"), "declared": declared_columns()})
     places = ", ".join(
         f"IF(array_contains(declared, '{name}'), int(array_position(header, '{name}')) - 1, -1) AS {name}"
         for name in DECLARED_TYPES
     )
-    described = headed.selectExpr(
-        "file_name",
-        "upload_id",
-        "table_name",
-        "records",
+    return headed.selectExpr(
+        "* EXCEPT (header, declared)",
         "size(header) AS width",
         f"struct({places}) AS places",
         "array_except(header, declared) AS other_names",
         "transform(array_except(header, declared), name -> int(array_position(header, name)) - 1) AS other_places",
     )
-    return described.selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (record_number, record)")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.geo import position
 from cartlake.functions.times import parse_time
-from cartlake.operators.quantiles import interpolated, ranked_values
+from cartlake.operators.quantiles import interpolated, ranked_rows
 from cartlake.sinks.scratch import materialize
 
 
@@ -45,8 +45,10 @@ def zip_centers(geolocation: DataFrame) -> DataFrame:
         "zip_prefix IS NOT NULL AND abs(latitude) <= 90 AND abs(longitude) <= 180"
         " AND NOT (latitude = 0 AND longitude = 0)"
     )
-    coordinates = points.distinct().selectExpr("zip_prefix", "posexplode(array(latitude, longitude)) AS (axis, value)")
-    ranked = ranked_values(coordinates, ["zip_prefix", "axis"], "value")
+    coordinates = points.distinct().selectExpr(
+        "zip_prefix", "stack(2, 0, latitude, longitude, 1, longitude, latitude) AS (axis, value, other)"
+    )
+    ranked = ranked_rows(coordinates, ["zip_prefix", "axis"], "other")
     medians = ranked.groupBy("zip_prefix", "axis", "group_size").agg(interpolated(50).alias("median"))
     return medians.groupBy("zip_prefix").agg(
         F.min_by("median", "axis").alias("latitude"),

@@ -15,6 +15,7 @@ from cartlake.operators.joins import lookup, union_all
 from cartlake.plans import changes, gold, silver
 from cartlake.plans.lake import Lake
 from cartlake.plans.raw import describe_objects
+from cartlake.session import tuned
 from cartlake.sinks.scratch import scratch_path
 from cartlake.sinks.table import Batch, Table
 from cartlake.sources.documents import DocumentStore
@@ -38,11 +39,13 @@ def _with_silver(spark: SparkSession, data_dir: str, root: str | None) -> Lake:
     return lake
 
 
+@tuned
 def land_raw_files(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Land the latest upload of every source file and list the stored objects with size and checksum."""
     return describe_objects(_landed(spark, data_dir, root).raw)
 
 
+@tuned
 def bronze_full_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Reload the five bronze tables from the landed files and return all their records."""
     lake = _landed(spark, data_dir, root)
@@ -50,6 +53,7 @@ def bronze_full_refresh(spark: SparkSession, data_dir: str, root: str | None = N
     return lake.bronze.tables().stacked()
 
 
+@tuned
 def bronze_rejected_records(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Load bronze and list the quarantined records with place and reason, for their senders to fix."""
     lake = _landed(spark, data_dir, root)
@@ -57,6 +61,7 @@ def bronze_rejected_records(spark: SparkSession, data_dir: str, root: str | None
     return lake.bronze.rejected().drop("cells")
 
 
+@tuned
 def bronze_document_scan(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store the source tables as schemaless documents and scan them back under the declared schemas."""
     store = DocumentStore(spark, f"{_root(spark, root)}/documents")
@@ -64,22 +69,26 @@ def bronze_document_scan(spark: SparkSession, data_dir: str, root: str | None =
     return store.scan().stacked()
 
 
+@tuned
 def payments_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the payments of every order, including orders that never reach silver."""
     return silver.payments_per_order(read_table(spark, data_dir, "order_payments"))
 
 
+@tuned
 def order_timestamp_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each order's purchase time text beside the time it is read as."""
     orders = read_table(spark, data_dir, "shop_orders")
     return silver.with_order_date(orders.select("order_id", "order_purchase_timestamp"))
 
 
+@tuned
 def silver_fact_orders(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Rebuild the silver fact table: every item with its order, product, customer and payment total."""
     return _with_silver(spark, data_dir, root).silver.read()
 
 
+@tuned
 def silver_order_summary(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Rebuild the silver order table, which has exactly one row per order and loses none to a missing match."""
     summary = Table(spark, f"{_root(spark, root)}/silver/order_summary")
@@ -87,6 +96,7 @@ def silver_order_summary(spark: SparkSession, data_dir: str, root: str | None =
     return summary.read()
 
 
+@tuned
 def gold_revenue_by_state(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store silver, total it by customer state and publish the totals in one commit."""
     lake = _with_silver(spark, data_dir, root)
@@ -94,6 +104,7 @@ def gold_revenue_by_state(spark: SparkSession, data_dir: str, root: str | None =
     return lake.gold.read()
 
 
+@tuned
 def gold_read_back(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Publish gold, then open it as a consumer would and read the five states with the most revenue."""
     lake = _with_silver(spark, data_dir, root)
@@ -101,6 +112,7 @@ def gold_read_back(spark: SparkSession, data_dir: str, root: str | None = None)
     return gold.read_back(Table(spark, lake.gold.path))
 
 
+@tuned
 def medallion_end_to_end(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Run landing, bronze, silver and gold, from uploaded CSV files to revenue per state."""
     lake = Lake(spark, _root(spark, root))
@@ -108,6 +120,7 @@ def medallion_end_to_end(spark: SparkSession, data_dir: str, root: str | None =
     return lake.gold.read()
 
 
+@tuned
 def medallion_rerun_replaces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what corrected files change: run the chain on first uploads, then again in place on all uploads."""
     uploads = read_table(spark, data_dir, "csv_uploads")
@@ -122,6 +135,7 @@ def medallion_rerun_replaces(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(outcomes)
 
 
+@tuned
 def orders_upsert(spark: SparkSession, data_dir: str, root: str | None = None, n_batches: int = 2) -> DataFrame:
     """Store the exported orders and merge the change log into them, batch by batch as it was received."""
     book = changes.OrderBook(Table(spark, f"{_root(spark, root)}/current/orders"))
@@ -131,11 +145,13 @@ def orders_upsert(spark: SparkSession, data_dir: str, root: str | None = None, n
     return book.current().select(*changes.ORDER_COLUMNS)
 
 
+@tuned
 def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the change log into the validity periods of each order's status."""
     return changes.status_history(read_table(spark, data_dir, "order_changes"))
 
 
+@tuned
 def silver_incremental_merge(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store silver, then bring it up to date with the change log by rebuilding only the changed orders."""
     root = _root(spark, root)
@@ -145,6 +161,7 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str, root: str | Non
     return facts.read()
 
 
+@tuned
 def gold_late_payment_merge(spark: SparkSession, data_dir: str, cutoff: str = "2024-12-01") -> DataFrame:
     """Publish gold as of a cutoff, fold in the payments loaded since, and show both totals per state."""
     tables = read_sources(spark, data_dir)
@@ -157,6 +174,7 @@ def gold_late_payment_merge(spark: SparkSession, data_dir: str, cutoff: str = "2
     return both.select("customer_state", "revenue_before", "total_revenue")
 
 
+@tuned
 def silver_month_backfill(
     spark: SparkSession,
     data_dir: str,

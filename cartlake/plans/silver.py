@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlake.functions import named
 from cartlake.functions.amounts import total
 from cartlake.functions.times import day_of, parse_time
 from cartlake.operators.joins import lookup, union_all
@@ -69,19 +70,41 @@ def fact_orders(tables: SourceTables) -> DataFrame:
     return enrich_items(tables.items, tables.products, context)
 
 
+def order_facts(tables: SourceTables) -> DataFrame:
+    """The fact table without its item columns; a row stands for ``fact_rows`` of the fact table's rows.
+
+    Reports that look at whole orders can take this in place of the fact table. Items are counted before they are
+    shuffled, in one aggregation with the payments, so nothing is joined to single items but their product.
+    """
+    bought = _items_of_known_products(tables).selectExpr("order_id", "true AS is_item")
+    paid = tables.payments.selectExpr("order_id", "false AS is_item", "payment_value")
+    totals = union_all([bought, paid]).groupBy("order_id").agg(
+        F.sum("payment_value").alias("payment_value"),
+        F.count_if("is_item").alias("fact_rows"),
+        F.expr("bool_or(is_item) AND bool_or(NOT is_item) AS has_both"),
+    )
+    dated = with_order_date(tables.orders).select("order_id", "customer_id", "order_date")
+    placed = dated.join(tables.customers.select(*CUSTOMERS.columns), "customer_id")
+    return lookup(placed, totals.where("has_both").drop("has_both"), "order_id", "inner")
+
+
 def fact_rows_per_order(tables: SourceTables) -> DataFrame:
     """How many ``fact_rows`` an order has under each ``customer_state`` once paid, without building them."""
-    known = tables.items.select("order_id", "product_id").join(tables.products.select("product_id"), "product_id")
-    units = known.groupBy("order_id").agg(F.count("*").alias("units"))
+    units = _items_of_known_products(tables).groupBy("order_id").agg(F.count("*").alias("units"))
     placed = tables.orders.select("order_id", "customer_id").join(tables.customers, "customer_id")
     counted = lookup(placed, units, "order_id", "inner")
     return counted.groupBy("order_id", "customer_state").agg(F.sum("units").alias("fact_rows"))
 
 
+def _items_of_known_products(tables: SourceTables) -> DataFrame:
+    return tables.items.select("order_id", "product_id").join(tables.products.select("product_id"), "product_id")
+
+
 def once_per_order(facts: DataFrame, *keys: str) -> DataFrame:
-    """Fact rows folded to one per order within the keys, with its ``payment_value`` and ``fact_rows``."""
+    """Fact rows, or ``order_facts``, folded to one per order within the keys, with their ``fact_rows``."""
+    fact_rows = F.sum("fact_rows") if "fact_rows" in facts.columns else F.count("*")
     return facts.groupBy(*keys, "order_id").agg(
-        F.max("payment_value").alias("payment_value"), F.count("*").alias("fact_rows")
+        F.max("payment_value").alias("payment_value"), fact_rows.alias("fact_rows")
     )
 
 
@@ -99,17 +122,19 @@ def monthly_facts(tables: SourceTables, months: Sequence[str] | None = None) ->
 
 def order_summary(tables: SourceTables) -> DataFrame:
     """Exactly one row per order, whether or not it has items, payments or a customer; repeated rows count once."""
-    bought = tables.items.distinct().selectExpr("order_id", "product_id", "price", "freight_value", "true AS is_item")
-    paid = unique_payments(tables.payments).selectExpr("order_id", "payment_value", "false AS is_item")
+    bought = tables.items.distinct().groupBy("order_id", "product_id").agg(
+        F.count("*").alias("units"), total("price").alias("price"), total("freight_value").alias("freight")
+    )
+    paid = unique_payments(tables.payments).selectExpr("order_id", "payment_value", "true AS is_payment")
     measures = {
-        "n_items": F.count_if("is_item"),
-        "n_products": F.count_distinct("product_id"),
-        "item_value": total("price"),
-        "freight_value": total("freight_value"),
-        "n_payments": F.count_if(~F.col("is_item")),
+        "n_items": F.sum("units"),
+        "n_products": F.count("product_id"),
+        "item_value": F.sum("price"),
+        "freight_value": F.sum("freight"),
+        "n_payments": F.count("is_payment"),
         "paid_value": total("payment_value"),
     }
-    amounts = union_all([bought, paid]).groupBy("order_id").agg(*(m.alias(name) for name, m in measures.items()))
+    amounts = union_all([bought, paid]).groupBy("order_id").agg(*named(measures))
     orders = lookup(unique_orders(tables.orders), one_per_id(tables.customers, "customer_id"), "customer_id")
     summary = orders.join(amounts, "order_id", "left").fillna(0, list(measures))
     return summary.select("order_id", "customer_id", "order_date", "customer_state", *measures)

@@ -13,6 +13,7 @@ from cartlake.plans.entities import with_order_times
 from cartlake.plans.silver import fact_rows_per_order, missing_as_nan, once_per_order
 from cartlake.sinks.scratch import materialize
 from cartlake.sources.catalog import SourceTables
+from cartlake.sources.uploads import newest_files
 
 TIMELINE_RULES = {
     "no_purchase_time": "order_date IS NULL",
@@ -23,11 +24,11 @@ TIMELINE_RULES = {
 }
 
 
-def header_drift(files: DataFrame) -> DataFrame:
-    """Per file, the declared columns that its header lacks and the other names it has."""
-    header = F.coalesce(csv_text.cells("first_record"), F.array())
-    headed = files.withColumn("first_record", csv_text.first_record("content"))
-    compared = headed.withColumns({"header": header, "declared": declared_columns()})
+def header_drift(uploads: DataFrame) -> DataFrame:
+    """Per file, the declared columns that the header of its latest upload lacks, and the other names it has."""
+    headers = newest_files(uploads.withColumn("content", csv_text.first_record("content")))
+    header = F.when(F.col("content") == "", F.array()).otherwise(csv_text.cells("content"))
+    compared = headers.withColumns({"header": header, "declared": declared_columns()})
     return compared.selectExpr(
         "file_name",
         "table_name",
@@ -105,6 +106,7 @@ def standard_cities(customers: DataFrame) -> DataFrame:
     counted = customers.groupBy("customer_state", "customer_city").agg(F.count("*").alias("n_rows"))
     spellings = materialize(counted.withColumn("city_key", spelling_key("customer_city")).where("city_key != ''"))
     city = ["customer_state", "city_key"]
-    standards = spellings.groupBy(*city).agg(F.expr("min(struct(-n_rows, customer_city)).customer_city AS standard_city"))
+    most_common = F.expr("min(struct(-n_rows, customer_city)).customer_city AS standard_city")
+    standards = spellings.groupBy(*city).agg(most_common)
     mapped = lookup(spellings, standards, city, match_nulls=True)
     return mapped.select("customer_state", "customer_city", "city_key", "standard_city", "n_rows")

@@ -2,55 +2,64 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlake.plans.silver import fact_orders
+from cartlake.plans.silver import order_facts
 from cartlake.quality import audits, explore, keys, sampling
+from cartlake.session import tuned
 from cartlake.sinks.scratch import scratch_path
 from cartlake.sinks.table import Table
 from cartlake.sources.catalog import ORDERS
 from cartlake.sources.exports import read_sources, read_sources_as_stored, read_table, read_tables
-from cartlake.sources.uploads import newest_files
 
 
+@tuned
 def explore_raw_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trial-join the five source tables with individual payments, null keys matching each other."""
     return explore.raw_merge(read_sources(spark, data_dir))
 
 
+@tuned
 def explore_table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows and columns of the source tables and of their trial join."""
     return explore.table_shapes(read_sources_as_stored(spark, data_dir))
 
 
+@tuned
 def explore_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every source column with its type, whether silver reads it, and how full and varied it is."""
     return explore.column_profile(read_sources_as_stored(spark, data_dir))
 
 
+@tuned
 def preview_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the same five orders every time, as the silver job reads them."""
     return explore.preview(read_table(spark, data_dir, ORDERS.export).select(*ORDERS.columns))
 
 
+@tuned
 def preview_raw_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the same five rows of the trial join every time."""
     return explore.preview(explore_raw_merge(spark, data_dir))
 
 
+@tuned
 def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the header of each file's latest upload against its table's declared columns."""
-    return audits.header_drift(newest_files(read_table(spark, data_dir, "csv_uploads")))
+    return audits.header_drift(read_table(spark, data_dir, "csv_uploads"))
 
 
+@tuned
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the repeated keys that multiply silver rows or inflate payment totals."""
     return keys.duplicate_keys(read_sources_as_stored(spark, data_dir))
 
 
+@tuned
 def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well the relationships between the source tables hold, in both directions."""
     return keys.orphans(read_sources(spark, data_dir))
 
 
+@tuned
 def silver_dropped_items(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Quarantine the items that silver's inner joins lose, each with its reason."""
     quarantine = Table(spark, f"{root or scratch_path(spark, 'lake')}/quarantine/dropped_items")
@@ -58,41 +67,49 @@ def silver_dropped_items(spark: SparkSession, data_dir: str, root: str | None =
     return quarantine.read()
 
 
+@tuned
 def silver_join_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the items through silver's four joins, counting the rows lost and multiplied so far."""
     return keys.join_funnel(read_sources(spark, data_dir))
 
 
+@tuned
 def revenue_missing_as_nan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which state totals missing payments spoil when they arrive as NaN."""
     return audits.missing_payment_impact(read_sources(spark, data_dir))
 
 
+@tuned
 def revenue_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per state how far gold is inflated by repeating an order's payment on each item."""
-    return audits.revenue_fanout(fact_orders(read_sources(spark, data_dir)))
+    return audits.revenue_fanout(order_facts(read_sources(spark, data_dir)))
 
 
+@tuned
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the orders whose payments disagree with what they cost."""
     return audits.reconcile_payments(*read_tables(spark, data_dir, "order_items", "order_payments"))
 
 
+@tuned
 def order_timeline_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the orders whose times and status contradict each other."""
     return audits.timeline_violations(read_table(spark, data_dir, "shop_orders"))
 
 
+@tuned
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag item prices far from the product's usual price, such as amounts keyed in cents."""
     return audits.price_outliers(read_table(spark, data_dir, "order_items"))
 
 
+@tuned
 def city_name_standardization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map the spellings of each city to one, so that reports by city don't split."""
     return audits.standard_cities(read_table(spark, data_dir, "customers"))
 
 
+@tuned
 def sample_linked_extract(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store a repeatable tenth of each state's customers with all their rows, and count those per customer."""
     tables = read_sources(spark, data_dir)

@@ -71,7 +71,8 @@ def delivery_zones(customers: DataFrame, geolocation: DataFrame, max_gap_km: flo
     areas = _areas(customers, "customer", zip_positions(geolocation))
     areas = materialize(areas.selectExpr("zip_prefix AS node", "position", "weight"))
     grid = SiteGrid(areas.withColumnRenamed("node", "site"))
-    links = grid.within(areas.select("node", "position"), max_gap_km, tight=True).selectExpr("node AS a", "site AS b")
+    bundles = grid.within(areas.select("node", "position"), max_gap_km, tight=True)
+    links = bundles.selectExpr("least(node, site) AS a", "greatest(node, site) AS b").distinct()
     zones = with_component_totals(
         areas.drop("position"),
         links,

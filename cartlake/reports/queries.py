@@ -7,8 +7,9 @@ from the stored table instead.
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.plans import entities
-from cartlake.plans.silver import fact_orders
+from cartlake.plans.silver import fact_orders, order_facts
 from cartlake.reports import baskets, customers, delivery, geography, products, revenue, reviews, sketches
+from cartlake.session import tuned
 from cartlake.sinks.scratch import scratch_path
 from cartlake.sinks.table import Table
 from cartlake.sources.exports import read_sources, read_table, read_tables
@@ -18,143 +19,175 @@ def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact_orders(read_sources(spark, data_dir))
 
 
+def _order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return order_facts(read_sources(spark, data_dir))
+
+
+@tuned
 def payment_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each order's payment over its products, so that revenue adds up without repetition."""
     return revenue.allocate_payments(_facts(spark, data_dir))
 
 
+@tuned
 def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report units, orders and item revenue per category, with its English name."""
     return revenue.by_category(_facts(spark, data_dir), read_table(spark, data_dir, "category_translation"))
 
 
+@tuned
 def revenue_geo_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report revenue, orders and buyers by city, by state and overall, counting each order once."""
-    return revenue.geo_rollup(_facts(spark, data_dir))
+    return revenue.geo_rollup(_order_facts(spark, data_dir))
 
 
+@tuned
 def monthly_state_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each state's monthly revenue against the month and the year before, with a running total."""
-    return revenue.monthly_growth(_facts(spark, data_dir))
+    return revenue.monthly_growth(_order_facts(spark, data_dir))
 
 
+@tuned
 def daily_revenue_trailing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each category's daily item revenue with trailing 7-day and 28-day totals."""
     return revenue.daily_trailing(_facts(spark, data_dir))
 
 
+@tuned
 def payment_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each month's payments side by side by type."""
     return revenue.payment_mix(read_table(spark, data_dir, "order_payments"))
 
 
+@tuned
 def order_value_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the exact distribution of order values in each state."""
-    return revenue.order_value_percentiles(_facts(spark, data_dir))
+    return revenue.order_value_percentiles(_order_facts(spark, data_dir))
 
 
+@tuned
 def top_products_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ten best-selling products of every state."""
     return products.top_by_state(_facts(spark, data_dir))
 
 
+@tuned
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all products by revenue and class them A, B or C by cumulative share."""
     return products.abc_classes(read_table(spark, data_dir, "order_items"))
 
 
+@tuned
 def category_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each category's monthly price movement on like-for-like products."""
     return products.price_index(_facts(spark, data_dir))
 
 
+@tuned
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the pairs of products that share at least two orders, with confidence and lift."""
     return baskets.bought_together(read_table(spark, data_dir, "order_items"))
 
 
+@tuned
 def copurchase_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group products that repeated joint purchases link, directly or through others."""
     return baskets.copurchase_groups(read_table(spark, data_dir, "order_items"))
 
 
+@tuned
 def product_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank products by their centrality in the network of joint purchases."""
     return baskets.product_pagerank(read_table(spark, data_dir, "order_items"))
 
 
+@tuned
 def frequent_category_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find all sets of categories, of any size, that are often bought in one order."""
     return baskets.frequent_category_sets(*read_tables(spark, data_dir, "order_items", "products"))
 
 
+@tuned
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every buyer on how recently, how often and how much they buy."""
-    return customers.rfm_scores(_facts(spark, data_dir))
+    return customers.rfm_scores(_order_facts(spark, data_dir))
 
 
+@tuned
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow monthly cohorts of new buyers through the months after their first order."""
     return customers.cohort_retention(read_table(spark, data_dir, "shop_orders"))
 
 
+@tuned
 def repeat_purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number each buyer's orders and give the time since their previous one."""
     return customers.purchase_gaps(read_table(spark, data_dir, "shop_orders"))
 
 
+@tuned
 def review_score_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how review scores fall as deliveries miss the promised day."""
     return reviews.score_by_delay(*read_tables(spark, data_dir, "shop_orders", "order_reviews"))
 
 
+@tuned
 def review_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the words that set negative reviews apart from positive ones."""
     return reviews.telling_terms(read_table(spark, data_dir, "order_reviews"))
 
 
+@tuned
 def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate every seller on sales, missed shipping deadlines and review scores."""
     tables = read_tables(spark, data_dir, "order_items", "shop_orders", "order_reviews", "sellers")
     return reviews.seller_scorecard(*tables)
 
 
+@tuned
 def delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report delivery speed and lateness by customer state and purchase month."""
     return delivery.performance(*read_tables(spark, data_dir, "shop_orders", "customers"))
 
 
+@tuned
 def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the open and the overdue orders of every state on every day."""
     return delivery.backlog(*read_tables(spark, data_dir, "shop_orders", "customers"))
 
 
+@tuned
 def zip_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce noisy address points to one robust location per zip prefix."""
     return entities.zip_centers(read_table(spark, data_dir, "geolocation"))
 
 
+@tuned
 def shipping_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report volume, distance and freight for every lane from seller state to customer state."""
     tables = read_tables(spark, data_dir, "order_items", "shop_orders", "customers", "sellers", "geolocation")
     return geography.shipping_lanes(*tables)
 
 
+@tuned
 def sellers_near_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find, for every area with customers, the nearest seller and the number of sellers within 50 km."""
     return geography.sellers_near_customers(*read_tables(spark, data_dir, "customers", "sellers", "geolocation"))
 
 
+@tuned
 def delivery_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge neighboring zip prefixes with customers into contiguous delivery zones."""
     return geography.delivery_zones(*read_tables(spark, data_dir, "customers", "geolocation"))
 
 
+@tuned
 def warehouse_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose five seller locations as warehouses that bring customers closest to one."""
     return geography.warehouse_sites(*read_tables(spark, data_dir, "customers", "sellers", "geolocation"))
 
 
+@tuned
 def approx_distinct_buyers(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store a sketch of the buyers of each category and month, and estimate all totals from the sketches."""
     stored = Table(spark, f"{root or scratch_path(spark, 'lake')}/gold/buyer_sketches")
@@ -162,11 +195,13 @@ def approx_distinct_buyers(spark: SparkSession, data_dir: str, root: str | None
     return sketches.distinct_buyers(stored.read())
 
 
+@tuned
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and upper price quantiles of every category."""
     return sketches.price_quantiles(*read_tables(spark, data_dir, "order_items", "products"))
 
 
+@tuned
 def approx_bestsellers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the products and sellers that dominate the item table, in bounded memory."""
     return sketches.hot_keys(read_table(spark, data_dir, "order_items"), ["product_id", "seller_id"])

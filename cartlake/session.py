@@ -1,18 +1,34 @@
-"""Session defaults, and running independent jobs side by side."""
+"""Session settings, and running independent Spark actions side by side.
+
+The settings affect speed and memory only: any session gives the same results.
+"""
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import wraps
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark import SparkConf, inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 
-DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+# Settings that a running session can take on.
+TUNING = {
+    # Split the join partitions of hot keys early, even if that costs a later step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Join by hash instead of sorting both sides once every partition of one side is measured to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # No row is too late for the streams, so their state outgrows the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# Settings that only a new session can take on.
+AT_START = {
+    # The default of 100 is less than one iterative job generates.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression costs several JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -21,13 +37,33 @@ DEFAULTS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the library's defaults. They only affect speed: any session gives the same results."""
-    builder = SparkSession.builder.appName("cartlake").config(map={**DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """A tuned session. ``settings`` take precedence over the library's own."""
+    conf = SparkConf().setAppName("cartlake").setAll(list((AT_START | dict(settings or {})).items()))
+    spark = SparkSession.builder.config(conf=conf.setMaster(master) if master else conf).getOrCreate()
+    tune(spark)
+    return spark
+
+
+def tune(spark: SparkSession) -> None:
+    """Apply those ``TUNING`` settings for which the session has no value of its own."""
+    for name, value in TUNING.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
+def tuned(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Mark a job that takes a session as its first argument; the session is tuned before the job runs."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *arguments, **options) -> DataFrame:
+        tune(spark)
+        return job(spark, *arguments, **options)
+
+    return run
 
 
-def run_together(spark: SparkSession, jobs: Iterable[Callable[[], object]]) -> list:
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:
     """Run independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
-        return [job.result() for job in running]
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]

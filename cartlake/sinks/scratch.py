@@ -1,13 +1,15 @@
 """Intermediate results, kept where they survive the loss of any executor."""
 
 import tempfile
-from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.sinks.folder import Folder
 
+# For each shared folder in use, the subfolder that this application made there.
+_own_folders: dict[str, str] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -24,16 +26,14 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-@cache
-def _own_folder(spark: SparkSession) -> str:
-    path = f"{shared_folder(spark).rstrip('/')}/cartlake-{uuid4().hex}"
-    Folder(spark, path).create_until_exit()
-    return path
-
-
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused location in the shared folder that lasts until the application ends."""
-    return f"{_own_folder(spark)}/{label}-{uuid4().hex}"
+    shared = shared_folder(spark).rstrip("/")
+    if shared not in _own_folders:
+        own = f"{shared}/cartlake-{uuid4().hex}"
+        Folder(spark, own).create_until_exit()
+        _own_folders[shared] = own
+    return f"{_own_folders[shared]}/{label}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -20,11 +20,13 @@ def read_csv_table(spark: SparkSession, path: str, source: Source, multiline: bo
     text = spark.read.csv(path, header=True, escape='"', multiLine=multiline, enforceSchema=False)
 
     def typed(name: str) -> Column:
-        value = cell_value(text[name]) if name in text.columns else F.lit(None).cast("string")
+        if name not in text.columns:
+            return F.lit(None).cast(DECLARED_TYPES[name])
+        value = cell_value(name)
         if DECLARED_TYPES[name] == "string":
             return value
         failure = F.raise_error(F.concat(F.lit(f"{source.name}.{name} is not a number: "), value))
-        return F.when(~is_number(value), failure).otherwise(value.cast("double"))
+        return F.when(value.isNotNull() & ~is_number(name), failure).otherwise(value.cast("double"))
 
     return text.select(*(typed(name).alias(name) for name in source.columns))
 

@@ -33,12 +33,21 @@ SCHEMAS = {
     "csv_uploads": "upload_id bigint, file_name string, uploaded_at timestamp_ntz, content string",
 }
 
+# For the exports that record it, the column that says when a row arrived.
+ARRIVAL_TIMES = {"csv_uploads": "uploaded_at", "order_payments": "loaded_at", "order_changes": "received_at"}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One export under its known schema, which spares Spark a job to discover it."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
+    """An export that is a folder, as a stream of the files that are put there, oldest first."""
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(f"{data_dir}/{name}.parquet")
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in names]
 

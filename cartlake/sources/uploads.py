@@ -2,10 +2,10 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartlake.operators.joins import lookup
+from cartlake.operators.joins import union_all
 from cartlake.sinks.folder import Folder
 from cartlake.sources.catalog import TABLE_BY_FILE
 
@@ -29,19 +29,16 @@ def newest_files(
 ) -> DataFrame:
     """The latest upload of every file of a source table, unless ``stored`` has that upload or a later one.
 
-    The winners are chosen from names and ids alone, so no content passes through an aggregation. The result has
-    ``file_name``, ``upload_id``, ``table_name``, ``n_bytes`` and ``content``.
+    The result has ``file_name``, ``upload_id``, ``table_name``, ``n_bytes`` and ``content``. Spark keeps only the
+    latest of each name in every task before the shuffle, so a name that is sent over and over is no hot key.
     """
     tables = F.create_map(*(F.lit(text) for pair in table_by_file.items() for text in pair))
-    files = uploads.select(
-        "file_name",
-        "upload_id",
-        F.try_element_at(tables, F.substring_index("file_name", "/", -1)).alias("table_name"),
-        F.octet_length("content").cast("long").alias("n_bytes"),
-        "content",
-    ).where("table_name IS NOT NULL")
-    winners = files.groupBy("file_name").agg(F.max("upload_id").alias("upload_id"))
+    named = uploads.withColumn("table_name", F.try_element_at(tables, F.substring_index("file_name", "/", -1)))
+    files = named.where("table_name IS NOT NULL").selectExpr(
+        "file_name", "upload_id", "table_name", "bigint(octet_length(content)) AS n_bytes", "content", "true AS is_new"
+    )
     if stored is not None:
-        known = stored.selectExpr("file_name", "upload_id AS stored_id")
-        winners = winners.join(known, "file_name", "left").where("stored_id IS NULL OR upload_id > stored_id")
-    return lookup(files, winners, ["file_name", "upload_id"], "left_semi")
+        files = union_all([files, stored.selectExpr("file_name", "upload_id", "false AS is_new")])
+    latest_first = Window.partitionBy("file_name").orderBy(F.desc("upload_id"), "is_new")
+    ranked = files.withColumn("place", F.row_number().over(latest_first))
+    return ranked.where("place = 1 AND is_new").drop("place", "is_new")

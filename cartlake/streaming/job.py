@@ -1,36 +1,43 @@
-"""What all streaming jobs share: starting, resuming, replaying history and dropping resent rows."""
+"""What all streaming jobs share: following exports as they grow, resuming, and replaying history."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
+from typing import ClassVar
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cartlake.functions.times import utc
-from cartlake.operators.joins import lookup
-from cartlake.sinks.table import Batch, Table
+from cartlake.operators.batches import in_batches
+from cartlake.session import run_together
+from cartlake.sinks.table import Batch
+from cartlake.sources.exports import ARRIVAL_TIMES, read_stream, read_table
 
 
 class StreamJob(ABC):
-    """Folds micro-batches into stored tables under ``root``, where it also saves its progress.
+    """Folds micro-batches into stored tables under a lake's ``root``, where it also saves its progress.
 
-    No row is ever too late for these jobs, so no watermark could release state. What they must remember is
-    therefore kept in tables, not in executor memory. After a stop Spark repeats the unfinished batch; ``apply``
-    makes that harmless by passing ``batch`` to every write that must not happen twice.
+    No row is ever too late for these jobs, so they set no watermark. After a stop Spark repeats the unfinished
+    batch. ``apply`` makes that harmless: it either replaces rows by key, or passes ``batch`` to the write.
     """
 
-    def __init__(self, root: str):
-        self.root = root
+    name: ClassVar[str]
+    # The exports that the job reads as streams, each with the columns it needs.
+    inputs: ClassVar[Mapping[str, Sequence[str]]]
+    output_mode: ClassVar[str] = "append"
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._spark = spark
+        self._home = f"{root}/streams/{self.name}"
 
     def events(self, *streams: DataFrame) -> DataFrame:
-        """The stream whose batches ``apply`` receives. Jobs with several inputs combine them here."""
+        """The stream whose batches ``apply`` receives. Stateful steps go here, as does combining inputs."""
         (stream,) = streams
         return stream
 
     @abstractmethod
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        """Fold one batch into the stored tables."""
+        """Fold one batch into the stored tables. After a stateful step it must read all rows, to save the state."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -39,37 +46,42 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Resume from the saved progress. Without an interval such as ``"1 minute"``, stop once caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.events(*streams).writeStream.option("checkpointLocation", f"{self.root}/progress")
-        return writer.foreachBatch(self._on_batch).trigger(**trigger).start()
+        return (
+            self.events(*streams)
+            .writeStream.outputMode(self.output_mode)
+            .option("checkpointLocation", f"{self._home}/progress")
+            .foreachBatch(self._on_batch)
+            .trigger(**trigger)
+            .start()
+        )
+
+    def follow(self, data_dir: str, every: str | None = None, files_per_batch: int = 1000) -> StreamingQuery:
+        """Read the exports in place, picking up the files that were added since the last run."""
+        streams = (
+            read_stream(self._spark, data_dir, name, files_per_batch).select(*columns)
+            for name, columns in self.inputs.items()
+        )
+        return self.start(*streams, every=every)
+
+    def backfill(self, data_dir: str, n_deliveries: int = 3) -> DataFrame:
+        """Replay finished exports, however they are cut into files, in order of arrival where they record one."""
+        feeds = []
+        for name, columns in self.inputs.items():
+            batches = in_batches(read_table(self._spark, data_dir, name), n_deliveries, ARRIVAL_TIMES.get(name))
+            feeds.append([batch.select(*columns) for batch in batches])
+        return self.replay(*feeds)
 
     def replay(self, *feeds: Sequence[DataFrame]) -> DataFrame:
-        """Backfill from history: deliver each feed's next batch as files, catch up, stop, and so on."""
-        inboxes = [f"{self.root}/inbox/{number}" for number in range(len(feeds))]
+        """Deliver each feed's next batch as files, catch up, stop, and so on; then return the result."""
+        inboxes = [f"{self._home}/inbox/{name}" for name in self.inputs]
         for delivery in zip(*feeds, strict=True):
-            streams = []
-            for rows, inbox in zip(delivery, inboxes):
-                rows.write.mode("append").parquet(inbox)
-                streams.append(rows.sparkSession.readStream.schema(rows.schema).parquet(inbox))
+            parcels = list(zip(delivery, inboxes, strict=True))
+            run_together(self._spark, [partial(rows.write.parquet, inbox, "append") for rows, inbox in parcels])
+            streams = (self._spark.readStream.schema(rows.schema).parquet(inbox) for rows, inbox in parcels)
             self.start(*streams).awaitTermination()
         return self.result()
 
     def _on_batch(self, rows: DataFrame, number: int) -> None:
         # The id lives in the saved progress: it survives restarts, and is new whenever numbering starts over.
-        feed = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        feed = self._spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         self.apply(rows, Batch(feed, number))
-
-
-def first_sightings(seen: Table, rows: DataFrame, time: str, batch: Batch) -> DataFrame:
-    """The different rows of the batch that no earlier batch held; they are added to ``seen``.
-
-    Copies agree in the non-null column ``time``, so only the batch's time span is read from the history, and
-    it is narrowed to the batch's rows before anything is subtracted. A repeated batch gets the same answer.
-    """
-    fresh = rows.distinct()
-    if seen.exists():
-        first, last = rows.selectExpr(f"string(min({time}))", f"string(max({time}))").first()
-        span = F.col(time).between(utc(first), utc(last))
-        resent = lookup(seen.read().where(span), fresh, rows.columns, "left_semi", match_nulls=True)
-        fresh = lookup(fresh, resent, rows.columns, "left_anti", match_nulls=True)
-    seen.append(fresh, batch)
-    return seen.last_appended()

@@ -7,15 +7,18 @@ from cartlake.plans.lake import Lake
 from cartlake.plans.silver import enrich_items, fact_rows_per_order, order_context
 from cartlake.sinks.scratch import materialize
 from cartlake.sinks.table import Batch
-from cartlake.sources.catalog import SourceTables
+from cartlake.sources.catalog import ITEMS, PAYMENTS, SourceTables
 from cartlake.streaming.job import StreamJob
 
 
 class BronzeIngest(StreamJob):
     """Loads a stream of uploads. A file's records are replaced only by those of a later upload of its name."""
 
+    name = "bronze_ingest"
+    inputs = {"csv_uploads": ("upload_id", "file_name", "content")}
+
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(f"{root}/streams/bronze_ingest")
+        super().__init__(spark, root)
         self.bronze = Lake(spark, root).bronze
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
@@ -28,8 +31,11 @@ class BronzeIngest(StreamJob):
 class SilverAppend(StreamJob):
     """Appends the fact rows of a stream of items. The order side is joined once, not for every batch."""
 
+    name = "silver_append"
+    inputs = {ITEMS.export: ITEMS.columns}
+
     def __init__(self, spark: SparkSession, root: str, tables: SourceTables):
-        super().__init__(f"{root}/streams/silver_append")
+        super().__init__(spark, root)
         self.silver = Lake(spark, root).silver
         self._products = tables.products
         self._context = materialize(order_context(tables.orders, tables.customers, tables.payments))
@@ -44,8 +50,11 @@ class SilverAppend(StreamJob):
 class GoldRevenue(StreamJob):
     """Adds a stream of payments to the revenue per state."""
 
+    name = "gold_revenue"
+    inputs = {PAYMENTS.export: PAYMENTS.columns}
+
     def __init__(self, spark: SparkSession, root: str, tables: SourceTables):
-        super().__init__(f"{root}/streams/gold_revenue")
+        super().__init__(spark, root)
         self.gold = Lake(spark, root).gold
         self._order_rows = materialize(fact_rows_per_order(tables))
 

@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartlake.functions.times import seconds_between, slot_of
+from cartlake.functions.times import seconds_between, slot_of, utc
 from cartlake.operators.joins import lookup
-from cartlake.plans.changes import OrderBook, valid_changes
+from cartlake.plans.changes import valid_changes, winning_changes
 from cartlake.plans.silver import with_order_date
 from cartlake.sinks.table import Batch, Table
-from cartlake.streaming.job import StreamJob, first_sightings
+from cartlake.sources.catalog import ORDERS
+from cartlake.streaming.job import StreamJob
 
 UNFINISHED = ("created", "approved", "shipped")
 STALL_SECONDS = 120 * 3600
@@ -16,52 +17,63 @@ SESSION_GAP_SECONDS = 30 * 60
 
 
 class OrderState(StreamJob):
-    """The current state of every changed order, from a change stream in any order."""
+    """The current state of every changed order, from a change stream in any order.
+
+    Spark's state holds each order's winning change, deletes included, so an older upsert never revives an order.
+    """
+
+    name = "order_state"
+    inputs = {"order_changes": ("*",)}
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(f"{root}/streams/order_state")
-        self.book = OrderBook(Table(spark, f"{root}/current/orders"))
+        super().__init__(spark, root)
+        self.states = Table(spark, f"{root}/current/order_states")
+
+    def events(self, changes: DataFrame) -> DataFrame:
+        return winning_changes(changes)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        self.book.merge(rows)
+        self.states.replace_keys(rows, ["order_id"])
 
     def result(self) -> DataFrame:
-        changed = self.book.current().where("change_id IS NOT NULL")
-        return changed.select("order_id", "change_id", "customer_id", "order_status", "changed_at")
+        live = self.states.read().where("change_type = 'upsert'")
+        return live.select("order_id", "change_id", "customer_id", "order_status", "changed_at")
 
 
 class StalledOrders(StreamJob):
     """Alerts for unfinished orders that went five days without a change.
 
-    Time is that of the latest change seen. A batch rejudges the orders it names, which withdraws alerts that a
-    late change disproves, and the silent orders whose deadline it moves the clock past.
+    Time is that of the latest change seen; event-time timeouts would need a watermark, which drops late changes.
+    A batch rejudges the orders it names, which withdraws alerts that a late change disproves, and the silent
+    orders whose deadline it moves the clock past.
     """
 
+    name = "stalled_orders"
+    inputs = {"order_changes": ("change_id", "order_id", "change_type", "order_status", "changed_at")}
+
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(f"{root}/streams/stalled_orders")
+        super().__init__(spark, root)
         self.alerts = Table(spark, f"{root}/gold/stalled_orders")
-        self._history = Table(spark, f"{self.root}/history")
+        self._history = Table(spark, f"{self._home}/history")
 
-    def apply(self, rows: DataFrame, batch: Batch) -> None:
-        changes = valid_changes(rows).selectExpr(
-            "order_id",
-            "changed_at AS first_at",
-            f"""struct(
-                changed_at,
-                change_id,
-                order_status,
-                IF(change_type = 'upsert' AND order_status IN {UNFINISHED},
-                   changed_at + INTERVAL {STALL_SECONDS} SECONDS, NULL) AS deadline
-            ) AS last""",
+    def events(self, changes: DataFrame) -> DataFrame:
+        can_stall = f"change_type = 'upsert' AND order_status IN {UNFINISHED}"
+        deadline = f"IF({can_stall}, changed_at + INTERVAL {STALL_SECONDS} SECONDS, NULL) AS deadline"
+        return valid_changes(changes).selectExpr(
+            "order_id", "changed_at AS first_at", f"struct(changed_at, change_id, order_status, {deadline}) AS last"
         )
-        self._history.append(_bursts(changes).withColumn("batch", F.lit(str(batch))), batch)
+
+    def apply(self, rows: DataFrame, batch: Batch) -> None:
+        label = f"{batch.feed}/{batch.number}"
+        self._history.append(_bursts(rows).withColumn("batch", F.lit(label)), batch)
 
         history = self._history.read()
-        is_new = F.col("batch") == str(batch)
-        clock = history.agg(F.max("last.changed_at")).scalar()
-        clock_before = history.where(~is_new).agg(F.max("last.changed_at")).scalar()
-        due = history.where(is_new | F.col("last.deadline").between(clock_before, clock)).select("order_id").distinct()
-        alerts = _alerts(_bursts(lookup(history, due, "order_id", "left_semi")), clock)
+        is_new, time = F.col("batch") == label, F.col("last.changed_at")
+        clocks = history.agg(F.max(F.when(~is_new, time)).cast("string"), F.max(time).cast("string")).first()
+        before, now = map(utc, clocks)
+        due = history.where(is_new | F.col("last.deadline").between(before, now)).select("order_id").distinct()
+        alerts = _alerts(_bursts(lookup(history, due, "order_id", "left_semi")), now)
         self.alerts.replace_keys(alerts, ["order_id"], clear=due, batch=batch)
 
     def result(self) -> DataFrame:
@@ -77,26 +89,33 @@ def _bursts(changes: DataFrame) -> DataFrame:
     return slots.agg(F.min("first_at").alias("first_at"), F.max("last").alias("last")).drop("slot")
 
 
-def _alerts(bursts: DataFrame, clock: Column) -> DataFrame:
-    resumed_at = F.lead("first_at").over(Window.partitionBy("order_id").orderBy("first_at"))
-    waits = bursts.select("last.change_id", "order_id", "last.order_status", "last.deadline", resumed_at.alias("resumed_at"))
-    return waits.where(F.col("deadline") < F.coalesce("resumed_at", clock))
+def _alerts(bursts: DataFrame, now: Column) -> DataFrame:
+    resumed_at = F.lead("first_at").over(Window.partitionBy("order_id").orderBy("first_at")).alias("resumed_at")
+    waits = bursts.select("last.change_id", "order_id", "last.order_status", "last.deadline", resumed_at)
+    return waits.where(F.col("deadline") < F.coalesce("resumed_at", now))
 
 
 class CustomerSessions(StreamJob):
     """Each customer's orders grouped into sessions that end after 30 minutes without one.
 
-    Stored sessions and new orders are merged as intervals, so a late order can extend a session or join two.
+    Without a watermark, ``session_window`` would emit all sessions again in every batch. Here new orders are
+    merged, as intervals, with the stored sessions of their customers, so a late one can extend or join sessions.
     """
 
+    name = "customer_sessions"
+    inputs = {ORDERS.export: ORDERS.columns}
+
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(f"{root}/streams/customer_sessions")
+        super().__init__(spark, root)
         self.sessions = Table(spark, f"{root}/silver/customer_sessions")
-        self._seen = Table(spark, f"{self.root}/seen")
+        self._new_orders = Table(spark, f"{self._home}/new_orders")
+
+    def events(self, orders: DataFrame) -> DataFrame:
+        return with_order_date(orders).select("order_id", "customer_id", "order_date").dropna().dropDuplicates()
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        orders = with_order_date(rows).select("order_id", "customer_id", "order_date").dropna()
-        spans = first_sightings(self._seen, orders, "order_date", batch).selectExpr(
+        self._new_orders.overwrite(rows)
+        spans = self._new_orders.read().selectExpr(
             "customer_id", "order_date AS session_start", "order_date AS session_end", "1L AS n_orders"
         )
         if self.sessions.exists():

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartlake.functions.amounts import finite, positive, total
+from cartlake.functions.amounts import positive, total
 from cartlake.functions.text import plain_label
 from cartlake.functions.times import hour_of, parse_time, seconds_between, slot_of
 from cartlake.operators.joins import lookup
+from cartlake.plans.entities import unique_payments
 from cartlake.sinks.table import Batch, Table
-from cartlake.streaming.job import StreamJob, first_sightings
+from cartlake.sources.catalog import ORDERS, PAYMENTS
+from cartlake.streaming.job import StreamJob
 
 PAYMENT_TERM_SECONDS = 72 * 3600
 
@@ -16,66 +18,76 @@ PAYMENT_TERM_SECONDS = 72 * 3600
 class HourlyPayments(StreamJob):
     """Totals per hour and payment type. A resent payment counts once, and a late one in the hour it was paid."""
 
+    name = "hourly_payments"
+    inputs = {PAYMENTS.export: ("*",)}
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(f"{root}/streams/hourly_payments")
+        super().__init__(spark, root)
         self.totals = Table(spark, f"{root}/gold/hourly_payments")
-        self._seen = Table(spark, f"{self.root}/seen")
 
-    def apply(self, rows: DataFrame, batch: Batch) -> None:
-        key = ["hour_start", "payment_type"]
-        fresh = first_sightings(self._seen, rows.where("paid_at IS NOT NULL").drop("loaded_at"), "paid_at", batch)
-        parts = fresh.select(
-            hour_of("paid_at").alias("hour_start"),
-            plain_label("payment_type").alias("payment_type"),
-            F.expr("1L AS n_payments"),
-            finite("payment_value").alias("paid_value"),
+    def events(self, payments: DataFrame) -> DataFrame:
+        # The state store compares bytes, so both zeros and all NaNs are given one form.
+        comparable = payments.withColumn("payment_value", F.expr("nanvl(payment_value + 0D, double('NaN'))"))
+        return (
+            unique_payments(comparable.where("paid_at IS NOT NULL"))
+            .groupBy(hour_of("paid_at").alias("hour_start"), plain_label("payment_type").alias("payment_type"))
+            .agg(F.count("*").alias("n_payments"), total("payment_value").alias("paid_value"))
         )
-        if self.totals.exists():
-            touched = parts.select(*key).distinct()
-            parts = parts.unionByName(lookup(self.totals.read(), touched, key, "left_semi", match_nulls=True))
-        hours = parts.groupBy(*key).agg(F.sum("n_payments").alias("n_payments"), total("paid_value").alias("paid_value"))
-        self.totals.replace_keys(hours, key, batch=batch)
+
+    def apply(self, rows: DataFrame, batch: Batch) -> None:
+        self.totals.replace_keys(rows, ["hour_start", "payment_type"])
 
     def result(self) -> DataFrame:
         return self.totals.read()
 
 
 class PaymentMatch(StreamJob):
-    """Matches a stream of orders with a stream of payments; either side may come first, by any margin."""
+    """Matches a stream of orders with a stream of payments; either side may come first, by any margin.
+
+    A stream-stream join cannot report unpaid orders without a watermark, and pairs everything that an order id
+    has on both sides. Both streams are therefore appended to one timeline, cut into slots of one payment term.
+    A batch rematches only the slots of the orders that it adds to.
+    """
+
+    name = "payment_match"
+    inputs = {ORDERS.export: ORDERS.columns, PAYMENTS.export: (*PAYMENTS.columns, "paid_at")}
 
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(f"{root}/streams/payment_match")
+        super().__init__(spark, root)
         self.matches = Table(spark, f"{root}/silver/payment_matches")
-        self._history = Table(spark, f"{self.root}/history")
+        self._timeline = Table(spark, f"{self._home}/timeline")
 
     def events(self, orders: DataFrame, payments: DataFrame) -> DataFrame:
+        """A payment also stands in the slot before its own, where the purchase that it settles may lie."""
+        slot = slot_of("at", PAYMENT_TERM_SECONDS)
         placed = orders.select("order_id", parse_time("order_purchase_timestamp").alias("at"), F.expr("false AS paid"))
-        paid = payments.where(positive("payment_value").isNotNull()).selectExpr("order_id", "paid_at", "true")
-        return placed.union(paid).dropna()
+        settling = payments.where(positive("payment_value").isNotNull())
+        paid = settling.selectExpr("order_id", "paid_at AS at", "true AS paid")
+        slots = F.when(F.col("paid"), F.array(slot - 1, slot)).otherwise(F.array(slot))
+        return placed.union(paid).dropna().withColumn("slot", F.explode(slots))
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        self._history.append(rows.distinct(), batch)
-        touched = self._history.last_appended().select("order_id").distinct()
-        events = lookup(self._history.read(), touched, "order_id", "left_semi")
-        self.matches.replace_keys(first_payments(events), ["order_id"], batch=batch)
+        self._timeline.append(rows.distinct(), batch)
+        added = self._timeline.last_appended()
+        first, last = added.agg(F.min("slot"), F.max("slot")).first()
+        nearby = self._timeline.read().where(F.col("slot").between(first, last))
+        touched = lookup(nearby, added.select("order_id", "slot").distinct(), ["order_id", "slot"], "left_semi")
+        self.matches.replace_keys(first_payments(touched), ["order_id", "order_date"], batch=batch)
 
     def result(self) -> DataFrame:
         return self.matches.read()
 
 
-def first_payments(events: DataFrame) -> DataFrame:
-    """For each order id and purchase time, the first payment within the term, and whether there is one.
-
-    Purchases and payments are merged in time order instead of joined, so an id with many of both costs their
-    sum and not their product. The timeline is cut into slots of one term, and a payment is also seen from the
-    slot before its own, so no window needs all events of an id.
-    """
-    slotted = events.withColumn("own", slot_of("at", PAYMENT_TERM_SECONDS))
-    visible = slotted.selectExpr("order_id", "at", "paid", "explode(IF(paid, array(own - 1, own), array(own))) AS slot")
+def first_payments(timeline: DataFrame) -> DataFrame:
+    """For each order id and purchase time, the first payment within the term, and whether there is one."""
     from_the_end = Window.partitionBy("order_id", "slot").orderBy(F.desc("at"))
-    followed = visible.withColumn("next", F.min(F.expr("IF(paid, at, NULL)")).over(from_the_end))
-    in_term = F.when(seconds_between("at", "next") <= PAYMENT_TERM_SECONDS, F.col("next"))
-    purchases = followed.where("NOT paid").groupBy("order_id", "slot", "at").agg(F.min(in_term).alias("first_paid_at"))
-    return purchases.selectExpr(
-        "order_id", "at AS order_date", "first_paid_at", "IF(first_paid_at IS NULL, 'unpaid', 'paid') AS status"
+    followed = timeline.withColumn("next", F.min(F.expr("IF(paid, at, NULL)")).over(from_the_end))
+    in_term = seconds_between("at", "next") <= PAYMENT_TERM_SECONDS
+    purchases = followed.where("NOT paid").distinct()
+    return purchases.select(
+        "order_id",
+        F.col("at").alias("order_date"),
+        F.when(in_term, F.col("next")).alias("first_paid_at"),
+        F.when(in_term, "paid").otherwise("unpaid").alias("status"),
     )

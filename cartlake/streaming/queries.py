@@ -6,63 +6,57 @@ and resumes from its saved progress for the next. The result is read from the jo
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlake.operators.batches import in_batches
+from cartlake.session import tuned
 from cartlake.sinks.scratch import scratch_path
-from cartlake.sources.catalog import ITEMS, ORDERS, PAYMENTS
-from cartlake.sources.exports import read_sources, read_table
+from cartlake.sources.exports import read_sources
 from cartlake.streaming.layers import BronzeIngest, GoldRevenue, SilverAppend
 from cartlake.streaming.orders import CustomerSessions, OrderState, StalledOrders
 from cartlake.streaming.payments import HourlyPayments, PaymentMatch
 
-DELIVERIES = 3
-_ARRIVAL = {"csv_uploads": "uploaded_at", "order_payments": "loaded_at", "order_changes": "received_at"}
-
-
-def _feed(spark: SparkSession, data_dir: str, name: str, *columns: str) -> list[DataFrame]:
-    batches = in_batches(read_table(spark, data_dir, name), DELIVERIES, _ARRIVAL.get(name))
-    return [batch.select(*columns) if columns else batch for batch in batches]
-
 
+@tuned
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load CSV files into bronze as they arrive, a re-uploaded file replacing its earlier records."""
-    return BronzeIngest(spark, scratch_path(spark, "lake")).replay(_feed(spark, data_dir, "csv_uploads"))
+    return BronzeIngest(spark, scratch_path(spark, "lake")).backfill(data_dir)
 
 
+@tuned
 def stream_silver_fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich order items as they arrive and append them to silver exactly once."""
-    job = SilverAppend(spark, scratch_path(spark, "lake"), read_sources(spark, data_dir))
-    return job.replay(_feed(spark, data_dir, ITEMS.export, *ITEMS.columns))
+    return SilverAppend(spark, scratch_path(spark, "lake"), read_sources(spark, data_dir)).backfill(data_dir)
 
 
+@tuned
 def stream_revenue_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the gold revenue per state current as payments arrive."""
-    job = GoldRevenue(spark, scratch_path(spark, "lake"), read_sources(spark, data_dir))
-    return job.replay(_feed(spark, data_dir, PAYMENTS.export, *PAYMENTS.columns))
+    return GoldRevenue(spark, scratch_path(spark, "lake"), read_sources(spark, data_dir)).backfill(data_dir)
 
 
+@tuned
 def stream_hourly_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total payments per hour and type from a stream with resent and late rows."""
-    return HourlyPayments(spark, scratch_path(spark, "lake")).replay(_feed(spark, data_dir, PAYMENTS.export))
+    return HourlyPayments(spark, scratch_path(spark, "lake")).backfill(data_dir)
 
 
+@tuned
 def stream_order_payment_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the order stream with the payment stream and report which orders were paid within 72 hours."""
-    orders = _feed(spark, data_dir, ORDERS.export, *ORDERS.columns)
-    payments = _feed(spark, data_dir, PAYMENTS.export, *PAYMENTS.columns, "paid_at")
-    return PaymentMatch(spark, scratch_path(spark, "lake")).replay(orders, payments)
+    return PaymentMatch(spark, scratch_path(spark, "lake")).backfill(data_dir)
 
 
+@tuned
 def stream_order_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the current state of every changed order from an out-of-order change stream."""
-    return OrderState(spark, scratch_path(spark, "lake")).replay(_feed(spark, data_dir, "order_changes"))
+    return OrderState(spark, scratch_path(spark, "lake")).backfill(data_dir)
 
 
+@tuned
 def stream_stalled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert when an unfinished order goes five days without any change."""
-    return StalledOrders(spark, scratch_path(spark, "lake")).replay(_feed(spark, data_dir, "order_changes"))
+    return StalledOrders(spark, scratch_path(spark, "lake")).backfill(data_dir)
 
 
+@tuned
 def stream_customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each buyer's orders into shopping sessions as they arrive."""
-    orders = _feed(spark, data_dir, ORDERS.export, *ORDERS.columns)
-    return CustomerSessions(spark, scratch_path(spark, "lake")).replay(orders)
+    return CustomerSessions(spark, scratch_path(spark, "lake")).backfill(data_dir)

@@ -30,8 +30,8 @@ def rng():
     return random.Random(7)
 
 
-@pytest.mark.parametrize(("keys", "slice_rows"), [(["key"], 10_000), (["key"], 20), (["key"], 1), ([], 50)])
-def test_ordered_scan_equals_one_window_per_group(rng, keys, slice_rows):
+@pytest.mark.parametrize(("keys", "small_group"), [(["key"], 10_000), (["key"], 20), (["key"], 1), ([], 50)])
+def test_ordered_scan_equals_one_window_per_group(rng, keys, small_group):
     times = [None, *(at("2024-01-01") + timedelta(microseconds=rng.randrange(9000)) for _ in range(60))]
     groups = ["hot"] * 40 + [None] * 20 + [f"k{number}" for number in range(40)]
     rows = [(rng.choice(groups), rng.choice(times), number, rng.randrange(-5, 9)) for number in range(600)]
@@ -51,7 +51,7 @@ def test_ordered_scan_equals_one_window_per_group(rng, keys, slice_rows):
         running={"so_far": "amount"},
         totals={"overall": "amount"},
         neighbors=["time", "id"],
-        slice_rows=slice_rows,
+        small_group=small_group,
     )
     assert_same_rows(scanned, expected)
 
@@ -59,7 +59,7 @@ def test_ordered_scan_equals_one_window_per_group(rng, keys, slice_rows):
 def test_quantiles_are_exact_for_a_group_that_is_cut(rng):
     groups = {"hot": [round(rng.gauss(0, 1), 5) for _ in range(30_000)], None: [3.0, 1.0, 1.0, 8.0], "one": [0.1]}
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]]
-    ranked = ranked_values(frame("key string, x double", rows), ["key"], "x")
+    ranked = ranked_values(frame("key string, x double", rows), ["key"], "x", small_group=1000)
     found = ranked.groupBy("key").agg(*map(interpolated, (0, 25, 50, 99, 100)), nearest_rank(50), nearest_rank(90))
     expected = [
         (key, *np.percentile(values, [0, 25, 50, 99, 100]), *np.percentile(values, [50, 90], method="inverted_cdf"))
@@ -77,6 +77,12 @@ def test_repeated_pairs_are_exact_with_large_baskets(rng, small_basket):
     assert_same_rows(repeated_pairs(members, small_basket), [(*pair, n) for pair, n in counts.items() if n >= 2])
 
 
+def test_pair_with_only_one_item_in_a_large_basket_gains_no_meeting():
+    baskets = [[1, 2], [0, 3], [1, 3], [1, 3, 4, 5, 6]]
+    members = frame("basket int, item int", [(n, item) for n, basket in enumerate(baskets) for item in basket])
+    assert rows_of(repeated_pairs(members, small_basket=2)) == [(1, 3, 2)]
+
+
 def test_giant_basket_is_counted_without_listing_its_pairs(spark):
     members = spark.range(300_000).selectExpr("0L AS basket", "id AS item").union(frame("b bigint, i bigint", [(1, 5), (1, 9)]))
     assert rows_of(repeated_pairs(members)) == [(5, 9, 2)]

@@ -9,6 +9,7 @@ from cartlake.plans.entities import one_per_id
 from cartlake.plans.gold import revenue_by_state
 from cartlake.plans.silver import fact_orders
 from cartlake.reports.products import top_by_state
+from cartlake.session import tune
 from cartlake.sinks.table import Table
 from cartlake.sources.catalog import SourceTables
 from cartlake.sources.exports import read_sources
@@ -31,8 +32,7 @@ def as_if_large(spark):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "2")
-    session.conf.unset("spark.sql.adaptive.forceOptimizeSkewedJoin")
+    tune(session)
     return session
 
 
