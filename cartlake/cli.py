@@ -8,22 +8,30 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from cartlake.jobs import JOBS
+from cartlake.jobs import JOBS, STREAMS, build_stream
 from cartlake.plans.lake import STEPS, Lake
 from cartlake.session import build_session
 from cartlake.sinks.database import DatabaseTable
+from cartlake.sinks.table import Table
 from cartlake.sources.catalog import TABLE_BY_FILE
 from cartlake.sources.uploads import read_upload_folder
 
 PASSWORD_VARIABLE = "CARTLAKE_DB_PASSWORD"
 
 
+class UsageError(Exception):
+    """The options are valid one by one but do not go together."""
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("cartlake").setLevel(logging.INFO)
-    options.command(parser, options)
+    try:
+        options.command(options)
+    except UsageError as error:
+        parser.error(str(error))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -37,6 +45,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--data", required=True, help="folder with one <table>.parquet per export")
     run.add_argument("--root", help="keep the tables that the job stores under this folder")
+    run.add_argument("--cutoff", help="for models and late-payment jobs: the day that divides earlier from later")
     run.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
 
     refresh = commands.add_parser("refresh", help="refresh the raw, bronze, silver and gold layers")
@@ -52,6 +61,17 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--db-url", help=f"publish gold to this JDBC URL; the password is ${PASSWORD_VARIABLE}")
     refresh.add_argument("--db-table", default="revenue_by_state", help="name of the gold table in the database")
     refresh.add_argument("--db-option", metavar="KEY=VALUE", help="a Spark JDBC option, such as user", **pairs)
+
+    stream = commands.add_parser("stream", help="fold newly arrived export files into a stored table")
+    stream.set_defaults(command=_stream)
+    stream.add_argument("stream", choices=STREAMS)
+    stream.add_argument("--data", required=True, help="folder with one <table>.parquet folder per export")
+    stream.add_argument("--root", required=True, help="folder that holds the tables and the saved progress")
+    stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+
+    compact = commands.add_parser("compact", help="rewrite a table as one folder and list the folders left unused")
+    compact.set_defaults(command=_compact)
+    compact.add_argument("table", help="the table's folder")
     return parser
 
 
@@ -66,28 +86,29 @@ def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
 
-def _list(parser: argparse.ArgumentParser, options: argparse.Namespace) -> None:
+def _list(options: argparse.Namespace) -> None:
     for name, job in JOBS.items():
         print(f"{name:28} {inspect.getdoc(job).splitlines()[0]}")
 
 
-def _run(parser: argparse.ArgumentParser, options: argparse.Namespace) -> None:
+def _run(options: argparse.Namespace) -> None:
     job = JOBS[options.job]
-    if options.root and "root" not in inspect.signature(job).parameters:
-        parser.error(f"{options.job} does not take --root")
-    result = job(_session(), options.data, **({"root": options.root} if options.root else {}))
+    given = {name: value for name in ("root", "cutoff") if (value := getattr(options, name))}
+    if unknown := given.keys() - inspect.signature(job).parameters.keys():
+        raise UsageError(f"{options.job} does not take --{min(unknown)}")
+    result = job(_session(), options.data, **given)
     if options.output:
         result.write.parquet(options.output)
     else:
         result.show(truncate=40)
 
 
-def _refresh(parser: argparse.ArgumentParser, options: argparse.Namespace) -> None:
+def _refresh(options: argparse.Namespace) -> None:
     steps = options.step or STEPS
     if "ingest_datalake" in steps and not (options.csv_folder or options.uploads):
-        parser.error("ingest_datalake needs --csv-folder or --uploads")
+        raise UsageError("ingest_datalake needs --csv-folder or --uploads")
     if unknown := {table for _, table in options.file} - set(TABLE_BY_FILE.values()):
-        parser.error(f"{', '.join(sorted(unknown))} is not one of {', '.join(TABLE_BY_FILE.values())}")
+        raise UsageError(f"{min(unknown)} is not one of {', '.join(TABLE_BY_FILE.values())}")
 
     spark = _session()
     uploads = gold = None
@@ -103,3 +124,14 @@ def _refresh(parser: argparse.ArgumentParser, options: argparse.Namespace) -> No
     lake.run(uploads, options.run_id, steps)
     if "aggregate_gold" in steps:
         lake.gold.read().show()
+
+
+def _stream(options: argparse.Namespace) -> None:
+    job = build_stream(options.stream, _session(), options.data, options.root)
+    job.follow(options.data, options.every).awaitTermination()
+
+
+def _compact(options: argparse.Namespace) -> None:
+    table = Table(_session(), options.table)
+    table.compact()
+    print(*table.expired_folders(), sep="\n")

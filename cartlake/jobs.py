@@ -1,19 +1,36 @@
-"""Every job that runs on a folder of exports, by name."""
+"""Every job that runs on a folder of exports, and every stream, by name."""
 
 import inspect
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.models import queries as models
 from cartlake.plans import queries as plans
 from cartlake.quality import queries as quality
 from cartlake.reports import queries as reports
+from cartlake.sources.exports import read_sources
 from cartlake.streaming import queries as streaming
+from cartlake.streaming.job import StreamJob
+from cartlake.streaming.layers import BronzeIngest, GoldRevenue, SilverAppend
+from cartlake.streaming.orders import CustomerSessions, OrderState, StalledOrders
+from cartlake.streaming.payments import HourlyPayments, PaymentMatch
 
+# The public functions of each package's ``queries`` module.
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
     for module in (plans, quality, reports, models, streaming)
     for name, job in vars(module).items()
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }
+
+_STANDALONE = (BronzeIngest, HourlyPayments, PaymentMatch, OrderState, StalledOrders, CustomerSessions)
+_JOINING_SOURCES = (SilverAppend, GoldRevenue)
+
+STREAMS: dict[str, type[StreamJob]] = {kind.name: kind for kind in (*_STANDALONE, *_JOINING_SOURCES)}
+
+
+def build_stream(name: str, spark: SparkSession, data_dir: str, root: str) -> StreamJob:
+    """The streaming job of that name. If it joins other tables, it takes the exports as they are now."""
+    kind = STREAMS[name]
+    return kind(spark, root, read_sources(spark, data_dir)) if kind in _JOINING_SOURCES else kind(spark, root)

@@ -1,6 +1,7 @@
 """Ranking orders by how unusual they are, to decide which ones a person should look at first."""
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions.amounts import finite, total
@@ -33,33 +34,33 @@ def suspicious_orders(orders: DataFrame, items: DataFrame, payments: DataFrame,
 
     A signal's surprise is minus the log of the share of orders that show at least as much of it, and the score
     adds the surprises (empirical tail probabilities; Li and others, 2022). The signals thus need no common unit
-    and no labels. Their histograms have logarithmic bins, of which a double has only a few thousand.
+    and no labels.
     """
-    binned = _order_profiles(orders, items, payments, customers).selectExpr(
-        "order_id",
-        "customer_id",
-        *(f"int({_BINS_PER_DOUBLING} * log2(1 + least(greatest({sql}, 0), 1e300))) AS {name}" for name, sql in SIGNALS.items()),
-    )
-    binned = materialize(binned)
-    counts = binned.unpivot([], list(SIGNALS), "signal", "bin").groupBy("signal", "bin").count()
-    histogram = Window.partitionBy("signal")
-    tail_share = F.sum("count").over(histogram.orderBy(F.desc("bin"))) / F.sum("count").over(histogram)
-    surprises = counts.withColumn("surprise", F.abs(F.log(tail_share)))
-    tables = surprises.selectExpr(
-        "struct("
-        + ", ".join(f"map_from_entries(collect_list(struct(bin, surprise)) FILTER (WHERE signal = '{name}')) AS {name}" for name in SIGNALS)
-        + ")"
-    )
-    weighed = binned.withColumn("tables", tables.scalar()).selectExpr(
-        "order_id", "customer_id", *(f"tables.{name}[{name}] AS {name}" for name in SIGNALS)
+    bins = (
+        f"int({_BINS_PER_DOUBLING} * log2(1 + least(greatest({signal}, 0), 1e300))) AS {name}"
+        for name, signal in SIGNALS.items()
     )
+    profiles = _order_profiles(orders, items, payments, customers)
+    binned = materialize(profiles.selectExpr("order_id", "customer_id", *bins))
     reasons = ", ".join(f"struct({name} AS surprise, '{name}' AS signal)" for name in SIGNALS)
-    scored = weighed.selectExpr(
+    scored = binned.withColumns(_surprises(binned)).selectExpr(
         "order_id", "customer_id", f"{' + '.join(SIGNALS)} AS score", f"greatest({reasons}).signal AS main_reason"
     )
     return ordered_scan(scored, [], [-F.col("score"), "order_id"], running={"suspicion_rank": F.lit(1)})
 
 
+def _surprises(binned: DataFrame) -> dict[str, Column]:
+    """For each signal, the surprise of the row's bin. Bins are logarithmic, so there are a few thousand at most."""
+    counts = binned.unpivot([], list(SIGNALS), "signal", "bin").groupBy("signal", "bin").count().collect()
+    surprises = {}
+    for name in SIGNALS:
+        sizes = {number: size for signal, number, size in counts if signal == name} or {0: 1}
+        at_least = np.bincount(list(sizes), list(sizes.values()))[::-1].cumsum()[::-1]
+        by_bin = ", ".join(f"{surprise}D" for surprise in np.log(at_least[0] / at_least))
+        surprises[name] = F.expr(f"array({by_bin})[{name}]")
+    return surprises
+
+
 def _order_profiles(orders: DataFrame, items: DataFrame, payments: DataFrame, customers: DataFrame) -> DataFrame:
     """One row per order with what its basket, its payments and its buyer's other orders look like."""
     bought = items.distinct().selectExpr("order_id", "price", "freight_value", "1 AS item")

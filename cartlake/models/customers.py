@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlake.functions import named
 from cartlake.functions.times import days_between, utc
 from cartlake.models.linear import fit_probability
 from cartlake.plans.entities import unique_orders
@@ -48,8 +49,9 @@ def repeat_propensity(orders: DataFrame, cutoff: str, horizon_days: int = 90, n_
     histories = aged.groupBy("customer_id", "horizons_back").agg(
         F.count(past).alias("past_orders"),
         F.expr(f"bool_or(age <= 0 AND age > -{horizon_days}) AS ordered_again"),
-        *(feature.alias(name) for name, feature in features.items()),
+        *named(features),
     )
     histories = materialize(histories.where("past_orders > 0"))
     p_again = fit_probability(histories.where("horizons_back > 0"), F.col("ordered_again"), list(features))
-    return histories.where("horizons_back = 0").select("customer_id", "past_orders", "ordered_again", p_again.alias("p_again"))
+    at_cutoff = histories.where("horizons_back = 0")
+    return at_cutoff.select("customer_id", "past_orders", "ordered_again", p_again.alias("p_again"))

@@ -14,9 +14,17 @@ from cartlake.reports.geography import located
 from cartlake.sinks.scratch import materialize
 from cartlake.sources.catalog import SourceTables
 
-FEATURES = ("log_promised_days", "root_km", "crosses_states", "seller_delay", "log_weight", "on_saturday")
+FEATURES = (
+    "log_promised_days",
+    "root_km",
+    "crosses_states",
+    "seller_delay",
+    "state_delay",
+    "log_weight",
+    "on_saturday",
+)
 
-# A seller's record is blended with this many average orders, so that a few slow ones don't brand a newcomer.
+# A track record is blended with this many average orders, so that a few slow ones don't brand a newcomer.
 _PRIOR_ORDERS = 3
 
 
@@ -42,6 +50,7 @@ def order_features(tables: SourceTables, sellers: DataFrame, geolocation: DataFr
     positions = zip_positions(geolocation)
     destinations = positions.toDF("customer_zip_prefix", "customer_position")
     handling = days_between("order_date", "shipped_at")
+    log_promised_days = F.log1p(days_between("order_date", "promised_date"))
     orders = lookup(deliveries(tables.orders, tables.customers), destinations, "customer_zip_prefix").select(
         "order_id",
         "order_date",
@@ -51,7 +60,8 @@ def order_features(tables: SourceTables, sellers: DataFrame, geolocation: DataFr
         "customer_position",
         in_training.alias("in_training"),
         F.when(in_training & (handling >= 0), F.log1p(handling)).alias("handling"),
-        F.log1p(days_between("order_date", "promised_date")).alias("log_promised_days"),
+        F.when(in_training, F.log1p("actual_days") - log_promised_days).alias("overrun"),
+        log_promised_days.alias("log_promised_days"),
         F.expr("double(weekday(order_date) = 5) AS on_saturday"),
     )
     orders = materialize(orders)
@@ -67,19 +77,21 @@ def order_features(tables: SourceTables, sellers: DataFrame, geolocation: DataFr
         distance_km("seller_position", "customer_position").alias("km"),
         F.expr("double(seller_state != customer_state) AS crosses_states"),
     )
-    contents = _with_seller_delay(materialize(parcels)).groupBy("order_id").agg(
+    parcels = _with_track_record(materialize(parcels), "seller_id", "handling", "seller_delay")
+    contents = parcels.groupBy("order_id").agg(
         F.sqrt(F.max("km")).alias("root_km"),
         F.max("crosses_states").alias("crosses_states"),
         F.max("seller_delay").alias("seller_delay"),
         F.log1p(F.sum("weight")).alias("log_weight"),
     )
+    orders = _with_track_record(orders, "customer_state", "overrun", "state_delay")
     described = orders.join(contents, "order_id", "left")
     return materialize(described.select("order_id", "order_date", "actual_days", "is_late", "in_training", *FEATURES))
 
 
-def _with_seller_delay(parcels: DataFrame) -> DataFrame:
-    """How much longer than usual the seller took to ship their training orders, leaving out the parcel's own."""
-    centered = parcels.withColumn("excess", F.col("handling") - parcels.agg(F.avg("handling")).scalar())
-    records = centered.groupBy("seller_id").agg(F.sum("excess").alias("summed"), F.count("excess").alias("counted"))
-    delay = f"(summed - coalesce(excess, 0)) / (counted - int(excess IS NOT NULL) + {_PRIOR_ORDERS})"
-    return lookup(centered, records, "seller_id").withColumn("seller_delay", F.expr(delay))
+def _with_track_record(rows: DataFrame, key: str, measure: str, name: str) -> DataFrame:
+    """Add how far ``measure``, known in training only, exceeds its overall mean in the other rows of the key."""
+    centered = rows.withColumn("excess", F.col(measure) - rows.agg(F.avg(measure)).scalar())
+    records = centered.groupBy(key).agg(F.sum("excess").alias("summed"), F.count("excess").alias("counted"))
+    record = f"(summed - coalesce(excess, 0)) / (counted - int(excess IS NOT NULL) + {_PRIOR_ORDERS})"
+    return lookup(centered, records, key).select(*rows.columns, F.expr(record).alias(name))

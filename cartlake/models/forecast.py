@@ -22,7 +22,8 @@ def forecast_orders(orders: DataFrame, customers: DataFrame, first_day: str, n_d
     The prediction is the median of a Poisson count, which has the least absolute error.
     """
     start = F.lit(first_day).cast("date")
-    placed = deliveries(orders, customers).select("customer_state", F.datediff(day_of("order_date"), start).alias("day"))
+    day = F.datediff(day_of("order_date"), start)
+    placed = deliveries(orders, customers).select("customer_state", day.alias("day"))
     daily = materialize(placed.dropna().groupBy("customer_state", "day").agg(F.count("*").alias("orders")))
     history = daily.where("day < 0")
 

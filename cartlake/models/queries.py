@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.models import anomalies, categories, customers, delivery, forecast, recommendations, reviews
+from cartlake.models import anomalies, categories, customers, delivery, forecast, recommendations, sentiment, topics
 from cartlake.plans.silver import order_facts
 from cartlake.session import tuned
 from cartlake.sources.exports import read_sources, read_table, read_tables
@@ -14,13 +14,13 @@ CUTOFF = "2024-10-01"
 @tuned
 def review_sentiment_model(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
     """Learn sentiment from scored review texts and score newer and unscored reviews."""
-    return reviews.sentiment(read_table(spark, data_dir, "order_reviews"), cutoff)
+    return sentiment.sentiment(read_table(spark, data_dir, "order_reviews"), cutoff)
 
 
 @tuned
 def review_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover the recurring subjects of review texts and assign each review to its main one."""
-    return reviews.topics(read_table(spark, data_dir, "order_reviews"))
+    return topics.topics(read_table(spark, data_dir, "order_reviews"))
 
 
 @tuned
@@ -63,9 +63,9 @@ def product_recommendations(spark: SparkSession, data_dir: str, cutoff: str = CU
 
 
 @tuned
-def state_order_forecast(spark: SparkSession, data_dir: str, first_day: str = "2024-12-04") -> DataFrame:
+def state_order_forecast(spark: SparkSession, data_dir: str, cutoff: str = "2024-12-04") -> DataFrame:
     """Forecast each state's daily orders four weeks ahead and compare with what happened."""
-    return forecast.forecast_orders(*read_tables(spark, data_dir, "shop_orders", "customers"), first_day)
+    return forecast.forecast_orders(*read_tables(spark, data_dir, "shop_orders", "customers"), cutoff)
 
 
 @tuned

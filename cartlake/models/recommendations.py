@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.functions.times import utc
-from cartlake.operators.joins import lookup, union_all
+from cartlake.operators.joins import lookup, shuffle_partitions, union_all
 from cartlake.operators.ordering import ordered_scan
 from cartlake.plans.entities import unique_orders
 from cartlake.sinks.scratch import materialize
@@ -14,6 +14,7 @@ RECENT_PRODUCTS = 3
 # Absolute discounting: a succession seen once says next to nothing, and a product with few says little.
 _DISCOUNT = 0.9
 _PRIOR_SUCCESSIONS = 20
+_RANKS_PER_PORTION = 1000
 
 
 def recommend(orders: DataFrame, items: DataFrame, cutoff: str, n_products: int = 10) -> DataFrame:
@@ -30,7 +31,7 @@ def recommend(orders: DataFrame, items: DataFrame, cutoff: str, n_products: int
     anchors = latest.selectExpr(
         "customer_id", "owned", "explode(IF(place = owned, array(product_id, NULL), array(product_id))) AS anchor"
     )
-    wanted = anchors.selectExpr("customer_id", "anchor", f"explode(sequence(1, owned + {n_products})) AS rank")
+    wanted = _ranks_down_to(anchors.withColumn("depth", F.col("owned") + n_products))
     offered = lookup(wanted, _rankings(histories), ["anchor", "rank"], "inner", match_nulls=True)
 
     bought = histories.selectExpr("customer_id", "product_id", "true AS bought")
@@ -44,6 +45,14 @@ def recommend(orders: DataFrame, items: DataFrame, cutoff: str, n_products: int
     return ranked.where(F.col("recommendation_rank") <= n_products)
 
 
+def _ranks_down_to(anchors: DataFrame) -> DataFrame:
+    """Every ``rank`` from 1 to the row's ``depth``. A very large customer's ranks are dealt out in portions."""
+    portions = anchors.selectExpr("*", f"explode(sequence(1, depth, {_RANKS_PER_PORTION})) AS top")
+    return portions.repartition(shuffle_partitions(anchors), "customer_id", "top").selectExpr(
+        "customer_id", "anchor", f"explode(sequence(top, least(top + {_RANKS_PER_PORTION - 1}, depth))) AS rank"
+    )
+
+
 def _histories(orders: DataFrame, items: DataFrame, cutoff: str) -> DataFrame:
     """Each customer's ``owned`` different products, at their ``place`` in order of latest purchase."""
     placed = unique_orders(orders).where(F.col("customer_id").isNotNull() & (F.col("order_date") < utc(cutoff)))

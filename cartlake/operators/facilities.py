@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.geo import AXES, EARTH_RADIUS_KM, arc_km, chord_km, length_km
 from cartlake.operators.constants import as_frame, collect_constant, constant_rows
-from cartlake.operators.joins import shuffle_partitions
 from cartlake.operators.spatial import cell_of
 from cartlake.sinks.scratch import materialize
 
@@ -37,8 +36,8 @@ def choose_sites(
     summary of bounded size. Moving demand changes any mean distance by at most the mean move, so only
     candidates whose estimate is within that slack of the best need an exact mean; they get it page by page.
     """
-    demand = materialize(demand.groupBy("position").agg(F.sum("weight").alias("weight")))
-    candidates = materialize(candidates.selectExpr("site", "position AS site_position"))
+    demand = _spread(demand.groupBy("position").agg(F.sum("weight").alias("weight")))
+    candidates = _spread(candidates.selectExpr("site", "position AS site_position"))
     summary, slack = _summarize(demand, max(summary_cells, _OCTANTS))
     chosen: list[Row] = []
     while len(chosen) < n_sites:
@@ -59,6 +58,11 @@ def choose_sites(
     return as_frame(demand.sparkSession, constant_rows(records, "site_number int, site string, mean_km double"))
 
 
+def _spread(rows: DataFrame) -> DataFrame:
+    """The rows stored in many files, since each is far more work than its size lets Spark expect."""
+    return materialize(rows.repartition(rows.sparkSession.sparkContext.defaultParallelism))
+
+
 def _summarize(demand: DataFrame, max_cells: int) -> tuple[Column, float]:
     """Demand moved to the centers of mass of the finest grid with few cells, and a bound on the mean move."""
     sized = demand.select(F.explode(F.lit(list(_CELL_SIZES_KM))).alias("size"), "position")
@@ -82,12 +86,8 @@ def _mean_km(spread: DataFrame, bounded: Column, chosen: list[Row]) -> DataFrame
         fields = ", ".join(f"{row.site_position[axis]!r}D AS {axis}" for axis in AXES)
         chords.append(chord_km("position", f"struct({fields})"))
     km = arc_km(F.least(*chords) if chosen else chords[0])
-    return (
-        spread.repartition(shuffle_partitions(spread))
-        .select("*", F.inline(bounded))
-        .groupBy("site", "site_position")
-        .agg((F.sum(F.col("weight") * km) / F.sum("weight")).alias("km"))
-    )
+    mean = F.sum(F.col("weight") * km) / F.sum("weight")
+    return spread.select("*", F.inline(bounded)).groupBy("site", "site_position").agg(mean.alias("km"))
 
 
 def _pages(estimates: DataFrame, page_sites: int) -> Iterator[list[Row]]:

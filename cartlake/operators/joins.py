@@ -27,7 +27,7 @@ def lookup(
     it is broadcast.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    table = table.withColumns({key: F.expr(f"CASE WHEN `{key}` IS NOT NULL THEN `{key}` END") for key in keys})
+    table = table.withColumns({key: F.expr(f"greatest(`{key}`, `{key}`)") for key in keys})
     if not match_nulls:
         return rows.join(table, keys, how)
     twins = {key: f"_other_{key}" for key in keys}

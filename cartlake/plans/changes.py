@@ -7,9 +7,9 @@ A change carries an order's full new values or deletes it. The change with the g
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.operators.joins import lookup
 from cartlake.operators.ordering import ordered_scan
-from cartlake.plans.silver import fact_orders
+from cartlake.plans.silver import fact_orders, only_orders
+from cartlake.sinks.scratch import materialize
 from cartlake.sinks.table import Table
 from cartlake.sources.catalog import SourceTables
 
@@ -39,8 +39,8 @@ class OrderBook:
 
     def load(self, orders: DataFrame) -> None:
         """Start over from an export, repeats and null ids included. Any valid change outranks these rows."""
-        unchanged = ("'export' AS change_type", "CAST(NULL AS timestamp_ntz) AS changed_at", "bigint(NULL) AS change_id")
-        self._table.overwrite(orders.selectExpr(*ORDER_COLUMNS, *unchanged))
+        no_change = ("CAST(NULL AS timestamp_ntz) AS changed_at", "bigint(NULL) AS change_id")
+        self._table.overwrite(orders.selectExpr(*ORDER_COLUMNS, "'export' AS change_type", *no_change))
 
     def merge(self, changes: DataFrame) -> None:
         """Apply a batch of changes, writing only the orders for which it brings news."""
@@ -64,15 +64,18 @@ def merge_into_silver(silver: Table, book: OrderBook, tables: SourceTables, chan
     The book need not have been loaded with the unchanged orders.
     """
     book.merge(changes)
-    touched = valid_changes(changes).select("order_id").distinct()
-    narrowed = tables._replace(
-        orders=lookup(book.current(), touched, "order_id", "left_semi"),
-        items=lookup(tables.items, touched, "order_id", "left_semi"),
-        payments=lookup(tables.payments, touched, "order_id", "left_semi"),
-    )
+    touched = materialize(valid_changes(changes).select("order_id").distinct())
+    narrowed = only_orders(tables._replace(orders=book.current()), touched)
     silver.replace_keys(fact_orders(narrowed), ["order_id"], clear=touched)
 
 
+def facts_around(tables: SourceTables, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The fact rows of the changed orders before and after the changes. No table is updated."""
+    winners = materialize(winning_changes(changes))
+    narrowed = only_orders(tables, winners.select("order_id"))
+    return fact_orders(narrowed), fact_orders(narrowed._replace(orders=winners.where("change_type = 'upsert'")))
+
+
 def status_history(changes: DataFrame) -> DataFrame:
     """The periods in which each order had one status, numbered by ``version``; a delete leaves a gap.
 

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.operators.joins import lookup
-from cartlake.plans.silver import fact_rows_per_order, payments_per_order
+from cartlake.plans.silver import fact_rows_per_order, only_orders, payments_per_order
 from cartlake.sinks.database import DatabaseTable
+from cartlake.sinks.scratch import materialize
 from cartlake.sinks.table import Batch, Table
 from cartlake.sources.catalog import SourceTables
 
@@ -38,11 +39,7 @@ def add_payments(gold: Table, payments: DataFrame, order_rows: DataFrame, batch:
 
 def merge_late_payments(gold: Table, tables: SourceTables, late: DataFrame, batch: Batch) -> None:
     """Bring gold up to date with late payments, joining only the orders they belong to."""
-    concerned = late.select("order_id").distinct()
-    narrowed = tables._replace(
-        orders=lookup(tables.orders, concerned, "order_id", "left_semi"),
-        items=lookup(tables.items, concerned, "order_id", "left_semi"),
-    )
+    narrowed = only_orders(tables, materialize(late.select("order_id").distinct()))
     add_payments(gold, late, fact_rows_per_order(narrowed), batch)
 
 

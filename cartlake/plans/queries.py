@@ -131,8 +131,8 @@ def medallion_rerun_replaces(spark: SparkSession, data_dir: str) -> DataFrame:
         lake.run(seen)
         sizes = lake.silver.read().groupBy("customer_state").agg(F.count("*").alias("fact_rows"))
         states = lookup(lake.gold.read(), sizes, "customer_state", match_nulls=True)
-        outcomes.append(states.selectExpr(f"{run_number} AS run_number", "customer_state", "fact_rows", "total_revenue"))
-    return union_all(outcomes)
+        outcomes.append(states.withColumn("run_number", F.lit(run_number)))
+    return union_all(outcomes).select("run_number", "customer_state", "fact_rows", "total_revenue")
 
 
 @tuned
@@ -167,7 +167,8 @@ def gold_late_payment_merge(spark: SparkSession, data_dir: str, cutoff: str = "2
     tables = read_sources(spark, data_dir)
     early = arrived_before("loaded_at", cutoff)
     published = Table(spark, scratch_path(spark, "revenue_by_state"))
-    published.overwrite(gold.revenue_by_state(silver.fact_orders(tables._replace(payments=tables.payments.where(early)))))
+    at_cutoff = tables._replace(payments=tables.payments.where(early))
+    published.overwrite(gold.revenue_by_state(silver.fact_orders(at_cutoff)))
     before = published.read().withColumnRenamed("total_revenue", "revenue_before")
     gold.merge_late_payments(published, tables, tables.payments.where(~early), Batch("late_payments", 0))
     both = lookup(published.read(), before, "customer_state", match_nulls=True)

@@ -70,6 +70,13 @@ def fact_orders(tables: SourceTables) -> DataFrame:
     return enrich_items(tables.items, tables.products, context)
 
 
+def only_orders(tables: SourceTables, order_ids: DataFrame) -> SourceTables:
+    """The tables narrowed to some orders, ahead of any join, so that an update costs only the rows it concerns."""
+    by_order = ("orders", "items", "payments")
+    narrowed = {name: lookup(getattr(tables, name), order_ids, "order_id", "left_semi") for name in by_order}
+    return tables._replace(**narrowed)
+
+
 def order_facts(tables: SourceTables) -> DataFrame:
     """The fact table without its item columns; a row stands for ``fact_rows`` of the fact table's rows.
 

@@ -1,17 +1,16 @@
-"""Checks of headers, amounts, times and spellings."""
+"""Checks of headers, amounts and times."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions import csv_text
 from cartlake.functions.amounts import cents, is_finite, money_ratio, positive, total
-from cartlake.functions.text import plain_label, spelling_key
+from cartlake.functions.text import plain_label
 from cartlake.operators.joins import lookup, union_all
 from cartlake.operators.quantiles import nearest_rank, ranked_values
 from cartlake.plans.bronze import declared_columns
 from cartlake.plans.entities import with_order_times
 from cartlake.plans.silver import fact_rows_per_order, missing_as_nan, once_per_order
-from cartlake.sinks.scratch import materialize
 from cartlake.sources.catalog import SourceTables
 from cartlake.sources.uploads import newest_files
 
@@ -99,14 +98,3 @@ def price_outliers(items: DataFrame, factor: float = 5.0, min_prices: int = 5) -
     compared = lookup(priced, medians, "product_id", "inner")
     flagged = compared.select("order_id", "item_number", "product_id", price, median, direction.alias("direction"))
     return flagged.where("direction IS NOT NULL")
-
-
-def standard_cities(customers: DataFrame) -> DataFrame:
-    """Each spelling of a city with the most common spelling of that city in its state."""
-    counted = customers.groupBy("customer_state", "customer_city").agg(F.count("*").alias("n_rows"))
-    spellings = materialize(counted.withColumn("city_key", spelling_key("customer_city")).where("city_key != ''"))
-    city = ["customer_state", "city_key"]
-    most_common = F.expr("min(struct(-n_rows, customer_city)).customer_city AS standard_city")
-    standards = spellings.groupBy(*city).agg(most_common)
-    mapped = lookup(spellings, standards, city, match_nulls=True)
-    return mapped.select("customer_state", "customer_city", "city_key", "standard_city", "n_rows")

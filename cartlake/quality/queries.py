@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartlake.plans.changes import facts_around
 from cartlake.plans.silver import order_facts
-from cartlake.quality import audits, explore, keys, sampling
+from cartlake.quality import audits, explore, keys, monitoring, sampling, spelling
 from cartlake.session import tuned
 from cartlake.sinks.scratch import scratch_path
 from cartlake.sinks.table import Table
@@ -106,7 +107,32 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 @tuned
 def city_name_standardization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map the spellings of each city to one, so that reports by city don't split."""
-    return audits.standard_cities(read_table(spark, data_dir, "customers"))
+    return spelling.standard_cities(read_table(spark, data_dir, "customers"))
+
+
+@tuned
+def city_misspellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find rare city names that are one letter away from a common one, which standardization leaves apart."""
+    return spelling.misspelled_cities(read_table(spark, data_dir, "customers"))
+
+
+@tuned
+def payment_arrival_lags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many days it takes until each month's payments have all been loaded."""
+    return monitoring.arrival_lags(read_table(spark, data_dir, "order_payments"))
+
+
+@tuned
+def order_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the days with far more or fewer order rows than that weekday usually has."""
+    return monitoring.volume_alerts(read_table(spark, data_dir, "shop_orders"))
+
+
+@tuned
+def silver_change_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the orders that would enter, leave or change in silver if the change log were merged."""
+    before, after = facts_around(read_sources(spark, data_dir), read_table(spark, data_dir, "order_changes"))
+    return monitoring.changed_orders(before, after)
 
 
 @tuned

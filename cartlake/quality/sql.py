@@ -1,7 +1,7 @@
 """What the quality jobs return, stated in plain DuckDB SQL over views named after the exports."""
 
-from cartlake.functions.sql import cents, parsed, total
-from cartlake.plans.sql import facts
+from cartlake.functions.sql import cents, month, parsed, total
+from cartlake.plans.sql import SILVER_INCREMENTAL_MERGE, facts
 from cartlake.sources.catalog import SOURCES
 from cartlake.sources.exports import SCHEMAS
 
@@ -177,3 +177,56 @@ SELECT customer_state, customer_city, city_key,
        n_rows
 FROM spellings WHERE city_key <> ''
 """
+
+CITY_MISSPELLINGS = f"""
+WITH cities AS (
+    SELECT customer_state, city_key, sum(n_rows)::BIGINT AS n_rows FROM ({CITY_NAME_STANDARDIZATION}) GROUP BY 1, 2
+)
+SELECT rare.*, common.city_key AS likely_key, common.n_rows AS likely_rows
+FROM cities rare JOIN cities common ON common.customer_state IS NOT DISTINCT FROM rare.customer_state
+WHERE common.n_rows >= 5 * rare.n_rows AND levenshtein(common.city_key, rare.city_key) = 1
+QUALIFY row_number() OVER (PARTITION BY rare.customer_state, rare.city_key ORDER BY likely_rows DESC, likely_key) = 1
+"""
+
+PAYMENT_ARRIVAL_LAGS = f"""
+WITH firsts AS (
+    SELECT * EXCLUDE (loaded_at), min(loaded_at) AS first_loaded FROM order_payments
+    WHERE paid_at IS NOT NULL AND loaded_at IS NOT NULL GROUP BY ALL
+), lags AS (
+    SELECT {month("paid_at")} AS paid_month, (first_loaded::DATE - paid_at::DATE)::INT AS lag_days,
+           count(*) AS n_payments, {total("payment_value")} AS paid_value
+    FROM firsts GROUP BY 1, 2
+)
+SELECT *, sum(n_payments) OVER (PARTITION BY paid_month ORDER BY lag_days)
+          / sum(n_payments) OVER (PARTITION BY paid_month) AS arrived_share
+FROM lags
+"""
+
+ORDER_VOLUME_ALERTS = f"""
+WITH dated AS (
+    SELECT ({parsed("order_purchase_timestamp")})::DATE AS order_day, 1 AS one FROM shop_orders
+), calendar AS (
+    SELECT unnest(generate_series(min(order_day), max(order_day), INTERVAL 1 DAY))::DATE AS order_day FROM dated
+), daily AS (
+    SELECT order_day, count(one) AS n_rows FROM calendar LEFT JOIN dated USING (order_day) GROUP BY 1
+), compared AS (
+    SELECT d.order_day, d.n_rows, median(earlier.n_rows) AS usual_rows
+    FROM daily d JOIN daily earlier ON d.order_day - earlier.order_day IN (7, 14, 21, 28)
+    GROUP BY 1, 2 HAVING count(*) = 4
+)
+SELECT *, if(n_rows > usual_rows, 'spike', 'drop') AS alert FROM compared
+WHERE (n_rows > 1.5 * usual_rows OR usual_rows > 1.5 * n_rows) AND abs(n_rows - usual_rows) > 3 * sqrt(usual_rows + 1)
+"""
+
+SILVER_CHANGE_PREVIEW = f"""
+WITH earlier AS (SELECT * REPLACE (round(payment_value, 6) AS payment_value) FROM {facts()}),
+later AS (SELECT * REPLACE (round(payment_value, 6) AS payment_value) FROM ({SILVER_INCREMENTAL_MERGE})),
+differing AS (
+    SELECT DISTINCT order_id, (SELECT count(*) FROM earlier WHERE order_id = d.order_id) AS rows_before,
+           (SELECT count(*) FROM later WHERE order_id = d.order_id) AS rows_after
+    FROM ((FROM earlier EXCEPT ALL FROM later) UNION ALL (FROM later EXCEPT ALL FROM earlier)) d
+)
+SELECT order_id, CASE WHEN rows_before = 0 THEN 'entered' WHEN rows_after = 0 THEN 'left' ELSE 'changed' END AS change,
+       rows_before, rows_after
+FROM differing
+"""

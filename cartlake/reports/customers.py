@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlake.functions.amounts import cents
+from cartlake.functions.amounts import cents, total
 from cartlake.functions.times import day_of, days_between, month_of, parse_time
 from cartlake.operators.ordering import ordered_scan
 from cartlake.operators.quantiles import nearest_rank, ranked_values
@@ -60,6 +60,26 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
     )
 
 
+def cohort_value(facts: DataFrame) -> DataFrame:
+    """For the customers who first bought in a month, what they paid in each month and per head up to then."""
+    orders = facts.where("order_date IS NOT NULL").groupBy("customer_id", "order_id").agg(
+        F.min(month_of("order_date")).alias("month"), F.max("payment_value").alias("paid")
+    )
+    # One row per month bounds the window, however many orders a customer places.
+    months = orders.groupBy("customer_id", "month").agg(total("paid").alias("paid"))
+    cohorts = months.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+    spending = cohorts.groupBy("cohort_month", "month").agg(F.count("*").alias("active"), F.sum("paid").alias("paid"))
+    timeline = Window.partitionBy("cohort_month").orderBy("month")
+    cohort_size = F.first("active").over(timeline)
+    return spending.select(
+        "cohort_month",
+        F.months_between("month", "cohort_month").cast("int").alias("months_since"),
+        cohort_size.alias("cohort_size"),
+        F.col("paid").alias("revenue"),
+        (F.sum("paid").over(timeline) / cohort_size).alias("value_per_customer"),
+    )
+
+
 def purchase_gaps(orders: DataFrame) -> DataFrame:
     """Each order's number among its customer's orders, and the days since the one before."""
     purchases = unique_orders(orders.select("order_id", "customer_id", "order_purchase_timestamp")).dropna()

@@ -76,3 +76,14 @@ def backlog(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return lasting.where("open_orders > 0 AND day <= until").selectExpr(
         "customer_state", "explode(sequence(day, until)) AS report_day", "open_orders", "overdue_orders"
     )
+
+
+def status_durations(history: DataFrame) -> DataFrame:
+    """How many hours orders stay in each status, over the finished periods of ``changes.status_history``."""
+    stays = history.withColumn("hours", days_between("valid_from", "valid_to") * 24)
+    return ranked_values(stays, ["order_status"], "hours").groupBy("order_status").agg(
+        F.sum("copies").alias("n_periods"),
+        mean_value().alias("mean_hours"),
+        nearest_rank(50).alias("p50_hours"),
+        nearest_rank(90).alias("p90_hours"),
+    )

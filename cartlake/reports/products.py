@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.amounts import cents, positive, total
 from cartlake.functions.times import month_of
+from cartlake.operators.joins import lookup
 from cartlake.operators.ordering import ordered_scan
+from cartlake.plans.entities import one_per_id
 
 
 def top_by_state(facts: DataFrame, n_products: int = 10) -> DataFrame:
@@ -60,4 +62,21 @@ def price_index(facts: DataFrame) -> DataFrame:
         F.count("*").alias("n_products"), F.expr("avg(ln(price / before.price)) AS log_ratio")
     )
     chained = F.sum("log_ratio").over(Window.partitionBy("product_category_name").orderBy("order_month"))
-    return months.withColumns({"price_ratio": F.exp("log_ratio"), "price_index": 100 * F.exp(chained)}).drop("log_ratio")
+    indexed = months.withColumns({"price_ratio": F.exp("log_ratio"), "price_index": 100 * F.exp(chained)})
+    return indexed.drop("log_ratio")
+
+
+def seller_concentration(items: DataFrame, products: DataFrame) -> DataFrame:
+    """How much each category's revenue depends on few sellers.
+
+    ``herfindahl`` adds the squares of the sellers' shares: it is 1 for a single seller and 1/n for n equal ones.
+    """
+    sold = lookup(items.where("seller_id IS NOT NULL"), one_per_id(products, "product_id"), "product_id")
+    sellers = sold.groupBy("product_category_name", "seller_id").agg(F.sum(cents("price")).alias("cents"))
+    return sellers.where("cents > 0").groupBy("product_category_name").agg(
+        F.expr("count(*) AS n_sellers"),
+        F.expr("sum(cents) AS revenue_cents"),
+        F.expr("min(struct(-cents, seller_id)).seller_id AS top_seller_id"),
+        F.expr("max(cents) / sum(cents) AS top_share"),
+        F.expr("sum(pow(cents, 2)) / pow(sum(cents), 2) AS herfindahl"),
+    )

@@ -7,6 +7,7 @@ from the stored table instead.
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.plans import entities
+from cartlake.plans.changes import status_history
 from cartlake.plans.silver import fact_orders, order_facts
 from cartlake.reports import baskets, customers, delivery, geography, products, revenue, reviews, sketches
 from cartlake.session import tuned
@@ -83,6 +84,12 @@ def category_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.price_index(_facts(spark, data_dir))
 
 
+@tuned
+def seller_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how much each category's revenue depends on its largest sellers."""
+    return products.seller_concentration(*read_tables(spark, data_dir, "order_items", "products"))
+
+
 @tuned
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the pairs of products that share at least two orders, with confidence and lift."""
@@ -119,6 +126,12 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.cohort_retention(read_table(spark, data_dir, "shop_orders"))
 
 
+@tuned
+def cohort_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow what a new buyer of each monthly cohort has paid on average as the months go by."""
+    return customers.cohort_value(_order_facts(spark, data_dir))
+
+
 @tuned
 def repeat_purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number each buyer's orders and give the time since their previous one."""
@@ -156,6 +169,12 @@ def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.backlog(*read_tables(spark, data_dir, "shop_orders", "customers"))
 
 
+@tuned
+def order_status_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report how long orders stay in each status, to show where fulfillment is slow."""
+    return delivery.status_durations(status_history(read_table(spark, data_dir, "order_changes")))
+
+
 @tuned
 def zip_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce noisy address points to one robust location per zip prefix."""

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartlake.functions import named
 from cartlake.functions.amounts import total
 from cartlake.functions.text import words
 from cartlake.functions.times import day_of, parse_time
@@ -18,6 +19,12 @@ def is_negative() -> Column:
     return F.expr("CASE WHEN review_score IN (1, 2) THEN true WHEN review_score IN (4, 5) THEN false END")
 
 
+def worded_reviews(reviews: DataFrame) -> DataFrame:
+    """The different reviews that hold a word, with their different ``words`` in place of the text."""
+    written = reviews.where(r"review_text RLIKE r'\p{L}'").distinct()
+    return written.withColumn("words", F.array_distinct(words("review_text"))).drop("review_text")
+
+
 def score_by_delay(orders: DataFrame, reviews: DataFrame, max_days: int = 14) -> DataFrame:
     """Scores by how many days after the promised day an order arrived; longer delays join the outermost row.
 
@@ -37,10 +44,9 @@ def score_by_delay(orders: DataFrame, reviews: DataFrame, max_days: int = 14) ->
 
 def telling_terms(reviews: DataFrame, min_reviews: int = 5) -> DataFrame:
     """Per word, the negative and positive reviews that hold it, and the smoothed ratio of its two rates."""
-    labeled = reviews.withColumn("negative", is_negative()).dropna(subset=["negative", "review_text"]).distinct()
-    worded = labeled.select("negative", F.array_distinct(words("review_text")).alias("terms")).where("size(terms) > 0")
+    worded = worded_reviews(reviews.withColumn("negative", is_negative()).where("negative IS NOT NULL"))
     # Every review also holds the empty term, whose counts are thus the numbers of reviews.
-    mentions = worded.selectExpr("negative", "explode(array_append(terms, '')) AS term")
+    mentions = worded.selectExpr("negative", "explode(array_append(words, '')) AS term")
     counts = mentions.groupBy("term").agg(
         F.expr("count_if(negative) AS n_negative"), F.expr("count_if(NOT negative) AS n_positive")
     )
@@ -73,5 +79,6 @@ def seller_scorecard(items: DataFrame, orders: DataFrame, reviews: DataFrame, se
         "late_share": F.try_divide(F.sum("late"), F.sum("timed")),
         "mean_score": F.avg("score"),
     }
-    cards = per_order.groupBy("seller_id").agg(*(measure.alias(name) for name, measure in measures.items()))
-    return cards.join(one_per_id(sellers, "seller_id"), "seller_id", "left").select("seller_id", "seller_state", *measures)
+    cards = per_order.groupBy("seller_id").agg(*named(measures))
+    located = cards.join(one_per_id(sellers, "seller_id"), "seller_id", "left")
+    return located.select("seller_id", "seller_state", *measures)

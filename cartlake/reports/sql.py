@@ -4,7 +4,7 @@ These statements take the shortest way, such as comparing all pairs, and are onl
 """
 
 from cartlake.functions.sql import cents, days_between, finite, haversine_km, month, parsed, total
-from cartlake.plans.sql import UNIQUE_CUSTOMERS, UNIQUE_ORDERS, UNIQUE_SELLERS, facts
+from cartlake.plans.sql import ORDER_STATUS_HISTORY, UNIQUE_CUSTOMERS, UNIQUE_ORDERS, UNIQUE_SELLERS, facts
 
 PAYMENT_ALLOCATION = f"""
 WITH priced AS (
@@ -360,3 +360,43 @@ WITH {_AREAS}, distances AS MATERIALIZED (
 ), {", ".join(_next_site(number) for number in range(1, 6))}
 SELECT site_number, site AS zip_prefix, mean_km FROM sites_5
 """
+
+ORDER_STATUS_DURATIONS = f"""
+SELECT order_status, count(*) AS n_periods, avg(stay) AS mean_hours,
+       list_sort(list(stay))[(count(*) + 1) // 2] AS p50_hours,
+       list_sort(list(stay))[(9 * count(*) + 9) // 10] AS p90_hours
+FROM (SELECT *, {days_between("valid_from", "valid_to")} * 24 AS stay FROM ({ORDER_STATUS_HISTORY}))
+WHERE stay IS NOT NULL GROUP BY 1
+"""
+
+COHORT_LIFETIME_VALUE = f"""
+WITH placed AS (
+    SELECT customer_id, order_id, min({month("order_date")}) AS order_month, max(payment_value) AS paid
+    FROM {facts()} WHERE order_date IS NOT NULL GROUP BY 1, 2
+), members AS (
+    SELECT customer_id, min(order_month) AS cohort_month, count(*) OVER (PARTITION BY min(order_month)) AS cohort_size
+    FROM placed GROUP BY 1
+), spending AS (
+    SELECT cohort_month, date_diff('month', cohort_month, order_month)::INT AS months_since, cohort_size,
+           {total("paid")} AS revenue
+    FROM placed JOIN members USING (customer_id) GROUP BY ALL
+)
+SELECT *, sum(revenue) OVER (PARTITION BY cohort_month ORDER BY months_since) / cohort_size AS value_per_customer
+FROM spending
+"""
+
+SELLER_CONCENTRATION = f"""
+WITH sales AS (
+    SELECT product_category_name, seller_id, sum({cents("price")}) AS cents
+    FROM order_items
+    LEFT JOIN (SELECT product_id, min(product_category_name) AS product_category_name FROM products GROUP BY 1)
+        USING (product_id)
+    WHERE seller_id IS NOT NULL GROUP BY 1, 2 HAVING cents > 0
+), shares AS (
+    SELECT *, cents / sum(cents) OVER (PARTITION BY product_category_name) AS share FROM sales
+)
+SELECT product_category_name, count(*) AS n_sellers, sum(cents)::BIGINT AS revenue_cents,
+       first(seller_id ORDER BY cents DESC, seller_id) AS top_seller_id, max(share) AS top_share,
+       sum(share * share) AS herfindahl
+FROM shares GROUP BY 1
+"""

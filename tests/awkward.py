@@ -6,11 +6,13 @@ Values are drawn from small pools, so that every kind of coincidence occurs.
 import csv
 import io
 import math
+import os
 import random
 from datetime import timedelta
+from pathlib import Path
 
 from cartlake.sources.catalog import DECLARED_TYPES, SOURCES
-from tests.tables import at
+from tests.tables import at, export_rows, write_exports
 
 # The last two sort one way by code point and the other way in UTF-16.
 ODD_IDS = [None, "", " ", "NaN", "\uff5e", "\U0001f600"]
@@ -31,7 +33,16 @@ PLACES = {
     "1": (0.0, 0.3), "00005": (-10.0, 0.0), "00006": (10.0, 179.99),
 }
 CSV_CELLS = ["", "NA", "null", "#N/A N/A", " NA", "na", "007", "a,b", 'say "hi"', '"', "x\ny", "x\r\ny", "c:\\", " é "]
-CSV_AMOUNTS = ["", "nan", "1", " -2.50 ", "+.5", "3.", "1e2", "12,50", "free", " ", "1d", "Infinity", "0x1", "1\n", "٣"]
+CSV_AMOUNTS = [
+    "", "nan", "1", " -2.50 ", "+.5", "3.", "1e2", "12,50", "free", " ", "1d", "Infinity", "0x1", "1\n", "٣",
+]
+
+
+def write_awkward_exports(folder: Path, seed: int = 0) -> str:
+    """The smallest exports with the awkward rows mixed in."""
+    smallest = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    tables = {name: export_rows(smallest, name) + rows for name, rows in awkward_rows(seed).items()}
+    return write_exports(folder, **tables)
 
 
 def awkward_rows(seed: int = 0) -> dict[str, list[tuple]]:

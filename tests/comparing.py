@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 
 from cartlake.sources.exports import SCHEMAS
 
+Rows = DataFrame | pa.Table | Iterable[Sequence]
+
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect(config={"threads": 2})
@@ -17,7 +19,7 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def rows_of(result: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
+def rows_of(result: Rows) -> list[tuple]:
     if isinstance(result, DataFrame):
         result = result.toArrow()
     if isinstance(result, pa.Table):
@@ -33,11 +35,12 @@ def _sort_key(row: tuple) -> tuple:
 
 def _same(first: object, second: object, tolerance: float) -> bool:
     if isinstance(first, float) and isinstance(second, float):
-        return (math.isnan(first) and math.isnan(second)) or math.isclose(first, second, rel_tol=tolerance, abs_tol=1e-9)
+        both_nan = math.isnan(first) and math.isnan(second)
+        return both_nan or math.isclose(first, second, rel_tol=tolerance, abs_tol=1e-9)
     return first == second
 
 
-def assert_same_rows(actual: DataFrame | pa.Table | Iterable, expected: DataFrame | pa.Table | Iterable, tolerance: float = 1e-9) -> None:
+def assert_same_rows(actual: Rows, expected: Rows, tolerance: float = 1e-9) -> None:
     actual, expected = (sorted(rows_of(rows), key=_sort_key) for rows in (actual, expected))
     for got, wanted in zip(actual, expected):
         alike = len(got) == len(wanted) and all(_same(*pair, tolerance) for pair in zip(got, wanted))

@@ -1,24 +1,26 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from cartlake.jobs import JOBS
 from cartlake.session import build_session
-from cartlake.sources.exports import SCHEMAS
-from tests.awkward import awkward_rows
-from tests.tables import export_rows, write_exports
+from tests.awkward import write_awkward_exports
+from tests.tables import write_exports
 
 
 def pytest_addoption(parser):
     parser.addoption(
         "--data",
         action="append",
-        help="data to check the jobs on: awkward (default), awkward-SEED, empty, or a folder in TEST_DATA_DIR",
+        help="data to check the jobs on: awkward and empty (default), awkward-SEED, or a folder in TEST_DATA_DIR",
     )
 
 
 def pytest_generate_tests(metafunc):
     if "data_dir" in metafunc.fixturenames:
-        metafunc.parametrize("data_dir", metafunc.config.getoption("data", None) or ["awkward"], indirect=True)
+        chosen = metafunc.config.getoption("data", None) or ["awkward", "empty"]
+        metafunc.parametrize("data_dir", chosen, indirect=True, scope="session")
 
 
 @pytest.fixture(scope="session", autouse=True)
@@ -59,7 +61,18 @@ def data_dir(request, tmp_path_factory, empty_dir):
         return empty_dir
     if not request.param.startswith("awkward"):
         return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
-    smallest = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-    extra = awkward_rows(int(request.param.partition("-")[2] or 0))
-    tables = {name: export_rows(smallest, name) + extra[name] for name in SCHEMAS}
-    return write_exports(tmp_path_factory.mktemp("awkward"), **tables)
+    return write_awkward_exports(tmp_path_factory.mktemp("awkward"), int(request.param.partition("-")[2] or 0))
+
+
+@pytest.fixture(scope="session")
+def started_jobs(request, spark, data_dir):
+    """Small jobs mostly wait for planning, so those of all selected tests run side by side."""
+    wanted = {item.callspec.params["job"] for item in request.session.items if "result" in item.fixturenames}
+    with ThreadPoolExecutor(6) as pool:
+        return {job: pool.submit(lambda name: JOBS[name](spark, data_dir).toArrow(), job) for job in sorted(wanted)}
+
+
+@pytest.fixture
+def result(started_jobs, job):
+    """What the test's ``job`` returns on ``data_dir``."""
+    return started_jobs[job].result()

@@ -1,10 +1,11 @@
 """Sketches and the sampled extract against exact counts."""
 
-import bisect
 import math
+from bisect import bisect_left, bisect_right
 from collections import Counter
 
-from cartlake.jobs import JOBS
+import pytest
+
 from cartlake.plans.sql import UNIQUE_CUSTOMERS, facts
 from cartlake.quality.sampling import choose_customers
 from cartlake.reports.sketches import buyer_sketches, distinct_buyers, hot_keys
@@ -12,7 +13,8 @@ from tests.comparing import assert_same_rows, duckdb_over, rows_of
 from tests.tables import export_rows, frame
 
 
-def test_distinct_buyers_are_close(spark, data_dir):
+@pytest.mark.parametrize("job", ["approx_distinct_buyers"])
+def test_distinct_buyers_are_close(result, data_dir):
     exact = duckdb_over(data_dir).sql(
         f"""SELECT ['month', 'category', 'total'][1 + grouping(category) + grouping(order_month)], category,
                    order_month, count(*), count(DISTINCT customer_id)
@@ -21,31 +23,34 @@ def test_distinct_buyers_are_close(spark, data_dir):
             GROUP BY ROLLUP (category, order_month) HAVING count(*) > 0"""
     )
     buyers = {row[:4]: row[4] for row in exact.fetchall()}
-    estimates = rows_of(JOBS["approx_distinct_buyers"](spark, data_dir))
+    estimates = rows_of(result)
     assert_same_rows([row[:4] for row in estimates], buyers)
     assert all(abs(row[4] - buyers[row[:4]]) <= max(2, 0.05 * buyers[row[:4]]) for row in estimates)
 
 
 def test_merged_sketches_count_returning_buyers_once(spark):
     sales = spark.range(300_000).selectExpr(
-        "string(id % 100000) AS customer_id", "'toys' AS product_category_name", "make_date(2024, 1 + id % 3, 1) AS order_date"
+        "string(id % 100000) AS customer_id",
+        "'toys' AS product_category_name",
+        "make_date(2024, 1 + id % 3, 1) AS order_date",
     )
     estimates = [row.approx_buyers for row in distinct_buyers(buyer_sketches(sales)).collect()]
     assert len(estimates) == 5 and all(95_000 <= estimate <= 105_000 for estimate in estimates)
 
 
-def test_price_quantiles_are_prices_near_their_rank(spark, data_dir):
+@pytest.mark.parametrize("job", ["approx_price_quantiles"])
+def test_price_quantiles_are_prices_near_their_rank(result, data_dir):
     exact = duckdb_over(data_dir).sql(
         """SELECT category, list(price ORDER BY price) FROM order_items
            LEFT JOIN (SELECT product_id, min(product_category_name) AS category FROM products GROUP BY 1)
            USING (product_id) WHERE isfinite(price) GROUP BY 1"""
     )
     prices = dict(exact.fetchall())
-    estimates = rows_of(JOBS["approx_price_quantiles"](spark, data_dir))
+    estimates = rows_of(result)
     assert_same_rows([row[:2] for row in estimates], [(category, len(sold)) for category, sold in prices.items()])
     for category, n, *quantiles in estimates:
         for fraction, price in zip((0.5, 0.9, 0.99), quantiles):
-            ranks = range(bisect.bisect_left(prices[category], price) + 1, bisect.bisect_right(prices[category], price) + 1)
+            ranks = range(bisect_left(prices[category], price) + 1, bisect_right(prices[category], price) + 1)
             assert any(abs(rank - fraction * n) <= 0.002 * n + 1 for rank in ranks)
 
 
@@ -56,8 +61,9 @@ def check_hot_keys(reported, counts):
         assert total == n and counts[key] >= 0.004 * n and abs(estimate - counts[key]) <= 0.001 * n
 
 
-def test_bestsellers_are_found(spark, data_dir):
-    reported = rows_of(JOBS["approx_bestsellers"](spark, data_dir))
+@pytest.mark.parametrize("job", ["approx_bestsellers"])
+def test_bestsellers_are_found(result, data_dir):
+    reported = rows_of(result)
     for column in ("product_id", "seller_id"):
         counts = Counter(row[column] for row in export_rows(data_dir, "order_items") if row[column] is not None)
         check_hot_keys([row for row in reported if row[0] == column], counts)
@@ -68,7 +74,8 @@ def test_hot_keys_stand_out_among_more_keys_than_are_tracked(spark):
     check_hot_keys(rows_of(hot_keys(rows, ["key"])), Counter(key for (key,) in rows_of(rows)))
 
 
-def test_extract_holds_a_tenth_of_each_state_with_all_its_rows(spark, data_dir):
+@pytest.mark.parametrize("job", ["sample_linked_extract"])
+def test_extract_holds_a_tenth_of_each_state_with_all_its_rows(result, data_dir):
     everyone = duckdb_over(data_dir).sql(
         f"""SELECT customer_id, customer_state,
                    (SELECT count(*) FROM shop_orders WHERE customer_id = c.customer_id),
@@ -78,7 +85,7 @@ def test_extract_holds_a_tenth_of_each_state_with_all_its_rows(spark, data_dir):
                     WHERE order_id IN (SELECT order_id FROM shop_orders WHERE customer_id = c.customer_id))
             FROM {UNIQUE_CUSTOMERS} c"""
     ).fetchall()
-    chosen = rows_of(JOBS["sample_linked_extract"](spark, data_dir))
+    chosen = rows_of(result)
     assert Counter(chosen) <= Counter(everyone)
     sizes = Counter(row[1] for row in everyone)
     assert Counter(row[1] for row in chosen) == {state: math.ceil(size / 10) for state, size in sizes.items()}

@@ -9,7 +9,8 @@ from tests.tables import at, frame
 
 
 def evaluate(expression, kind, values):
-    return [row[0] for row in frame(f"value {kind}", [(value,) for value in values]).select(expression("value")).collect()]
+    rows = frame(f"value {kind}", [(value,) for value in values])
+    return [row[0] for row in rows.select(expression("value")).collect()]
 
 
 def check(expression, kind, cases):
@@ -48,14 +49,17 @@ def test_cents_take_halves_away_from_zero():
     check(amounts.cents, "double", cases)
 
 
-@pytest.mark.parametrize(("values", "expected"), [([1.5, None, math.nan, math.inf, 2.0], 3.5), ([math.nan], 0), ([], 0)])
+@pytest.mark.parametrize(
+    ("values", "expected"), [([1.5, None, math.nan, math.inf, 2.0], 3.5), ([math.nan], 0), ([], 0)]
+)
 def test_total_skips_what_is_not_finite(values, expected):
     assert evaluate(amounts.total, "double", values) == [expected]
 
 
 def test_spelling_key_ignores_case_accents_form_and_spacing():
     spellings = ["São Luís", unicodedata.normalize("NFD", " SÃO \t LUÍS\n"), "sao luis"]
-    check(text.spelling_key, "string", dict.fromkeys(spellings, "sao luis") | {"Ølby²": "ølby²", "\u0301 ": "", None: None})
+    others = {"Ølby²": "ølby²", "\u0301 ": "", None: None}
+    check(text.spelling_key, "string", dict.fromkeys(spellings, "sao luis") | others)
 
 
 def test_words_keep_accents_and_cover_the_whole_text():
@@ -74,7 +78,11 @@ def test_records_end_at_line_ends_outside_quotes():
 
 
 def test_cells_lose_only_their_quoting():
-    cases = {",a, b ,": ["", "a", " b ", ""], '"a,""b""","",c:\\,"""",': ['a,"b"', "", "c:\\", '"', ""], '"x\ny"': ["x\ny"]}
+    cases = {
+        ",a, b ,": ["", "a", " b ", ""],
+        '"a,""b""","",c:\\,"""",': ['a,"b"', "", "c:\\", '"', ""],
+        '"x\ny"': ["x\ny"],
+    }
     check(csv_text.cells, "string", cases)
 
 

@@ -9,13 +9,15 @@ from cartlake.jobs import JOBS
 from cartlake.plans.changes import OrderBook, merge_into_silver
 from cartlake.plans.gold import merge_late_payments, revenue_by_state
 from cartlake.plans.lake import STEPS, Lake
-from cartlake.plans.silver import fact_orders, missing_as_nan
+from cartlake.plans.silver import fact_orders, missing_as_nan, order_facts
 from cartlake.plans.steps import Journal, StepFailed, run_steps
 from cartlake.quality.explore import raw_merge
 from cartlake.sinks.table import Batch, Table
 from cartlake.sources.catalog import PAYMENTS, SOURCES, SourceTables
 from cartlake.sources.csv_files import read_csv_sources
+from cartlake.sources.exports import read_sources
 from cartlake.sources.uploads import read_upload_folder
+from cartlake.streaming.orders import OrderState
 from tests.comparing import assert_same_rows, rows_of
 from tests.tables import at, frame
 
@@ -34,9 +36,10 @@ def source_tables(*rows) -> SourceTables:
 
 @pytest.fixture
 def shop():
+    basket = [("o1", "p1", 10.0), ("o1", "p2", 20.0), ("o1", "p9", 1.0)]
     return source_tables(
         [("o1", "c1", "2024-10-02 10:56:33"), ("o2", "c2", "soon"), ("o3", "c2", None), ("o4", "c3", None)],
-        [("o1", "p1", 10.0), ("o1", "p2", 20.0), ("o1", "p9", 1.0), ("o2", "p1", 10.0), ("o3", "p1", 5.0), ("o4", "p1", 1.0)],
+        [*basket, ("o2", "p1", 10.0), ("o3", "p1", 5.0), ("o4", "p1", 1.0)],
         [("p1", "toys"), ("p2", None)],
         [("c1", "north", "AA"), ("c2", "south", "BB"), ("c3", None, None)],
         [("o1", 25.0), ("o1", 5.0), ("o2", 10.0), ("o3", None)],
@@ -67,6 +70,13 @@ def test_fact_rows_repeat_the_order_total_on_each_item(shop):
     assert_same_rows(revenue_by_state(fact_orders(shop)), [("AA", 60.0), ("BB", 10.0)])
 
 
+def test_order_facts_stand_for_the_fact_rows(spark, data_dir):
+    tables = read_sources(spark, data_dir)
+    folded = order_facts(tables)
+    columns = folded.drop("fact_rows").columns
+    assert_same_rows(folded.groupBy(*columns).sum("fact_rows"), fact_orders(tables).groupBy(*columns).count())
+
+
 def test_missing_payment_as_nan_spoils_its_state(shop):
     spoiled = shop._replace(payments=missing_as_nan(shop.payments))
     assert_same_rows(revenue_by_state(fact_orders(spoiled)), [("AA", 60.0), ("BB", math.nan)])
@@ -115,7 +125,7 @@ def test_stopped_run_resumes_at_the_failed_step(spark, tmp_path, csv_folder, mon
     uploads = read_upload_folder(spark, str(csv_folder))
     lake = Lake(spark, str(tmp_path / "lake"))
     with monkeypatch.context() as patch, pytest.raises(StepFailed, match="transform_silver"):
-        patch.setattr("cartlake.plans.lake.fact_orders", lambda tables: tables.items.selectExpr("1 / (price - 20) AS x"))
+        patch.setattr("cartlake.plans.lake.fact_orders", lambda shop: shop.items.selectExpr("1 / (price - 20) AS x"))
         lake.run(uploads, "night")
     assert [lake.journal("night").attempts(step) for step in STEPS] == [1, 1, 2, 0]
     assert not lake.silver.exists() and not lake.gold.exists()
@@ -144,3 +154,25 @@ def test_command_line_lists_and_runs_jobs(spark, tmp_path, sample_dir, capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)
     main(["run", "preview_orders", "--data", sample_dir, "--output", str(tmp_path / "out")])
     assert spark.read.parquet(str(tmp_path / "out")).count() == 5
+
+
+def test_command_line_stream_picks_up_new_files_after_a_compaction(spark, tmp_path, capsys):
+    stream = ["stream", "order_state", "--data", str(tmp_path), "--root", str(tmp_path / "lake")]
+    states = OrderState(spark, str(tmp_path / "lake"))
+    arrivals = str(tmp_path / "order_changes.parquet")
+    changes((1, "o1", "upsert", "first", 1), (2, "o2", "delete", None, 9)).write.parquet(arrivals)
+    main(stream)
+    main(["compact", states.states.path])
+    assert capsys.readouterr().out.split() == [f"{states.states.path}/table_version=1"]
+    changes((3, "o1", "upsert", "second", 2), (4, "o2", "upsert", "stale", 8)).write.parquet(arrivals, "append")
+    main(stream)
+    assert rows_of(states.result().select("order_id", "customer_id")) == [("o1", "second")]
+
+
+@pytest.mark.parametrize(
+    "arguments",
+    ["run preview_orders --data x --root y", "refresh --root x", "refresh --root x --uploads y --file a.csv=nothing"],
+)
+def test_command_line_refuses_options_that_do_not_fit(arguments):
+    with pytest.raises(SystemExit):
+        main(arguments.split())

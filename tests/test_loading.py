@@ -5,7 +5,6 @@ import math
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from cartlake.jobs import JOBS
 from cartlake.plans.bronze import Bronze, parse_files
 from cartlake.plans.raw import land
 from cartlake.sinks.table import Table
@@ -26,41 +25,47 @@ def files(data_dir):
     return parse_uploads(export_rows(data_dir, "csv_uploads"))
 
 
-def test_bronze_holds_every_loadable_record(spark, data_dir, files):
+@pytest.mark.parametrize("job", ["bronze_full_refresh"])
+def test_bronze_holds_every_loadable_record(result, files):
     expected = [(file.source.name, *map(row.get, DECLARED_TYPES)) for file in files for row in file.loaded]
-    assert_same_rows(JOBS["bronze_full_refresh"](spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_quarantine_holds_all_other_records(spark, data_dir, files):
-    assert_same_rows(JOBS["bronze_rejected_records"](spark, data_dir), [row for file in files for row in file.rejected])
+@pytest.mark.parametrize("job", ["bronze_rejected_records"])
+def test_quarantine_holds_all_other_records(result, files):
+    assert_same_rows(result, [row for file in files for row in file.rejected])
 
 
-def test_header_drift(spark, data_dir, files):
+@pytest.mark.parametrize("job", ["csv_header_drift"])
+def test_header_drift(result, files):
     expected = []
     for file in files:
         missing, extra = set(file.source.columns) - set(file.header), set(file.header) - set(file.source.columns)
         lists = (",".join(sorted(names)) for names in (missing, extra))
         expected.append((file.name, file.source.name, len(file.header), *lists, not missing))
-    assert_same_rows(JOBS["csv_header_drift"](spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_chain_from_files_to_gold(spark, data_dir, files):
+@pytest.mark.parametrize("job", ["medallion_end_to_end"])
+def test_chain_from_files_to_gold(result, files):
     expected = [(state, revenue) for state, _, revenue in state_totals(files)]
-    assert_same_rows(JOBS["medallion_end_to_end"](spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_rerun_leaves_nothing_of_the_first_run(spark, data_dir, files):
+@pytest.mark.parametrize("job", ["medallion_rerun_replaces"])
+def test_rerun_leaves_nothing_of_the_first_run(result, data_dir, files):
     drafts = parse_uploads(export_rows(data_dir, "csv_uploads"), pick=min)
     expected = [(1, *row) for row in state_totals(drafts)] + [(2, *row) for row in state_totals(files)]
-    assert_same_rows(JOBS["medallion_rerun_replaces"](spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_streamed_uploads_end_like_a_full_load(spark, data_dir, files):
+@pytest.mark.parametrize("job", ["stream_bronze_ingest"])
+def test_streamed_uploads_end_like_a_full_load(result, files):
     expected = []
     for file in files:
         amount = sql_sum(row.get("price", row.get("payment_value")) for row in file.loaded)
         expected.append((file.name, file.upload_id, file.source.name, len(file.loaded), len(file.rejected), amount))
-    assert_same_rows(JOBS["stream_bronze_ingest"](spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
 def test_large_files_parse_like_small_ones(spark, data_dir):
@@ -96,7 +101,8 @@ def test_folder_files_are_named_relative_to_it(spark, tmp_path):
 
 def test_csv_file_binds_by_name(spark, tmp_path):
     path = tmp_path / "buyers.csv"
-    path.write_bytes('\ufeffcustomer_city,extra,customer_id\r\n"a,""b""\nc",1,007\r\n\r\nN/A,2,c:\\\r\n x ,3,null'.encode())
+    content = '\ufeffcustomer_city,extra,customer_id\r\n"a,""b""\nc",1,007\r\n\r\nN/A,2,c:\\\r\n x ,3,null'
+    path.write_bytes(content.encode())
     expected = [("007", 'a,"b"\nc', None), ("c:\\", None, None), (None, " x ", None)]
     assert_same_rows(read_csv_table(spark, str(path), CUSTOMERS), expected)
 

@@ -17,7 +17,8 @@ from cartlake.models.anomalies import suspicious_orders
 from cartlake.models.categories import suggest_categories
 from cartlake.models.customers import repeat_propensity
 from cartlake.models.forecast import forecast_orders
-from cartlake.models.reviews import sentiment, topics
+from cartlake.models.sentiment import sentiment
+from cartlake.models.topics import topics
 from cartlake.plans.sql import UNIQUE_CUSTOMERS, UNIQUE_ORDERS
 from cartlake.reports.sql import CUSTOMER_RFM_SCORES
 from cartlake.sources.exports import SCHEMAS, read_table
@@ -37,13 +38,15 @@ COVERAGE = {
         "p_negative",
         1,
         f"""SELECT review_id, order_id, CASE WHEN review_score IN (1, 2, 4, 5) THEN review_score < 3 END AS is_negative
-            FROM {WORDED_REVIEWS} WHERE (is_negative IS NOT NULL AND {parsed("reviewed_at")} < '2024-10-01') IS NOT TRUE""",
+            FROM {WORDED_REVIEWS}
+            WHERE (is_negative IS NOT NULL AND {parsed("reviewed_at")} < '2024-10-01') IS NOT TRUE""",
     ),
     "review_topics": ("topic", 7, f"SELECT review_id, order_id, review_score FROM {WORDED_REVIEWS}"),
     "delivery_days_model": (
         "predicted_days",
         1000,
-        f"""SELECT order_id, if(delivered_at >= order_date, {days_between("order_date", "delivered_at")}, NULL) AS actual_days
+        f"""SELECT order_id,
+                   if(delivered_at >= order_date, {days_between("order_date", "delivered_at")}, NULL) AS actual_days
             FROM {UNIQUE_ORDERS} WHERE order_date >= '2024-10-01'""",
     ),
     "late_delivery_risk": (
@@ -92,9 +95,9 @@ def area_under_curve(rows) -> float:
 
 
 @pytest.mark.parametrize("job", COVERAGE)
-def test_every_row_gets_a_valid_prediction(spark, data_dir, job):
+def test_every_row_gets_a_valid_prediction(job, result, data_dir):
     column, greatest, sql = COVERAGE[job]
-    result, expected = JOBS[job](spark, data_dir).toArrow(), duckdb_over(data_dir).sql(sql).to_arrow_table()
+    expected = duckdb_over(data_dir).sql(sql).to_arrow_table()
     assert_same_rows(result.select(expected.schema.names), expected)
     assert all(0 <= value <= greatest for value in result[column].to_pylist())
 
@@ -107,8 +110,8 @@ def test_sentiment_ignores_case_and_unicode_form():
     # The review texts are made up for this test.
     training = [("r1", "o1", 1, "péssimo produto", "2024-01-01"), ("r2", "o2", 5, "ótimo produto", "2024-01-01")]
     asked = [(None, None, 5, text, "2024-10-01") for text in ("péssimo", unicodedata.normalize("NFD", "PÉSSIMO!"))]
-    first, second = (row.p_negative for row in sentiment(frame("order_reviews", training + asked), "2024-10-01").collect())
-    assert first == second > 0.5
+    first, second = sentiment(frame("order_reviews", training + asked), "2024-10-01").collect()
+    assert first.p_negative == second.p_negative > 0.5
 
 
 def test_topics_recover_planted_subjects():
@@ -123,17 +126,17 @@ def test_topics_recover_planted_subjects():
 
 
 def test_delivery_days_beat_the_median(spark, sample_dir):
-    (median,) = duckdb_over(sample_dir).sql(
+    [(median,)] = duckdb_over(sample_dir).sql(
         f"""SELECT median({days_between("order_date", "delivered_at")}) FROM {UNIQUE_ORDERS}
             WHERE delivered_at >= order_date AND delivered_at < '2024-10-01'"""
-    ).fetchone()
+    ).fetchall()
     result = JOBS["delivery_days_model"](spark, sample_dir).toPandas().dropna()
     assert (result.actual_days - result.predicted_days).abs().mean() <= 0.8 * (result.actual_days - median).abs().mean()
 
 
 def test_late_risk_ranks_well_without_knowing_later_outcomes(spark, sample_dir, tmp_path):
     result = rows_of(JOBS["late_delivery_risk"](spark, sample_dir))
-    assert area_under_curve(result) >= 0.7
+    assert area_under_curve(result) >= 0.85
 
     upcoming = {order for order, _, _ in result}
     unknown = dict.fromkeys(["order_status", "shipped_at", "delivered_at"])
@@ -151,7 +154,8 @@ def test_suggested_categories_are_mostly_right(spark, sample_dir):
 
 @pytest.mark.parametrize("per_pass", [1, 10])
 def test_categories_come_from_training_whatever_the_measures(per_pass):
-    training = [("a", "small", 1.0, 1.0, None, 0.0), ("b", "small", 2.0, 1.0, None, 0.0), ("c", "big", 90.0, None, None, 0.0)]
+    training = [("a", "small", 1.0, 1.0, None, 0.0), ("b", "small", 2.0, 1.0, None, 0.0)]
+    training.append(("c", "big", 90.0, None, None, 0.0))
     asked = [("x1", "unseen", 80.0, 1.0, 5.0, 5.0), ("x2", None, math.nan, math.inf, None, -1.0)]
     suggested = suggest_categories(frame("products", training + asked), F.col("product_id") >= "x", per_pass)
     assert_same_rows(suggested, [("x1", "unseen", "big"), ("x2", None, "small")])
@@ -201,25 +205,31 @@ def test_recommendations_are_new_personal_and_as_good_as_bestsellers(spark, samp
 
 def test_forecast_follows_rhythm_and_growth_but_not_a_past_sale():
     rng, first_day = np.random.default_rng(0), date(2024, 12, 4)
-    orders, recent = [], Counter()
+    orders, recent, true_means = [], Counter(), {}
     for offset in range(-200, 28):
         day = first_day + timedelta(days=offset)
         demand = (90 + 0.2 * offset) * (0.5 if day.weekday() >= 5 else 1.2) * (3 if -6 <= offset <= -3 else 1)
         for state, share in (("AA", 0.75), ("BB", 0.24), ("CC", 0.01)):
+            true_means[state, day] = demand * share
             count = rng.poisson(demand * share)
             recent[state] += count * (-28 <= offset < 0)
-            orders += [{"order_id": f"{day}{state}{n}", "customer_id": state, "order_purchase_timestamp": str(day)} for n in range(count)]
+            placed = {"customer_id": state, "order_purchase_timestamp": str(day)}
+            orders += [placed | {"order_id": f"{day}{state}{n}"} for n in range(count)]
     customers = frame("customers", [(state, None, None, state) for state in recent])
     result = forecast_orders(frame("shop_orders", orders), customers, str(first_day)).toPandas()
     flat = result.customer_state.map(recent) / 28
-    assert (result.actual_orders - result.predicted_orders).abs().sum() <= 0.4 * (result.actual_orders - flat).abs().sum()
+    ideal = np.array([true_means[key] for key in zip(result.customer_state, result.forecast_day)])
+    assert abs(result.predicted_orders - ideal).sum() <= 0.25 * abs(flat - ideal).sum()
+    # No forecast can expect to come closer to the drawn counts than the means they were drawn from.
+    assert abs(result.predicted_orders - result.actual_orders).sum() <= 1.1 * abs(ideal - result.actual_orders).sum()
 
 
 def test_planted_oddities_rank_first_with_their_reason():
     ids = [f"{number:03}" for number in range(200)]
     items = [(order, 1, "p1", "s1", None, 10.0, 2.0) for order in ids]
     payments = [(order, 1, "card", 1, 12.0, None, None) for order in ids]
-    payments += [("007", 2, "card", 1, 900.0, None, None)] + [("100", n, "voucher", 1, 0.0, None, None) for n in range(2, 20)]
+    payments += [("007", 2, "card", 1, 900.0, None, None)]
+    payments += [("100", n, "voucher", 1, 0.0, None, None) for n in range(2, 20)]
     ranked = suspicious_orders(
         frame("shop_orders", [{"order_id": order, "customer_id": order} for order in ids]),
         frame("order_items", items),

@@ -11,7 +11,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartlake.functions.geo import EARTH_RADIUS_KM, position
-from cartlake.jobs import JOBS
 from cartlake.operators.batches import in_batches
 from cartlake.operators.constants import as_frame, collect_constant
 from cartlake.operators.facilities import choose_sites
@@ -73,7 +72,7 @@ def test_repeated_pairs_are_exact_with_large_baskets(rng, small_basket):
     baskets = [rng.sample(range(30), rng.choice([1, 2, 3, 4, 5, 12, 12])) for _ in range(50)]
     baskets += [rng.sample(range(500), 330), rng.sample(range(500), 420), rng.sample(range(500), 60)]
     counts = Counter(pair for basket in baskets for pair in itertools.combinations(sorted(basket), 2))
-    members = frame("basket int, item int", [(number, item) for number, basket in enumerate(baskets) for item in basket])
+    members = frame("basket int, item int", [(n, item) for n, basket in enumerate(baskets) for item in basket])
     assert_same_rows(repeated_pairs(members, small_basket), [(*pair, n) for pair, n in counts.items() if n >= 2])
 
 
@@ -84,11 +83,19 @@ def test_pair_with_only_one_item_in_a_large_basket_gains_no_meeting():
 
 
 def test_giant_basket_is_counted_without_listing_its_pairs(spark):
-    members = spark.range(300_000).selectExpr("0L AS basket", "id AS item").union(frame("b bigint, i bigint", [(1, 5), (1, 9)]))
+    giant = spark.range(300_000).selectExpr("0L AS basket", "id AS item")
+    members = giant.union(frame("b bigint, i bigint", [(1, 5), (1, 9)]))
     assert rows_of(repeated_pairs(members)) == [(5, 9, 2)]
 
 
-def test_components_of_a_chain_a_star_and_a_pair(rng):
+@pytest.fixture(params=[1, 10_000], ids=["in portions", "at once"])
+def arrow_batch_size(request, spark):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", request.param)
+    yield
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_components_of_a_chain_a_star_and_a_pair(rng, arrow_batch_size):
     chain, star = rng.sample(range(1000), 200), list(range(1000, 1300))
     links = [*itertools.pairwise(chain), *((leaf, star[7]) for leaf in star), (-1, -2), (-2, -1), (-3, -3)]
     members = defaultdict(set)
@@ -114,9 +121,10 @@ def test_pagerank_converges_on_graphs_that_oscillate(rng):
     assert_same_rows(pagerank(frame("a int, b int, weight bigint", links)), solved_pagerank(links), tolerance=1e-6)
 
 
-def test_product_pagerank_solves_its_equations(spark, data_dir):
-    links = duckdb_over(data_dir).sql(f"SELECT product_a, product_b, n_both FROM ({PRODUCTS_BOUGHT_TOGETHER})").fetchall()
-    assert_same_rows(JOBS["product_pagerank"](spark, data_dir), solved_pagerank(links), tolerance=1e-6)
+@pytest.mark.parametrize("job", ["product_pagerank"])
+def test_product_pagerank_solves_its_equations(result, data_dir):
+    links = [row[:3] for row in duckdb_over(data_dir).sql(PRODUCTS_BOUGHT_TOGETHER).fetchall()]
+    assert_same_rows(result, solved_pagerank(links), tolerance=1e-6)
 
 
 def scattered(rng, count):
@@ -158,10 +166,10 @@ def test_crowded_city_is_settled_without_pairing_its_sites(rng):
 @pytest.mark.parametrize(("summary_cells", "page_sites"), [(8, 12), (60, 5)])
 def test_site_choice_equals_trying_every_candidate(rng, summary_cells, page_sites):
     demand, candidates = scattered(rng, 200), scattered(rng, 25)
-    chosen, expected = [], []
+    chosen, expected, weights = [], [], [place[3] for place in demand]
     for number in (1, 2, 3):
         means = {
-            site: np.average([min(haversine(d, s) for s in [site, *chosen]) for d in demand], weights=[d[3] for d in demand])
+            site: np.average([min(haversine(d, s) for s in [site, *chosen]) for d in demand], weights=weights)
             for site in candidates
             if site not in chosen
         }

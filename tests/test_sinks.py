@@ -43,8 +43,9 @@ def test_overwrite_replaces_all_rows_without_disturbing_readers(table):
 
 def test_failed_write_leaves_the_old_rows(spark, table):
     table.overwrite(pairs(("a", 1)))
+    failing = spark.range(0, 4, 1, 2).selectExpr("'b' AS key", "IF(id < 3, 0, raise_error('broken')) AS value")
     with pytest.raises(SparkRuntimeException, match="broken"):
-        table.overwrite(spark.range(0, 4, 1, 2).selectExpr("'b' AS key", "IF(id < 3, 0, raise_error('broken')) AS value"))
+        table.overwrite(failing)
     assert rows_of(table.read()) == [("a", 1)]
     table.append(pairs(("c", 3)))
     assert_same_rows(table.read(), [("a", 1), ("c", 3)])

@@ -18,5 +18,5 @@ def statement_of(job: str) -> str | None:
 
 
 @pytest.mark.parametrize("job", [job for job in JOBS if statement_of(job)])
-def test_job_matches_its_sql(spark, data_dir, job):
-    assert_matches_sql(JOBS[job](spark, data_dir), statement_of(job), data_dir)
+def test_job_matches_its_sql(job, result, data_dir):
+    assert_matches_sql(result, statement_of(job), data_dir)
