@@ -13,7 +13,8 @@ from cartlake.plans.lake import STEPS, Lake
 from cartlake.session import build_session
 from cartlake.sinks.database import DatabaseTable
 from cartlake.sinks.table import Table
-from cartlake.sources.catalog import TABLE_BY_FILE
+from cartlake.sources.catalog import SOURCES, TABLE_BY_FILE
+from cartlake.sources.csv_files import read_csv_sources
 from cartlake.sources.uploads import read_upload_folder
 
 PASSWORD_VARIABLE = "CARTLAKE_DB_PASSWORD"
@@ -62,6 +63,13 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--db-table", default="revenue_by_state", help="name of the gold table in the database")
     refresh.add_argument("--db-option", metavar="KEY=VALUE", help="a Spark JDBC option, such as user", **pairs)
 
+    load = commands.add_parser("load", help="fill bronze from CSV files too large to land, reading them in place")
+    load.set_defaults(command=_load)
+    load.add_argument("--root", required=True, help="folder that holds the layers")
+    for source in SOURCES:
+        load.add_argument(f"--{source.name.replace('_', '-')}", required=True, help="a CSV file or a folder of them")
+    load.add_argument("--single-line", action="store_true", help="no cell holds a line break, so files can be split")
+
     stream = commands.add_parser("stream", help="fold newly arrived export files into a stored table")
     stream.set_defaults(command=_stream)
     stream.add_argument("stream", choices=STREAMS)
@@ -126,6 +134,12 @@ def _refresh(options: argparse.Namespace) -> None:
         lake.gold.read().show()
 
 
+def _load(options: argparse.Namespace) -> None:
+    paths = {source.name: getattr(options, source.name) for source in SOURCES}
+    spark = _session()
+    Lake(spark, options.root).bronze.load(read_csv_sources(spark, paths, multiline=not options.single_line))
+
+
 def _stream(options: argparse.Namespace) -> None:
     job = build_stream(options.stream, _session(), options.data, options.root)
     job.follow(options.data, options.every).awaitTermination()

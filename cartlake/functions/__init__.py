@@ -15,3 +15,8 @@ def as_column(value: ColumnOrName) -> Column:
 def named(columns: Mapping[str, Column]) -> list[Column]:
     """The columns, each under its key."""
     return [column.alias(name) for name, column in columns.items()]
+
+
+def quoted(name: str) -> str:
+    """A column name from outside, such as a CSV header cell, made safe to refer to."""
+    return "`" + name.replace("`", "``") + "`"

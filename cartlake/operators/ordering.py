@@ -47,7 +47,8 @@ def ordered_scan(
     """
     request = _Request(order, running or {}, totals or {}, neighbors)
     if not keys:
-        return _scan_in_slices(rows.withColumn("_all", F.lit(True)), ["_all"], request).drop("_all")
+        ranged = rows.repartitionByRange(*order).withColumn("_all", F.lit(True))
+        return _scan_in_slices(ranged, ["_all"], request).drop("_all")
 
     rows = materialize(rows)
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
@@ -58,7 +59,9 @@ def ordered_scan(
 
     hot_groups = F.broadcast(materialize(sizes.where(F.col("_size") > fair_share).drop("_size")))
     hot, ordinary = (lookup(rows, hot_groups, keys, how, match_nulls=True) for how in ("left_semi", "left_anti"))
-    return _scan(ordinary, keys, request).unionByName(_scan_in_slices(hot, keys, request))
+    n_slices = min(shuffle_partitions(rows), 4 * n_rows // small_group)
+    ranged = hot.repartitionByRange(n_slices, *keys, *order)
+    return _scan(ordinary, keys, request).unionByName(_scan_in_slices(ranged, keys, request))
 
 
 def _scan(rows: DataFrame, keys: Sequence[str], request: _Request) -> DataFrame:
@@ -73,11 +76,11 @@ def _scan(rows: DataFrame, keys: Sequence[str], request: _Request) -> DataFrame:
     return rows.withColumns(columns)
 
 
-def _scan_in_slices(rows: DataFrame, keys: Sequence[str], request: _Request) -> DataFrame:
-    """The slices are Spark's range partitions. They are written, since their bounds come from a random sample."""
-    sliced = materialize(rows.repartitionByRange(*keys, *request.order).withColumn("_slice", F.spark_partition_id()))
+def _scan_in_slices(ranged: DataFrame, keys: Sequence[str], request: _Request) -> DataFrame:
+    """The slices are the range partitions. They are written, since their bounds come from a random sample."""
+    sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
     parts = [*keys, "_slice"]
-    within = _scan(sliced.repartitionById(shuffle_partitions(rows), "_slice"), parts, request)
+    within = _scan(sliced.repartitionById(shuffle_partitions(sliced), "_slice"), parts, request)
 
     completed = {name: F.expr(f"{name} + coalesce(_handed.{name}, 0)") for name in request.running}
     completed |= {name: F.col(f"_handed.{name}") for name in request.totals}

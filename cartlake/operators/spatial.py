@@ -15,6 +15,8 @@ from cartlake.sinks.scratch import materialize
 # A cell holds at most 4 x 4 x 4 cells of the next size. The smallest, of 1 m, is finer than any address.
 CELL_SIZES_KM = tuple(4.0**power for power in range(6, -6, -1))
 FAN_OUT = 64
+# About 25 MB.
+BROADCAST_CELLS = 100_000
 
 _NEAREST_CORNER = "greatest(low.{axis} - position.{axis}, position.{axis} - high.{axis}, 0)"
 _FARTHEST_CORNER = "greatest(position.{axis} - low.{axis}, high.{axis} - position.{axis})"
@@ -47,6 +49,8 @@ class SiteGrid:
             F.expr("struct(" + ", ".join(f"max(position.{axis}) AS {axis}" for axis in AXES) + ") AS high"),
         )
         self._cells = materialize(cells.drop("cell"))
+        levels = self._cells.groupBy("size").agg(F.count("*").alias("n_cells"), F.max("spots").alias("spots"))
+        self._levels = {level.size: level for level in levels.collect()}
         self._sizes, self._roots = self._useful_levels(fan_out)
 
     def within(self, points: DataFrame, radius_km: float, tight: bool = False) -> DataFrame:
@@ -84,17 +88,20 @@ class SiteGrid:
         return points.selectExpr("*", f"explode(array({roots})) AS parent")
 
     def _level(self, above: float, size: float) -> DataFrame:
+        """The cells of one size. Left to itself, Spark would rather broadcast the points, and undo their spread."""
         links = {"parent": cell_of("site_position", above), "cell": cell_of("site_position", size or above)}
-        return self._cells.where(F.col("size") == size).drop("size", "spots").withColumns(links)
+        cells = self._cells.where(F.col("size") == size).drop("size", "spots").withColumns(links)
+        is_large = size in self._levels and self._levels[size].n_cells > BROADCAST_CELLS
+        return cells.hint("merge") if is_large else F.broadcast(cells)
 
     def _useful_levels(self, fan_out: int) -> tuple[list[float], list[tuple]]:
         """The cell sizes worth visiting, and the at most 64 cells of the first, where every search starts.
 
         They run from the finest size with few cells to the coarsest whose cells each hold few positions.
         """
-        levels = self._cells.where("size > 0").groupBy("size").agg(F.count("*"), F.max("spots")).collect()
-        first = min((size for size, n_cells, _ in levels if n_cells <= fan_out), default=CELL_SIZES_KM[0])
-        last = max((size for size, _, spots in levels if spots <= fan_out), default=CELL_SIZES_KM[-1])
+        levels = [level for level in self._levels.values() if level.size > 0]
+        first = min((level.size for level in levels if level.n_cells <= fan_out), default=CELL_SIZES_KM[0])
+        last = max((level.size for level in levels if level.spots <= fan_out), default=CELL_SIZES_KM[-1])
         roots = self._cells.where(F.col("size") == first).select(cell_of("site_position", first)).collect()
         sizes = [size for size in CELL_SIZES_KM if min(first, last) <= size <= first]
         return [first, *sizes, 0.0], [tuple(root[0]) for root in roots]

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.functions import csv_text
+from cartlake.functions import csv_text, named, quoted
+from cartlake.operators.joins import union_all
 from cartlake.sinks.table import Table
 from cartlake.sources.catalog import DECLARED_TYPES, SOURCES, Source, SourceTables
 from cartlake.sources.uploads import newest_files
@@ -34,6 +35,13 @@ class Bronze:
         fresh = newest_files(uploads, self.files() if self.stored.exists() else None)
         self.stored.replace_keys(parse_files(fresh), ["file_name"])
 
+    def load(self, tables: SourceTables) -> None:
+        """Replace every table in full by rows that are already typed, such as those of large CSV files."""
+        no_files = tables.orders.limit(0).selectExpr(
+            "'' AS file_name", "0L AS upload_id", "'' AS table_name", "0L AS n_bytes", "'' AS content"
+        )
+        self.stored.overwrite(union_all([parse_files(no_files), *map(_as_section, SOURCES, tables)]))
+
     def table(self, source: Source) -> DataFrame:
         """A table's declared columns, its other cells by name in ``undeclared``, and each record's origin."""
         return self._section(source.name).select(*source.columns, "undeclared", "file_name", "record_number")
@@ -65,6 +73,13 @@ class Bronze:
         return self.stored.read().where(F.col("section") == name)
 
 
+def _as_section(source: Source, rows: DataFrame) -> DataFrame:
+    others = [name for name in rows.columns if name not in source.columns]
+    cells = (part for name in others for part in (F.lit(name), F.col(quoted(name)).cast("string")))
+    placement = {"table_name": F.lit(source.name), "section": F.lit(source.name), "undeclared": F.create_map(*cells)}
+    return rows.select(*source.columns, *named(placement))
+
+
 def declared_columns() -> Column:
     """The declared column names of the table in the row's ``table_name``."""
     cases = " ".join(f"WHEN '{source.name}' THEN array{source.columns}" for source in SOURCES)

@@ -98,7 +98,8 @@ def order_facts(tables: SourceTables) -> DataFrame:
 def fact_rows_per_order(tables: SourceTables) -> DataFrame:
     """How many ``fact_rows`` an order has under each ``customer_state`` once paid, without building them."""
     units = _items_of_known_products(tables).groupBy("order_id").agg(F.count("*").alias("units"))
-    placed = tables.orders.select("order_id", "customer_id").join(tables.customers, "customer_id")
+    states = tables.customers.select("customer_id", "customer_state")
+    placed = tables.orders.select("order_id", "customer_id").join(states, "customer_id")
     counted = lookup(placed, units, "order_id", "inner")
     return counted.groupBy("order_id", "customer_state").agg(F.sum("units").alias("fact_rows"))
 

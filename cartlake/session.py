@@ -25,6 +25,13 @@ TUNING = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# On a local disk, the default way of saving a stream's progress starts several processes for every file.
+LOCAL_TUNING = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 # Settings that only a new session can take on.
 AT_START = {
     # The default of 100 is less than one iterative job generates.
@@ -46,7 +53,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def tune(spark: SparkSession) -> None:
     """Apply those ``TUNING`` settings for which the session has no value of its own."""
-    for name, value in TUNING.items():
+    is_local = spark.sparkContext.master.startswith("local")
+    for name, value in (TUNING | LOCAL_TUNING if is_local else TUNING).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
 

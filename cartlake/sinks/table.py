@@ -89,6 +89,11 @@ class Table:
             rows = rows.unionByName(markers, allowMissingColumns=True)
         self._write(rows, batch, key=key)
 
+    def merge(self, rows: DataFrame, key: Sequence[str], is_delete: str) -> None:
+        """Like ``replace_keys`` in one pass over the rows: those flagged by ``is_delete`` only clear their key."""
+        marked = rows.withColumn(_REMOVED, F.when(F.col(is_delete), True))
+        self._write(marked.drop(is_delete), None, key=key)
+
     def replace_partitions(self, rows: DataFrame, partitions: Sequence[str]) -> None:
         """Replace the named partitions by their share of the rows, emptying those that get none."""
         chosen = F.col(self._current()["partition_by"]).isin(list(partitions))

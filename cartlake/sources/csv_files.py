@@ -5,12 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlake.functions import quoted
 from cartlake.functions.csv_text import cell_value, is_number
 from cartlake.sources.catalog import DECLARED_TYPES, SOURCES, Source, SourceTables
 
 
 def read_csv_table(spark: SparkSession, path: str, source: Source, multiline: bool = True) -> DataFrame:
-    """The declared columns of a CSV file, or of a folder of files with one header, bound by name.
+    """A CSV file, or a folder of files with one header: the declared columns bound by name, then all others.
 
     A schema given to Spark's reader would bind by position, so the files are read as text and cast afterwards.
     Absent columns and words for missing values are null. There is no quarantine on this path: an amount that is
@@ -28,7 +29,8 @@ def read_csv_table(spark: SparkSession, path: str, source: Source, multiline: bo
         failure = F.raise_error(F.concat(F.lit(f"{source.name}.{name} is not a number: "), value))
         return F.when(value.isNotNull() & ~is_number(name), failure).otherwise(value.cast("double"))
 
-    return text.select(*(typed(name).alias(name) for name in source.columns))
+    others = (F.col(quoted(name)) for name in text.columns if name.lower() not in source.columns)
+    return text.select(*(typed(name).alias(name) for name in source.columns), *others)
 
 
 def read_csv_sources(spark: SparkSession, paths: Mapping[str, str], multiline: bool = True) -> SourceTables:

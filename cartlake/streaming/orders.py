@@ -31,14 +31,14 @@ class OrderState(StreamJob):
         self.states = Table(spark, f"{root}/current/order_states")
 
     def events(self, changes: DataFrame) -> DataFrame:
-        return winning_changes(changes)
+        state = ("order_id", "change_id", "customer_id", "order_status", "changed_at")
+        return winning_changes(changes).selectExpr(*state, "change_type = 'delete' AS is_delete")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        self.states.replace_keys(rows, ["order_id"])
+        self.states.merge(rows, ["order_id"], "is_delete")
 
     def result(self) -> DataFrame:
-        live = self.states.read().where("change_type = 'upsert'")
-        return live.select("order_id", "change_id", "customer_id", "order_status", "changed_at")
+        return self.states.read()
 
 
 class StalledOrders(StreamJob):

@@ -13,7 +13,7 @@ from cartlake.plans.silver import fact_orders, missing_as_nan, order_facts
 from cartlake.plans.steps import Journal, StepFailed, run_steps
 from cartlake.quality.explore import raw_merge
 from cartlake.sinks.table import Batch, Table
-from cartlake.sources.catalog import PAYMENTS, SOURCES, SourceTables
+from cartlake.sources.catalog import PAYMENTS, PRODUCTS, SOURCES, SourceTables
 from cartlake.sources.csv_files import read_csv_sources
 from cartlake.sources.exports import read_sources
 from cartlake.sources.uploads import read_upload_folder
@@ -141,6 +141,16 @@ def test_csv_files_can_feed_silver_directly(spark, csv_folder):
     assert rows_of(revenue_by_state(fact_orders(tables))) == [("AA", 60.0)]
 
 
+def test_command_line_loads_bronze_from_files_read_in_place(spark, tmp_path, csv_folder):
+    (csv_folder / "products.csv").write_text("size.`cm`,product_id\n7,p1\n")
+    root = str(tmp_path / "lake")
+    main(["load", "--root", root, *(f"--{name.replace('_', '-')}={csv_folder / name}.csv" for name in CSV_FILES)])
+    main(["refresh", "--root", root, "--step", "transform_silver", "--step", "aggregate_gold"])
+    lake = Lake(spark, root)
+    assert lake.bronze.table(PRODUCTS).collect() == [("p1", None, {"size.`cm`": "7"}, None, None)]
+    assert rows_of(lake.gold.read()) == [("AA", 60.0)] and lake.bronze.rejected().isEmpty()
+
+
 def test_command_line_runs_steps_apart_and_takes_other_file_names(tmp_path, csv_folder, capsys):
     (csv_folder / "refunds.csv").write_text("order_id,payment_value\no1,-10\n")
     refresh = ["refresh", "--root", str(tmp_path / "lake")]

@@ -103,7 +103,7 @@ def test_csv_file_binds_by_name(spark, tmp_path):
     path = tmp_path / "buyers.csv"
     content = '\ufeffcustomer_city,extra,customer_id\r\n"a,""b""\nc",1,007\r\n\r\nN/A,2,c:\\\r\n x ,3,null'
     path.write_bytes(content.encode())
-    expected = [("007", 'a,"b"\nc', None), ("c:\\", None, None), (None, " x ", None)]
+    expected = [("007", 'a,"b"\nc', None, "1"), ("c:\\", None, None, "2"), (None, " x ", None, "3")]
     assert_same_rows(read_csv_table(spark, str(path), CUSTOMERS), expected)
 
 

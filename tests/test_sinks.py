@@ -64,6 +64,12 @@ def test_replace_keys_replaces_clears_and_survives_compaction(table):
     assert len(table.expired_folders()) == 4
 
 
+def test_merge_upserts_and_deletes_in_one_write(table):
+    table.overwrite(pairs(("a", 1), ("b", 1), ("c", 1)))
+    table.merge(pairs(("a", 2), ("b", 0), ("d", 0)).selectExpr("*", "value = 0 AS gone"), ["key"], "gone")
+    assert_same_rows(table.read(), [("a", 2), ("c", 1)])
+
+
 def test_replayed_batches_are_ignored_per_feed(table):
     for value, batch in enumerate([Batch("x", 0), Batch("x", 1), Batch("y", 0), Batch("x", 1), Batch("x", 0)]):
         table.append(pairs((batch.feed, value)), batch)
