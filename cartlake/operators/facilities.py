@@ -1,5 +1,6 @@
 """Greedy choice of the sites that bring demand closest to a facility."""
 
+import math
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, Row
@@ -42,15 +43,8 @@ def choose_sites(
     chosen: list[Row] = []
     while len(chosen) < n_sites:
         remaining = candidates.where(~F.col("site").isin([row.site for row in chosen]))
-        leaders: list[Row] = []
-        for page in _pages(_mean_km(remaining, summary, chosen), page_sites):
-            ceiling = min([page[0].km + slack, *(row.km for row in leaders)]) + slack + TIE_KM
-            contenders = [row.asDict(recursive=True) for row in page if row.km <= ceiling]
-            leaders += _mean_km(demand, constant_rows(contenders, _SITE), chosen).collect()
-            least = min(row.km for row in leaders)
-            leaders = [row for row in leaders if row.km <= least + TIE_KM]
-            if len(contenders) < len(page):
-                break
+        estimates = _pages(_mean_km(remaining, summary, chosen), page_sites)
+        leaders = _leaders(estimates, slack, demand, chosen)
         if not leaders:
             break
         chosen.append(min(leaders, key=lambda row: row.site))
@@ -58,6 +52,21 @@ def choose_sites(
     return as_frame(demand.sparkSession, constant_rows(records, "site_number int, site string, mean_km double"))
 
 
+def _leaders(estimates: Iterator[list[Row]], slack: float, demand: DataFrame, chosen: list[Row]) -> list[Row]:
+    """The sites that tie for the least exact mean, given estimates that are each off by at most ``slack``."""
+    leaders: list[Row] = []
+    least = math.inf
+    for page in estimates:
+        least = min(least, page[0].km + slack)
+        contenders = [row.asDict(recursive=True) for row in page if row.km - slack <= least + TIE_KM]
+        leaders += _mean_km(demand, constant_rows(contenders, _SITE), chosen).collect()
+        least = min(row.km for row in leaders)
+        leaders = [row for row in leaders if row.km <= least + TIE_KM]
+        if len(contenders) < len(page):
+            break
+    return leaders
+
+
 def _spread(rows: DataFrame) -> DataFrame:
     """The rows stored in many files, since each is far more work than its size lets Spark expect."""
     return materialize(rows.repartition(rows.sparkSession.sparkContext.defaultParallelism))

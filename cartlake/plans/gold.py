@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.operators.joins import lookup
-from cartlake.plans.silver import fact_rows_per_order, only_orders, payments_per_order
+from cartlake.operators.joins import lookup, union_all
+from cartlake.plans.silver import fact_rows, fact_rows_per_order, only_orders, payments_per_order
 from cartlake.sinks.database import DatabaseTable
 from cartlake.sinks.scratch import materialize
 from cartlake.sinks.table import Batch, Table
@@ -20,7 +20,8 @@ def revenue_by_state(facts: DataFrame) -> DataFrame:
     established definition of this table. ``quality.audits.revenue_fanout`` measures the overstatement, and
     ``reports.revenue.geo_rollup`` counts each order once.
     """
-    return facts.groupBy("customer_state").agg(F.sum("payment_value").alias("total_revenue"))
+    revenue = F.sum(F.col("payment_value") * fact_rows(facts))
+    return facts.groupBy("customer_state").agg(revenue.alias("total_revenue"))
 
 
 def add_payments(gold: Table, payments: DataFrame, order_rows: DataFrame, batch: Batch) -> None:
@@ -29,11 +30,10 @@ def add_payments(gold: Table, payments: DataFrame, order_rows: DataFrame, batch:
     Revenue is linear in payments: each adds its value once per fact row of its order, as counted in
     ``order_rows`` by ``silver.fact_rows_per_order``. Earlier payments need not be read again.
     """
-    added = lookup(order_rows, payments_per_order(payments), "order_id", "inner").selectExpr(
-        "customer_state", "payment_value * fact_rows AS payment_value"
-    )
+    added = lookup(order_rows, payments_per_order(payments), "order_id", "inner")
     if gold.exists():
-        added = added.unionByName(gold.read().withColumnRenamed("total_revenue", "payment_value"))
+        so_far = gold.read().selectExpr("customer_state", "total_revenue AS payment_value", "1L AS fact_rows")
+        added = union_all([added, so_far])
     gold.overwrite(revenue_by_state(added), batch)
 
 

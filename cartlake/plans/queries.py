@@ -168,7 +168,7 @@ def gold_late_payment_merge(spark: SparkSession, data_dir: str, cutoff: str = "2
     early = arrived_before("loaded_at", cutoff)
     published = Table(spark, scratch_path(spark, "revenue_by_state"))
     at_cutoff = tables._replace(payments=tables.payments.where(early))
-    published.overwrite(gold.revenue_by_state(silver.fact_orders(at_cutoff)))
+    published.overwrite(gold.revenue_by_state(silver.order_facts(at_cutoff)))
     before = published.read().withColumnRenamed("total_revenue", "revenue_before")
     gold.merge_late_payments(published, tables, tables.payments.where(~early), Batch("late_payments", 0))
     both = lookup(published.read(), before, "customer_state", match_nulls=True)

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions import named
@@ -108,11 +108,15 @@ def _items_of_known_products(tables: SourceTables) -> DataFrame:
     return tables.items.select("order_id", "product_id").join(tables.products.select("product_id"), "product_id")
 
 
+def fact_rows(facts: DataFrame) -> Column:
+    """How many rows of the fact table a row stands for: one, unless it comes from ``order_facts``."""
+    return F.col("fact_rows") if "fact_rows" in facts.columns else F.lit(1)
+
+
 def once_per_order(facts: DataFrame, *keys: str) -> DataFrame:
-    """Fact rows, or ``order_facts``, folded to one per order within the keys, with their ``fact_rows``."""
-    fact_rows = F.sum("fact_rows") if "fact_rows" in facts.columns else F.count("*")
+    """Facts folded to one row per order within the keys, with its ``payment_value`` and ``fact_rows``."""
     return facts.groupBy(*keys, "order_id").agg(
-        F.max("payment_value").alias("payment_value"), fact_rows.alias("fact_rows")
+        F.max("payment_value").alias("payment_value"), F.sum(fact_rows(facts)).alias("fact_rows")
     )
 
 

@@ -96,10 +96,12 @@ def join_funnel(tables: SourceTables) -> DataFrame:
         f"""struct(
             {number} AS step_number,
             '{table}' AS table_name,
-            coalesce(sum({rows}), 0) AS n_rows,
-            count(*) - count({rows}) AS lost_items,
-            coalesce(sum({rows} - 1), 0) AS extra_rows
+            coalesce(sum(units * {rows}), 0) AS n_rows,
+            coalesce(sum(units) FILTER (WHERE {rows} IS NULL), 0) AS lost_items,
+            coalesce(sum(units * ({rows} - 1)), 0) AS extra_rows
         )"""
         for number, (table, rows) in enumerate(rows_per_item.items())
     )
-    return _item_matches(tables).selectExpr(f"array({entries}) AS entries").select(F.inline_outer("entries"))
+    alike = tables.items.groupBy("order_id", "product_id").agg(F.count("*").alias("units"))
+    matched = _item_matches(tables._replace(items=alike))
+    return matched.selectExpr(f"array({entries}) AS entries").select(F.inline_outer("entries"))

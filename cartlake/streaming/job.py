@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartlake.operators.batches import in_batches
 from cartlake.session import run_together
-from cartlake.sinks.table import Batch
+from cartlake.sinks.table import Batch, Table
 from cartlake.sources.exports import ARRIVAL_TIMES, read_stream, read_table
 
 
@@ -25,6 +25,8 @@ class StreamJob(ABC):
     # The exports that the job reads as streams, each with the columns it needs.
     inputs: ClassVar[Mapping[str, Sequence[str]]]
     output_mode: ClassVar[str] = "append"
+    # Every batch adds a folder to the tables it updates. After this many, they are rewritten as one.
+    compact_every = 500
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
@@ -43,6 +45,10 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's output as of the last finished batch."""
 
+    def updated_tables(self) -> Sequence[Table]:
+        """The tables that become slower to read with every batch."""
+        return ()
+
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Resume from the saved progress. Without an interval such as ``"1 minute"``, stop once caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -85,3 +91,6 @@ class StreamJob(ABC):
         # The id lives in the saved progress: it survives restarts, and is new whenever numbering starts over.
         feed = self._spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         self.apply(rows, Batch(feed, number))
+        if (number + 1) % self.compact_every == 0:
+            for table in self.updated_tables():
+                table.compact()

@@ -6,7 +6,7 @@ from cartlake.plans.gold import add_payments
 from cartlake.plans.lake import Lake
 from cartlake.plans.silver import enrich_items, fact_rows_per_order, order_context
 from cartlake.sinks.scratch import materialize
-from cartlake.sinks.table import Batch
+from cartlake.sinks.table import Batch, Table
 from cartlake.sources.catalog import ITEMS, PAYMENTS, SourceTables
 from cartlake.streaming.job import StreamJob
 
@@ -27,6 +27,9 @@ class BronzeIngest(StreamJob):
     def result(self) -> DataFrame:
         return self.bronze.load_report()
 
+    def updated_tables(self) -> list[Table]:
+        return [self.bronze.stored]
+
 
 class SilverAppend(StreamJob):
     """Appends the fact rows of a stream of items. The order side is joined once, not for every batch."""

@@ -40,6 +40,9 @@ class OrderState(StreamJob):
     def result(self) -> DataFrame:
         return self.states.read()
 
+    def updated_tables(self) -> list[Table]:
+        return [self.states]
+
 
 class StalledOrders(StreamJob):
     """Alerts for unfinished orders that went five days without a change.
@@ -79,6 +82,9 @@ class StalledOrders(StreamJob):
     def result(self) -> DataFrame:
         return self.alerts.read()
 
+    def updated_tables(self) -> list[Table]:
+        return [self.alerts, self._history]
+
 
 def _bursts(changes: DataFrame) -> DataFrame:
     """The first time and last change of each order in each slot of five days.
@@ -126,6 +132,9 @@ class CustomerSessions(StreamJob):
     def result(self) -> DataFrame:
         return self.sessions.read()
 
+    def updated_tables(self) -> list[Table]:
+        return [self.sessions]
+
 
 def merge_sessions(spans: DataFrame) -> DataFrame:
     """Join a customer's spans that overlap or lie at most one gap apart.

@@ -41,6 +41,9 @@ class HourlyPayments(StreamJob):
     def result(self) -> DataFrame:
         return self.totals.read()
 
+    def updated_tables(self) -> list[Table]:
+        return [self.totals]
+
 
 class PaymentMatch(StreamJob):
     """Matches a stream of orders with a stream of payments; either side may come first, by any margin.
@@ -78,6 +81,9 @@ class PaymentMatch(StreamJob):
     def result(self) -> DataFrame:
         return self.matches.read()
 
+    def updated_tables(self) -> list[Table]:
+        return [self.matches, self._timeline]
+
 
 def first_payments(timeline: DataFrame) -> DataFrame:
     """For each order id and purchase time, the first payment within the term, and whether there is one."""

@@ -93,6 +93,14 @@ def test_alert_is_raised_by_the_clock_and_withdrawn_by_a_late_change(spark, tmp_
     assert job.replay([change(4, "quiet", "delivered", 120)]).isEmpty()
 
 
+def test_compaction_keeps_what_later_batches_need(spark, tmp_path):
+    job = PaymentMatch(spark, str(tmp_path))
+    job.compact_every = 1
+    orders, payments = frame(ORDERS.schema, [("o1", None, str(NOON))]), frame("order_payments", [payment(1, 9.0, NOON)])
+    assert_same_rows(job.replay([orders, orders.limit(0)], [payments.limit(0), payments]), [("o1", NOON, NOON, "paid")])
+    assert len(job.matches.expired_folders()) == 3
+
+
 def test_late_order_joins_two_sessions(spark, tmp_path, crash_then_resume):
     def orders(*minutes):
         return frame(ORDERS.schema, [(f"o{minute}", "c1", str(later(minutes=minute))) for minute in minutes])
