@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import wraps
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings that a running session can take on.
@@ -45,8 +45,8 @@ AT_START = {
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A tuned session. ``settings`` take precedence over the library's own."""
-    conf = SparkConf().setAppName("cartlake").setAll(list((AT_START | dict(settings or {})).items()))
-    spark = SparkSession.builder.config(conf=conf.setMaster(master) if master else conf).getOrCreate()
+    builder = SparkSession.builder.appName("cartlake").config(map={**AT_START, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
     tune(spark)
     return spark
 

@@ -1,3 +1,5 @@
+"""The column expressions. All texts, well-formed or corrupted, are made up for the tests."""
+
 import math
 import unicodedata
 

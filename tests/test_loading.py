@@ -1,4 +1,4 @@
-"""From uploaded or stored CSV text to typed tables."""
+"""From uploaded or stored CSV text to typed tables. The files and their flaws are made up for the tests."""
 
 import math
 

@@ -1,3 +1,5 @@
+"""Session settings and concurrent actions."""
+
 from cartlake.session import TUNING, run_together, tuned
 
 

@@ -1,3 +1,5 @@
+"""File and database tables change all at once or not at all."""
+
 from pathlib import Path
 from types import SimpleNamespace
 from uuid import uuid4
