@@ -35,14 +35,19 @@ def lookup(
     return rows.join(table.withColumnsRenamed(twins), same, how).drop(*twins.values())
 
 
-def join_matching_nulls(many: DataFrame, few: DataFrame, key: str) -> DataFrame:
+def null_salts(rows: DataFrame, key: str) -> int:
+    """Over how many tasks the rows without a key can be dealt out: one each, up to all shuffle partitions."""
+    keyless = rows.where(F.col(key).isNull()).select(key)
+    return max(len(keyless.take(shuffle_partitions(rows))), 1)
+
+
+def join_matching_nulls(many: DataFrame, few: DataFrame, key: str, salts: int) -> DataFrame:
     """An inner join in which a null key matches a null key.
 
     Rows without a key can be few on each side and still multiply into most of the result, which adaptive
     execution cannot foresee from input sizes. They are therefore salted: those of ``many`` are dealt out over
-    the shuffle partitions, and those of ``few`` are repeated for each.
+    ``salts`` tasks, and those of ``few`` are repeated for each.
     """
-    salts = shuffle_partitions(many)
     dealt = many.selectExpr("*", f"IF(`{key}` IS NULL, pmod(hash(*), {salts}), 0) AS _salt")
     repeated = few.selectExpr("*", f"explode(sequence(0, IF(`{key}` IS NULL, {salts - 1}, 0))) AS _salt")
     return lookup(dealt, repeated, [key, "_salt"], "inner", match_nulls=True).drop("_salt")

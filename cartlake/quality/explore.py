@@ -1,9 +1,12 @@
 """A first look at the source tables: shapes, columns, previews and a trial join."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.operators.joins import join_matching_nulls, lookup, union_all
+from cartlake.operators.joins import join_matching_nulls, lookup, null_salts, union_all
+from cartlake.session import run_together
 from cartlake.sources.catalog import DECLARED_TYPES, SOURCES, Source, SourceTables
 
 
@@ -19,9 +22,12 @@ def raw_merge(tables: SourceTables) -> DataFrame:
     two items and three payments gives six rows.
     """
     orders, items, products, customers, payments = tables.declared()
-    order_side = join_matching_nulls(join_matching_nulls(orders, customers, "customer_id"), payments, "order_id")
-    item_side = join_matching_nulls(items, products, "product_id")
-    return join_matching_nulls(order_side, item_side, "order_id").select(*DECLARED_TYPES)
+    salted = ((orders, "order_id"), (orders, "customer_id"), (items, "product_id"))
+    by_order, by_customer, by_product = run_together(orders.sparkSession, [partial(null_salts, *s) for s in salted])
+    placed = join_matching_nulls(orders, customers, "customer_id", by_customer)
+    order_side = join_matching_nulls(placed, payments, "order_id", by_order)
+    item_side = join_matching_nulls(items, products, "product_id", by_product)
+    return join_matching_nulls(order_side, item_side, "order_id", by_order).select(*DECLARED_TYPES)
 
 
 def raw_merge_size(tables: SourceTables) -> DataFrame:

@@ -17,6 +17,8 @@ QUANTILE_ACCURACY = 2_000
 # A count is off by at most 3.5 in this many rows.
 TRACKED_KEYS = 8_000
 
+_MERGE_LANES = 1024
+
 
 def buyer_sketches(facts: DataFrame) -> DataFrame:
     """A HyperLogLog sketch of the buyers of each category and month, to be stored and merged later."""
@@ -46,11 +48,18 @@ def price_quantiles(items: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def hot_keys(rows: DataFrame, columns: Sequence[str], min_share: float = 0.0045) -> DataFrame:
-    """The values that fill at least about ``min_share`` of the non-null rows of each column, in one pass."""
+    """The values that fill at least about ``min_share`` of the non-null rows of each column, in one pass.
+
+    A large scan yields a summary from each of very many tasks, so the summaries are merged in two steps.
+    """
     values = rows.unpivot([], list(columns), "key_column", "key_value").where("key_value IS NOT NULL")
+    lanes = values.withColumn("lane", F.spark_partition_id() % _MERGE_LANES).groupBy("key_column", "lane").agg(
+        F.count("*").alias("n_rows"), F.expr(f"approx_top_k_accumulate(key_value, {TRACKED_KEYS}) AS summary")
+    )
     most = min(int(2 / min_share), TRACKED_KEYS)
-    summaries = values.groupBy("key_column").agg(
-        F.count("*").alias("total_rows"), F.expr(f"approx_top_k(key_value, {most}, {TRACKED_KEYS}) AS top")
+    summaries = lanes.groupBy("key_column").agg(
+        F.sum("n_rows").alias("total_rows"),
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(summary, {TRACKED_KEYS}), {most}) AS top"),
     )
     listed = summaries.selectExpr("key_column", "inline(top) AS (key_value, approx_rows)", "total_rows")
     return listed.where(F.col("approx_rows") >= F.col("total_rows") * min_share)

@@ -70,6 +70,18 @@ def tuned(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     return run
 
 
+def with_shuffle_partitions(spark: SparkSession, at_most: int) -> SparkSession:
+    """The session if it has no more shuffle partitions than that, else a copy of it that has."""
+    if int(spark.conf.get("spark.sql.shuffle.partitions")) <= at_most:
+        return spark
+    copy = spark.newSession()
+    for name, value in (spark.conf.getAll | {"spark.sql.shuffle.partitions": at_most}).items():
+        if copy.conf.isModifiable(name):
+            copy.conf.set(name, value)
+    tune(copy)
+    return copy
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:
     """Run independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor() as pool:

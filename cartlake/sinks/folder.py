@@ -24,6 +24,9 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._files.listStatus(self._path)]
 
+    def n_bytes(self) -> int:
+        return self._files.getContentSummary(self._path).getLength()
+
     def holds(self, name: str) -> bool:
         return self._files.exists(self._new_path(self._path, name))
 

@@ -1,12 +1,13 @@
 """The five source tables that the layers are built from."""
 
 from dataclasses import dataclass
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlake.operators.joins import union_all
+
 # Every column that silver reads, with its type.
 DECLARED_TYPES = {
     "order_id": "string",
@@ -66,5 +67,4 @@ class SourceTables(NamedTuple):
 
     def stacked(self) -> DataFrame:
         """All rows in one frame: ``table_name``, then every declared column, null where a table lacks it."""
-        named = (rows.select(F.lit(s.name).alias("table_name"), *s.columns) for s, rows in zip(SOURCES, self))
-        return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), named)
+        return union_all(rows.select(F.lit(s.name).alias("table_name"), *s.columns) for s, rows in zip(SOURCES, self))

@@ -37,15 +37,19 @@ SCHEMAS = {
 ARRIVAL_TIMES = {"csv_uploads": "uploaded_at", "order_payments": "loaded_at", "order_changes": "received_at"}
 
 
+def export_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One export under its known schema, which spares Spark a job to discover it."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(export_path(data_dir, name))
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """An export that is a folder, as a stream of the files that are put there, oldest first."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(f"{data_dir}/{name}.parquet")
+    return reader.parquet(export_path(data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -59,4 +63,4 @@ def read_sources(spark: SparkSession, data_dir: str) -> SourceTables:
 
 def read_sources_as_stored(spark: SparkSession, data_dir: str) -> SourceTables:
     """The five source tables with whatever columns their files hold, for jobs that look at all of them."""
-    return SourceTables(*(spark.read.parquet(f"{data_dir}/{source.export}.parquet") for source in SOURCES))
+    return SourceTables(*(spark.read.parquet(export_path(data_dir, source.export)) for source in SOURCES))

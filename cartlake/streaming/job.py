@@ -9,9 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cartlake.operators.batches import in_batches
-from cartlake.session import run_together
+from cartlake.session import run_together, with_shuffle_partitions
+from cartlake.sinks.folder import Folder
 from cartlake.sinks.table import Batch, Table
-from cartlake.sources.exports import ARRIVAL_TIMES, read_stream, read_table
+from cartlake.sources.exports import ARRIVAL_TIMES, export_path, read_stream, read_table
+
+_EXPORT_BYTES_PER_STATE_STORE = 32 << 20
 
 
 class StreamJob(ABC):
@@ -70,20 +73,27 @@ class StreamJob(ABC):
         return self.start(*streams, every=every)
 
     def backfill(self, data_dir: str, n_deliveries: int = 3) -> DataFrame:
-        """Replay finished exports, however they are cut into files, in order of arrival where they record one."""
+        """Replay finished exports, however they are cut into files, in order of arrival where they record one.
+
+        Spark opens a state store for every shuffle partition in every batch and never merges small ones. Here
+        the size of the input is known, so no more are opened than it needs.
+        """
         feeds = []
         for name, columns in self.inputs.items():
             batches = in_batches(read_table(self._spark, data_dir, name), n_deliveries, ARRIVAL_TIMES.get(name))
             feeds.append([batch.select(*columns) for batch in batches])
-        return self.replay(*feeds)
+        n_bytes = sum(Folder(self._spark, export_path(data_dir, name)).n_bytes() for name in self.inputs)
+        n_stores = max(n_bytes // _EXPORT_BYTES_PER_STATE_STORE, self._spark.sparkContext.defaultParallelism)
+        return self.replay(*feeds, session=with_shuffle_partitions(self._spark, n_stores))
 
-    def replay(self, *feeds: Sequence[DataFrame]) -> DataFrame:
+    def replay(self, *feeds: Sequence[DataFrame], session: SparkSession | None = None) -> DataFrame:
         """Deliver each feed's next batch as files, catch up, stop, and so on; then return the result."""
+        session = session or self._spark
         inboxes = [f"{self._home}/inbox/{name}" for name in self.inputs]
         for delivery in zip(*feeds, strict=True):
             parcels = list(zip(delivery, inboxes, strict=True))
             run_together(self._spark, [partial(rows.write.parquet, inbox, "append") for rows, inbox in parcels])
-            streams = (self._spark.readStream.schema(rows.schema).parquet(inbox) for rows, inbox in parcels)
+            streams = (session.readStream.schema(rows.schema).parquet(inbox) for rows, inbox in parcels)
             self.start(*streams).awaitTermination()
         return self.result()
 

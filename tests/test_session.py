@@ -1,6 +1,6 @@
 """Session settings and concurrent actions."""
 
-from cartlake.session import TUNING, run_together, tuned
+from cartlake.session import TUNING, run_together, tuned, with_shuffle_partitions
 
 
 def test_jobs_tune_only_what_the_session_leaves_open(spark):
@@ -13,3 +13,11 @@ def test_jobs_tune_only_what_the_session_leaves_open(spark):
 
 def test_actions_run_together_return_in_order(spark):
     assert run_together(spark, [spark.range(size).count for size in (3, 1, 2)]) == [3, 1, 2]
+
+
+def test_session_with_fewer_partitions_keeps_the_other_settings(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1g")
+    narrow = with_shuffle_partitions(session, 2)
+    assert narrow.conf.get("spark.sql.files.maxPartitionBytes") == "1g"
+    assert [each.conf.get("spark.sql.shuffle.partitions") for each in (session, narrow)] == ["8", "2"]
