@@ -5,6 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlake.functions import named
+from cartlake.operators.constants import as_frame, constant_rows
 from cartlake.operators.joins import join_matching_nulls, lookup, null_salts, union_all
 from cartlake.session import run_together
 from cartlake.sources.catalog import DECLARED_TYPES, SOURCES, Source, SourceTables
@@ -58,27 +60,48 @@ def table_shapes(tables: SourceTables) -> DataFrame:
     return union_all([*shapes, merged])
 
 
+def column_listing(tables: SourceTables) -> DataFrame:
+    """Every column with its place in its table, its type, and whether silver reads it. No rows are read."""
+    columns = (
+        {
+            "table_name": source.export,
+            "column_name": name,
+            "column_number": number,
+            "data_type": kind.removesuffix("_ntz"),
+            "declared": name in source.columns,
+        }
+        for source, rows in zip(SOURCES, tables)
+        for number, (name, kind) in enumerate(rows.dtypes, start=1)
+    )
+    schema = "table_name string, column_name string, column_number int, data_type string, declared boolean"
+    return as_frame(tables.orders.sparkSession, constant_rows(columns, schema))
+
+
 def column_profile(tables: SourceTables) -> DataFrame:
-    """Every column with its type, whether silver reads it, and exact counts of missing and different values."""
-    return union_all(_profile(source, rows) for source, rows in zip(SOURCES, tables))
-
-
-def _profile(source: Source, rows: DataFrame) -> DataFrame:
-    """One scan measures all columns. They are addressed by position, since a stored name can be anything."""
-    entries = []
-    for number, (name, kind) in enumerate(rows.dtypes, start=1):
-        value = f"nanvl(c{number}, NULL)" if kind in ("float", "double") else f"c{number}"
-        entries.append(
-            F.struct(
-                F.lit(source.export).alias("table_name"),
-                F.lit(name).alias("column_name"),
-                F.lit(number).alias("column_number"),
-                F.lit(kind.removesuffix("_ntz")).alias("data_type"),
-                F.lit(name in source.columns).alias("declared"),
-                F.expr("count(*) AS n_rows"),
-                F.expr(f"count(*) - count({value}) AS n_missing"),
-                F.expr(f"count(DISTINCT {value}) AS n_distinct"),
-            )
-        )
-    numbered = rows.toDF(*(f"c{number}" for number in range(1, len(entries) + 1)))
-    return numbered.agg(F.array(*entries).alias("entries")).select(F.inline_outer("entries"))
+    """The ``column_listing`` with exact counts of rows, missing values and different values, from one scan."""
+    kinds = sorted({kind for rows in tables for _, kind in rows.dtypes})
+    cells = union_all(_cells(source, rows, kinds) for source, rows in zip(SOURCES, tables))
+    is_missing = " AND ".join(f"value_{slot} IS NULL" for slot in range(len(kinds)))
+    measures = {
+        "n_rows": F.sum("copies"),
+        "n_missing": F.expr(f"sum(copies) FILTER (WHERE {is_missing})"),
+        "n_distinct": F.expr(f"count_if(NOT ({is_missing}))"),
+    }
+    column = ["table_name", "column_number"]
+    counts = cells.groupBy(*cells.columns).agg(F.count("*").alias("copies")).groupBy(*column).agg(*named(measures))
+    listing = column_listing(tables)
+    return listing.join(counts, column, "left").select(*listing.columns, *measures).fillna(0, list(measures))
+
+
+def _cells(source: Source, rows: DataFrame, kinds: list[str]) -> DataFrame:
+    """One row per cell, with a ``value_N`` column for each of the types, of which the cell fills its own.
+
+    Columns are addressed by position, since a stored name can be anything.
+    """
+    cells = []
+    for number, (_, own) in enumerate(rows.dtypes, start=1):
+        value = f"nanvl(c{number}, NULL)" if own in ("float", "double") else f"c{number}"
+        slots = (f"CAST({value if kind == own else 'NULL'} AS {kind}) AS value_{n}" for n, kind in enumerate(kinds))
+        cells.append(f"struct({number} AS column_number, {', '.join(slots)})")
+    numbered = rows.toDF(*(f"c{number}" for number in range(1, len(cells) + 1)))
+    return numbered.selectExpr(f"'{source.export}' AS table_name", f"inline(array({', '.join(cells)}))")

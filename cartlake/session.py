@@ -42,19 +42,34 @@ AT_START = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# For sessions that the library starts on one machine, where shuffles are cheap and idle cores are the main loss.
+SINGLE_MACHINE = {
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "1m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A tuned session. ``settings`` take precedence over the library's own."""
     builder = SparkSession.builder.appName("cartlake").config(map={**AT_START, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     tune(spark)
+    if is_local(spark):
+        _set_defaults(spark, SINGLE_MACHINE)
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def tune(spark: SparkSession) -> None:
     """Apply those ``TUNING`` settings for which the session has no value of its own."""
-    is_local = spark.sparkContext.master.startswith("local")
-    for name, value in (TUNING | LOCAL_TUNING if is_local else TUNING).items():
+    _set_defaults(spark, TUNING | LOCAL_TUNING if is_local(spark) else TUNING)
+
+
+def _set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
 

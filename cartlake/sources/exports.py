@@ -1,7 +1,10 @@
 """The marketplace's exports: a folder with one Parquet file or dataset, ``<name>.parquet``, per table."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from cartlake.session import run_together
 from cartlake.sources.catalog import SOURCES, SourceTables
 
 SCHEMAS = {
@@ -63,4 +66,5 @@ def read_sources(spark: SparkSession, data_dir: str) -> SourceTables:
 
 def read_sources_as_stored(spark: SparkSession, data_dir: str) -> SourceTables:
     """The five source tables with whatever columns their files hold, for jobs that look at all of them."""
-    return SourceTables(*(spark.read.parquet(export_path(data_dir, source.export)) for source in SOURCES))
+    discoveries = [partial(spark.read.parquet, export_path(data_dir, source.export)) for source in SOURCES]
+    return SourceTables(*run_together(spark, discoveries))
