@@ -13,18 +13,22 @@ from cartlake.reports.customers import purchase_profiles
 from cartlake.sinks.scratch import materialize
 
 _MEASURES = ("monetary_cents", "frequency", "recency_days")
+_CUSTOMERS_PER_TASK = 1_000_000
+_MIN_TASKS = 8
 
 
 def segments(facts: DataFrame, n_segments: int = 5, seed: int = 0) -> DataFrame:
     """K-means on the standardized logarithms of recency, frequency and spending; segment 0 spends least."""
     profiles = purchase_profiles(facts)
     logs = [F.log1p(F.greatest(measure, F.lit(0))) for measure in _MEASURES]
-    moments = profiles.agg(*(F.array(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
+    n_customers, *moments = profiles.agg(F.count("*"), *(F.array(F.avg(x), F.stddev_pop(x)) for x in logs)).first()
     if not any(spread for _, spread in moments):
         return profiles.withColumn("segment", F.lit(0))
     scaled = ((log - mean) / spread if spread else F.lit(0.0) for log, (mean, spread) in zip(logs, moments))
     points = profiles.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=n_segments, seed=seed, maxIter=60, tol=0.005).fit(points)
+    # The seed picks starting points by position, so only a fixed layout makes the segments repeatable.
+    laid_out = points.repartition(max(n_customers // _CUSTOMERS_PER_TASK, _MIN_TASKS), "customer_id")
+    model = KMeans(k=n_segments, seed=seed, maxIter=60, tol=0.005).fit(laid_out.sortWithinPartitions("customer_id"))
     centers = [tuple(center) for center in model.clusterCenters()]
     numbers = F.lit([sorted(centers).index(center) for center in centers])
     return model.transform(points).select(*profiles.columns, F.get(numbers, "prediction").alias("segment"))

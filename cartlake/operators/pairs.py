@@ -54,7 +54,10 @@ def _block_pairs(members: DataFrame) -> DataFrame:
 
 
 def _restore_withheld(meetings: DataFrame, withheld: DataFrame, in_large: DataFrame) -> DataFrame:
-    """Of the two baskets withheld from a pair's items, only the smaller can hold the other item too."""
+    """Of the two baskets withheld from a pair's items, only the smaller can hold the other item too.
+
+    If either item is in no large basket, the pair missed nothing.
+    """
     for side in ("a", "b"):
         meetings = lookup(meetings, withheld.toDF(side, f"largest_{side}"), side)
     other_item = "CASE WHEN largest_a <= largest_b THEN b WHEN largest_b < largest_a THEN a END AS item"

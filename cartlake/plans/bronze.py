@@ -32,8 +32,8 @@ class Bronze:
 
     def ingest(self, uploads: DataFrame) -> None:
         """Load the uploads that are newer than the loaded file of their name, in place of its records."""
-        fresh = newest_files(uploads, self.files() if self.stored.exists() else None)
-        self.stored.replace_keys(parse_files(fresh), ["file_name"])
+        listed = self.stored.read_with_replaced().where(F.col("section") == _FILES) if self.stored.exists() else None
+        self.stored.replace_keys(parse_files(newest_files(uploads, listed)), ["file_name"])
 
     def load(self, tables: SourceTables) -> None:
         """Replace every table in full by rows that are already typed, such as those of large CSV files."""
@@ -54,9 +54,6 @@ class Bronze:
         columns = ("file_name", "record_number", "table_name", "reason", "bad_value", "cells")
         return self._section(_REJECTED).select(*columns)
 
-    def files(self) -> DataFrame:
-        return self._section(_FILES).select("file_name", "upload_id", "table_name")
-
     def load_report(self) -> DataFrame:
         """Per file, how many records were loaded and rejected, and the sum of its amounts."""
         return (

@@ -46,8 +46,8 @@ class OrderBook:
         """Apply a batch of changes, writing only the orders for which it brings news."""
         winners = winning_changes(changes)
         if self._table.exists():
-            applied = self._table.read().where("change_id IS NOT NULL")
-            known = applied.selectExpr("order_id", "struct(changed_at, change_id) AS applied")
+            applied = self._table.read_with_replaced().where("change_id IS NOT NULL")
+            known = applied.groupBy("order_id").agg(F.expr("max(struct(changed_at, change_id)) AS applied"))
             compared = winners.join(known, "order_id", "left")
             winners = compared.where("applied IS NULL OR struct(changed_at, change_id) > applied").drop("applied")
         self._table.replace_keys(winners, ["order_id"])

@@ -15,7 +15,7 @@ def land(raw: Table, uploads: DataFrame, table_by_file: Mapping[str, str] = TABL
     An object is a row of the table, since millions of small files would swamp an object store's listing.
     Uploads that are already stored, or older than what is stored, are not written.
     """
-    files = newest_files(uploads, raw.read() if raw.exists() else None, table_by_file)
+    files = newest_files(uploads, raw.read_with_replaced() if raw.exists() else None, table_by_file)
     raw.replace_keys(files.selectExpr("concat('bronze/', file_name) AS object_name", "*"), ["object_name"])
 
 

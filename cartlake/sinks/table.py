@@ -67,11 +67,13 @@ class Table:
             rows = rows.where(f"{_REMOVED} IS NULL")
         return rows.select(*fields.names)
 
+    def read_with_replaced(self) -> DataFrame:
+        """The rows, and those that updates have replaced. It takes no join, and does for finding a latest value."""
+        return self._as_written(slice(None))
+
     def last_appended(self) -> DataFrame:
         """Only the rows of the latest write, which was an ``append``."""
-        commit = self._current()
-        fields = StructType.fromJson(commit["schema"])
-        return self._scan(commit["parts"][-1:], fields).select(*fields.names)
+        return self._as_written(slice(-1, None))
 
     def overwrite(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Create the table or replace all its rows. The new rows may be computed from the old ones."""
@@ -144,6 +146,11 @@ class Table:
         if key and any(part["key"] not in ([], key) for part in commit["parts"]):
             raise ValueError(f"{self.path} was updated by another key than {key}; compact it first")
 
+    def _as_written(self, which: slice) -> DataFrame:
+        commit = self._current()
+        fields = StructType.fromJson(commit["schema"])
+        return self._scan(commit["parts"][which], fields).where(f"{_REMOVED} IS NULL").select(*fields.names)
+
     def _scan(self, parts: list[dict], fields: StructType) -> DataFrame:
         schema = StructType(list(fields)).add(_REMOVED, "boolean").add(_VERSION, "integer")
         locations = [self._location(part["version"]) for part in parts]

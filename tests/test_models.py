@@ -15,13 +15,15 @@ from cartlake.functions.sql import days_between, parsed
 from cartlake.jobs import JOBS
 from cartlake.models.anomalies import suspicious_orders
 from cartlake.models.categories import suggest_categories
-from cartlake.models.customers import repeat_propensity
+from cartlake.models.customers import repeat_propensity, segments
 from cartlake.models.forecast import forecast_orders
+from cartlake.models.recommendations import recommend
 from cartlake.models.sentiment import sentiment
 from cartlake.models.topics import topics
+from cartlake.plans.silver import order_facts
 from cartlake.plans.sql import UNIQUE_CUSTOMERS, UNIQUE_ORDERS
 from cartlake.reports.sql import CUSTOMER_RFM_SCORES
-from cartlake.sources.exports import SCHEMAS, read_table
+from cartlake.sources.exports import SCHEMAS, read_sources, read_table
 from tests.comparing import assert_same_rows, duckdb_over, rows_of
 from tests.tables import export_rows, frame, write_exports
 
@@ -177,6 +179,11 @@ def test_segments_are_tight_and_ordered_by_spending(spark, sample_dir):
     assert list(means[:, 0]) == sorted(means[:, 0])
 
 
+def test_segments_do_not_depend_on_row_order(spark, sample_dir):
+    facts = order_facts(read_sources(spark, sample_dir))
+    assert_same_rows(segments(facts), segments(facts.repartition(5)))
+
+
 def test_propensity_ranks_well_without_seeing_past_the_cutoff(spark, sample_dir):
     orders = read_table(spark, sample_dir, "shop_orders")
     result = rows_of(repeat_propensity(orders, "2024-10-01"))
@@ -203,6 +210,15 @@ def test_recommendations_are_new_personal_and_as_good_as_bestsellers(spark, samp
     assert np.mean([list(lists[customer]) != bestsellers[customer] for customer in owned]) > 0.5
 
 
+def test_customer_who_owns_nearly_the_catalog_is_offered_the_rest():
+    owned = {"bulk": range(2500), "other": range(2495, 2504), "all": range(2504), None: range(2600)}
+    orders = [{"order_id": str(name), "customer_id": name, "order_purchase_timestamp": "2024"} for name in owned]
+    items = [{"order_id": str(name), "product_id": f"p{n}"} for name, numbers in owned.items() for n in numbers]
+    offers = rows_of(recommend(frame("shop_orders", orders), frame("order_items", items), "2024-10-01"))
+    assert Counter(customer for customer, *_ in offers) == {"bulk": 4, "other": 10}
+    assert {product for customer, _, product, _ in offers if customer == "bulk"} == {"p2500", "p2501", "p2502", "p2503"}
+
+
 def test_forecast_follows_rhythm_and_growth_but_not_a_past_sale():
     rng, first_day = np.random.default_rng(0), date(2024, 12, 4)
     orders, recent, true_means = [], Counter(), {}
