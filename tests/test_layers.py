@@ -159,6 +159,14 @@ def test_command_line_runs_steps_apart_and_takes_other_file_names(tmp_path, csv_
     assert "|AA|40.0|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_command_line_publishes_gold_to_a_database(spark, tmp_path, csv_folder):
+    """Derby runs as a library inside the session's JVM, without a server or a port."""
+    url = "jdbc:derby:memory:published;create=true"
+    database = ["--db-url", url, "--db-option", "createTableColumnTypes=customer_state VARCHAR(2)"]
+    main(["refresh", "--root", str(tmp_path / "lake"), "--csv-folder", str(csv_folder), *database])
+    assert rows_of(spark.read.jdbc(url, "revenue_by_state")) == [("AA", 60.0)]
+
+
 def test_command_line_lists_and_runs_jobs(spark, tmp_path, sample_dir, capsys):
     main(["list"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)
