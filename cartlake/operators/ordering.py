@@ -41,9 +41,6 @@ def ordered_scan(
     map new column names to non-null numbers, summed through the current row and over the whole group. The
     columns named in ``neighbors`` come back in the structs ``previous`` and ``following``, which are null at
     the ends of a group.
-
-    A group is hot if it has more rows than the average shuffle partition, so there are fewer hot groups than
-    partitions.
     """
     request = _Request(order, running or {}, totals or {}, neighbors)
     if not keys:
@@ -51,19 +48,27 @@ def ordered_scan(
         return _scan_in_slices(ranged, ["_all"], request).drop("_all")
 
     rows = materialize(rows)
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
-    n_rows, largest = sizes.selectExpr("coalesce(sum(_size), 0)", "coalesce(max(_size), 0)").first()
-    fair_share = max(small_group, n_rows // shuffle_partitions(rows))
-    if largest <= fair_share:
+    n_rows = rows.count()
+    hot_groups = _hot_groups(rows, keys, n_rows, small_group)
+    if hot_groups is None:
         return _scan(rows, keys, request)
 
-    hot_groups = F.broadcast(materialize(sizes.where(F.col("_size") > fair_share).drop("_size")))
     hot, ordinary = (lookup(rows, hot_groups, keys, how, match_nulls=True) for how in ("left_semi", "left_anti"))
     n_slices = min(shuffle_partitions(rows), 4 * n_rows // small_group)
     ranged = hot.repartitionByRange(n_slices, *keys, *order)
     return _scan(ordinary, keys, request).unionByName(_scan_in_slices(ranged, keys, request))
 
 
+def _hot_groups(rows: DataFrame, keys: Sequence[str], n_rows: int, small_group: int) -> DataFrame | None:
+    """The groups with more rows than the average shuffle partition, if any. They are fewer than the partitions."""
+    fair_share = max(small_group, n_rows // shuffle_partitions(rows))
+    if n_rows <= fair_share:
+        return None
+    hot = rows.groupBy(*keys).agg(F.count("*").alias("_size")).where(F.col("_size") > fair_share).drop("_size")
+    found = hot.toArrow()
+    return F.broadcast(rows.sparkSession.createDataFrame(found, hot.schema)) if found.num_rows else None
+
+
 def _scan(rows: DataFrame, keys: Sequence[str], request: _Request) -> DataFrame:
     ordered = Window.partitionBy(*keys).orderBy(*request.order)
     so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)

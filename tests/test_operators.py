@@ -67,6 +67,12 @@ def test_quantiles_are_exact_for_a_group_that_is_cut(rng):
     assert_same_rows(found, expected)
 
 
+def test_hot_groups_may_have_several_keys_with_dates_and_nulls(spark):
+    rows = spark.range(600).selectExpr("nullif(id % 2, 0) AS key", "DATE '2024-03-10' + int(id % 3) AS day", "id")
+    found = ranked_values(rows, ["key", "day"], "id", small_group=10).selectExpr("value", "last_rank", "group_size")
+    assert_same_rows(found, [(number, number // 6 + 1, 100) for number in range(600)])
+
+
 @pytest.mark.parametrize("small_basket", [0, 4])
 def test_repeated_pairs_are_exact_with_large_baskets(rng, small_basket):
     baskets = [rng.sample(range(30), rng.choice([1, 2, 3, 4, 5, 12, 12])) for _ in range(50)]
