@@ -65,8 +65,8 @@ def _hot_groups(rows: DataFrame, keys: Sequence[str], n_rows: int, small_group:
     if n_rows <= fair_share:
         return None
     hot = rows.groupBy(*keys).agg(F.count("*").alias("_size")).where(F.col("_size") > fair_share).drop("_size")
-    found = hot.toArrow()
-    return F.broadcast(rows.sparkSession.createDataFrame(found, hot.schema)) if found.num_rows else None
+    found = materialize(hot)
+    return None if found.isEmpty() else F.broadcast(found)
 
 
 def _scan(rows: DataFrame, keys: Sequence[str], request: _Request) -> DataFrame:

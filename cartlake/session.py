@@ -3,8 +3,9 @@
 The settings affect speed and memory only: any session gives the same results.
 """
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import wraps
 
 from pyspark import inheritable_thread_target
@@ -68,10 +69,22 @@ def tune(spark: SparkSession) -> None:
     _set_defaults(spark, TUNING | LOCAL_TUNING if is_local(spark) else TUNING)
 
 
-def _set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
-    for name, value in settings.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+def _set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset
+
+
+@contextmanager
+def with_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of the block, those settings for which the session has no value of its own."""
+    applied = _set_defaults(spark, settings)
+    try:
+        yield
+    finally:
+        for name in applied:
+            spark.conf.unset(name)
 
 
 def tuned(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:

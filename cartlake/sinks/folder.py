@@ -1,6 +1,8 @@
 """Small control files next to the data, on whichever file system Spark is configured for."""
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -55,3 +57,13 @@ class Folder:
             raise FileExistsError(self.qualified())
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
+
+    @contextmanager
+    def temporary(self) -> Iterator[None]:
+        """Create the folder, which must be new, and remove it when the block ends."""
+        self.create_until_exit()
+        try:
+            yield
+        finally:
+            self._files.delete(self._path, True)
+            self._files.cancelDeleteOnExit(self._path)

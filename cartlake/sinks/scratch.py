@@ -1,16 +1,21 @@
 """Intermediate results, kept where they survive the loss of any executor."""
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlake.session import is_local
+from cartlake.session import is_local, with_defaults
 from cartlake.sinks.folder import Folder
 
 # For each shared folder in use, the subfolder that this application made there.
 _own_folders: dict[str, str] = {}
 
+# Nothing reads the shuffles behind a written table again. Spark would keep them until its next garbage collection.
+_DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -43,6 +48,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage of iterative jobs and feeds results that are used several times. Unlike a cache or an
     RDD checkpoint, the table gives Spark true sizes to plan joins with and lets each reader skip columns.
     """
-    path = scratch_path(rows.sparkSession, "rows")
-    rows.write.parquet(path)
+    return _store(rows, scratch_path(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a function like ``materialize`` whose tables are removed when the block ends.
+
+    A job keeps its steps here and passes only its result through ``materialize``.
+    """
+    path = scratch_path(spark, "steps")
+    with Folder(spark, path).temporary():
+        yield lambda rows: _store(rows, f"{path}/{uuid4().hex}")
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    with with_defaults(rows.sparkSession, _DROP_SHUFFLES):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
