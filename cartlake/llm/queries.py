@@ -5,11 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.llm import credentials, pii, quality
-from cartlake.llm.corpus import read_corpus
+from cartlake.llm import credentials, jaccard, licenses, packing, pieces, pii, quality, repeats
+from cartlake.llm.corpus import read_corpus, tokenizer_file
 from cartlake.llm.expressions import Finder, count_where, span_list
 from cartlake.session import tuned
 
+BYTE_BPE_FILE = "byte_bpe_50k.json"
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
+
 
 def _count_spans(field: str, value: str) -> Column:
     return count_where(F.col("spans"), lambda span: span[field] == value).alias(f"n_{value}")
@@ -42,3 +45,56 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     base_failed = F.greatest(*(rule(F.col) for rule in quality.BASE_RULES.values()))
     assessed = quality.assess(read_corpus(spark, data_dir), reported=reported)
     return assessed.select("doc_id", *reported, base_failed.alias("base_failed"), F.isnull("rejected_by").alias("kept"))
+
+
+@tuned
+def sentence_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode each document with SentencePiece, and check that its ids decode to its text."""
+    model = tokenizer_file(PIECE_MODEL_FILE, tokenizer_dir)
+    encoded = pieces.encode_pieces(read_corpus(spark, data_dir), model, verify=True)
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "round_trip")
+
+
+@tuned
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack all documents into sequences of 1,024 tokens, and list where each piece went."""
+    tokenizer = tokenizer_file(BYTE_BPE_FILE, tokenizer_dir)
+    return packing.piece_report(packing.pack_documents(read_corpus(spark, data_dir), tokenizer))
+
+
+@tuned
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share at least 90% of their three-word shingles, directly or through others."""
+    return jaccard.similar_documents(read_corpus(spark, data_dir), n_words=3, percent=90)
+
+
+@tuned
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label each document with the licenses that it names or quotes, and locate the key phrases."""
+
+    def labels(spans: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(spans["label"])), ",")
+
+    phrases = F.filter("spans", lambda span: span["phrase"])
+    return licenses.scan_licenses(read_corpus(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        F.size(phrases).cast("long").alias("n_base"),
+        F.array_min(phrases["start"]).alias("first_word"),
+        F.array_max(phrases["start"]).alias("last_word"),
+        labels(phrases).alias("base_labels"),
+        labels(F.col("spans")).alias("labels"),
+        "score",
+    )
+
+
+@tuned
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much of each document goes when every 50 bytes that an earlier document holds are removed."""
+    return repeats.find_repeats(read_corpus(spark, data_dir)).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
