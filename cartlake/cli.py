@@ -14,8 +14,7 @@ from cartlake.session import build_session
 from cartlake.sinks.database import DatabaseTable
 from cartlake.sinks.table import Table
 from cartlake.sources.catalog import SOURCES, TABLE_BY_FILE
-from cartlake.sources.csv_files import read_csv_sources
-from cartlake.sources.uploads import read_upload_folder
+from cartlake.sources.csv_files import read_table_files
 
 PASSWORD_VARIABLE = "CARTLAKE_DB_PASSWORD"
 
@@ -47,13 +46,14 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--data", required=True, help="folder with one <table>.parquet per export")
     run.add_argument("--root", help="keep the tables that the job stores under this folder")
     run.add_argument("--cutoff", help="for models and late-payment jobs: the day that divides earlier from later")
+    run.add_argument("--as-of", help="for volume alerts: the last day that should have been loaded")
     run.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
 
     refresh = commands.add_parser("refresh", help="refresh the raw, bronze, silver and gold layers")
     refresh.set_defaults(command=_refresh)
     refresh.add_argument("--root", required=True, help="folder that holds the layers")
     origin = refresh.add_mutually_exclusive_group()
-    origin.add_argument("--csv-folder", help="folder to take CSV files from, subfolders included")
+    origin.add_argument("--csv-folder", help="folder with the CSV files of all five tables, subfolders included")
     origin.add_argument("--uploads", help="Parquet table with upload_id, file_name and content")
     refresh.add_argument("--step", action="append", choices=STEPS, help="run only this step; repeatable")
     refresh.add_argument("--run-id", help="name of the run; give that of a stopped run to resume it")
@@ -63,12 +63,11 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--db-table", default="revenue_by_state", help="name of the gold table in the database")
     refresh.add_argument("--db-option", metavar="KEY=VALUE", help="a Spark JDBC option, such as user", **pairs)
 
-    load = commands.add_parser("load", help="fill bronze from CSV files too large to land, reading them in place")
+    load = commands.add_parser("load", help="fill bronze from CSV files under any names, without landing them")
     load.set_defaults(command=_load)
     load.add_argument("--root", required=True, help="folder that holds the layers")
     for source in SOURCES:
         load.add_argument(f"--{source.name.replace('_', '-')}", required=True, help="a CSV file or a folder of them")
-    load.add_argument("--single-line", action="store_true", help="no cell holds a line break, so files can be split")
 
     stream = commands.add_parser("stream", help="fold newly arrived export files into a stored table")
     stream.set_defaults(command=_stream)
@@ -101,9 +100,9 @@ def _list(options: argparse.Namespace) -> None:
 
 def _run(options: argparse.Namespace) -> None:
     job = JOBS[options.job]
-    given = {name: value for name in ("root", "cutoff") if (value := getattr(options, name))}
+    given = {name: value for name in ("root", "cutoff", "as_of") if (value := getattr(options, name))}
     if unknown := given.keys() - inspect.signature(job).parameters.keys():
-        raise UsageError(f"{options.job} does not take --{min(unknown)}")
+        raise UsageError(f"{options.job} does not take --{min(unknown).replace('_', '-')}")
     result = job(_session(), options.data, **given)
     if options.output:
         result.write.parquet(options.output)
@@ -119,11 +118,8 @@ def _refresh(options: argparse.Namespace) -> None:
         raise UsageError(f"{min(unknown)} is not one of {', '.join(TABLE_BY_FILE.values())}")
 
     spark = _session()
-    uploads = gold = None
-    if options.csv_folder:
-        uploads = read_upload_folder(spark, options.csv_folder)
-    elif options.uploads:
-        uploads = spark.read.parquet(options.uploads)
+    uploads = spark.read.parquet(options.uploads) if options.uploads else options.csv_folder
+    gold = None
     if options.db_url:
         password = {"password": os.environ[PASSWORD_VARIABLE]} if PASSWORD_VARIABLE in os.environ else {}
         gold = DatabaseTable(spark, options.db_url, options.db_table, dict(options.db_option) | password)
@@ -137,7 +133,7 @@ def _refresh(options: argparse.Namespace) -> None:
 def _load(options: argparse.Namespace) -> None:
     paths = {source.name: getattr(options, source.name) for source in SOURCES}
     spark = _session()
-    Lake(spark, options.root).bronze.load(read_csv_sources(spark, paths, multiline=not options.single_line))
+    Lake(spark, options.root).bronze.refresh(read_table_files(spark, paths))
 
 
 def _stream(options: argparse.Namespace) -> None:

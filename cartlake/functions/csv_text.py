@@ -19,6 +19,10 @@ _QUOTED = r'(?:"(?:[^"]++|"")*+")?+'
 _CELL = _QUOTED + r"(?:[^,\r\n]++|\r(?!\n))*+"
 _LINE_WITHOUT_QUOTES = r'[^"\r\n]++(?=\r?\n)'
 _RECORD = rf"(?!\A\x{{FEFF}}|\r?\n|\z)(?:{_LINE_WITHOUT_QUOTES}|{_CELL}(?:,{_CELL})*+)"
+# In a stretch of whole lines, the last cell may go on beyond the end.
+_OPEN_CELL = r'"(?:[^"]++|"")*+\z'
+_CLOSED_CELL = rf"(?!{_OPEN_CELL}){_CELL}"
+_STARTED_RECORD = rf"(?!\r?\n|\z)(?:{_LINE_WITHOUT_QUOTES}\r?\n|(?:{_CLOSED_CELL},)*+(?:{_OPEN_CELL}|{_CELL}\r?\n))"
 _NUMBER = r"^ *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 
 
@@ -32,6 +36,15 @@ def first_record(content: str) -> Column:
     return F.expr(f"regexp_extract({content}, r'{_RECORD}', 0)")
 
 
+def outline(lines: str) -> Column:
+    """For ended lines from the start of a record on: how many records start, ``n_records``, the ``first_length`` of one
+    with its line end, and whether the last is left ``open`` within a quoted cell.
+    """
+    is_open = f"nvl(try_element_at(started, -1) RLIKE r'\\A(?:{_CLOSED_CELL},)*+{_OPEN_CELL}', false)"
+    summary = f"struct(size(started) AS n_records, length(get(started, 0)) AS first_length, {is_open} AS open)"
+    return F.expr(f"transform(array(regexp_extract_all({lines}, r'{_STARTED_RECORD}', 0)), started -> {summary})[0]")
+
+
 def cells(record: str) -> Column:
     """The unquoted cells of a record."""
     written = f"regexp_extract_all({record} || ',', r'({_QUOTED}[^,]*+),', 1)"

@@ -7,9 +7,8 @@ from cartlake.functions import csv_text, named, quoted
 from cartlake.operators.joins import union_all
 from cartlake.sinks.table import Table
 from cartlake.sources.catalog import DECLARED_TYPES, SOURCES, Source, SourceTables
-from cartlake.sources.uploads import newest_files
-
-LARGE_FILE_BYTES = 4 << 20
+from cartlake.sources.csv_files import whole_records
+from cartlake.sources.uploads import LARGE_FILE_BYTES, newest_files
 
 _REJECTED = "rejected"
 _FILES = "files"
@@ -36,7 +35,7 @@ class Bronze:
         self.stored.replace_keys(parse_files(newest_files(uploads, listed)), ["file_name"])
 
     def load(self, tables: SourceTables) -> None:
-        """Replace every table in full by rows that are already typed, such as those of large CSV files."""
+        """Replace every table in full by rows that are already typed, such as those of a document database."""
         no_files = tables.orders.limit(0).selectExpr(
             "'' AS file_name", "0L AS upload_id", "'' AS table_name", "0L AS n_bytes", "'' AS content"
         )
@@ -83,22 +82,39 @@ def declared_columns() -> Column:
     return F.expr(f"CASE table_name {cases} END")
 
 
-def parse_files(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
-    """One row per record, routed to a ``section``: its table or the quarantine; and one row per file.
+def split_records(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
+    """One row per record with its ``record_number``, its ``cells`` and its file's layout; and one without cells per file.
 
-    Columns are bound by header name. A record is rejected if it has more cells than the header, or an amount
-    that is neither missing nor a number. Small files are parsed where they are read. The records of a large
-    file are dealt out first, so that it does not keep one task busy.
+    A small file is cut where it is read, and so is each part of a file that is stored in parts. The records of a large
+    file that arrived as one value are dealt out first, so that it does not keep one task busy.
     """
-    headed = _with_layout(files)
+    origin = ("file_name", "upload_id", "table_name")
+    whole = files.where("part IS NULL") if "part" in files.columns else files
     small, large = (
-        headed.where(size).selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (record_number, record)")
+        _records(whole.where(size).selectExpr(*origin, "content", "0L AS n_before"))
         for size in (f"n_bytes <= {large_file_bytes}", f"n_bytes > {large_file_bytes}")
     )
-    # The header, or the single null of an empty file, keeps no cells and becomes the row that lists the file.
     records = small.union(large.hint("rebalance"))
-    split = records.withColumn("cells", csv_text.cells("IF(record_number > 0, record, NULL)"))
-    bound = split.withColumns(
+    if "part" in files.columns:
+        records = records.union(_records(whole_records(files.where("part IS NOT NULL").select(*origin, "part", "content"))))
+    # The header, or the single null of an empty file, keeps no cells and becomes the row that lists the file.
+    return records.withColumn("cells", csv_text.cells("IF(record_number > 0, record, NULL)"))
+
+
+def _records(texts: DataFrame) -> DataFrame:
+    """A text that continues its file repeats the header, which must not count again."""
+    cut = _with_layout(texts).selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (place, record)")
+    number = "place + greatest(n_before - 1, 0) AS record_number"
+    return cut.where("n_before = 0 OR place > 0").selectExpr("* EXCEPT (place, n_before)", number)
+
+
+def parse_files(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
+    """One row per record, routed to a ``section``: its table or the quarantine; and one row per file.
+
+    Columns are bound by the names in each file's own header. A record is rejected if it has more cells than the
+    header, or an amount that is neither missing nor a number. These rules hold for files of every size.
+    """
+    bound = split_records(files, large_file_bytes).withColumns(
         {name: csv_text.cell_value(f"get(cells, places.{name})") for name in DECLARED_TYPES}
         | {"other_values": csv_text.cell_values("cells", "other_places")}
     )
@@ -110,7 +126,7 @@ def parse_files(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> D
         "file_name",
         "upload_id",
         "table_name",
-        "bigint(record_number) AS record_number",
+        "record_number",
         *(f"CAST(IF(reason IS NULL, {name}, NULL) AS {kind}) AS {name}" for name, kind in DECLARED_TYPES.items()),
         "IF(cells IS NULL, NULL, map_from_arrays(other_names, other_values)) AS undeclared",
         "reason",
@@ -121,15 +137,15 @@ def parse_files(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> D
 
 
 def _with_layout(files: DataFrame) -> DataFrame:
-    """Each file's ``records`` and what its header says: its ``width`` and where, from 0, each column stands."""
-    cut = files.select("file_name", "upload_id", "table_name", "n_bytes", csv_text.records("content").alias("records"))
+    """Each file's ``records`` and what its ``header`` says: its ``width`` and where, from 0, each column stands."""
+    cut = files.select("file_name", "upload_id", "table_name", "n_before", csv_text.records("content").alias("records"))
     headed = cut.withColumns({"header": csv_text.cells("get(records, 0)"), "declared": declared_columns()})
     places = ", ".join(
         f"IF(array_contains(declared, '{name}'), int(array_position(header, '{name}')) - 1, -1) AS {name}"
         for name in DECLARED_TYPES
     )
     return headed.selectExpr(
-        "* EXCEPT (header, declared)",
+        "* EXCEPT (declared)",
         "size(header) AS width",
         f"struct({places}) AS places",
         "array_except(header, declared) AS other_names",

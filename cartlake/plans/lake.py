@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from cartlake.operators.joins import union_all
 from cartlake.plans.bronze import Bronze
 from cartlake.plans.gold import revenue_by_state
-from cartlake.plans.raw import land
+from cartlake.plans.raw import land, land_folder
 from cartlake.plans.silver import fact_orders
 from cartlake.plans.steps import Journal, run_steps
 from cartlake.sinks.database import DatabaseTable
+from cartlake.sinks.dataset import Dataset
 from cartlake.sinks.table import Table
 from cartlake.sources.catalog import TABLE_BY_FILE
 
@@ -38,14 +39,18 @@ class Lake:
     ):
         self.raw = Table(spark, f"{root}/raw")
         self.bronze = Bronze(spark, f"{root}/bronze")
-        self.silver = Table(spark, f"{root}/silver/fact_orders")
+        self.silver = Dataset(spark, f"{root}/silver/fact_orders")
         self.gold = gold or Table(spark, f"{root}/gold/revenue_by_state")
         self._spark = spark
         self._root = root
         self._table_by_file = table_by_file
 
-    def ingest_datalake(self, uploads: DataFrame) -> None:
-        land(self.raw, uploads, self._table_by_file)
+    def ingest_datalake(self, uploads: DataFrame | str) -> None:
+        """Land a table of uploads, which adds to earlier ones, or an export folder, which is complete in itself."""
+        if isinstance(uploads, str):
+            land_folder(self._spark, self.raw, uploads, self._table_by_file)
+        else:
+            land(self.raw, uploads, self._table_by_file)
 
     def ingest_bronze(self) -> None:
         self.bronze.refresh(self.raw.read())
@@ -59,7 +64,7 @@ class Lake:
     def journal(self, run_id: str) -> Journal:
         return Journal(self._spark, f"{self._root}/runs/{run_id}")
 
-    def run(self, uploads: DataFrame | None, run_id: str | None = None, only: Collection[str] = STEPS) -> None:
+    def run(self, uploads: DataFrame | str | None, run_id: str | None = None, only: Collection[str] = STEPS) -> None:
         """Run the steps in order, retrying a failed one once and stopping if it fails again.
 
         The id of a stopped run resumes it at its first unfinished step; a new id starts from the beginning.
@@ -74,6 +79,18 @@ class Lake:
         log.info("run %s in %s", run_id, self._root)
         run_steps({name: steps[name] for name in sorted(only, key=STEPS.index)}, self.journal(run_id))
 
+    def sizes(self) -> DataFrame:
+        """One row with the numbers of stored rows, 0 for a layer that is absent, and the revenue in gold."""
+        layers = [self._spark.sql("SELECT '' AS layer, double(NULL) AS total_revenue")]
+        if self.bronze.stored.exists():
+            layers.append(self.bronze.tables().stacked().selectExpr("'bronze' AS layer"))
+        if self.silver.exists():
+            layers.append(self._spark.read.parquet(self.silver.path).selectExpr("'silver' AS layer"))
+        if self.gold.exists():
+            layers.append(self.gold.read().selectExpr("'gold' AS layer", "total_revenue"))
+        counts = (f"count_if(layer = '{layer}') AS {layer}_rows" for layer in ("bronze", "silver", "gold"))
+        return union_all(layers).selectExpr(*counts, "sum(total_revenue) AS total_revenue")
+
     def run_report(self, run_id: str) -> DataFrame:
         """Per step of a finished run: its attempts, its stored rows, and the revenue that silver and gold hold."""
         journal = self.journal(run_id)

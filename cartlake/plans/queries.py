@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 from cartlake.functions.amounts import total
 from cartlake.operators.batches import arrived_before, in_batches
 from cartlake.operators.joins import lookup, union_all
-from cartlake.plans import changes, gold, silver
+from cartlake.plans import changes, erasure, gold, silver
 from cartlake.plans.lake import Lake
 from cartlake.plans.raw import describe_objects
+from cartlake.plans.star import SalesStar
 from cartlake.session import tuned
-from cartlake.sinks.scratch import scratch_path
+from cartlake.sinks.scratch import materialize, scratch_path
 from cartlake.sinks.table import Batch, Table
 from cartlake.sources.documents import DocumentStore
-from cartlake.sources.exports import read_sources, read_sources_as_stored, read_table
+from cartlake.sources.exports import read_sources, read_sources_as_stored, read_table, read_tables
 
 
 def _root(spark: SparkSession, root: str | None) -> str:
@@ -112,6 +113,15 @@ def gold_read_back(spark: SparkSession, data_dir: str, root: str | None = None)
     return gold.read_back(Table(spark, lake.gold.path))
 
 
+@tuned
+def gold_star_schema(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Publish sales as facts with customer, product and seller dimensions, and join them back together."""
+    star = SalesStar(spark, f"{_root(spark, root)}/gold")
+    star.load(*read_tables(spark, data_dir, "order_items", "shop_orders", "customers", "products", "sellers"))
+    described = ("customer_id", "customer_state", "product_id", "product_category_name", "seller_id", "seller_state")
+    return star.joined().select(*star.facts.read().columns, *described)
+
+
 @tuned
 def medallion_end_to_end(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Run landing, bronze, silver and gold, from uploaded CSV files to revenue per state."""
@@ -131,7 +141,7 @@ def medallion_rerun_replaces(spark: SparkSession, data_dir: str) -> DataFrame:
         lake.run(seen)
         sizes = lake.silver.read().groupBy("customer_state").agg(F.count("*").alias("fact_rows"))
         states = lookup(lake.gold.read(), sizes, "customer_state", match_nulls=True)
-        outcomes.append(states.withColumn("run_number", F.lit(run_number)))
+        outcomes.append(materialize(states.withColumn("run_number", F.lit(run_number))))
     return union_all(outcomes).select("run_number", "customer_state", "fact_rows", "total_revenue")
 
 
@@ -155,7 +165,8 @@ def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_incremental_merge(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store silver, then bring it up to date with the change log by rebuilding only the changed orders."""
     root = _root(spark, root)
-    facts = _with_silver(spark, data_dir, root).silver
+    facts = Table(spark, f"{root}/current/fact_orders")
+    facts.overwrite(silver.fact_orders(read_sources(spark, data_dir)))
     book = changes.OrderBook(Table(spark, f"{root}/current/orders"))
     changes.merge_into_silver(facts, book, read_sources(spark, data_dir), read_table(spark, data_dir, "order_changes"))
     return facts.read()
@@ -194,3 +205,13 @@ def silver_month_backfill(
         F.count_distinct("order_id").alias("n_orders"),
         total("payment_value").alias("payment_total"),
     )
+
+
+@tuned
+def inactive_customer_erasure(spark: SparkSession, data_dir: str, cutoff: str = "2024-01-01") -> DataFrame:
+    """Store all layers, erase the customers without a purchase since a cutoff, and report what each table has left."""
+    layers = erasure.ErasableLayers(spark, scratch_path(spark, "lake"))
+    layers.load({name: read_table(spark, data_dir, name) for name in erasure.BRONZE_TABLES})
+    before = materialize(layers.inventory().selectExpr("table_name", "n_rows AS rows_before"))
+    layers.erase(erasure.inactive_customers(layers.bronze["shop_orders"].read(), cutoff))
+    return before.join(layers.inventory().toDF("table_name", "rows_after", "amount_after"), "table_name")

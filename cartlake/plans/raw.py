@@ -2,11 +2,14 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from cartlake.operators.joins import union_all
 from cartlake.sinks.table import Table
 from cartlake.sources.catalog import TABLE_BY_FILE
-from cartlake.sources.uploads import newest_files
+from cartlake.sources.uploads import newest_files, read_export_folder
+
+_OBJECT_NAME = "concat('bronze/', file_name) AS object_name"
 
 
 def land(raw: Table, uploads: DataFrame, table_by_file: Mapping[str, str] = TABLE_BY_FILE) -> None:
@@ -15,12 +18,18 @@ def land(raw: Table, uploads: DataFrame, table_by_file: Mapping[str, str] = TABL
     An object is a row of the table, since millions of small files would swamp an object store's listing.
     Uploads that are already stored, or older than what is stored, are not written.
     """
-    files = newest_files(uploads, raw.read_with_replaced() if raw.exists() else None, table_by_file)
-    raw.replace_keys(files.selectExpr("concat('bronze/', file_name) AS object_name", "*"), ["object_name"])
+    stored = raw.read_with_replaced() if raw.exists() else None
+    files = newest_files(uploads, stored, table_by_file).selectExpr(_OBJECT_NAME, "*")
+    raw.replace_keys(files if stored is None else union_all([stored.limit(0), files]), ["object_name"])
+
+
+def land_folder(spark: SparkSession, raw: Table, path: str, table_by_file: Mapping[str, str] = TABLE_BY_FILE) -> None:
+    """Replace all stored objects by the files that an export folder holds now, whatever their dates."""
+    raw.overwrite(read_export_folder(spark, path, table_by_file).selectExpr(_OBJECT_NAME, "*"))
 
 
 def describe_objects(raw: Table) -> DataFrame:
-    """The size and checksum of every stored object, computed from the stored content."""
+    """The size and checksum of every stored object, or of each part of one, computed from the stored content."""
     return raw.read().selectExpr(
         "object_name",
         "table_name",

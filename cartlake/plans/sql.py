@@ -1,6 +1,6 @@
 """What the layer jobs return, stated in plain DuckDB SQL over views named after the exports."""
 
-from cartlake.functions.sql import parsed, total
+from cartlake.functions.sql import finite, parsed, total
 
 
 def facts(orders: str = "shop_orders", payments: str = "order_payments") -> str:
@@ -143,3 +143,42 @@ SELECT order_month, count(*) AS fact_rows, count(DISTINCT order_id) AS n_orders,
        {total("payment_value")} AS payment_total
 FROM builds WHERE rebuilt = (order_month IN ('2024-11', '2024-12')) GROUP BY 1
 """
+
+_LEFT_AFTER_ERASURE = f"""
+WITH expired AS (
+    SELECT customer_id FROM main.shop_orders GROUP BY 1 HAVING max({parsed("order_purchase_timestamp")}) < '2024-01-01'
+), shop_orders AS (FROM main.shop_orders ANTI JOIN expired USING (customer_id)),
+customers AS (FROM main.customers ANTI JOIN expired USING (customer_id)),
+gone AS (SELECT order_id FROM main.shop_orders EXCEPT SELECT order_id FROM shop_orders),
+order_items AS (FROM main.order_items ANTI JOIN gone USING (order_id)),
+order_payments AS (FROM main.order_payments ANTI JOIN gone USING (order_id)),
+order_reviews AS (FROM main.order_reviews ANTI JOIN gone USING (order_id))
+"""
+
+_INVENTORY = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS n_rows, sum({finite(amount)}) AS amount FROM {rows}"
+    for name, rows, amount in [
+        *((name, name, "NULL::DOUBLE") for name in ("shop_orders", "products", "customers", "order_reviews")),
+        ("order_items", "order_items", "price"),
+        ("order_payments", "order_payments", "payment_value"),
+        ("fact_orders", facts(), "payment_value"),
+        ("revenue_by_state", f"({GOLD_REVENUE_BY_STATE})", "total_revenue"),
+    ]
+)
+
+INACTIVE_CUSTOMER_ERASURE = f"""
+SELECT table_name, whole.n_rows AS rows_before, rest.n_rows AS rows_after, rest.amount AS amount_after
+FROM ({_INVENTORY}) whole JOIN ({_LEFT_AFTER_ERASURE} {_INVENTORY}) rest USING (table_name)
+"""
+
+# The star's facts with their members, without the keys, whose values are free.
+SALES_WITH_MEMBERS = f"""
+SELECT i.order_id, item_number, price, order_date::DATE AS order_day, c.customer_id, customer_state,
+       p.product_id, product_category_name, s.seller_id, seller_state
+FROM order_items i
+LEFT JOIN {UNIQUE_ORDERS} o ON o.order_id = i.order_id
+LEFT JOIN {UNIQUE_CUSTOMERS} c ON c.customer_id = o.customer_id
+LEFT JOIN (SELECT product_id, min(product_category_name) AS product_category_name FROM products GROUP BY 1) p
+    ON p.product_id = i.product_id
+LEFT JOIN {UNIQUE_SELLERS} s ON s.seller_id = i.seller_id
+"""

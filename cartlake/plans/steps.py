@@ -52,7 +52,7 @@ def _run_step(name: str, step: Callable[[], None], journal: Journal, retries: in
         except Exception as error:
             journal.record(name, attempt, "failed", f"{type(error).__name__}: {error}")
             if attempt == first + retries:
-                raise StepFailed(f"{name} failed on {retries + 1} attempts") from error
+                raise StepFailed(f"{name} failed on {retries + 1} attempts: {error}") from error
         else:
             journal.record(name, attempt, "succeeded")
             return

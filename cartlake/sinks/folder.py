@@ -1,8 +1,6 @@
 """Small control files next to the data, on whichever file system Spark is configured for."""
 
 import json
-from collections.abc import Iterator
-from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -20,9 +18,12 @@ class Folder:
         """The absolute location with its scheme."""
         return self._files.makeQualified(self._path).toString()
 
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
     def names(self) -> list[str]:
         """The names directly in the folder; none if it does not exist."""
-        if not self._files.exists(self._path):
+        if not self.exists():
             return []
         return [status.getPath().getName() for status in self._files.listStatus(self._path)]
 
@@ -51,19 +52,19 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"cannot create {target.toString()}; is another job writing here?")
 
+    def move_to(self, path: str) -> None:
+        """Give the folder a new location in a folder that exists."""
+        target = self._new_path(path)
+        if self._files.exists(target) or not self._files.rename(self._path, target):
+            raise FileExistsError(f"cannot move {self.qualified()} to {path}; is another job writing here?")
+
+    def remove(self) -> None:
+        """Only for folders that the library made in this application."""
+        self._files.delete(self._path, True)
+
     def create_until_exit(self) -> None:
         """Create the folder, which must be new, and have it removed when the application ends."""
-        if self._files.exists(self._path):
+        if self.exists():
             raise FileExistsError(self.qualified())
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
-
-    @contextmanager
-    def temporary(self) -> Iterator[None]:
-        """Create the folder, which must be new, and remove it when the block ends."""
-        self.create_until_exit()
-        try:
-            yield
-        finally:
-            self._files.delete(self._path, True)
-            self._files.cancelDeleteOnExit(self._path)

@@ -38,10 +38,18 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     if shared not in _own_folders:
         own = f"{shared}/cartlake-{uuid4().hex}"
         Folder(spark, own).create_until_exit()
-        _own_folders[shared] = own
+        _own_folders.setdefault(shared, own)
     return f"{_own_folders[shared]}/{label}-{uuid4().hex}"
 
 
+def discard_scratch(spark: SparkSession, path: str) -> bool:
+    """Remove a folder if this application made it under a ``scratch_path``, and say whether it did."""
+    is_own = any(path.startswith(f"{own}/") and ".." not in path.removeprefix(own) for own in _own_folders.values())
+    if is_own:
+        Folder(spark, path).remove()
+    return is_own
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and continue from a written table.
 
@@ -58,8 +66,10 @@ def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]
     A job keeps its steps here and passes only its result through ``materialize``.
     """
     path = scratch_path(spark, "steps")
-    with Folder(spark, path).temporary():
+    try:
         yield lambda rows: _store(rows, f"{path}/{uuid4().hex}")
+    finally:
+        discard_scratch(spark, path)
 
 
 def _store(rows: DataFrame, path: str) -> DataFrame:

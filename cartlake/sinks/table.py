@@ -1,15 +1,18 @@
 """A table of files that changes all at once or not at all.
 
 Spark's own ``overwrite`` clears a folder before it writes, so a failed job leaves nothing to read. Here every
-write goes to a new folder, ``table_version=N``, and takes effect when its ``_commit.json`` appears. That file
-lists the folders that now make up the table. Written folders never change, so readers are not disturbed by
+write goes to a new folder, ``_versions/table_version=N``, and takes effect when its ``_commit.json`` appears. That
+file lists the folders that now make up the table. Written folders never change, so readers are not disturbed by
 writers and an update costs only the rows it touches. A table has one writer at a time.
+
+Parquet readers skip ``_versions``, so opening the table's path with one fails instead of adding all versions
+together. A table that other tools must read is a ``Dataset``.
 """
 
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,7 +32,7 @@ class Batch(NamedTuple):
 
 
 class Table:
-    """``partition_by`` and ``options`` matter only for writing; a reader needs just the path and the format."""
+    """A reader needs just the path and the format. ``sort_by`` orders each file, so that filters can skip its pages."""
 
     def __init__(
         self,
@@ -38,30 +41,37 @@ class Table:
         partition_by: str | None = None,
         file_format: str = "parquet",
         options: Mapping[str, str] | None = None,
+        sort_by: Sequence[str] = (),
     ):
         self.path = path.rstrip("/")
         self._spark = spark
-        self._folder = Folder(spark, path)
+        self._base = f"{self.path}/_versions"
+        self._folder = Folder(spark, self._base)
+        self._latest = 0
+        self._sort_by = sort_by
         self._partition_by = partition_by
         self._format = file_format
         self._options = dict(options or {})
 
     def exists(self) -> bool:
-        return self._last_commit(self._versions()) is not None
+        return self._last_commit() is not None
+
+    def read(self, schema: str | None = None, keys: Column | None = None) -> DataFrame:
+        """The rows as of now, under the stored schema or the given one. Later writes don't affect the frame.
 
-    def read(self, schema: str | None = None) -> DataFrame:
-        """The rows as of now, under the stored schema or the given one. Later writes don't affect the frame."""
+        ``keys``, a condition on the columns that the table is updated by, narrows all scans before updates are resolved.
+        """
         commit = self._current()
         fields = StructType.fromDDL(schema) if schema else StructType.fromJson(commit["schema"])
         parts = commit["parts"]
-        rows = self._scan(parts, fields)
+        rows = self._scan(parts, fields, keys)
         for part in parts[1:]:
             if part["partitions"]:
                 replaced = F.coalesce(F.col(commit["partition_by"]).isin(part["partitions"]), F.lit(False))
                 rows = rows.where(~replaced | (F.col(_VERSION) >= part["version"]))
         if keyed := [part for part in parts[1:] if part["key"]]:
             key = keyed[0]["key"]
-            newest = self._scan(keyed, fields).groupBy(*key).agg(F.max(_VERSION).alias("_newest"))
+            newest = self._scan(keyed, fields, keys).groupBy(*key).agg(F.max(_VERSION).alias("_newest"))
             rows = lookup(rows, newest, key, match_nulls=True).where(f"_newest IS NULL OR {_VERSION} >= _newest")
         if any(part["key"] for part in parts):
             rows = rows.where(f"{_REMOVED} IS NULL")
@@ -118,8 +128,7 @@ class Table:
         key: Sequence[str] = (),
         partitions: Sequence[str] = (),
     ) -> None:
-        versions = self._versions()
-        before = self._last_commit(versions) or {"parts": [], "feeds": {}, "partition_by": None}
+        before = self._last_commit() or {"parts": [], "feeds": {}, "partition_by": None}
         if batch and batch.number <= before["feeds"].get(batch.feed, -1):
             return
         schema = StructType([field for field in rows.schema if field.name != _REMOVED])
@@ -127,7 +136,9 @@ class Table:
         earlier = before["parts"] if keep_earlier else []
         if earlier:
             self._check_fit(before, schema, partition_by, list(key))
-        version = max(versions, default=0) + 1
+        version = self._latest + 1
+        if self._sort_by:
+            rows = rows.sortWithinPartitions(*self._sort_by)
         rows.write.save(self._location(version), self._format, partitionBy=partition_by, **self._options)
         commit = {
             "schema": schema.jsonValue(),
@@ -151,23 +162,29 @@ class Table:
         fields = StructType.fromJson(commit["schema"])
         return self._scan(commit["parts"][which], fields).where(f"{_REMOVED} IS NULL").select(*fields.names)
 
-    def _scan(self, parts: list[dict], fields: StructType) -> DataFrame:
+    def _scan(self, parts: list[dict], fields: StructType, keys: Column | None = None) -> DataFrame:
         schema = StructType(list(fields)).add(_REMOVED, "boolean").add(_VERSION, "integer")
         locations = [self._location(part["version"]) for part in parts]
-        return self._spark.read.load(locations, self._format, schema, basePath=self.path)
+        rows = self._spark.read.load(locations, self._format, schema, basePath=self._base)
+        return rows if keys is None else rows.where(keys)
 
     def _location(self, version: int) -> str:
-        return f"{self.path}/{_VERSION}={version}"
+        return f"{self._base}/{_VERSION}={version}"
 
     def _versions(self) -> list[int]:
         return [int(name.split("=")[1]) for name in self._folder.names() if name.startswith(f"{_VERSION}=")]
 
-    def _last_commit(self, versions: list[int]) -> dict | None:
-        names = (f"{_VERSION}={version}/{_COMMIT}" for version in sorted(versions, reverse=True))
+    def _last_commit(self) -> dict | None:
+        """Versions are numbered without gaps, so the folder is listed only while no recent one is known."""
+        if not self._folder.holds(f"{_VERSION}={self._latest}/{_COMMIT}"):
+            self._latest = max(self._versions(), default=0)
+        while self._folder.holds(f"{_VERSION}={self._latest + 1}"):
+            self._latest += 1
+        names = (f"{_VERSION}={version}/{_COMMIT}" for version in range(self._latest, 0, -1))
         return next((self._folder.read_json(name) for name in names if self._folder.holds(name)), None)
 
     def _current(self) -> dict:
-        commit = self._last_commit(self._versions())
+        commit = self._last_commit()
         if commit is None:
             raise FileNotFoundError(f"no table has been written at {self.path}")
         return commit

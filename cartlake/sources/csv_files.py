@@ -1,38 +1,103 @@
-"""Source tables as CSV files of any size, read in place by Spark's own CSV reader."""
+"""CSV files of any size, cut into parts that many tasks can read under the same rules as a small file.
+
+Spark's own CSV reader takes one header for all files, drops surplus cells, and cannot split a file that has line
+breaks within quotes. So files are read as lines, which Spark splits freely, and bundled into *parts*. A small scan
+over the parts then finds those that begin in the middle of a record and hands that stretch to the part before.
+"""
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartlake.functions import quoted
-from cartlake.functions.csv_text import cell_value, is_number
-from cartlake.sources.catalog import DECLARED_TYPES, SOURCES, Source, SourceTables
+from cartlake.functions import csv_text
+from cartlake.operators.joins import lookup, union_all
+from cartlake.sinks.scratch import materialize
+
+LINES_PER_PART = 4096
+
+# Spark's generated row ids count a task's rows in this many low bits.
+_ROW_ID_BITS = 33
+
 
+def read_lines(spark: SparkSession, path: str, **options) -> DataFrame:
+    return spark.read.text(path, lineSep="\n", **options)
 
-def read_csv_table(spark: SparkSession, path: str, source: Source, multiline: bool = True) -> DataFrame:
-    """A CSV file, or a folder of files with one header: the declared columns bound by name, then all others.
 
-    A schema given to Spark's reader would bind by position, so the files are read as text and cast afterwards.
-    Absent columns and words for missing values are null. There is no quarantine on this path: an amount that is
-    not a number fails the job, and so does a file with another header. Pass ``multiline=False`` when no cell
-    holds a line break; Spark can then split a large file among tasks.
+def as_parts(lines: DataFrame) -> DataFrame:
+    """The ``path`` and ``modified`` time of each file, with its ``content`` in rows of ascending ``part``.
+
+    Together the parts are the file, except that a byte-order mark is gone and the last line is ended.
     """
-    text = spark.read.csv(path, header=True, escape='"', multiLine=multiline, enforceSchema=False)
+    numbered = lines.selectExpr(
+        "_metadata.file_path",
+        "_metadata.file_modification_time AS modified",
+        "_metadata.file_block_start",
+        f"monotonically_increasing_id() % {1 << _ROW_ID_BITS} AS place",
+        "value || '\\n' AS content",
+    )
+    # The key keeps each task's lines apart, so it does not matter how a repeated task numbers them.
+    bundles = numbered.groupBy("file_path", "modified", F.expr(f"file_block_start + place DIV {LINES_PER_PART} AS part"))
+    return bundles.agg(_joined_by("place")).selectExpr(
+        "url_decode(replace(file_path, '+', '%2B')) AS path", "modified", "part", "content"
+    )
+
 
-    def typed(name: str) -> Column:
-        if name not in text.columns:
-            return F.lit(None).cast(DECLARED_TYPES[name])
-        value = cell_value(name)
-        if DECLARED_TYPES[name] == "string":
-            return value
-        failure = F.raise_error(F.concat(F.lit(f"{source.name}.{name} is not a number: "), value))
-        return F.when(value.isNotNull() & ~is_number(name), failure).otherwise(value.cast("double"))
+def read_table_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+    """What ``Bronze.refresh`` takes, from a CSV file or a folder of them for each table. They may be compressed."""
+    tables = (as_parts(read_lines(spark, path)).withColumn("table_name", F.lit(name)) for name, path in paths.items())
+    described = ("path AS file_name", "unix_micros(modified) AS upload_id", "bigint(octet_length(content)) AS n_bytes")
+    return materialize(union_all(tables).selectExpr(*described, "table_name", "part", "content"))
 
-    others = (F.col(quoted(name)) for name in text.columns if name.lower() not in source.columns)
-    return text.select(*(typed(name).alias(name) for name in source.columns), *others)
 
+def whole_records(parts: DataFrame) -> DataFrame:
+    """Rearrange stored parts so that each is a CSV text of its own: the file's header, then whole records.
+
+    ``n_before`` is the number of records, the header included, that earlier parts of the ``file_name`` hold.
+    """
+    plan = materialize(_plan(parts))
+    same = ["file_name", "part"]
+    others = [name for name in parts.columns if name not in ("part", "content")]
+    aligned = parts.join(plan.where("NOT (inside OR open) AND n_started > 0"), same)
 
-def read_csv_sources(spark: SparkSession, paths: Mapping[str, str], multiline: bool = True) -> SourceTables:
-    """The five source tables from their CSV locations, given by table name."""
-    return SourceTables(*(read_csv_table(spark, paths[source.name], source, multiline) for source in SOURCES))
+    own = "struct(n_before, substr(content, n_lead + 1) AS content, n_started > 0 AS wanted)"
+    handed = "struct(owner AS n_before, left(content, n_lead) AS content, inside AS wanted)"
+    stretches = parts.join(plan.where("inside OR open"), same).selectExpr(*others, "part", f"inline(array({own}, {handed}))")
+    mended = stretches.where("wanted").groupBy(*others, "n_before").agg(_joined_by("part"))
+
+    pieces = aligned.select(*mended.columns).union(mended)
+    headers = materialize(pieces.where("n_before = 0").select("file_name", csv_text.first_record("content").alias("header")))
+    headed = F.expr("IF(n_before = 0, content, header || '\\r\\n' || content)")
+    return lookup(pieces, headers, "file_name", "inner").withColumn("content", headed).drop("header")
+
+
+def _joined_by(order: str) -> Column:
+    return F.expr(f"array_join(sort_array(collect_list(struct({order}, content))).content, '') AS content")
+
+
+def _plan(parts: DataFrame) -> DataFrame:
+    """Per part, whether it begins ``inside`` a quoted cell and leaves one ``open``, and how its records are numbered.
+
+    Each part is read under both assumptions. It either settles the state at its end whatever came before, or keeps
+    it, or flips it; so the true state follows from the last settling part and the flips since.
+    """
+    readings = parts.select(
+        "file_name",
+        "part",
+        csv_text.outline("content").alias("fresh"),
+        csv_text.outline("""'"' || content""").alias("continued"),
+    )
+    in_order = Window.partitionBy("file_name").orderBy("part")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    counted = readings.withColumn("flips", F.count_if(F.expr("fresh.open AND NOT continued.open")).over(earlier))
+    settled = F.last(F.expr("IF(fresh.open = continued.open, int(fresh.open) + flips, NULL)"), True).over(earlier)
+    resolved = counted.withColumn("inside", (F.coalesce(settled, F.lit(0)) + F.col("flips")) % 2 == 1).selectExpr(
+        "file_name",
+        "part",
+        "inside",
+        "IF(inside, continued.open, fresh.open) AS open",
+        "IF(inside, continued.first_length - 1, 0) AS n_lead",
+        "IF(inside, continued.n_records - 1, fresh.n_records) AS n_started",
+    )
+    numbered = resolved.withColumn("n_before", F.coalesce(F.sum("n_started").over(earlier), F.lit(0)))
+    return numbered.withColumn("owner", F.max(F.expr("IF(n_started > 0, n_before, NULL)")).over(earlier))

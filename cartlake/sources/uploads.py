@@ -1,27 +1,52 @@
-"""Uploads: whole files as rows of ``upload_id``, ``file_name`` and ``content``."""
+"""Files as rows of ``upload_id``, ``file_name`` and ``content``, from a table of uploads or an export folder."""
 
 from collections.abc import Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartlake.operators.joins import union_all
 from cartlake.sinks.folder import Folder
-from cartlake.sources.catalog import TABLE_BY_FILE
+from cartlake.sources.catalog import SOURCES, TABLE_BY_FILE
+from cartlake.sources.csv_files import as_parts, read_lines
 
+LARGE_FILE_BYTES = 4 << 20
 
-def read_upload_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The CSV files below a folder as uploads, named relative to it; a file changed later is a later upload.
+_CSV_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
 
-    Spark reads a file of up to 2 GB as one value. Use ``csv_files.read_csv_sources`` for larger ones.
+
+class MissingTable(FileNotFoundError):
+    """An export folder has no file for one of the source tables."""
+
+
+def read_export_folder(spark: SparkSession, path: str, table_by_file: Mapping[str, str] = TABLE_BY_FILE) -> DataFrame:
+    """The files of the source tables below a folder, named relative to it, in the form that ``newest_files`` gives.
+
+    Every table must have a file, if only an empty one. A small file is one row. A large one is read by many tasks
+    and comes in several rows, with a ``part`` number. The modification time serves as ``upload_id``.
     """
-    files = spark.read.load(path, format="binaryFile", recursiveFileLookup=True, pathGlobFilter="*.csv")
+    files = spark.read.load(path, format="binaryFile", **_CSV_FILES)
+    present = {table_by_file.get(unquote(name.rpartition("/")[2])) for name in files.inputFiles()}
+    if absent := [source.name for source in SOURCES if source.name not in present]:
+        raise MissingTable(f"{path} has no file for {', '.join(absent)}")
+
+    is_large = F.col("length") > LARGE_FILE_BYTES
+    rows = files.where(~is_large).selectExpr("path", "modificationTime AS modified", "string(content) AS content")
+    if not files.select("length").where(is_large).isEmpty():
+        lines = read_lines(spark, path, **_CSV_FILES).where(F.col("_metadata.file_size") > LARGE_FILE_BYTES)
+        rows = union_all([rows, as_parts(lines)])
     prefix = Folder(spark, path).qualified() + "/"
-    return files.select(
-        F.unix_micros("modificationTime").alias("upload_id"),
-        F.substr("path", F.lit(len(prefix) + 1)).alias("file_name"),
-        F.col("content").cast("string"),
-    )
+    named = rows.selectExpr(f"substr(path, {len(prefix) + 1}) AS file_name", "unix_micros(modified) AS upload_id", "*")
+    return _of_source_tables(named.drop("path", "modified"), table_by_file)
+
+
+def _of_source_tables(uploads: DataFrame, table_by_file: Mapping[str, str]) -> DataFrame:
+    tables = F.create_map(*(F.lit(text) for pair in table_by_file.items() for text in pair))
+    table_name = F.try_element_at(tables, F.substring_index("file_name", "/", -1)).alias("table_name")
+    n_bytes = F.octet_length("content").cast("long").alias("n_bytes")
+    rest = uploads.drop("file_name", "upload_id").columns
+    return uploads.select("file_name", "upload_id", table_name, n_bytes, *rest).where("table_name IS NOT NULL")
 
 
 def newest_files(
@@ -32,11 +57,7 @@ def newest_files(
     The result has ``file_name``, ``upload_id``, ``table_name``, ``n_bytes`` and ``content``. Spark keeps only the
     latest of each name in every task before the shuffle, so a name that is sent over and over is no hot key.
     """
-    tables = F.create_map(*(F.lit(text) for pair in table_by_file.items() for text in pair))
-    named = uploads.withColumn("table_name", F.try_element_at(tables, F.substring_index("file_name", "/", -1)))
-    files = named.where("table_name IS NOT NULL").selectExpr(
-        "file_name", "upload_id", "table_name", "bigint(octet_length(content)) AS n_bytes", "content", "true AS is_new"
-    )
+    files = _of_source_tables(uploads.selectExpr("file_name", "upload_id", "content", "true AS is_new"), table_by_file)
     if stored is not None:
         files = union_all([files, stored.selectExpr("file_name", "upload_id", "false AS is_new")])
     latest_first = Window.partitionBy("file_name").orderBy(F.desc("upload_id"), "is_new")

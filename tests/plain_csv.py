@@ -9,7 +9,7 @@ from dataclasses import dataclass, field
 from cartlake.functions.csv_text import MISSING_WORDS
 from cartlake.sources.catalog import DECLARED_TYPES, SOURCES, Source
 
-_NUMBER = re.compile(r" *[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)? *", re.ASCII)
+NUMBER = re.compile(r" *[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)? *", re.ASCII)
 
 
 @dataclass
@@ -18,6 +18,7 @@ class ParsedFile:
     upload_id: int
     source: Source
     header: list[str]
+    fitting: list[dict] = field(default_factory=list)
     loaded: list[dict] = field(default_factory=list)
     rejected: list[tuple] = field(default_factory=list)
 
@@ -38,12 +39,13 @@ def _parse(name: str, source: Source, upload_id: int, content: str) -> ParsedFil
     lines = io.StringIO(content.removeprefix("\ufeff"), newline="")
     header, *records = [record for record in csv.reader(lines) if record] or [[]]
     file = ParsedFile(name, upload_id, source, header)
+    file.fitting = [dict(zip(header, cells)) for cells in records if len(cells) <= len(header)]
     amount = next((column for column in source.columns if DECLARED_TYPES[column] == "double"), None)
     for number, cells in enumerate(records, start=1):
         row = {key: cell for key, cell in zip(header, cells) if key in source.columns and cell not in MISSING_WORDS}
         if len(cells) > len(header):
             file.rejected.append((name, number, source.name, "extra_cells", None))
-        elif amount in row and not _NUMBER.fullmatch(row[amount]):
+        elif amount in row and not NUMBER.fullmatch(row[amount]):
             file.rejected.append((name, number, source.name, "bad_amount", row[amount]))
         else:
             file.loaded.append({key: float(cell) if key == amount else cell for key, cell in row.items()})

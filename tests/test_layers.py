@@ -1,6 +1,7 @@
 """Silver and gold on rows with known answers, their incremental updates, and the chain of steps."""
 
 import math
+import os
 
 import pytest
 
@@ -14,9 +15,7 @@ from cartlake.plans.steps import Journal, StepFailed, run_steps
 from cartlake.quality.explore import raw_merge
 from cartlake.sinks.table import Batch, Table
 from cartlake.sources.catalog import PAYMENTS, PRODUCTS, SOURCES, SourceTables
-from cartlake.sources.csv_files import read_csv_sources
 from cartlake.sources.exports import read_sources
-from cartlake.sources.uploads import read_upload_folder
 from cartlake.streaming.orders import OrderState
 from tests.comparing import assert_same_rows, rows_of
 from tests.tables import at, frame
@@ -122,7 +121,7 @@ def test_step_that_fails_once_is_retried(spark, tmp_path):
 
 
 def test_stopped_run_resumes_at_the_failed_step(spark, tmp_path, csv_folder, monkeypatch):
-    uploads = read_upload_folder(spark, str(csv_folder))
+    uploads = str(csv_folder)
     lake = Lake(spark, str(tmp_path / "lake"))
     with monkeypatch.context() as patch, pytest.raises(StepFailed, match="transform_silver"):
         patch.setattr("cartlake.plans.lake.fact_orders", lambda shop: shop.items.selectExpr("1 / (price - 20) AS x"))
@@ -136,9 +135,34 @@ def test_stopped_run_resumes_at_the_failed_step(spark, tmp_path, csv_folder, mon
     assert_same_rows(resumed.run_report("night").drop("step"), expected)
 
 
-def test_csv_files_can_feed_silver_directly(spark, csv_folder):
-    tables = read_csv_sources(spark, {name: str(csv_folder / f"{name}.csv") for name in CSV_FILES}, multiline=False)
-    assert rows_of(revenue_by_state(fact_orders(tables))) == [("AA", 60.0)]
+def test_folder_as_it_is_now_wins_and_silver_holds_one_copy(spark, tmp_path, csv_folder):
+    lake = Lake(spark, str(tmp_path / "lake"))
+    (csv_folder / "closed").mkdir()
+    (csv_folder / "closed" / "payments.csv").write_text("order_id,payment_value\no1,1000\n")
+    lake.run(str(csv_folder))
+    (csv_folder / "closed" / "payments.csv").write_text("")
+    (csv_folder / "payments.csv").write_text("order_id,payment_value\no1,99\n")
+    os.utime(csv_folder / "payments.csv", (1, 1))
+    lake.run(str(csv_folder))
+    assert rows_of(lake.sizes()) == [(6, 2, 1, 198.0)]
+
+
+def test_absent_file_stops_the_run_but_an_empty_one_does_not(spark, tmp_path, csv_folder):
+    lake = Lake(spark, str(tmp_path / "lake"))
+    lake.run(str(csv_folder))
+    (csv_folder / "payments.csv").rename(csv_folder / "order_payments.csv")
+    with pytest.raises(StepFailed, match="no file for payments"):
+        lake.run(str(csv_folder))
+    assert rows_of(lake.sizes()) == [(7, 2, 1, 60.0)]
+    (csv_folder / "payments.csv").touch()
+    lake.run(str(csv_folder))
+    assert rows_of(lake.sizes()) == [(5, 0, 0, None)]
+
+
+def test_typed_tables_can_fill_bronze(spark, tmp_path, shop):
+    lake = Lake(spark, str(tmp_path))
+    lake.bronze.load(shop)
+    assert_same_rows(lake.bronze.tables().stacked(), shop.stacked())
 
 
 def test_command_line_loads_bronze_from_files_read_in_place(spark, tmp_path, csv_folder):
@@ -147,7 +171,7 @@ def test_command_line_loads_bronze_from_files_read_in_place(spark, tmp_path, csv
     main(["load", "--root", root, *(f"--{name.replace('_', '-')}={csv_folder / name}.csv" for name in CSV_FILES)])
     main(["refresh", "--root", root, "--step", "transform_silver", "--step", "aggregate_gold"])
     lake = Lake(spark, root)
-    assert lake.bronze.table(PRODUCTS).collect() == [("p1", None, {"size.`cm`": "7"}, None, None)]
+    assert lake.bronze.table(PRODUCTS).collect() == [("p1", None, {"size.`cm`": "7"}, f"file:{csv_folder}/products.csv", 1)]
     assert rows_of(lake.gold.read()) == [("AA", 60.0)] and lake.bronze.rejected().isEmpty()
 
 
@@ -181,7 +205,7 @@ def test_command_line_stream_picks_up_new_files_after_a_compaction(spark, tmp_pa
     changes((1, "o1", "upsert", "first", 1), (2, "o2", "delete", None, 9)).write.parquet(arrivals)
     main(stream)
     main(["compact", states.states.path])
-    assert capsys.readouterr().out.split() == [f"{states.states.path}/table_version=1"]
+    assert capsys.readouterr().out.split() == [f"{states.states.path}/_versions/table_version=1"]
     changes((3, "o1", "upsert", "second", 2), (4, "o2", "upsert", "stale", 8)).write.parquet(arrivals, "append")
     main(stream)
     assert rows_of(states.result().select("order_id", "customer_id")) == [("o1", "second")]

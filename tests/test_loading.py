@@ -1,20 +1,25 @@
 """From uploaded or stored CSV text to typed tables. The files and their flaws are made up for the tests."""
 
 import math
+import random
+import re
+from collections import Counter
 
 import pytest
-from pyspark.errors import SparkRuntimeException
 
+from cartlake.functions.csv_text import MISSING_WORDS
 from cartlake.plans.bronze import Bronze, parse_files
 from cartlake.plans.raw import land
+from cartlake.quality.column_types import KINDS, infer_types
+from cartlake.sinks.scratch import materialize
 from cartlake.sinks.table import Table
+from cartlake.sources import csv_files, uploads
 from cartlake.sources.catalog import CUSTOMERS, DECLARED_TYPES, ITEMS, ORDERS, PAYMENTS, SOURCES
-from cartlake.sources.csv_files import read_csv_table
 from cartlake.sources.documents import scan_collections
 from cartlake.sources.exports import read_table
-from cartlake.sources.uploads import newest_files, read_upload_folder
+from cartlake.sources.uploads import newest_files, read_export_folder
 from tests.comparing import assert_same_rows, rows_of
-from tests.plain_csv import parse_uploads, sql_sum, state_totals
+from tests.plain_csv import NUMBER, parse_uploads, sql_sum, state_totals
 from tests.tables import export_rows, frame
 
 UPLOAD = "upload_id bigint, file_name string, content string"
@@ -68,6 +73,40 @@ def test_streamed_uploads_end_like_a_full_load(result, files):
     assert_same_rows(result, expected)
 
 
+def kind_of(cell: str) -> str:
+    if re.fullmatch(r" *[+-]?[0-9]+ *", cell) and -(2**63) <= int(cell) < 2**63:
+        return "integer"
+    return "decimal" if NUMBER.fullmatch(cell) else "boolean" if cell.strip(" ").lower() in ("true", "false") else "text"
+
+
+@pytest.mark.parametrize("job", ["csv_type_inference"])
+def test_every_value_is_counted_under_its_kind(result, files):
+    records = [(file.source.name, cells) for file in files for cells in file.fitting]
+    sizes = Counter(table for table, _ in records)
+    kinds = Counter(
+        (table, name, kind_of(cell)) for table, cells in records for name, cell in cells.items() if cell not in MISSING_WORDS
+    )
+    columns = {(file.source.name, name) for file in files for name in file.header}
+    counts = {column: [kinds[*column, kind] for kind in KINDS] for column in columns}
+    expected = [(*column, sizes[column[0]] - sum(own), *own) for column, own in counts.items()]
+    assert_same_rows(result.drop_columns("inferred_type"), expected)
+
+
+def test_one_value_can_force_a_wider_type():
+    first = "whole,huge,flag,mixed,blank,partly\n +007 ,9223372036854775808, TRUE,true,,1\n1,2,3,4,5,6,7\n"
+    second = "mixed,whole,huge\n1,-9223372036854775808,1\n"
+    sent = frame(UPLOAD, [(1, "a/orders.csv", first), (2, "b/orders.csv", second), (3, "products.csv", "unused\n")])
+    assert dict(infer_types(newest_files(sent)).select("column_name", "inferred_type").collect()) == {
+        "whole": "bigint",
+        "huge": "double",
+        "flag": "boolean",
+        "mixed": "string",
+        "blank": "double",
+        "partly": "double",
+        "unused": "string",
+    }
+
+
 def test_large_files_parse_like_small_ones(spark, data_dir):
     landed = newest_files(read_table(spark, data_dir, "csv_uploads"))
     assert_same_rows(parse_files(landed, large_file_bytes=400), parse_files(landed))
@@ -76,8 +115,8 @@ def test_large_files_parse_like_small_ones(spark, data_dir):
 def test_landing_keeps_the_latest_upload_whenever_it_arrives(spark, tmp_path):
     raw = Table(spark, str(tmp_path))
     first = frame(UPLOAD, [(2, "a/orders.csv", "\ufeffv2\r\n"), (3, "b/orders.csv", "v3")])
-    for uploads in (first, frame(UPLOAD, [(1, "a/orders.csv", "v1"), (4, "b/orders.csv", "")]), first):
-        land(raw, uploads)
+    for batch in (first, frame(UPLOAD, [(1, "a/orders.csv", "v1"), (4, "b/orders.csv", "")]), first):
+        land(raw, batch)
     stored = raw.read().select("object_name", "content")
     assert_same_rows(stored, [("bronze/a/orders.csv", "\ufeffv2\r\n"), ("bronze/b/orders.csv", "")])
 
@@ -91,26 +130,59 @@ def test_refresh_keeps_other_cells_and_empties_tables_without_records(spark, tmp
     assert bronze.table(ORDERS).select(*ORDERS.columns).isEmpty()
 
 
+def write_folder(folder, files: dict[str, str]) -> str:
+    """The given files, and an empty one for every table."""
+    for name, content in ({f"{source.name}.csv": "" for source in SOURCES} | files).items():
+        (folder / name).parent.mkdir(exist_ok=True)
+        (folder / name).write_bytes(content.encode())
+    return f"{folder}/"
+
+
+def loaded_in_place(spark, folder, source) -> Bronze:
+    bronze = Bronze(spark, str(folder / "_bronze"))
+    bronze.refresh(csv_files.read_table_files(spark, {source.name: str(folder)}))
+    return bronze
+
+
 def test_folder_files_are_named_relative_to_it(spark, tmp_path):
-    (tmp_path / "store 1").mkdir()
-    (tmp_path / "store 1" / "orders.csv").write_bytes("\ufeffé\r\n".encode())
-    (tmp_path / "notes.txt").write_text("not a table")
-    uploads = read_upload_folder(spark, f"{tmp_path}/").select("file_name", "content")
-    assert rows_of(uploads) == [("store 1/orders.csv", "\ufeffé\r\n")]
+    folder = write_folder(tmp_path, {"store 1/orders.csv": "\ufeffé\r\n", "notes.csv": "not a table"})
+    assert rows_of(read_export_folder(spark, folder).select("file_name", "content")) == [("store 1/orders.csv", "\ufeffé\r\n")]
+
+
+def test_files_in_parts_follow_the_rules_of_whole_ones(spark, tmp_path, monkeypatch):
+    chance = random.Random(0)
+    cells = ["7", "12.5", "free", "NA", "", "é", '5" nail', '"a,b"', '"x\ny"', '"\n\n""\r\n,\n\n\n\n\n\n"', '"q"r', '"\n"']
+    headers = ["order_id,product_id,price", '\ufeff\n"two\nlines",price,order_id', "price"]
+    files = {}
+    for number, end in enumerate(["\n", "\r\n"] * 3):
+        records = (",".join(chance.choices(cells, k=chance.randint(0, 4))) for _ in range(150))
+        files[f"store +{number}/order_items.csv"] = end.join([headers[number % 3], *records]) + end * (number < 3)
+    folder = write_folder(tmp_path, files)
+    whole = rows_of(parse_files(read_export_folder(spark, folder)))
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    monkeypatch.setattr(uploads, "LARGE_FILE_BYTES", 100)
+    monkeypatch.setattr(csv_files, "LINES_PER_PART", 3)
+    parts = materialize(read_export_folder(session, folder))
+    assert parts.where("part >= 500").select("file_name").distinct().count() == len(files)
+    assert_same_rows(parse_files(parts), whole)
 
 
 def test_csv_file_binds_by_name(spark, tmp_path):
-    path = tmp_path / "buyers.csv"
     content = '\ufeffcustomer_city,extra,customer_id\r\n"a,""b""\nc",1,007\r\n\r\nN/A,2,c:\\\r\n x ,3,null'
-    path.write_bytes(content.encode())
+    (tmp_path / "buyers.csv").write_bytes(content.encode())
     expected = [("007", 'a,"b"\nc', None, "1"), ("c:\\", None, None, "2"), (None, " x ", None, "3")]
-    assert_same_rows(read_csv_table(spark, str(path), CUSTOMERS), expected)
+    rows = loaded_in_place(spark, tmp_path, CUSTOMERS).table(CUSTOMERS)
+    assert_same_rows(rows.select(*CUSTOMERS.columns, "undeclared.extra"), expected)
 
 
-def test_csv_file_with_a_bad_amount_fails(spark, tmp_path):
-    (tmp_path / "items.csv").write_text("order_id,product_id,price\no1,p1,free\n")
-    with pytest.raises(SparkRuntimeException, match="order_items.price is not a number: free"):
-        read_csv_table(spark, str(tmp_path), ITEMS).collect()
+def test_files_read_in_place_bind_their_own_headers_and_fill_the_quarantine(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("order_id,product_id,price\no1,p1,free\no2,p2,12,50\no3,p3,3\n")
+    (tmp_path / "b.csv").write_text("price,order_id\n4,o4\n")
+    bronze = loaded_in_place(spark, tmp_path, ITEMS)
+    assert_same_rows(bronze.tables().items, [("o3", "p3", 3.0), ("o4", None, 4.0)])
+    assert_same_rows(bronze.rejected().select("record_number", "reason"), [(1, "bad_amount"), (2, "extra_cells")])
 
 
 def test_documents_bind_by_name_and_keep_null_empty_and_nan_apart(spark, tmp_path):

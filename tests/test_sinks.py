@@ -4,14 +4,16 @@ from pathlib import Path
 from types import SimpleNamespace
 from uuid import uuid4
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import SparkRuntimeException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 
 from cartlake.plans.gold import read_back
 from cartlake.sinks.database import DatabaseTable
+from cartlake.sinks.dataset import Dataset
 from cartlake.sinks.folder import Folder
-from cartlake.sinks.scratch import materialize, shared_folder
+from cartlake.sinks.scratch import discard_scratch, materialize, scratch_path, shared_folder, workspace
 from cartlake.sinks.table import Batch, Table
 from tests.comparing import assert_same_rows, rows_of
 from tests.tables import frame
@@ -51,7 +53,7 @@ def test_failed_write_leaves_the_old_rows(spark, table):
     assert rows_of(table.read()) == [("a", 1)]
     table.append(pairs(("c", 3)))
     assert_same_rows(table.read(), [("a", 1), ("c", 3)])
-    assert table.expired_folders() == [f"{table.path}/table_version=2"]
+    assert table.expired_folders() == [f"{table.path}/_versions/table_version=2"]
 
 
 def test_replace_keys_replaces_clears_and_survives_compaction(table):
@@ -95,6 +97,38 @@ def test_rows_that_do_not_fit_are_refused(table):
         table.replace_keys(pairs(), ["value"])
 
 
+def test_plain_reader_cannot_add_versions_together(spark, table):
+    for value in (1, 2):
+        table.overwrite(pairs(("a", value)))
+    with pytest.raises(AnalysisException, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.parquet(table.path)
+
+
+def test_reader_sees_what_another_object_writes(spark, table):
+    for value in range(3):
+        Table(spark, table.path).overwrite(pairs(("a", value)))
+        assert rows_of(table.read()) == [("a", value)]
+
+
+def test_dataset_is_one_plain_copy_after_reruns_and_failures(spark, tmp_path):
+    dataset = Dataset(spark, str(tmp_path / "my facts"))
+    assert not dataset.exists()
+    dataset.overwrite(pairs(("a", 1)))
+    dataset.overwrite(dataset.read().selectExpr("key", "value + 1 AS value"))
+    with pytest.raises(SparkRuntimeException, match="broken"):
+        dataset.overwrite(dataset.read().selectExpr("key", "IF(value = 0, 0, raise_error('broken')) AS value"))
+    assert rows_of(spark.read.parquet(dataset.path)) == rows_of(pq.read_table(dataset.path)) == [("a", 2)]
+    [replaced] = [folder for folder in dataset.expired_folders() if folder.endswith("replaced")]
+    assert rows_of(spark.read.parquet(replaced)) == [("a", 1)]
+
+
+def test_only_the_librarys_own_scratch_folders_are_removed(spark, tmp_path):
+    with workspace(spark) as store:
+        (location,) = store(pairs(("a", 1))).inputFiles()
+    assert not Path(location.removeprefix("file://")).exists()
+    assert not discard_scratch(spark, str(tmp_path)) and not discard_scratch(spark, scratch_path(spark, "x") + "/../..")
+
+
 def test_control_files_are_never_overwritten(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.create_json("note.json", {"n": 1})
