@@ -7,37 +7,50 @@ from cartlake.functions.times import utc
 from cartlake.operators.joins import lookup, shuffle_partitions, union_all
 from cartlake.operators.ordering import ordered_scan
 from cartlake.plans.entities import unique_orders
-from cartlake.sinks.scratch import materialize
-
-RECENT_PRODUCTS = 3
+from cartlake.sinks.scratch import materialize, workspace
 
 # Absolute discounting: a succession seen once says next to nothing, and a product with few says little.
 _DISCOUNT = 0.9
 _PRIOR_SUCCESSIONS = 20
 _RANKS_PER_PORTION = 1000
+_DEEPENING = 4
 
 
 def recommend(orders: DataFrame, items: DataFrame, cutoff: str, n_products: int = 10) -> DataFrame:
     """The best products that each customer had not bought before the cutoff, learned from purchases before it.
 
     The model is a smoothed Markov chain over purchase histories. A product scores its share of all purchases,
-    plus the highest rate at which it is bought right before or after one of the customer's latest products.
+    plus the highest rate at which it is bought right before or after any of the customer's products.
 
-    Customers are never paired with the whole catalog, and still the result is the model's exact top list: for
-    someone who owns m products it lies within the first m + ``n_products`` places of the rankings involved.
+    Customers are never paired with the whole catalog, and still the result is the model's exact top list. This is the
+    threshold algorithm (Fagin, Lotem and Naor, 2003): each owned product offers its best neighbors, and further ones
+    only while the last it offered would still enter the customer's list.
     """
-    histories = _histories(orders, items, cutoff)
-    latest = histories.where(F.col("place") > F.col("owned") - RECENT_PRODUCTS)
-    anchors = latest.selectExpr(
-        "customer_id", "owned", "explode(IF(place = owned, array(product_id, NULL), array(product_id))) AS anchor"
-    )
-    wanted = _ranks_down_to(anchors.withColumn("depth", F.col("owned") + n_products))
-    offered = lookup(wanted, _rankings(histories), ["anchor", "rank"], "inner", match_nulls=True)
+    with workspace(orders.sparkSession) as store:
+        histories = store(_histories(orders, items, cutoff))
+        rankings = store(_rankings(histories))
+        bought = histories.selectExpr("customer_id", "product_id", "true AS bought")
+        # Someone who owns m products finds enough others within the first m + n_products bestsellers.
+        bestsellers = histories.where("place = owned").selectExpr("customer_id", f"owned + {n_products} AS depth")
+        neighbors = histories.selectExpr("customer_id", "product_id AS anchor", f"{n_products}L AS depth")
+        asking, best = union_all([neighbors, bestsellers]).withColumn("seen", F.lit(0)), []
+        while not (best and asking.isEmpty()):
+            offered = store(lookup(_unseen_ranks(asking), rankings, ["anchor", "rank"], "inner", match_nulls=True))
+            best = [store(_top(union_all([*best, offered, bought]), n_products))]
+            asking = store(_still_promising(offered, best[0], n_products))
+        return materialize(best[0])
+
 
-    bought = histories.selectExpr("customer_id", "product_id", "true AS bought")
-    scored = union_all([offered, bought]).groupBy("customer_id", "product_id").agg(
-        F.max("score").alias("score"), F.max("bought").alias("bought")
+def _unseen_ranks(asking: DataFrame) -> DataFrame:
+    """Every ``rank`` after ``seen`` up to ``depth``. A very large customer's ranks are dealt out in portions."""
+    portions = asking.selectExpr("*", f"explode(sequence(seen + 1, depth, {_RANKS_PER_PORTION})) AS top")
+    return portions.repartition(shuffle_partitions(asking), "customer_id", "anchor", "top").selectExpr(
+        "customer_id", "anchor", "depth", f"explode(sequence(top, least(top + {_RANKS_PER_PORTION - 1}, depth))) AS rank"
     )
+
+
+def _top(offers: DataFrame, n_products: int) -> DataFrame:
+    scored = offers.groupBy("customer_id", "product_id").agg(F.max("score").alias("score"), F.max("bought").alias("bought"))
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     ranked = scored.where("bought IS NULL").select(
         "customer_id", F.row_number().over(best_first).alias("recommendation_rank"), "product_id", "score"
@@ -45,11 +58,12 @@ def recommend(orders: DataFrame, items: DataFrame, cutoff: str, n_products: int
     return ranked.where(F.col("recommendation_rank") <= n_products)
 
 
-def _ranks_down_to(anchors: DataFrame) -> DataFrame:
-    """Every ``rank`` from 1 to the row's ``depth``. A very large customer's ranks are dealt out in portions."""
-    portions = anchors.selectExpr("*", f"explode(sequence(1, depth, {_RANKS_PER_PORTION})) AS top")
-    return portions.repartition(shuffle_partitions(anchors), "customer_id", "top").selectExpr(
-        "customer_id", "anchor", f"explode(sequence(top, least(top + {_RANKS_PER_PORTION - 1}, depth))) AS rank"
+def _still_promising(offered: DataFrame, best: DataFrame, n_products: int) -> DataFrame:
+    """The anchors with more neighbors, whose last offer beats the end of the list. A short list already has everything."""
+    ends = best.where(f"recommendation_rank = {n_products}").selectExpr("customer_id", "struct(-score, product_id) AS bar")
+    last_offers = offered.where("anchor IS NOT NULL AND rank = depth AND rank < n_ranked")
+    return lookup(last_offers, ends, "customer_id", "inner").where("struct(-score, product_id) < bar").selectExpr(
+        "customer_id", "anchor", "depth AS seen", f"least({_DEEPENING} * depth, n_ranked) AS depth"
     )
 
 
@@ -61,7 +75,7 @@ def _histories(orders: DataFrame, items: DataFrame, cutoff: str) -> DataFrame:
     # Within one order, a hash puts different products next to each other for different customers.
     order = ["order_date", F.xxhash64("customer_id", "product_id"), "product_id"]
     counts = {"running": {"place": F.lit(1)}, "totals": {"owned": F.lit(1)}}
-    return materialize(ordered_scan(latest, ["customer_id"], order, neighbors=["product_id"], **counts))
+    return ordered_scan(latest, ["customer_id"], order, neighbors=["product_id"], **counts)
 
 
 def _rankings(histories: DataFrame) -> DataFrame:
@@ -76,4 +90,5 @@ def _rankings(histories: DataFrame) -> DataFrame:
     rated = lookup(lookup(pairs, buyers.withColumnRenamed("product_id", "anchor"), "anchor"), popular, "product_id")
     score = F.col("score") + (F.col("count") - _DISCOUNT) / (F.col("successions") + _PRIOR_SUCCESSIONS)
     scores = union_all([rated.select("anchor", "product_id", score.alias("score")), popular])
-    return ordered_scan(scores, ["anchor"], [-F.col("score"), "product_id"], running={"rank": F.lit(1)})
+    counts = {"running": {"rank": F.lit(1)}, "totals": {"n_ranked": F.lit(1)}}
+    return ordered_scan(scores, ["anchor"], [-F.col("score"), "product_id"], **counts)

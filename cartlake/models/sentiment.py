@@ -1,30 +1,20 @@
 """Whether a review text is a complaint."""
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions.times import parse_time, utc
+from cartlake.models.naive_bayes import WordModel, numbered_texts
 from cartlake.reports.reviews import is_negative, worded_reviews
-from cartlake.sinks.scratch import materialize
 
 
 def sentiment(reviews: DataFrame, cutoff: str) -> DataFrame:
     """``p_negative`` for all reviews but the clearly scored ones before the cutoff, which are the training set.
 
-    The model is naive Bayes on the presence of words, which takes a single pass over the texts to fit.
+    The model is naive Bayes on every word of the training set.
     """
     known = F.coalesce(is_negative().isNotNull() & (parse_time("reviewed_at") < utc(cutoff)), F.lit(False))
-    texts = materialize(worded_reviews(reviews).withColumns({"is_negative": is_negative(), "in_training": known}))
-    training = texts.where("in_training").selectExpr("words", "double(is_negative) AS label")
-    others = texts.where("NOT in_training")
-
-    n_labels, only_label = training.selectExpr("count(DISTINCT label)", "coalesce(max(label), 0.5)").first()
-    p_negative = F.lit(only_label)
-    if n_labels == 2:
-        vectorizer = CountVectorizer(inputCol="words", outputCol="features").fit(training)
-        others = NaiveBayes().fit(vectorizer.transform(training)).transform(vectorizer.transform(others))
-        p_negative = vector_to_array("probability")[1]
-    return others.select("review_id", "order_id", "is_negative", p_negative.alias("p_negative"))
+    texts = numbered_texts(worded_reviews(reviews).withColumns({"is_negative": is_negative(), "in_training": known}))
+    model = WordModel(texts.where("in_training").selectExpr("words", "int(is_negative) AS label"), n_labels=2)
+    scored = model.with_probabilities(texts.where("NOT in_training"))
+    return scored.selectExpr("review_id", "order_id", "is_negative", "probabilities[1] AS p_negative")

@@ -1,109 +1,145 @@
 """The recurring subjects of review texts.
 
-Reviews are too short for a model that mixes topics within a text. Instead, groups of common words that keep
-appearing together seed the topics, the reviews that hold seed words teach a naive Bayes model the rest of the
-vocabulary, and that model assigns every review. Nothing is random, and the number of passes is fixed.
+Reviews are too short for a model that mixes topics within a text. Instead, groups of words that keep appearing
+together seed the topics, the reviews that hold seed words teach a naive Bayes model, and that model assigns every
+review. All words and all their pairs count; only matrices with a row and a column per topic leave the cluster.
 """
 
+from collections.abc import Callable
+
 import numpy as np
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.operators.constants import as_frame, constant_rows
+from cartlake.models.naive_bayes import WordModel, numbered_texts
+from cartlake.operators.constants import constant_rows
+from cartlake.operators.joins import lookup
 from cartlake.reports.reviews import worded_reviews
-from cartlake.sinks.scratch import materialize
-
-COMMON_WORDS = 1000
+from cartlake.sinks.scratch import workspace
 
-_MIN_REVIEWS = 5
-_NEARBY_WORDS = 5
-_SEED_WORDS = 15
 _KEY_WORDS = 8
 _SAME_TOPIC_COSINE = 0.5
+# Iterating on more directions than are wanted makes the wanted ones converge in fewer passes.
+_SPARE_DIRECTIONS = 6
+_PASSES = 6
+# Added to every word's number of reviews, so that a few rare words which only meet each other make no topic.
+_PRIOR_REVIEWS = 10
+
+type Store = Callable[[DataFrame], DataFrame]
 
 
 def topics(reviews: DataFrame, n_topics: int = 8) -> DataFrame:
     """Each review with a word, its main ``topic``, the probability of that, and the topic's key words."""
-    texts = materialize(worded_reviews(reviews))
+    texts = numbered_texts(worded_reviews(reviews))
     identity = ("review_id", "order_id", "review_score")
-    common = _common_words(texts)
-    seeds = _seed_words(_nearby_counts(texts, common), common, n_topics)
-    if not seeds:
-        return texts.selectExpr(*identity, "0 AS topic", "1D AS topic_probability", "'' AS topic_words")
-
-    vectorizer = CountVectorizer(inputCol="words", outputCol="features", minDF=_MIN_REVIEWS).fit(texts)
-    vectors = vectorizer.transform(texts)
-    seeded = vectors.withColumn("vote", _vote(seeds)).where("vote.n_seeds > 0")
-    model = NaiveBayes().fit(seeded.select("features", "vote.label"))
-    key_words = _key_words(np.exp(model.theta.toArray()), vectorizer.vocabulary)
-    topic = F.col("prediction").cast("int")
-    return model.transform(vectors).select(
+    with workspace(texts.sparkSession) as store:
+        held = texts.where("size(words) > 1").selectExpr("text_id", "1 / (size(words) - 1) AS share", "explode(words) AS word")
+        vectors = _word_vectors(held, max(n_topics - 1, 1), store)
+        directions = _topic_directions(vectors, n_topics)
+        if not directions:
+            return texts.selectExpr(*identity, "0 AS topic", "1D AS topic_probability", "'' AS topic_words")
+        model = WordModel(store(texts.join(_seeded_labels(held, vectors, directions), "text_id")), len(directions))
+
+    topic = (F.array_position("probabilities", F.array_max("probabilities")) - 1).cast("int")
+    return model.with_probabilities(texts).select(
         *identity,
         topic.alias("topic"),
-        F.array_max(vector_to_array("probability")).alias("topic_probability"),
-        F.get(F.lit(key_words), topic).alias("topic_words"),
+        F.array_max("probabilities").alias("topic_probability"),
+        F.get(F.lit(_key_words(model.vocabulary)), topic).alias("topic_words"),
     )
 
 
-def _common_words(texts: DataFrame) -> list[str]:
-    usage = texts.select(F.explode("words").alias("word")).groupBy("word").count()
-    most_used = usage.where(F.col("count") >= _MIN_REVIEWS).orderBy(F.desc("count"), "word")
-    return [row.word for row in most_used.take(COMMON_WORDS)]
+def _word_vectors(held: DataFrame, n_dimensions: int, store: Store) -> DataFrame:
+    """Each ``word`` with its ``vector`` in the leading eigenvectors of how far words meet beyond chance, and its ``length``.
 
+    This is subspace iteration. A word's new vector is the mean vector of the other words in its reviews, which takes
+    one sum per review and one per word, so pairs of words are never listed.
+    """
+    axes = range(n_dimensions + _SPARE_DIRECTIONS)
 
-def _nearby_counts(texts: DataFrame, common: list[str]) -> np.ndarray:
-    """How often any two of the common words stand close together: a matrix whose size no data can raise."""
-    records = ({"word": word, "number": number} for number, word in enumerate(common))
-    numbers = as_frame(texts.sparkSession, constant_rows(records, "word string, number int"))
-    pairs = (
-        texts.selectExpr("words", "posexplode(words) AS (place, word)")
-        .selectExpr("word", f"explode(slice(words, place + 2, {_NEARBY_WORDS})) AS other")
-        .join(F.broadcast(numbers.toDF("word", "a")), "word")
-        .join(F.broadcast(numbers.toDF("other", "b")), "other")
-    )
-    counted = pairs.groupBy(F.least("a", "b"), F.greatest("a", "b")).count().toArrow()
-    first, second, n_times = (column.to_numpy() for column in counted.columns)
-    counts = np.zeros((len(common), len(common)))
-    counts[first, second] = n_times
-    return counts + counts.T
+    def summed(term: str) -> Column:
+        return F.expr(f"array({', '.join(f'sum({term}[{axis}])' for axis in axes)})")
 
+    counted = held.groupBy("word").agg(F.count("*").alias("n_reviews"), F.sum("share").alias("own_share"))
+    start = F.expr(f"transform(sequence(0, {len(axes) - 1}), axis -> xxhash64(word, axis) / 9e18)")
+    words = store(counted.withColumns({"weight": F.col("n_reviews") + _PRIOR_REVIEWS, "image": start}))
+    for _ in range(_PASSES):
+        centered = words.withColumn("vector", _orthonormal(words, len(axes)))
+        texts = lookup(held, store(centered.select("word", "vector")), "word").groupBy("text_id").agg(summed("vector").alias("sums"))
+        around = held.join(texts, "text_id").groupBy("word").agg(summed("share * sums").alias("around"))
+        image = F.expr("zip_with(around, vector, (all, own) -> (all - own_share * own) / weight)")
+        words = store(centered.join(around, "word").withColumn("image", image).drop("around"))
 
-def _seed_words(counts: np.ndarray, common: list[str], n_topics: int) -> list[list[str]]:
-    """The typical words of each topic, by spectral clustering of how far the counts exceed chance.
+    # The best directions within the subspace, by the Rayleigh-Ritz method.
+    projected = _moments(words, "transform(vector, one -> one * weight)", len(axes), len(axes))
+    best = np.linalg.eigh(-projected - projected.T).eigenvectors.T[:n_dimensions]
+    vectors = words.select("word", F.transform(_times(best, "image"), lambda one: one * F.sqrt("weight")).alias("vector"))
+    return store(vectors.withColumn("length", F.sqrt(_dot(F.col("vector"), F.col("vector")))))
+
+
+def _orthonormal(words: DataFrame, size: int) -> Column:
+    """The ``image`` vectors without their mean, which is what chance explains, and with uncorrelated unit axes."""
+    moments = _moments(words, "transform(image, one -> one * weight) || array(weight, n_reviews)", size + 2, size, ones=True)
+    mean = moments[-1, :-1] / max(moments[-1, -1], 1)
+    centering = np.column_stack([np.eye(size), -mean])
+    variances, axes = np.linalg.eigh(centering @ moments[:-1] @ centering.T)
+    is_real = variances > max(1e-12 * variances.max(), 1e-18)
+    scaling = (axes * is_real / np.sqrt(np.where(is_real, variances, 1))).T
+    return _times(scaling @ centering, F.array_append("image", 1.0))
 
-    In the leading eigenvectors the words of one topic point the same way, and words that go with everything lie
-    at the origin. The word that sticks out farthest founds a topic with those that point its way, and so on.
-    """
-    if not counts.any():
-        return []
-    scale = np.sqrt(np.outer(counts.sum(axis=1), counts.sum(axis=1)))
-    excess = counts / np.maximum(scale, 1) - scale / counts.sum()
-    vectors = np.linalg.eigh(-excess).eigenvectors[:, : n_topics - 1]
-    lengths = np.linalg.norm(vectors, axis=1)
-    free = lengths > 1e-9
-    seeds = []
-    while len(seeds) < n_topics and free.any():
-        founder = np.argmax(lengths * free)
-        reach = vectors @ vectors[founder] / lengths[founder]
-        members = np.flatnonzero(free & (reach > _SAME_TOPIC_COSINE * lengths))
-        seeds.append([common[word] for word in members[np.argsort(-reach[members])][:_SEED_WORDS]])
-        free[members] = False
-    return seeds
-
-
-def _vote(seeds: list[list[str]]) -> Column:
-    """The ``label`` of the topic with the most seed words in the review, and their number. Words hold no quotes."""
-    votes = (
-        f"struct(size(array_intersect(words, split('{' '.join(group)}', ' '))) AS n_seeds, {topic}D AS label)"
-        for topic, group in enumerate(seeds)
-    )
-    return F.expr(f"array_max(array({', '.join(votes)}))")
 
+def _moments(words: DataFrame, factors: str, n_factors: int, size: int, ones: bool = False) -> np.ndarray:
+    """For each of an array of factors, its sum of products with every axis of ``image``, and with 1 if asked."""
+    sums = [F.expr(f"sum(factor * image[{axis}])") for axis in range(size)] + [F.sum("factor")] * ones
+    moments = np.zeros((n_factors, len(sums)))
+    for row, *values in words.selectExpr("image", f"posexplode({factors}) AS (row, factor)").groupBy("row").agg(*sums).collect():
+        moments[row] = values
+    return moments
 
-def _key_words(shares: np.ndarray, vocabulary: list[str]) -> list[str]:
-    """For each topic, a row of word ``shares``, the words that set it apart most from the average topic."""
-    contrasts = shares * np.log(shares / shares.mean(axis=0))
-    return [" ".join(vocabulary[word] for word in np.lexsort((vocabulary, -row))[:_KEY_WORDS]) for row in contrasts]
+
+def _dot(first: Column, second: Column) -> Column:
+    return F.aggregate(F.zip_with(first, second, lambda x, y: x * y), F.lit(0.0), lambda total, term: total + term)
+
+
+def _times(matrix: np.ndarray | list, vector: Column | str) -> Column:
+    rows = constant_rows(({"row": list(row)} for row in matrix), "row array<double>")
+    return F.transform(rows, lambda one: _dot(one["row"], vector))
+
+
+def _reaches(directions: list[np.ndarray]) -> Column:
+    """How far a word's vector reaches along each direction that it roughly shares; 0 along the others."""
+    least = _SAME_TOPIC_COSINE * F.col("length")
+    return F.transform(_times(directions, "vector"), lambda reach: F.when(reach > least, reach).otherwise(0.0))
+
+
+def _topic_directions(vectors: DataFrame, n_topics: int) -> list[np.ndarray]:
+    """The words of one topic point the same way, and words that go with everything lie at the origin.
+
+    The word that sticks out farthest founds a topic with those that point its way, and so on among the rest.
+    """
+    directions = []
+    while len(directions) < n_topics:
+        free = vectors.where((F.col("length") > 1e-9) & F.forall(_reaches(directions), lambda reach: reach == 0))
+        founder = free.orderBy(F.desc(F.round("length", 9)), "word").first()
+        if founder is None:
+            break
+        directions.append(np.array(founder["vector"]) / founder["length"])
+    return directions
+
+
+def _seeded_labels(held: DataFrame, vectors: DataFrame, directions: list[np.ndarray]) -> DataFrame:
+    """For the reviews that hold a word of any topic, the ``label`` of the one that their words reach farthest along."""
+    seeds = vectors.select("word", _reaches(directions).alias("reaches")).where("array_max(reaches) > 0")
+    votes = F.array(*(F.sum(F.col("reaches")[topic]) for topic in range(len(directions))))
+    voted = lookup(held, seeds, "word", "inner").groupBy("text_id").agg(votes.alias("votes"))
+    return voted.selectExpr("text_id", "array_position(votes, array_max(votes)) - 1 AS label")
+
+
+def _key_words(vocabulary: DataFrame) -> list[str]:
+    """For each topic, the words that set it apart most from the average topic."""
+    mean = "aggregate(shares, 0D, (total, share) -> total + share) / size(shares) AS mean"
+    spread = vocabulary.selectExpr("word", mean, "posexplode(shares) AS (topic, share)")
+    rank = "row_number() OVER (PARTITION BY topic ORDER BY share * ln(share / mean) DESC, word) AS rank"
+    best = spread.selectExpr("topic", "word", rank).where(f"rank <= {_KEY_WORDS}").groupBy("topic")
+    joined = best.agg(F.expr("array_join(sort_array(collect_list(struct(rank, word))).word, ' ')"))
+    return [words for _, words in sorted(joined.collect())]

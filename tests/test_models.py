@@ -1,10 +1,13 @@
 """Accuracy on held-out rows, no leaks from the future, and an answer for every row however odd."""
 
 import math
+import os
 import random
 import unicodedata
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from itertools import islice, pairwise, permutations
+from string import ascii_lowercase
 
 import numpy as np
 import pandas as pd
@@ -116,6 +119,30 @@ def test_sentiment_ignores_case_and_unicode_form():
     assert first.p_negative == second.p_negative > 0.5
 
 
+def made_up_words(stem: str, n_words: int) -> list[str]:
+    return [stem + "".join(letters) for letters in islice(permutations(ascii_lowercase, 4), n_words)]
+
+
+def test_rare_words_count_among_very_many_commoner_ones():
+    # The review texts are made up for this test.
+    filler = " ".join(made_up_words("w", 300_000))
+    texts = [(1, filler), (5, filler), (1, "awful"), (5, "superb")]
+    training = [(f"r{n}", None, score, text, "2024-01-01") for n, (score, text) in enumerate(texts)]
+    asked = [(word, None, None, word, None) for word in ("awful", "superb", "unseen")]
+    scored = sentiment(frame("order_reviews", training + asked), "2024-10-01").select("review_id", "p_negative")
+    assert_same_rows(scored, [("awful", 2 / 3), ("superb", 1 / 3), ("unseen", 1 / 2)], tolerance=1e-6)
+
+
+def test_small_subject_of_rare_words_gets_its_own_topic():
+    # The review texts are made up for this test. Every word of the third subject is rarer than 1,200 others.
+    rng = random.Random(2)
+    subjects = [(made_up_words("late", 600), 6000), (made_up_words("broken", 600), 6000), (made_up_words("cheap", 300), 600)]
+    texts = [(n, " ".join(rng.sample(words, 6))) for n, (words, n_texts) in enumerate(subjects) for _ in range(n_texts)]
+    reviews = frame("order_reviews", [(None, None, planted, text, None) for planted, text in texts])
+    found = dict(rows_of(pairs := topics(reviews, n_topics=3).select("topic", "review_score").distinct().toArrow()))
+    assert len(pairs) == 3 and sorted(found.values()) == [0, 1, 2]
+
+
 def test_topics_recover_planted_subjects():
     # The review texts are made up for this test.
     rng = random.Random(1)
@@ -127,24 +154,31 @@ def test_topics_recover_planted_subjects():
     assert len(found) == 3 and all(set(words.split()) <= set(subjects[planted]) for planted, _, words in found)
 
 
-def test_delivery_days_beat_the_median(spark, sample_dir):
+def without_outcomes(data_dir: str, order_ids: set[str], folder) -> str:
+    """A copy of the exports that does not say what became of some orders."""
+    unknown = dict.fromkeys(["order_status", "shipped_at", "delivered_at"])
+    tables = {name: export_rows(data_dir, name) for name in SCHEMAS}
+    tables["shop_orders"] = [row | unknown if row["order_id"] in order_ids else row for row in tables["shop_orders"]]
+    return write_exports(folder, **tables)
+
+
+def test_delivery_days_beat_the_median_without_knowing_later_outcomes(spark, sample_dir, tmp_path):
     [(median,)] = duckdb_over(sample_dir).sql(
         f"""SELECT median({days_between("order_date", "delivered_at")}) FROM {UNIQUE_ORDERS}
             WHERE delivered_at >= order_date AND delivered_at < '2024-10-01'"""
     ).fetchall()
     result = JOBS["delivery_days_model"](spark, sample_dir).toPandas().dropna()
     assert (result.actual_days - result.predicted_days).abs().mean() <= 0.8 * (result.actual_days - median).abs().mean()
+    blind = JOBS["delivery_days_model"](spark, without_outcomes(sample_dir, set(result.order_id), tmp_path)).toPandas()
+    assert blind.actual_days.isna().all()
+    assert np.allclose(blind.set_index("order_id").predicted_days[result.order_id], result.predicted_days)
 
 
 def test_late_risk_ranks_well_without_knowing_later_outcomes(spark, sample_dir, tmp_path):
     result = rows_of(JOBS["late_delivery_risk"](spark, sample_dir))
     assert area_under_curve(result) >= 0.85
-
-    upcoming = {order for order, _, _ in result}
-    unknown = dict.fromkeys(["order_status", "shipped_at", "delivered_at"])
-    tables = {name: export_rows(sample_dir, name) for name in SCHEMAS}
-    tables["shop_orders"] = [row | unknown if row["order_id"] in upcoming else row for row in tables["shop_orders"]]
-    blind = JOBS["late_delivery_risk"](spark, write_exports(tmp_path, **tables)).drop("is_late")
+    blinded = without_outcomes(sample_dir, {order for order, _, _ in result}, tmp_path)
+    blind = JOBS["late_delivery_risk"](spark, blinded).drop("is_late")
     assert_same_rows(blind, [(order, p_late) for order, _, p_late in result], tolerance=1e-6)
 
 
@@ -210,6 +244,25 @@ def test_recommendations_are_new_personal_and_as_good_as_bestsellers(spark, samp
     assert np.mean([list(lists[customer]) != bestsellers[customer] for customer in owned]) > 0.5
 
 
+def test_lists_are_the_exact_best_over_whole_histories():
+    rng = random.Random(3)
+    catalog = [f"p{number:02}" for number in range(60)]
+    histories = {f"c{n}": list(dict.fromkeys(rng.choices(catalog, range(1, 61), k=rng.choice([2, 8, 150])))) for n in range(80)}
+    bought = [(customer, place, item) for customer, own in histories.items() for place, item in enumerate(own)]
+    orders = [{"order_id": c + item, "customer_id": c, "order_purchase_timestamp": str(1900 + n)} for c, n, item in bought]
+    items = [{"order_id": customer + item, "product_id": item} for customer, _, item in bought]
+
+    buyers = Counter(item for _, _, item in bought)
+    steps = Counter(pair for own in histories.values() for pair in [*pairwise(own), *pairwise(own[::-1])])
+    n_steps = Counter(anchor for anchor, _ in steps.elements())
+    expected = []
+    for customer, own in histories.items():
+        rates = {item: max(0, *((steps[mine, item] - 0.9) / (n_steps[mine] + 20) for mine in own)) for item in buyers}
+        ranked = sorted((-buyers[item] / len(bought) - rates[item], item) for item in buyers if item not in own)
+        expected += [(customer, rank, item, -score) for rank, (score, item) in enumerate(ranked[:3], start=1)]
+    assert_same_rows(recommend(frame("shop_orders", orders), frame("order_items", items), "2024-10-01", 3), expected)
+
+
 def test_customer_who_owns_nearly_the_catalog_is_offered_the_rest():
     owned = {"bulk": range(2500), "other": range(2495, 2504), "all": range(2504), None: range(2600)}
     orders = [{"order_id": str(name), "customer_id": name, "order_purchase_timestamp": "2024"} for name in owned]
@@ -219,6 +272,17 @@ def test_customer_who_owns_nearly_the_catalog_is_offered_the_rest():
     assert {product for customer, _, product, _ in offers if customer == "bulk"} == {"p2500", "p2501", "p2502", "p2503"}
 
 
+def test_forecast_beats_the_recent_mean_on_the_large_exports(spark):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    recent = duckdb_over(data_dir).sql(
+        f"""SELECT customer_state, count(*) / 28 FROM {UNIQUE_ORDERS} JOIN {UNIQUE_CUSTOMERS} USING (customer_id)
+            WHERE order_date >= '2024-11-06' AND order_date < '2024-12-04' GROUP BY 1"""
+    )
+    result = JOBS["state_order_forecast"](spark, data_dir).toPandas()
+    flat = result.customer_state.map(dict(recent.fetchall())).fillna(0)
+    assert abs(result.predicted_orders - result.actual_orders).sum() <= 0.95 * abs(flat - result.actual_orders).sum()
+
+
 def test_forecast_follows_rhythm_and_growth_but_not_a_past_sale():
     rng, first_day = np.random.default_rng(0), date(2024, 12, 4)
     orders, recent, true_means = [], Counter(), {}
