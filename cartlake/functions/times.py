@@ -53,7 +53,7 @@ def hour_of(time: ColumnOrName) -> Column:
 
 def slot_of(time: ColumnOrName, seconds: int) -> Column:
     """The number of the fixed span that holds the time; times in one slot are less than ``seconds`` apart."""
-    return F.floor(seconds_between(utc("1970-01-01"), time) / seconds)
+    return F.floor(seconds_between(utc("1970-01-01"), time) / seconds).cast("long")
 
 
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:

@@ -1,11 +1,16 @@
 """Joins whose hot keys are spread over many tasks."""
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlake.sinks.scratch import materialize
+
+_ROWS_PER_SALT = 5000
+
 
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -16,18 +21,25 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def splittable(table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same rows, such that a join on the keys can split a hot one.
+
+    Adaptive execution splits the partitions of hot keys only when both sides come straight from a shuffle, and a
+    table that is already partitioned by the key does not. Passing its keys through an identity expression gives it
+    that shuffle, and costs nothing when it is broadcast.
+    """
+    return table.withColumns({key: F.expr(f"greatest(`{key}`, `{key}`)") for key in keys})
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", match_nulls: bool = False
 ) -> DataFrame:
     """Join rows, whose keys may be skewed, with a table that was aggregated or joined on those keys.
 
-    Spark broadcasts the table if it finds it small. Otherwise adaptive execution splits the partitions of hot
-    keys, but only when both sides come straight from a shuffle, and a table that is already partitioned by the
-    key does not. Passing its keys through an identity expression gives it that shuffle, and costs nothing when
-    it is broadcast.
+    Spark broadcasts the table if it finds it small, and otherwise splits the partitions of hot keys.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    table = table.withColumns({key: F.expr(f"greatest(`{key}`, `{key}`)") for key in keys})
+    table = splittable(table, keys)
     if not match_nulls:
         return rows.join(table, keys, how)
     twins = {key: f"_other_{key}" for key in keys}
@@ -35,19 +47,19 @@ def lookup(
     return rows.join(table.withColumnsRenamed(twins), same, how).drop(*twins.values())
 
 
-def null_salts(rows: DataFrame, key: str) -> int:
-    """Over how many tasks the rows without a key can be dealt out: one each, up to all shuffle partitions."""
-    keyless = rows.where(F.col(key).isNull()).select(key)
-    return max(len(keyless.take(shuffle_partitions(rows))), 1)
-
-
-def join_matching_nulls(many: DataFrame, few: DataFrame, key: str, salts: int) -> DataFrame:
-    """An inner join in which a null key matches a null key.
+def join_matching_nulls(left: DataFrame, right: DataFrame, key: str, n_keyless: tuple[int, int]) -> DataFrame:
+    """An inner join in which a null key matches a null key. ``n_keyless`` estimates each side's rows without a key.
 
-    Rows without a key can be few on each side and still multiply into most of the result, which adaptive
-    execution cannot foresee from input sizes. They are therefore salted: those of ``many`` are dealt out over
-    ``salts`` tasks, and those of ``few`` are repeated for each.
+    Those can be few on each side and still multiply into most of the result, which adaptive execution cannot foresee
+    from input sizes. If their product is large, those of the larger side are dealt out in turn, equal rows too, and
+    those of the other side are repeated for each task.
     """
-    dealt = many.selectExpr("*", f"IF(`{key}` IS NULL, pmod(hash(*), {salts}), 0) AS _salt")
-    repeated = few.selectExpr("*", f"explode(sequence(0, IF(`{key}` IS NULL, {salts - 1}, 0))) AS _salt")
-    return lookup(dealt, repeated, [key, "_salt"], "inner", match_nulls=True).drop("_salt")
+    salts = min(shuffle_partitions(left), max(n_keyless), math.prod(n_keyless) // _ROWS_PER_SALT)
+    if salts <= 1:
+        return lookup(left, right, key, "inner", match_nulls=True)
+    many, few = (side.where(F.isnull(key)) for side in ((left, right) if n_keyless[0] >= n_keyless[1] else (right, left)))
+    # The salts are stored, since a repeated task could deal its rows out differently.
+    dealt = materialize(many.selectExpr("*", f"int((monotonically_increasing_id() + spark_partition_id()) % {salts}) AS _salt"))
+    repeated = few.drop(key).selectExpr("*", f"explode(sequence(0, {salts - 1})) AS _salt")
+    block = dealt.repartitionById(salts, "_salt").join(repeated.repartitionById(salts, "_salt"), "_salt")
+    return lookup(left, right, key, "inner").unionByName(block.drop("_salt"))

@@ -1,14 +1,13 @@
 """A first look at the source tables: shapes, columns, previews and a trial join."""
 
-from functools import partial
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from cartlake.functions import named
 from cartlake.operators.constants import as_frame, constant_rows
-from cartlake.operators.joins import join_matching_nulls, lookup, null_salts, union_all
-from cartlake.session import run_together
+from cartlake.operators.joins import join_matching_nulls, lookup, union_all
 from cartlake.sources.catalog import DECLARED_TYPES, SOURCES, Source, SourceTables
 
 
@@ -24,17 +23,64 @@ def raw_merge(tables: SourceTables) -> DataFrame:
     two items and three payments gives six rows.
     """
     orders, items, products, customers, payments = tables.declared()
-    salted = ((orders, "order_id"), (orders, "customer_id"), (items, "product_id"))
-    by_order, by_customer, by_product = run_together(orders.sparkSession, [partial(null_salts, *s) for s in salted])
-    placed = join_matching_nulls(orders, customers, "customer_id", by_customer)
-    order_side = join_matching_nulls(placed, payments, "order_id", by_order)
-    item_side = join_matching_nulls(items, products, "product_id", by_product)
-    return join_matching_nulls(order_side, item_side, "order_id", by_order).select(*DECLARED_TYPES)
+    n = _keyless_rows(tables)
+    # An order or item that lacks both its keys is multiplied by the first join, before the second.
+    n_placed = n.orders + n.orders_of_neither * n.customers
+    n_bought = n.items + n.items_of_neither * n.products
+    placed = join_matching_nulls(orders, customers, "customer_id", (n.orders_of_nobody, n.customers))
+    bought = join_matching_nulls(items, products, "product_id", (n.items_of_nothing, n.products))
+    paid = join_matching_nulls(placed, payments, "order_id", (n_placed, n.payments))
+    return join_matching_nulls(paid, bought, "order_id", (n_placed * n.payments, n_bought)).select(*DECLARED_TYPES)
+
+
+def _keyless_rows(tables: SourceTables) -> Row:
+    """How many rows of each table lack which keys. Parquet's statistics spare reading files without any."""
+    orders, items, products, customers, payments = tables
+    flags = union_all(
+        [
+            orders.where("order_id IS NULL OR customer_id IS NULL").selectExpr(
+                "order_id IS NULL AS orders",
+                "customer_id IS NULL AS orders_of_nobody",
+                "nvl(order_id, customer_id) IS NULL AS orders_of_neither",
+            ),
+            items.where("order_id IS NULL OR product_id IS NULL").selectExpr(
+                "order_id IS NULL AS items",
+                "product_id IS NULL AS items_of_nothing",
+                "nvl(order_id, product_id) IS NULL AS items_of_neither",
+            ),
+            products.where("product_id IS NULL").selectExpr("true AS products"),
+            customers.where("customer_id IS NULL").selectExpr("true AS customers"),
+            payments.where("order_id IS NULL").selectExpr("true AS payments"),
+        ]
+    )
+    return flags.selectExpr(*(f"count_if({name}) AS {name}" for name in flags.columns)).first()
+
+
+def preview_merge(tables: SourceTables, n_rows: int = 5) -> DataFrame:
+    """The ``preview`` of ``raw_merge``, without producing its other rows.
+
+    They belong to the least order ids that have any. And each is made of rows that are among the first of their own
+    side, because every earlier row there would give an earlier result.
+    """
+    first_ids = [row[0] for row in preview(_rows_per_order(tables).where("n_rows > 0").select("order_id"), n_rows).collect()]
+    is_first = F.col("order_id").isin(first_ids) | (F.isnull("order_id") & F.lit(None in first_ids))
+    orders, items, products, customers, payments = tables.declared()
+    sides = (
+        lookup(orders.where(is_first), customers, "customer_id", "inner", match_nulls=True),
+        lookup(items.where(is_first), products, "product_id", "inner", match_nulls=True),
+        payments.where(is_first),
+    )
+    heads = (preview(side, n_rows) for side in sides)
+    merged = reduce(lambda left, right: lookup(left, right, "order_id", "inner", match_nulls=True), heads)
+    return preview(merged.select(*DECLARED_TYPES), n_rows)
 
 
 def raw_merge_size(tables: SourceTables) -> DataFrame:
     """The ``n_rows`` of ``raw_merge``, from multiplying counts per key instead of producing the rows."""
+    return _rows_per_order(tables).selectExpr("coalesce(sum(n_rows), 0) AS n_rows")
+
 
+def _rows_per_order(tables: SourceTables) -> DataFrame:
     def matches(rows: DataFrame, table: DataFrame, key: str, name: str) -> DataFrame:
         copies = table.groupBy(key).agg(F.count("*").alias(name))
         return lookup(rows.select("order_id", key), copies, key, "inner", match_nulls=True).drop(key)
@@ -46,8 +92,7 @@ def raw_merge_size(tables: SourceTables) -> DataFrame:
             tables.payments.selectExpr("order_id", "1L AS payments"),
         ]
     )
-    per_order = factors.groupBy("order_id").agg(F.expr("sum(orders) * sum(items) * sum(payments) AS n_rows"))
-    return per_order.selectExpr("coalesce(sum(n_rows), 0) AS n_rows")
+    return factors.groupBy("order_id").agg(F.expr("sum(orders) * sum(items) * sum(payments) AS n_rows"))
 
 
 def table_shapes(tables: SourceTables) -> DataFrame:

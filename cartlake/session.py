@@ -19,6 +19,10 @@ TUNING = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Join by hash instead of sorting both sides once every partition of one side is measured to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
+
+# Settings of the copy of the session in which the library's streams run.
+STREAM_TUNING = {
     # No row is too late for the streams, so their state outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -27,7 +31,7 @@ TUNING = {
 }
 
 # On a local disk, the default way of saving a stream's progress starts several processes for every file.
-LOCAL_TUNING = {
+LOCAL_STREAM_TUNING = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
@@ -66,7 +70,7 @@ def is_local(spark: SparkSession) -> bool:
 
 def tune(spark: SparkSession) -> None:
     """Apply those ``TUNING`` settings for which the session has no value of its own."""
-    _set_defaults(spark, TUNING | LOCAL_TUNING if is_local(spark) else TUNING)
+    _set_defaults(spark, TUNING)
 
 
 def _set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
@@ -98,15 +102,16 @@ def tuned(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     return run
 
 
-def with_shuffle_partitions(spark: SparkSession, at_most: int) -> SparkSession:
-    """The session if it has no more shuffle partitions than that, else a copy of it that has."""
-    if int(spark.conf.get("spark.sql.shuffle.partitions")) <= at_most:
-        return spark
+def stream_session(spark: SparkSession, max_partitions: int | None = None) -> SparkSession:
+    """A copy of the session that is tuned for the library's streams, so that no other stream's state is affected."""
     copy = spark.newSession()
-    for name, value in (spark.conf.getAll | {"spark.sql.shuffle.partitions": at_most}).items():
-        if copy.conf.isModifiable(name):
+    inherited = copy.conf.getAll
+    for name, value in spark.conf.getAll.items():
+        if inherited.get(name) != value:
             copy.conf.set(name, value)
-    tune(copy)
+    if max_partitions and max_partitions < int(copy.conf.get("spark.sql.shuffle.partitions")):
+        copy.conf.set("spark.sql.shuffle.partitions", max_partitions)
+    _set_defaults(copy, TUNING | STREAM_TUNING | (LOCAL_STREAM_TUNING if is_local(spark) else {}))
     return copy
 
 

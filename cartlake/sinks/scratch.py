@@ -59,6 +59,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _store(rows, scratch_path(rows.sparkSession, "rows"))
 
 
+def bucketed(rows: DataFrame, key: str) -> DataFrame:
+    """Like ``materialize``, in sorted buckets of the key: joins on it need no shuffle of this side, and filters skip."""
+    spark, name = rows.sparkSession, f"cartlake_{uuid4().hex}"
+    n_buckets = min(int(spark.conf.get("spark.sql.shuffle.partitions")), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    writer = rows.repartition(n_buckets, key).write.bucketBy(n_buckets, key).sortBy(key)
+    writer.saveAsTable(name, "parquet", path=scratch_path(spark, "buckets"))
+    stored = spark.table(name)
+    # Only a catalog can describe buckets. The frame keeps that description, and the files outlive the entry.
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Yield a function like ``materialize`` whose tables are removed when the block ends.

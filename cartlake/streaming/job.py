@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cartlake.operators.batches import in_batches
-from cartlake.session import run_together, with_shuffle_partitions
+from cartlake.session import run_together, stream_session
 from cartlake.sinks.folder import Folder
 from cartlake.sinks.table import Batch, Table
 from cartlake.sources.exports import ARRIVAL_TIMES, export_path, read_stream, read_table
@@ -66,8 +66,9 @@ class StreamJob(ABC):
 
     def follow(self, data_dir: str, every: str | None = None, files_per_batch: int = 1000) -> StreamingQuery:
         """Read the exports in place, picking up the files that were added since the last run."""
+        session = stream_session(self._spark)
         streams = (
-            read_stream(self._spark, data_dir, name, files_per_batch).select(*columns)
+            read_stream(session, data_dir, name, files_per_batch).select(*columns)
             for name, columns in self.inputs.items()
         )
         return self.start(*streams, every=every)
@@ -84,11 +85,11 @@ class StreamJob(ABC):
             feeds.append([batch.select(*columns) for batch in batches])
         n_bytes = sum(Folder(self._spark, export_path(data_dir, name)).n_bytes() for name in self.inputs)
         n_stores = max(n_bytes // _EXPORT_BYTES_PER_STATE_STORE, self._spark.sparkContext.defaultParallelism)
-        return self.replay(*feeds, session=with_shuffle_partitions(self._spark, n_stores))
+        return self.replay(*feeds, max_partitions=n_stores)
 
-    def replay(self, *feeds: Sequence[DataFrame], session: SparkSession | None = None) -> DataFrame:
+    def replay(self, *feeds: Sequence[DataFrame], max_partitions: int | None = None) -> DataFrame:
         """Deliver each feed's next batch as files, catch up, stop, and so on; then return the result."""
-        session = session or self._spark
+        session = stream_session(self._spark, max_partitions)
         inboxes = [f"{self._home}/inbox/{name}" for name in self.inputs]
         for delivery in zip(*feeds, strict=True):
             parcels = list(zip(delivery, inboxes, strict=True))

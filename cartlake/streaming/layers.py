@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from cartlake.plans.gold import add_payments
 from cartlake.plans.lake import Lake
 from cartlake.plans.silver import enrich_items, fact_rows_per_order, order_context
-from cartlake.sinks.scratch import materialize
+from cartlake.sinks.scratch import bucketed
 from cartlake.sinks.table import Batch, Table
-from cartlake.sources.catalog import ITEMS, PAYMENTS, SourceTables
+from cartlake.sources.catalog import ITEMS, PAYMENTS, PRODUCTS, SourceTables
 from cartlake.streaming.job import StreamJob
+from cartlake.streaming.touched import rows_for
 
 
 class BronzeIngest(StreamJob):
@@ -32,23 +33,27 @@ class BronzeIngest(StreamJob):
 
 
 class SilverAppend(StreamJob):
-    """Appends the fact rows of a stream of items. The order side is joined once, not for every batch."""
+    """Appends the fact rows of a stream of items. The other tables are joined and bucketed once, not per batch."""
 
     name = "silver_append"
     inputs = {ITEMS.export: ITEMS.columns}
 
     def __init__(self, spark: SparkSession, root: str, tables: SourceTables):
         super().__init__(spark, root)
-        self.silver = Lake(spark, root).silver
-        self._products = tables.products
-        self._context = materialize(order_context(tables.orders, tables.customers, tables.payments))
+        self.silver = Table(spark, f"{root}/current/fact_orders")
+        self._products = bucketed(tables.products.select(*PRODUCTS.columns), "product_id")
+        self._context = bucketed(order_context(tables.orders, tables.customers, tables.payments), "order_id")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        self.silver.append(enrich_items(rows, self._products, self._context), batch)
+        products, context = rows_for(self._products, rows, "product_id"), rows_for(self._context, rows, "order_id")
+        self.silver.append(enrich_items(rows, products, context), batch)
 
     def result(self) -> DataFrame:
         return self.silver.read()
 
+    def updated_tables(self) -> list[Table]:
+        return [self.silver]
+
 
 class GoldRevenue(StreamJob):
     """Adds a stream of payments to the revenue per state."""
@@ -59,10 +64,10 @@ class GoldRevenue(StreamJob):
     def __init__(self, spark: SparkSession, root: str, tables: SourceTables):
         super().__init__(spark, root)
         self.gold = Lake(spark, root).gold
-        self._order_rows = materialize(fact_rows_per_order(tables))
+        self._order_rows = bucketed(fact_rows_per_order(tables), "order_id")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        add_payments(self.gold, rows, self._order_rows, batch)
+        add_payments(self.gold, rows, rows_for(self._order_rows, rows, "order_id"), batch)
 
     def result(self) -> DataFrame:
         return self.gold.read()

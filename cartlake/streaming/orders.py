@@ -3,13 +3,15 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartlake.functions.times import seconds_between, slot_of, utc
-from cartlake.operators.joins import lookup
+from cartlake.functions.times import SECONDS_PER_DAY, seconds_between, slot_of, utc
+from cartlake.operators.joins import lookup, union_all
 from cartlake.plans.changes import valid_changes, winning_changes
 from cartlake.plans.silver import with_order_date
+from cartlake.sinks.scratch import workspace
 from cartlake.sinks.table import Batch, Table
 from cartlake.sources.catalog import ORDERS
 from cartlake.streaming.job import StreamJob
+from cartlake.streaming.touched import in_cells
 
 UNFINISHED = ("created", "approved", "shipped")
 STALL_SECONDS = 120 * 3600
@@ -50,54 +52,66 @@ class StalledOrders(StreamJob):
     Time is that of the latest change seen; event-time timeouts would need a watermark, which drops late changes.
     A batch rejudges the orders it names, which withdraws alerts that a late change disproves, and the silent
     orders whose deadline it moves the clock past.
+
+    Of an order's changes in a slot of five days, a *burst*, only the first time and the last change matter. Spark's
+    state holds these, and under the null slot the list of each order's slots, which says where its history lies.
     """
 
     name = "stalled_orders"
     inputs = {"order_changes": ("change_id", "order_id", "change_type", "order_status", "changed_at")}
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.alerts = Table(spark, f"{root}/gold/stalled_orders")
-        self._history = Table(spark, f"{self._home}/history")
+        self._history = Table(spark, f"{self._home}/history", sort_by=["slot", "order_id"])
+        self._clock = Table(spark, f"{self._home}/clock")
 
     def events(self, changes: DataFrame) -> DataFrame:
         can_stall = f"change_type = 'upsert' AND order_status IN {UNFINISHED}"
         deadline = f"IF({can_stall}, changed_at + INTERVAL {STALL_SECONDS} SECONDS, NULL) AS deadline"
-        return valid_changes(changes).selectExpr(
-            "order_id", "changed_at AS first_at", f"struct(changed_at, change_id, order_status, {deadline}) AS last"
+        own_slot = slot_of("changed_at", STALL_SECONDS)
+        keyed = valid_changes(changes).withColumn("slot", F.explode(F.array(own_slot, F.lit(None))))
+        return keyed.groupBy("order_id", "slot").agg(
+            F.min("changed_at").alias("first_at"),
+            F.expr(f"max(struct(changed_at, change_id, order_status, {deadline})) AS last"),
+            F.collect_set(own_slot).alias("slots"),
         )
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        label = f"{batch.feed}/{batch.number}"
-        self._history.append(_bursts(rows).withColumn("batch", F.lit(label)), batch)
-
-        history = self._history.read()
-        is_new, time = F.col("batch") == label, F.col("last.changed_at")
-        clocks = history.agg(F.max(F.when(~is_new, time)).cast("string"), F.max(time).cast("string")).first()
-        before, now = map(utc, clocks)
-        due = history.where(is_new | F.col("last.deadline").between(before, now)).select("order_id").distinct()
-        alerts = _alerts(_bursts(lookup(history, due, "order_id", "left_semi")), now)
-        self.alerts.replace_keys(alerts, ["order_id"], clear=due, batch=batch)
+        with workspace(self._spark) as store:
+            updates = store(rows)
+            self._history.append(updates.where("slot IS NOT NULL").drop("slots"), batch)
+            before, now = self._advance_clock(updates, batch)
+
+            history = self._history.read()
+            passed = F.col("slot").between(slot_of(before, STALL_SECONDS) - 1, slot_of(now, STALL_SECONDS) - 1)
+            due = history.where(passed & F.col("last.deadline").between(before, now))
+            # Whatever followed a due change before this batch lies in its slot or the next.
+            cells = due.selectExpr("order_id", "explode(array(slot, slot + 1)) AS slot")
+            cells = store(cells.union(updates.select("order_id", F.explode("slots"))).distinct())
+            touched = lookup(history.where(in_cells(cells, "order_id")), cells, ["order_id", "slot"], "left_semi")
+            self.alerts.replace_keys(_alerts(touched, now), ["order_id", "slot"], clear=cells, batch=batch)
 
     def result(self) -> DataFrame:
-        return self.alerts.read()
+        return self.alerts.read().drop("slot")
 
     def updated_tables(self) -> list[Table]:
         return [self.alerts, self._history]
 
+    def _advance_clock(self, updates: DataFrame, batch: Batch) -> list[Column]:
+        """The time before the batch and after it."""
+        times = updates.selectExpr("CAST(NULL AS timestamp_ntz) AS before", "last.changed_at AS now")
+        if self._clock.exists():
+            times = times.union(self._clock.read().select("now", "now"))
+        self._clock.overwrite(times.selectExpr("max(before) AS before", "max(now) AS now"), batch)
+        return [utc(time) for time in self._clock.read().selectExpr("string(before)", "string(now)").first()]
 
-def _bursts(changes: DataFrame) -> DataFrame:
-    """The first time and last change of each order in each slot of five days.
-
-    The changes in between are followed too soon to stall, so an order keeps one row per slot however busy it is.
-    """
-    slots = changes.groupBy("order_id", slot_of("first_at", STALL_SECONDS).alias("slot"))
-    return slots.agg(F.min("first_at").alias("first_at"), F.max("last").alias("last")).drop("slot")
 
-
-def _alerts(bursts: DataFrame, now: Column) -> DataFrame:
-    resumed_at = F.lead("first_at").over(Window.partitionBy("order_id").orderBy("first_at")).alias("resumed_at")
-    waits = bursts.select("last.change_id", "order_id", "last.order_status", "last.deadline", resumed_at)
+def _alerts(history: DataFrame, now: Column) -> DataFrame:
+    bursts = history.groupBy("order_id", "slot").agg(F.min("first_at").alias("first_at"), F.max("last").alias("last"))
+    resumed_at = F.lead("first_at").over(Window.partitionBy("order_id").orderBy("slot")).alias("resumed_at")
+    waits = bursts.select("last.change_id", "order_id", "last.order_status", "last.deadline", resumed_at, "slot")
     return waits.where(F.col("deadline") < F.coalesce("resumed_at", now))
 
 
@@ -105,7 +119,8 @@ class CustomerSessions(StreamJob):
     """Each customer's orders grouped into sessions that end after 30 minutes without one.
 
     Without a watermark, ``session_window`` would emit all sessions again in every batch. Here new orders are
-    merged, as intervals, with the stored sessions of their customers, so a late one can extend or join sessions.
+    merged, as intervals, with the stored sessions near them, so a late one can extend or join sessions. A session is
+    stored under every day that it covers, its ``slot``, so a batch reads only the days of its own orders.
     """
 
     name = "customer_sessions"
@@ -113,29 +128,35 @@ class CustomerSessions(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.sessions = Table(spark, f"{root}/silver/customer_sessions")
-        self._new_orders = Table(spark, f"{self._home}/new_orders")
+        self.sessions = Table(spark, f"{root}/silver/customer_sessions", sort_by=["slot", "customer_id"])
 
     def events(self, orders: DataFrame) -> DataFrame:
         return with_order_date(orders).select("order_id", "customer_id", "order_date").dropna().dropDuplicates()
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        self._new_orders.overwrite(rows)
-        spans = self._new_orders.read().selectExpr(
-            "customer_id", "order_date AS session_start", "order_date AS session_end", "1L AS n_orders"
-        )
-        if self.sessions.exists():
-            touched = spans.select("customer_id").distinct()
-            spans = spans.unionByName(lookup(self.sessions.read(), touched, "customer_id", "left_semi"))
-        self.sessions.replace_keys(merge_sessions(spans), ["customer_id"], batch=batch)
+        with workspace(self._spark) as store:
+            spans = store(rows.selectExpr("customer_id", "order_date AS session_start", "order_date AS session_end", "1L AS n_orders"))
+            near = spans.limit(0)
+            if self.sessions.exists():
+                cells = store(_by_day(spans, SESSION_GAP_SECONDS).select("customer_id", "slot").distinct())
+                stored = self.sessions.read(keys=in_cells(cells, "customer_id"))
+                near = store(lookup(stored, cells, ["customer_id", "slot"], "left_semi").drop("slot").distinct())
+            merged = _by_day(merge_sessions(union_all([spans, near])))
+            self.sessions.replace_keys(merged, ["customer_id", "slot", "session_start"], clear=_by_day(near), batch=batch)
 
     def result(self) -> DataFrame:
-        return self.sessions.read()
+        return self.sessions.read(keys=F.col("slot") == slot_of("session_start", SECONDS_PER_DAY)).drop("slot")
 
     def updated_tables(self) -> list[Table]:
         return [self.sessions]
 
 
+def _by_day(spans: DataFrame, margin_seconds: int = 0) -> DataFrame:
+    margin = F.expr(f"INTERVAL {margin_seconds} SECONDS")
+    ends = (slot_of(time, SECONDS_PER_DAY) for time in (F.col("session_start") - margin, F.col("session_end") + margin))
+    return spans.withColumn("slot", F.explode(F.sequence(*ends)))
+
+
 def merge_sessions(spans: DataFrame) -> DataFrame:
     """Join a customer's spans that overlap or lie at most one gap apart.
 

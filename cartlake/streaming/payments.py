@@ -8,9 +8,11 @@ from cartlake.functions.text import plain_label
 from cartlake.functions.times import hour_of, parse_time, seconds_between, slot_of
 from cartlake.operators.joins import lookup
 from cartlake.plans.entities import unique_payments
+from cartlake.sinks.scratch import workspace
 from cartlake.sinks.table import Batch, Table
 from cartlake.sources.catalog import ORDERS, PAYMENTS
 from cartlake.streaming.job import StreamJob
+from cartlake.streaming.touched import in_cells
 
 PAYMENT_TERM_SECONDS = 72 * 3600
 
@@ -59,7 +61,7 @@ class PaymentMatch(StreamJob):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.matches = Table(spark, f"{root}/silver/payment_matches")
-        self._timeline = Table(spark, f"{self._home}/timeline")
+        self._timeline = Table(spark, f"{self._home}/timeline", sort_by=["slot", "order_id"])
 
     def events(self, orders: DataFrame, payments: DataFrame) -> DataFrame:
         """A payment also stands in the slot before its own, where the purchase that it settles may lie."""
@@ -72,11 +74,11 @@ class PaymentMatch(StreamJob):
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         self._timeline.append(rows.distinct(), batch)
-        added = self._timeline.last_appended()
-        first, last = added.agg(F.min("slot"), F.max("slot")).first()
-        nearby = self._timeline.read().where(F.col("slot").between(first, last))
-        touched = lookup(nearby, added.select("order_id", "slot").distinct(), ["order_id", "slot"], "left_semi")
-        self.matches.replace_keys(first_payments(touched), ["order_id", "order_date"], batch=batch)
+        with workspace(self._spark) as store:
+            cells = store(self._timeline.last_appended().select("order_id", "slot").distinct())
+            nearby = self._timeline.read().where(in_cells(cells, "order_id"))
+            touched = store(lookup(nearby, cells, ["order_id", "slot"], "left_semi").distinct())
+            self.matches.replace_keys(first_payments(touched), ["order_id", "order_date"], batch=batch)
 
     def result(self) -> DataFrame:
         return self.matches.read()
@@ -86,11 +88,19 @@ class PaymentMatch(StreamJob):
 
 
 def first_payments(timeline: DataFrame) -> DataFrame:
-    """For each order id and purchase time, the first payment within the term, and whether there is one."""
-    from_the_end = Window.partitionBy("order_id", "slot").orderBy(F.desc("at"))
-    followed = timeline.withColumn("next", F.min(F.expr("IF(paid, at, NULL)")).over(from_the_end))
+    """For each order id and purchase time among different events, the first payment within the term, if any.
+
+    It is sought within the minute of the purchase, and among the first payments of the later minutes. An order with
+    very many events is thus spread over tasks.
+    """
+    cell = ["order_id", "slot"]
+    timed = timeline.withColumns({"minute": slot_of("at", 60), "paid_at": F.expr("IF(paid, at, NULL)")})
+    later_minutes = Window.partitionBy(*cell).orderBy(F.desc("minute")).rowsBetween(Window.unboundedPreceding, -1)
+    minutes = timed.groupBy(*cell, "minute").agg(F.min(F.min("paid_at")).over(later_minutes).alias("later"))
+    from_the_end = Window.partitionBy(*cell, "minute").orderBy(F.desc("at"))
+    soon = timed.withColumn("soon", F.min("paid_at").over(from_the_end)).where("NOT paid")
+    purchases = soon.join(minutes, [*cell, "minute"]).withColumn("next", F.coalesce("soon", "later"))
     in_term = seconds_between("at", "next") <= PAYMENT_TERM_SECONDS
-    purchases = followed.where("NOT paid").distinct()
     return purchases.select(
         "order_id",
         F.col("at").alias("order_date"),

@@ -4,6 +4,7 @@ import math
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from cartlake.cli import main
 from cartlake.jobs import JOBS
@@ -12,7 +13,7 @@ from cartlake.plans.gold import merge_late_payments, revenue_by_state
 from cartlake.plans.lake import STEPS, Lake
 from cartlake.plans.silver import fact_orders, missing_as_nan, order_facts
 from cartlake.plans.steps import Journal, StepFailed, run_steps
-from cartlake.quality.explore import raw_merge
+from cartlake.quality.explore import preview_merge, raw_merge
 from cartlake.sinks.table import Batch, Table
 from cartlake.sources.catalog import PAYMENTS, PRODUCTS, SOURCES, SourceTables
 from cartlake.sources.exports import read_sources
@@ -86,6 +87,24 @@ def test_null_keys_match_in_the_trial_join_but_not_in_silver():
     assert (raw_merge(nameless).count(), fact_orders(nameless).count()) == (6, 0)
 
 
+def test_one_order_without_an_id_is_joined_by_all_tasks():
+    nameless = source_tables([(None, "c", None)], [(None, "p", 1.0)] * 400, [("p", None)], [("c", None, None)], [(None, 1.0)] * 200)
+    per_task = raw_merge(nameless).groupBy(F.spark_partition_id()).count()
+    assert [row["count"] for row in per_task.collect()] == [10_000] * 8
+
+
+def test_preview_takes_its_rows_from_a_join_too_large_to_build(spark):
+    numbers = spark.range(100_000).selectExpr("string(NULL) AS order_id", "double(id) AS number")
+    tables = source_tables([("z", "c", None)], [("z", "p", 5.0)], [("p", None)], [("c", None, None)], [("z", 7.0)])
+    nameless = tables._replace(
+        orders=tables.orders.union(numbers.selectExpr("order_id", "'c'", "string(number)")),
+        items=tables.items.union(numbers.selectExpr("order_id", "'p'", "number")),
+        payments=tables.payments.union(numbers),
+    )
+    first = preview_merge(nameless, 3).select("order_id", "order_purchase_timestamp", "price", "payment_value")
+    assert rows_of(first) == [("z", None, 5.0, 7.0), (None, "0.0", 0.0, 0.0), (None, "0.0", 0.0, 1.0)]
+
+
 def test_late_payments_add_states_and_count_once(spark, tmp_path, shop):
     gold = Table(spark, str(tmp_path))
     gold.overwrite(revenue_by_state(fact_orders(shop)))

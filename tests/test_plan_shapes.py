@@ -10,9 +10,11 @@ from cartlake.plans.gold import revenue_by_state
 from cartlake.plans.silver import fact_orders
 from cartlake.reports.products import top_by_state
 from cartlake.session import tune
+from cartlake.sinks.scratch import bucketed
 from cartlake.sinks.table import Table
 from cartlake.sources.catalog import SourceTables
 from cartlake.sources.exports import read_sources
+from cartlake.streaming.touched import in_cells, rows_for
 
 
 @pytest.fixture
@@ -70,3 +72,27 @@ def test_gold_reads_two_columns_of_silver_and_aggregates_before_its_shuffle(spar
 def test_top_products_are_limited_before_the_shuffle_by_state(spark, sample_dir, plan_of):
     plan = plan_of(top_by_state(fact_orders(read_sources(spark, sample_dir))))
     assert re.search(r"WindowGroupLimit .* Partial", plan) and "Python" not in plan
+
+
+def n_rows_scanned(rows) -> int:
+    """How many rows the one scan of a plan without shuffles decodes."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
+def test_batch_with_a_very_late_row_reads_a_sliver_of_the_history(spark, tmp_path):
+    rows = spark.range(0, 2_000_000, 1, 2).selectExpr("id DIV 100000 AS slot", "'o' || id AS order_id")
+    history = Table(spark, str(tmp_path), sort_by=["slot", "order_id"])
+    history.overwrite(rows)
+    cells = spark.range(1_990_000, 2_000_000).union(spark.range(7, 8)).selectExpr("id DIV 100000 AS slot", "'o' || id AS order_id")
+    touched = history.read(keys=in_cells(cells, "order_id"))
+    assert touched.count() == 100_001 and n_rows_scanned(touched) <= 140_000
+
+
+def test_bucketed_side_is_not_shuffled_and_a_small_batch_reads_one_bucket(as_if_large, plan_of):
+    orders = as_if_large.range(0, 50_000, 1, 4).selectExpr("string(id) AS order_id", "id AS amount")
+    stored = bucketed(orders, "order_id")
+    large = plan_of(rows_for(stored, orders.where("amount < 9000"), "order_id"))
+    assert large.count("Exchange") == 1 and "Bucketed: true" in large
+    assert "SelectedBucketsCount: 1 out of 8" in plan_of(rows_for(stored, orders.where("amount = 1"), "order_id"))
+    assert not as_if_large.catalog.listTables()

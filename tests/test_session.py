@@ -1,6 +1,6 @@
 """Session settings and concurrent actions."""
 
-from cartlake.session import TUNING, run_together, tuned, with_shuffle_partitions
+from cartlake.session import STREAM_TUNING, TUNING, run_together, stream_session, tuned
 
 
 def test_jobs_tune_only_what_the_session_leaves_open(spark):
@@ -18,6 +18,12 @@ def test_actions_run_together_return_in_order(spark):
 def test_session_with_fewer_partitions_keeps_the_other_settings(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "1g")
-    narrow = with_shuffle_partitions(session, 2)
+    narrow = stream_session(session, 2)
     assert narrow.conf.get("spark.sql.files.maxPartitionBytes") == "1g"
     assert [each.conf.get("spark.sql.shuffle.partitions") for each in (session, narrow)] == ["8", "2"]
+
+
+def test_stream_settings_stay_out_of_the_callers_session(spark):
+    session = spark.newSession()
+    copy = tuned(stream_session)(session)
+    assert all((session.conf.get(name, None), copy.conf.get(name)) == (None, value) for name, value in STREAM_TUNING.items())
