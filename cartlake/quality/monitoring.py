@@ -25,15 +25,21 @@ def arrival_lags(payments: DataFrame) -> DataFrame:
     return lags.withColumn("arrived_share", arrived / F.sum("n_payments").over(month))
 
 
-def volume_alerts(orders: DataFrame, n_weeks: int = 4, factor: float = 1.5, sigmas: float = 3.0) -> DataFrame:
+def volume_alerts(
+    orders: DataFrame, as_of: str | None = None, n_weeks: int = 4, factor: float = 1.5, sigmas: float = 3.0
+) -> DataFrame:
     """Days with far more or fewer order rows than usual: a sale or a double load, an outage or a missed load.
 
     Usual is the median of the same weekday in the ``n_weeks`` before. A day must differ from it by the ``factor``
     and by ``sigmas`` standard deviations of a Poisson count, so that neither large nor small shops cry wolf.
+    The days judged end with ``as_of``, the last one that should be loaded by now. Without it they end with the last
+    that has rows, so an outage that is still going on does not show.
     """
     dated = orders.select(day_of(parse_time("order_purchase_timestamp")).alias("order_day"))
     counted = materialize(dated.groupBy("order_day").agg(F.count("*").alias("n_rows"))).dropna()
-    span = counted.selectExpr("sequence(min(order_day), max(order_day)) AS days")
+    if as_of:
+        counted = counted.where(F.col("order_day") <= day_of(F.lit(as_of)))
+    span = counted.select(F.sequence(F.min("order_day"), day_of(F.lit(as_of)) if as_of else F.max("order_day")).alias("days"))
     calendar = span.selectExpr("explode(days) AS order_day", "0L AS n_rows")
     days = counted.union(calendar).groupBy("order_day").agg(F.sum("n_rows").alias("n_rows"))
 

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.plans.changes import facts_around
 from cartlake.plans.silver import order_facts
-from cartlake.quality import audits, explore, keys, monitoring, sampling, spelling
+from cartlake.quality import audits, column_types, explore, keys, monitoring, sampling, spelling
 from cartlake.session import tuned
 from cartlake.sinks.scratch import scratch_path
 from cartlake.sinks.table import Table
 from cartlake.sources.catalog import ORDERS
 from cartlake.sources.exports import read_sources, read_sources_as_stored, read_table, read_tables
+from cartlake.sources.uploads import newest_files
 
 
 @tuned
@@ -39,7 +40,7 @@ def preview_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 @tuned
 def preview_raw_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the same five rows of the trial join every time."""
-    return explore.preview(explore_raw_merge(spark, data_dir))
+    return explore.preview_merge(read_sources(spark, data_dir))
 
 
 @tuned
@@ -48,6 +49,12 @@ def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.header_drift(read_table(spark, data_dir, "csv_uploads"))
 
 
+@tuned
+def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Infer the type of every column of the uploaded files, and count the values that force a wider one."""
+    return column_types.infer_types(newest_files(read_table(spark, data_dir, "csv_uploads")))
+
+
 @tuned
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the repeated keys that multiply silver rows or inflate payment totals."""
@@ -123,9 +130,9 @@ def payment_arrival_lags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @tuned
-def order_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_volume_alerts(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """List the days with far more or fewer order rows than that weekday usually has."""
-    return monitoring.volume_alerts(read_table(spark, data_dir, "shop_orders"))
+    return monitoring.volume_alerts(read_table(spark, data_dir, "shop_orders"), as_of)
 
 
 @tuned

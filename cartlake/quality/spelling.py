@@ -1,10 +1,11 @@
 """The many ways in which customers write one city."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.functions.text import spelling_key
 from cartlake.operators.joins import lookup
+from cartlake.operators.ordering import ordered_scan
 from cartlake.sinks.scratch import materialize
 
 _CITY = ("customer_state", "city_key")
@@ -26,16 +27,36 @@ def standard_cities(customers: DataFrame) -> DataFrame:
 def misspelled_cities(customers: DataFrame, min_ratio: int = 5) -> DataFrame:
     """Cities one wrong, missing or extra letter away from a city of their state ``min_ratio`` times as common.
 
-    Names are never compared in pairs. Each is listed with a blank in place of every letter and in every gap, and
-    two names are one edit apart exactly if they share such a pattern. A key has no tab, so that is the blank.
+    Names are never compared in pairs. Two are one edit apart exactly if leaving out a letter or a gap of each gives
+    the same beginning and the same end. Both are hashed as running sums, so a name costs only its length.
     """
-    cities = materialize(_spellings(customers).groupBy(*_CITY).agg(F.sum("n_rows").alias("n_rows")))
-    blanked = (f"unhex(md5(left(city_key, kept) || '\\t' || substr(city_key, kept + {skip})))" for skip in (1, 2))
-    places = cities.selectExpr("*", "explode(sequence(0, length(city_key))) AS kept")
-    patterns = places.selectExpr(*_CITY, "n_rows", f"explode(array({', '.join(blanked)})) AS pattern")
-
-    shared = ("customer_state", "pattern")
-    leaders = patterns.groupBy(*shared).agg(F.expr("min(struct(-n_rows AS negated, city_key)) AS leader"))
-    compared = lookup(patterns, leaders, shared, match_nulls=True).where(f"-leader.negated >= {min_ratio} * n_rows")
-    likeliest = compared.groupBy(*_CITY, "n_rows").agg(F.min("leader").alias("leader"))
-    return likeliest.selectExpr(*_CITY, "n_rows", "leader.city_key AS likely_key", "-leader.negated AS likely_rows")
+    counted = _spellings(customers).groupBy(*_CITY).agg(F.sum("n_rows").alias("n_rows"))
+    commonest_first = [-F.col("n_rows"), "city_key", "customer_state"]
+    cities = materialize(ordered_scan(counted, [], commonest_first, running={"rank": F.lit(1)}))
+    patterns = materialize(_patterns(cities))
+
+    leaders = patterns.groupBy("beginning", "end").agg(F.min("rank").alias("leader"), F.max("n_rows").alias("likely_rows"))
+    compared = lookup(patterns, leaders, ["beginning", "end"]).where(f"likely_rows >= {min_ratio} * n_rows")
+    likeliest = cities.join(compared.groupBy("rank").agg(F.min("leader").alias("leader")), "rank")
+    likely = cities.selectExpr("rank AS leader", "city_key AS likely_key", "n_rows AS likely_rows")
+    return lookup(likeliest, likely, "leader").select(*_CITY, "n_rows", "likely_key", "likely_rows")
+
+
+def _patterns(cities: DataFrame) -> DataFrame:
+    """For every letter and gap of a name, hashes of its state and the ``beginning`` before it, and of the ``end`` after.
+
+    A letter is hashed with its distance from that side of the name. A key has no tab, so that marks the last gap.
+    """
+    sized = cities.selectExpr("*", "length(city_key) AS size", "xxhash64(customer_state) AS state")
+    letters = sized.selectExpr("rank", "n_rows", "size", "state", "posexplode(split(city_key || '\\t', '')) AS (place, letter)")
+    hashed = letters.selectExpr("*", "xxhash64(place, letter) AS forward", "xxhash64(size - place, letter) AS backward")
+    name = Window.partitionBy("rank").orderBy("place")
+    summed = hashed.withColumns(
+        {
+            "forward_sum": F.bit_xor("forward").over(name),
+            "backward_sum": F.bit_xor("backward").over(name),
+            "whole": F.bit_xor("backward").over(name.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+        }
+    )
+    ends = "explode(array(whole ^ backward_sum, whole ^ backward_sum ^ backward)) AS end"
+    return summed.selectExpr("rank", "n_rows", "state ^ forward_sum ^ forward AS beginning", ends)

@@ -25,6 +25,12 @@ def test_missed_and_doubled_loads_raise_alerts_but_weekends_do_not():
     assert_same_rows(alerts, [(days[30], 0, 60.0, "drop"), (days[38], 120, 60.0, "spike")])
 
 
+def test_outage_that_is_still_going_on_shows_up_to_the_given_day():
+    orders = [{"order_purchase_timestamp": f"2024-01-{day:02}"} for day in range(1, 31) for _ in range(20)]
+    alerts = volume_alerts(frame("shop_orders", orders), as_of="2024-02-01")
+    assert_same_rows(alerts, [(date(2024, 1, 31), 0, 20.0, "drop"), (date(2024, 2, 1), 0, 20.0, "drop")])
+
+
 def test_orders_change_with_their_copies_but_not_with_rounding_noise():
     schema = "order_id string, payment_value double"
     before = frame(schema, [("same", 0.1 + 0.2), ("null", None), ("fewer", 1.0), ("fewer", 1.0), ("gone", 1.0)])
@@ -40,3 +46,11 @@ def test_misspellings_are_exactly_one_edit_from_a_common_city_of_their_state():
     cities = [("AA", name) for name in ["Nórttown"] * 5 + near + far] + [("BB", "nortown")]
     found = misspelled_cities(frame("customer_state string, customer_city string", cities))
     assert_same_rows(found, [("AA", key, 1, "norttown", 5) for key in near])
+
+
+def test_very_long_names_are_compared_whole():
+    name = "abcdefghij" * 10_000
+    near, far = name[:77_777] + name[77_778:], name[:-2]
+    cities = [(None, city) for city in [name] * 5 + [near, far]]
+    found = misspelled_cities(frame("customer_state string, customer_city string", cities))
+    assert_same_rows(found, [(None, near, 1, name, 5)])
