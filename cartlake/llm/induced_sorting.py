@@ -21,7 +21,7 @@ def _sort_suffixes(symbols: np.ndarray) -> np.ndarray:
     leftmost = np.flatnonzero(is_leftmost)
 
     # Inducing from the leftmost-smaller positions in any order sorts the substrings that lie between them.
-    rough = _induce(symbols, smaller, leftmost[_stable_order(symbols[leftmost])])
+    rough = _induce(symbols, smaller, leftmost[np.argsort(symbols[leftmost])])
     by_substring = (np.cumsum(is_leftmost) - 1)[rough[is_leftmost[rough]]]
     names = _name_substrings(symbols, leftmost, by_substring)
     in_order = by_substring if names.max() == len(names) - 1 else _sort_suffixes(names)
@@ -67,26 +67,24 @@ def _scan(symbols: np.ndarray, wanted: np.ndarray, seeds: np.ndarray) -> np.ndar
     n_slots = int(free[-1])
     slots = np.full(n_slots, -1)
     slots[np.arange(len(seeds)) + np.cumsum(n_wanted)[symbols[seeds]]] = seeds
-    counting, passed, look_ahead = np.arange(n_slots), 0, 64
+    counting, shifted, passed, look_ahead = np.arange(n_slots), symbols.astype(np.int64) << 32, 0, 64
     while passed < n_slots:
         ahead = slots[passed : passed + look_ahead]
         n_ready = int((ahead < 0).argmax()) or len(ahead)
         passed, look_ahead = passed + n_ready, 64 + look_ahead // 2 + 2 * n_ready
         before = ahead[:n_ready] - 1
         before = before[wanted[before]]
-        before = before[_stable_order(symbols[before])]
-        buckets, place = symbols[before].astype(np.intp), counting[: len(before)]
-        targets = free[buckets] + place - np.maximum.accumulate(place * opens_run(buckets))
-        slots[targets] = before
-        np.add.at(free, buckets, 1)
+        # Each predecessor's bucket above its turn: a plain sort of these is several times faster than a stable one.
+        turns = counting[: len(before)]
+        queue = shifted[before] + turns
+        queue.sort()
+        buckets = queue >> 32
+        shifts = free[buckets] - buckets.searchsorted(buckets)
+        slots[shifts + turns] = before[queue & 0xFFFFFFFF]
+        free[buckets] = shifts + buckets.searchsorted(buckets, "right")
     return slots[wanted[slots]]
 
 
-def _stable_order(symbols: np.ndarray) -> np.ndarray:
-    """A stable ``argsort``, several times faster as a plain sort of symbols with their positions attached."""
-    return np.sort((symbols.astype(np.int64) << 32) + np.arange(len(symbols))) & 0xFFFFFFFF
-
-
 def permuted_common_prefixes(data: np.ndarray, order: np.ndarray) -> np.ndarray:
     """For each position of the bytes, how many its suffix shares with the one before it in the suffix array.
 

@@ -1,14 +1,16 @@
 """Removing passages that an earlier document already holds, with suffix arrays (Lee et al., 2022).
 
 A *window* is any ``min_bytes`` consecutive bytes of a text, and its *anchor* is the least hash among its shorter
-substrings. Equal windows have equal anchors, so sharding by anchor brings them into the same suffix array. Consecutive
-windows with one anchor travel together as a *segment*.
-
-1. Segments whose anchor is in no other document cannot repeat, and stay out of the shards.
-2. Equal segments are merged before the shuffle, so a passage costs the same in two documents or in a billion.
-3. An anchor with too many different segments, such as the end of a common header, is split into single windows.
-4. Each shard is sorted by induced sorting. Its common prefixes give the first document that holds each window.
-5. That answer goes back to every occurrence, and the windows that some earlier document holds are cut out.
+substrings. Equal windows have equal anchors, so any sharding by anchor brings them into the same suffix array.
+
+1. A window whose anchor is in no other document cannot repeat, and stays out of the shards.
+2. Any other goes to the shard of the first document with its anchor, or to that of the anchor itself if it is popular.
+   Consecutive windows with one shard travel together as a *passage*, so copied text is shuffled about once.
+3. Equal passages are merged before the shuffle, so they cost the same in ten documents or in a billion.
+4. A shard that is still too large is split by anchor, and an anchor that is, such as the end of a common header, into
+   single windows.
+5. The shards are sorted by induced sorting. Their common prefixes give the first document that holds each window.
+6. That answer goes back to every occurrence, and the windows that some earlier document holds are cut out.
 """
 
 from collections.abc import Iterator
@@ -26,29 +28,33 @@ from cartlake.llm.corpus import one_per_id, texts_of, with_text
 from cartlake.llm.expressions import let
 from cartlake.llm.induced_sorting import eight_byte_words, permuted_common_prefixes, suffix_array
 from cartlake.llm.shared_keys import shared_keys, short_keys
-from cartlake.operators.joins import lookup
 from cartlake.sinks.scratch import materialize, workspace
 
 MIN_BYTES = 50
-SHARD_BYTES = 1 << 20
-MAX_SEGMENTS_PER_ANCHOR = 1000
+SHARD_BYTES = 128 << 10
 
-_MAX_WINDOWS_PER_SEGMENT = 256
+# Shards are sorted together up to about this size.
+_ARRAY_BYTES = 2 << 20
+_MAX_PASSAGE_WINDOWS = 2048
+_PASSAGES = "doc_id long, start int, shard long, text binary"
 # So many windows are hashed at a time, which keeps the arrays in the processor's cache.
 _WINDOWS_PER_PASS = 1 << 15
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
-class _Segments(NamedTuple):
-    """The segments of a block of texts. ``starts`` count from the start of the block."""
+class _Runs(NamedTuple):
+    """Runs of windows with one key, an anchor or a shard. Their positions count from the start of a block of texts."""
 
     rows: np.ndarray
-    anchors: np.ndarray
+    keys: np.ndarray
     starts: np.ndarray
-    n_windows: np.ndarray
+    ends: np.ndarray
 
+    def take(self, chosen: np.ndarray) -> "_Runs":
+        return self._make(column[chosen] for column in self)
 
-def find_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, max_segments: int = MAX_SEGMENTS_PER_ANCHOR) -> DataFrame:
+
+def find_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """For every document its ``doc_id``, ``n_bytes``, the ``removed`` byte ranges and the ``kept`` bytes.
 
     A byte of the UTF-8 text is removed if it lies in a window that a document with a smaller id holds too. Windows
@@ -57,7 +63,7 @@ def find_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, max_segments: int
     follow ``one_per_id``. Other columns are ignored, and an empty table gives no rows.
     """
     texts = texts_of(one_per_id(docs))
-    joined = texts.join(_repeated_ranges(texts, min_bytes, max_segments), "doc_id", "left")
+    joined = texts.join(_repeated_ranges(texts, min_bytes, shard_bytes), "doc_id", "left")
     removed = F.coalesce("removed", F.array())
     kept = let(F.col("text").cast("binary"), lambda data: _without(data, removed)).cast("binary")
     n_bytes = F.octet_length("text").cast("long")
@@ -94,38 +100,38 @@ def _without(data: Column, removed: Column) -> Column:
     return F.array_join(F.zip_with(starts, ends, lambda start, end: data.substr(start + 1, end - start).cast("string")), "")
 
 
-def _repeated_ranges(texts: DataFrame, min_bytes: int, max_segments: int = MAX_SEGMENTS_PER_ANCHOR) -> DataFrame:
+def _repeated_ranges(texts: DataFrame, min_bytes: int, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """``doc_id`` and ``removed`` for the documents that lose anything."""
     if min_bytes < 16:
         raise ValueError("min_bytes must be at least 16")
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_anchors = 2 * n_bytes // (min_bytes - _anchor_bytes(min_bytes) + 2)
     with workspace(texts.sparkSession) as store:
-        shared = shared_keys(texts, lambda block: _segments(block, min_bytes)[:2], n_anchors)
-        shared = store(shared.groupBy("doc_id").agg(F.flatten(F.collect_list("keys")).alias("keys")))
-        cut = texts.join(shared, "doc_id").mapInArrow(
-            partial(_shared_segments, min_bytes=min_bytes), "doc_id long, start int, anchor long, text binary"
-        )
-        segments = store(cut.withColumn("digest", F.xxhash64("text")))
-
-        variety = segments.select("anchor", "digest").distinct().groupBy("anchor").count()
-        crowded = store(variety.where(F.col("count") > max_segments).select("anchor"))
-        if not crowded.isEmpty():
-            split = _single_windows(segments.join(crowded, "anchor", "left_semi"), min_bytes)
-            segments = segments.join(crowded, "anchor", "left_anti").unionByName(split)
-
-        distinct = segments.groupBy("anchor", "text").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-        shards = distinct.repartition("anchor").sortWithinPartitions("anchor").withColumn("digest", F.xxhash64("text"))
-        holders = shards.mapInArrow(
-            partial(_first_holders, min_bytes=min_bytes), "anchor long, digest long, begin int, end int, first long"
+        shared = shared_keys(texts, lambda block: _anchor_runs(block, min_bytes)[:2], n_anchors)
+        gathered = shared.groupBy("doc_id").agg(F.collect_list(F.struct("keys", "firsts")).alias("lists"))
+        listed = store(gathered.selectExpr("doc_id", "flatten(lists.keys) AS keys", "flatten(lists.firsts) AS firsts"))
+        holding = texts.join(listed, "doc_id").withColumn("start", F.lit(0))
+        passages = store(_described(holding.mapInArrow(partial(_shared_passages, min_bytes=min_bytes), _PASSAGES)))
+
+        for split in (_by_anchor, _by_window):
+            sizes = passages.select("shard", "digest", "size").distinct().groupBy("shard").agg(F.sum("size").alias("size"))
+            crowded = store(sizes.where(F.col("size") > shard_bytes).select("shard"))
+            if crowded.isEmpty():
+                break
+            smaller = store(_described(split(passages.join(crowded, "shard", "left_semi"), min_bytes)))
+            passages = passages.join(crowded, "shard", "left_anti").unionByName(smaller)
+
+        distinct = passages.groupBy("shard", "text").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+        holders = _described(distinct.repartition("shard").sortWithinPartitions("shard")).mapInArrow(
+            partial(_first_holders, min_bytes=min_bytes), "shard long, digest long, begin int, end int, first long"
         )
-        later = segments.drop("text").join(store(holders), ["anchor", "digest"]).where("first < doc_id")
+        later = passages.join(store(holders), ["shard", "digest"]).where("first < doc_id")
         packed = later.selectExpr("doc_id", "shiftleft(bigint(start + begin), 32) + start + end AS range")
         return materialize(packed.groupBy("doc_id").agg(let(F.sort_array(F.collect_list("range")), _merged).alias("removed")))
 
 
 def _merged(packed: Column) -> Column:
-    """Join ranges that overlap or touch. They cover disjoint sets of windows, so their ends ascend with their starts."""
+    """Join ranges that overlap or touch. None lies strictly within another, so their ends ascend with their starts."""
 
     def start(one: Column) -> Column:
         return F.shiftright(one, 32).cast("int")
@@ -138,15 +144,26 @@ def _merged(packed: Column) -> Column:
     return F.zip_with(opening, closing, lambda first, last: F.struct(start(first).alias("start"), end(last).alias("end")))
 
 
-def _single_windows(segments: DataFrame, min_bytes: int) -> DataFrame:
-    """Every window as a segment of its own, anchored by all of its bytes."""
-    shifted = segments.selectExpr("*", f"explode(sequence(0, length(text) - {min_bytes})) AS shift")
+def _described(passages: DataFrame) -> DataFrame:
+    return passages.withColumns({"digest": F.xxhash64("text"), "size": F.length("text")})
+
+
+def _by_anchor(passages: DataFrame, min_bytes: int) -> DataFrame:
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in in_blocks(batches, _ARRAY_BYTES // 4):
+            yield _as_passages(block, _anchor_runs(block["text"], min_bytes), min_bytes)
+
+    return passages.mapInArrow(split, _PASSAGES)
+
+
+def _by_window(passages: DataFrame, min_bytes: int) -> DataFrame:
+    shifted = passages.selectExpr("*", f"explode(sequence(0, size - {min_bytes})) AS shift")
     windows = shifted.selectExpr("doc_id", "start + shift AS start", f"substring(text, shift + 1, {min_bytes}) AS text")
-    return windows.selectExpr("*", "xxhash64('window', text) AS anchor", "xxhash64(text) AS digest")
+    return windows.withColumn("shard", F.xxhash64(F.lit("window"), "text"))
 
 
 def _anchor_bytes(min_bytes: int) -> int:
-    """Longer anchors are less often shared by chance, and shorter ones give fewer segments."""
+    """Longer anchors are less often shared by chance, and shorter ones are fewer."""
     return min(32, min_bytes // 16 * 8)
 
 
@@ -162,7 +179,7 @@ def _window_anchors(data: np.ndarray, min_bytes: int) -> np.ndarray:
     return hashes
 
 
-def _segments(texts: pa.Array, min_bytes: int) -> _Segments:
+def _anchor_runs(texts: pa.Array, min_bytes: int) -> _Runs:
     """Cut the windows of all texts into runs with one anchor."""
     data, offsets = bytes_of(texts)
     window_ends = np.maximum(offsets[1:] - min_bytes + 1, offsets[:-1])
@@ -178,54 +195,66 @@ def _segments(texts: pa.Array, min_bytes: int) -> _Segments:
     starts, anchors = np.concatenate(starts), np.concatenate(anchors)
     ends = np.append(starts, n_windows)[1:]
     rows = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, offsets)))
+    return _Runs(rows, mix(anchors), starts, ends).take(starts < window_ends[rows])
 
-    # Runs of windows that reach into the next text get no part, and long runs get several.
-    n_parts = np.where(starts < window_ends[rows], -((starts - ends) // _MAX_WINDOWS_PER_SEGMENT), 0)
-    run = np.repeat(np.arange(len(starts)), n_parts)
-    starts = starts[run] + _MAX_WINDOWS_PER_SEGMENT * ranges(0, n_parts)
-    return _Segments(rows[run], mix(anchors[run]), starts, np.minimum(ends[run] - starts, _MAX_WINDOWS_PER_SEGMENT))
 
-
-def _shared_segments(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
-    for block in in_blocks(batches, SHARD_BYTES):
-        data, offsets = bytes_of(block["text"])
-        found = _segments(block["text"], min_bytes)
+def _shared_passages(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Cut out the runs whose anchors are among a text's shared ``keys``. A run that fits two keys goes to both shards."""
+    for block in in_blocks(batches, _ARRAY_BYTES // 4):
         holders = np.repeat(np.arange(len(block)), block["keys"].value_lengths().to_numpy())
         shared = (holders << 32) + short_keys(block["keys"].flatten().to_numpy())
-        chosen = pc.is_in((found.rows << 32) + short_keys(found.anchors), pa.array(shared)).to_numpy(zero_copy_only=False)
-        rows, anchors, starts, n_windows = (column[chosen] for column in found)
-        lengths = n_windows + min_bytes - 1
-        yield pa.record_batch(
-            {
-                "doc_id": block["doc_id"].take(rows),
-                "start": (starts - offsets[rows]).astype(np.int32),
-                "anchor": anchors.view(np.int64),
-                "text": as_binaries(data[ranges(starts, lengths)], offsets_of(lengths)),
-            }
-        )
-
-
-def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Regroup segments, sorted by anchor, into shards of about ``SHARD_BYTES`` that hold whole anchors."""
+        order = np.argsort(shared)
+        runs = _anchor_runs(block["text"], min_bytes)
+        low, high = (shared[order].searchsorted((runs.rows << 32) + short_keys(runs.keys), side) for side in ("left", "right"))
+        runs = runs.take(np.repeat(np.arange(len(low)), high - low))
+        firsts = block["firsts"].flatten().take(order[ranges(low, high - low)])
+        shards = pc.coalesce(firsts, runs.keys.view(np.int64)).to_numpy()
+        yield _as_passages(block, runs._replace(keys=shards), min_bytes)
+
+
+def _as_passages(block: pa.RecordBatch, runs: _Runs, min_bytes: int) -> pa.RecordBatch:
+    """Join adjacent runs of one shard, and cut the result to a bounded length."""
+    data, offsets = bytes_of(block["text"])
+    opens = opens_run(runs.keys) | (runs.starts != np.roll(runs.ends, 1))
+    runs = runs.take(opens)._replace(ends=runs.ends[np.roll(opens, -1)])
+    n_parts = -((runs.starts - runs.ends) // _MAX_PASSAGE_WINDOWS)
+    rows, shards, starts, ends = runs.take(np.repeat(np.arange(len(n_parts)), n_parts))
+    starts = starts + _MAX_PASSAGE_WINDOWS * ranges(0, n_parts)
+    lengths = np.minimum(ends - starts, _MAX_PASSAGE_WINDOWS) + min_bytes - 1
+    return pa.record_batch(
+        {
+            "doc_id": block["doc_id"].take(rows),
+            "start": (block["start"].to_numpy()[rows] + starts - offsets[rows]).astype(np.int32),
+            "shard": shards.view(np.int64),
+            "text": as_binaries(data[ranges(starts, lengths)], offsets_of(lengths)),
+        }
+    )
+
+
+def _whole_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Regroup passages, sorted by shard, into batches of about ``_ARRAY_BYTES`` that split no shard."""
     unfinished = []
-    for block in in_blocks(batches, SHARD_BYTES):
-        joined = pa.concat_batches([*unfinished, block])
-        anchors = joined["anchor"].to_numpy()
-        last = int(np.searchsorted(anchors, anchors[-1]))
-        unfinished = [joined.slice(last)]
-        if last:
-            yield joined.slice(0, last)
-    yield from unfinished
+    for block in in_blocks(batches, _ARRAY_BYTES // 4):
+        unfinished.append(block)
+        if sum(part["text"].nbytes for part in unfinished) >= _ARRAY_BYTES:
+            joined = pa.concat_batches(unfinished)
+            shards = joined["shard"].to_numpy()
+            last = int(np.searchsorted(shards, shards[-1]))
+            unfinished = [joined.slice(last)]
+            if last:
+                yield joined.slice(0, last)
+    if unfinished:
+        yield pa.concat_batches(unfinished)
 
 
 def _first_holders(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
-    """For runs of a segment's windows, the ``first`` document that holds them, if a later one has the segment."""
-    for shard in _shards(batches):
-        data, offsets = bytes_of(shard["text"])
-        segment = np.repeat(np.arange(len(shard)), np.diff(offsets))
-        is_window = np.arange(len(data)) + min_bytes <= offsets[1:][segment]
+    """For runs of a passage's windows, the ``first`` document that holds them, if a later one has the passage."""
+    for batch in _whole_shards(batches):
+        data, offsets = bytes_of(batch["text"])
+        passage = np.repeat(np.arange(len(batch)), np.diff(offsets))
+        is_window = np.arange(len(data)) + min_bytes <= offsets[1:][passage]
         nobody = np.iinfo(np.int64).max
-        own = np.where(is_window, shard["first"].to_numpy()[segment], nobody)
+        own = np.where(is_window, batch["first"].to_numpy()[passage], nobody)
 
         order = suffix_array(data)
         classes = np.flatnonzero((permuted_common_prefixes(data, order) < min_bytes)[order])
@@ -235,12 +264,12 @@ def _first_holders(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterato
 
         begins = np.flatnonzero(opens_run(first))
         ends = np.append(begins[1:], len(data))
-        needed = first[begins] < shard["last"].to_numpy()[segment[begins]]
-        begins, ends, rows = begins[needed], ends[needed], segment[begins[needed]]
+        needed = first[begins] < batch["last"].to_numpy()[passage[begins]]
+        begins, ends, rows = begins[needed], ends[needed], passage[begins[needed]]
         yield pa.record_batch(
             {
-                "anchor": shard["anchor"].take(rows),
-                "digest": shard["digest"].take(rows),
+                "shard": batch["shard"].take(rows),
+                "digest": batch["digest"].take(rows),
                 "begin": (begins - offsets[rows]).astype(np.int32),
                 "end": (ends - offsets[rows] + min_bytes - 1).astype(np.int32),
                 "first": first[begins],

@@ -15,6 +15,7 @@ from cartlake.llm.blocks import ROW_BITS, as_binaries, as_lists, bytes_of, in_bl
 from cartlake.operators.joins import shuffle_partitions
 
 KEYS_PER_BUCKET = 2_000_000
+POPULAR_HOLDERS = 8
 
 # Gives, for a block of texts, the row of each key and the key, an unsigned 64-bit hash.
 KeysOf = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
@@ -28,6 +29,7 @@ def short_keys(keys: np.ndarray) -> np.ndarray:
 def shared_keys(texts: DataFrame, keys_of: KeysOf, n_keys: int) -> DataFrame:
     """Rows of a ``doc_id`` and some of its short ``keys``, which together list all that another document has too.
 
+    ``firsts`` gives each key's least holder, or null for a popular key, one with ``POPULAR_HOLDERS`` or more.
     ``n_keys``, a rough total for the corpus, sets the number of buckets and so bounds a task's memory.
     """
     n_buckets = max(shuffle_partitions(texts), n_keys // KEYS_PER_BUCKET)
@@ -37,19 +39,20 @@ def shared_keys(texts: DataFrame, keys_of: KeysOf, n_keys: int) -> DataFrame:
             yield from _postings(block["doc_id"].to_numpy(), *keys_of(block["text"]), n_buckets)
 
     postings = texts.mapInArrow(post, "bucket long, settled boolean, keys binary, doc_ids binary")
-    return postings.groupBy("bucket", "settled").applyInArrow(_shared_in_bucket, "doc_id long, keys array<int>")
+    buckets = postings.groupBy("bucket", "settled")
+    return buckets.applyInArrow(_shared_in_bucket, "doc_id long, keys array<int>, firsts array<long>")
 
 
 def _postings(doc_ids: np.ndarray, rows: np.ndarray, keys: np.ndarray, n_buckets: int) -> Iterator[pa.RecordBatch]:
-    """A key's bucket hears of only two of its holders in the block, so a key in every document makes no bucket large.
+    """A key's bucket hears of only a few holders in each block, so a key in every document makes no bucket large.
 
-    Further holders are known to share the key. They travel as ``settled``, in a group that is this block's own.
+    Further holders know that the key is popular. They travel as ``settled``, in a group that is this block's own.
     """
     entries = np.sort((keys << ROW_BITS) | rows.astype(np.uint64))
     entries = entries[opens_run(entries)]
     keys, holders = (entries >> ROW_BITS).astype(np.int64), doc_ids[(entries % (1 << ROW_BITS)).astype(np.intp)]
     known = np.zeros(len(keys), bool)
-    known[2:] = keys[2:] == keys[:-2]
+    known[POPULAR_HOLDERS:] = keys[POPULAR_HOLDERS:] == keys[:-POPULAR_HOLDERS]
     buckets = np.where(known, doc_ids[0], keys // ((1 << 64 - ROW_BITS) // n_buckets + 1))
     for settled in (False, True):
         chosen = known == settled
@@ -68,12 +71,21 @@ def _postings(doc_ids: np.ndarray, rows: np.ndarray, keys: np.ndarray, n_buckets
 def _shared_in_bucket(postings: pa.Table) -> pa.Table:
     keys = bytes_of(postings["keys"].combine_chunks())[0].view(np.int32)
     holders = bytes_of(postings["doc_ids"].combine_chunks())[0].view(np.int64)
+    firsts, popular = holders, np.ones(len(keys), bool)
     if not postings["settled"][0].as_py():
         entries = np.sort((keys.astype(np.int64) << 32) + np.arange(len(keys)))
-        first = opens_run(entries >> 32)
-        shared = np.ones(len(keys), bool)
-        shared[entries[first & np.roll(first, -1)] & 0xFFFFFFFF] = False
+        opens = opens_run(entries >> 32)
+        shared = entries[~(opens & np.roll(opens, -1))] & 0xFFFFFFFF
         keys, holders = keys[shared], holders[shared]
-    by_holder = np.argsort(holders)
-    starts = np.flatnonzero(opens_run(holders[by_holder]))
-    return pa.table({"doc_id": holders[by_holder[starts]], "keys": as_lists(keys[by_holder], np.append(starts, len(keys)))})
+        starts = np.flatnonzero(opens_run(keys))
+        counts = np.diff(starts, append=len(keys))
+        firsts, popular = np.minimum.reduceat(holders, starts).repeat(counts), counts.repeat(counts) >= POPULAR_HOLDERS
+    order = np.argsort(holders)
+    offsets = np.append(np.flatnonzero(opens_run(holders[order])), len(keys))
+    return pa.table(
+        {
+            "doc_id": holders[order[offsets[:-1]]],
+            "keys": as_lists(keys[order], offsets),
+            "firsts": as_lists(pa.array(firsts[order], mask=popular[order]), offsets),
+        }
+    )

@@ -58,10 +58,10 @@ def test_report_matches_plain_removal(spark, sample_dir, tmp_path):
 
 
 @pytest.mark.parametrize("width", [16, 50])
-def test_crowded_anchors_are_split_without_losing_repeats(spark, width):
+def test_crowded_shards_are_split_without_losing_repeats(spark, width):
     headed = [f"{prose(9, seed)} {prose(12, 0)} {prose(9, -seed - 500)}" for seed in range(1, 80)]
-    texts = numbered([*headed, *jumbles(["ab" * 9, "a" * 13, "b", "é" * 7], 200, 14)], -100)
-    assert by_id(repeats.find_repeats(frame(spark, texts.items()), width, max_segments=3)) == plain_removal(texts, width)
+    texts = numbered([*headed, prose(900, 0), with_edits(prose(900, 0), 9, 0), *jumbles(["ab" * 9, "a" * 13, "b", "é" * 7], 200, 14)], -100)
+    assert by_id(repeats.find_repeats(frame(spark, texts.items()), width, shard_bytes=200)) == plain_removal(texts, width)
 
 
 def test_cutting_keeps_characters_whole_and_columns_in_place(spark):
