@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from cartlake.llm.blocks import as_lists, in_blocks, mix, offsets_of, opens_run, ranges, words_of
 from cartlake.llm.corpus import one_per_id, texts_of
 from cartlake.llm.prefix_tree import OrderedSet, PrefixTree
-from cartlake.llm.shared_keys import shared_keys
+from cartlake.llm.shared_keys import shared_counts
 from cartlake.operators.graphs import connected_components
 from cartlake.operators.joins import lookup, shuffle_partitions
 from cartlake.sinks.scratch import materialize, workspace
@@ -125,8 +125,7 @@ def _with_enough_shared(texts: DataFrame, sets: DataFrame, n_words: int, percent
         return np.repeat(np.arange(len(block)), counts), shingles
 
     n_keys = sets.agg(F.sum(F.col("size") * F.col("copies"))).first()[0] or 0
-    shared = shared_keys(texts, keys_of, n_keys).groupBy(F.col("doc_id").alias("set_id"))
-    counted = sets.join(shared.agg(F.sum(F.size("keys")).alias("n_shared")), "set_id")
+    counted = sets.join(shared_counts(texts, keys_of, n_keys).withColumnRenamed("doc_id", "set_id"), "set_id")
     return counted.where(f"100 * n_shared >= {percent} * size").select("set_id", "size", "copies")
 
 

@@ -107,10 +107,8 @@ def _repeated_ranges(texts: DataFrame, min_bytes: int, shard_bytes: int = SHARD_
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_anchors = 2 * n_bytes // (min_bytes - _anchor_bytes(min_bytes) + 2)
     with workspace(texts.sparkSession) as store:
-        shared = shared_keys(texts, lambda block: _anchor_runs(block, min_bytes)[:2], n_anchors)
-        gathered = shared.groupBy("doc_id").agg(F.collect_list(F.struct("keys", "firsts")).alias("lists"))
-        listed = store(gathered.selectExpr("doc_id", "flatten(lists.keys) AS keys", "flatten(lists.firsts) AS firsts"))
-        holding = texts.join(listed, "doc_id").withColumn("start", F.lit(0))
+        shared = store(shared_keys(texts, lambda block: _anchor_runs(block, min_bytes)[:2], n_anchors))
+        holding = texts.join(shared, "doc_id").withColumn("start", F.lit(0))
         passages = store(_described(holding.mapInArrow(partial(_shared_passages, min_bytes=min_bytes), _PASSAGES)))
 
         for split in (_by_anchor, _by_window):

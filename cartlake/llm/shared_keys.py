@@ -1,18 +1,19 @@
 """Finding the hashed features that a document has in common with any other, with a small shuffle.
 
 A corpus has about as many such keys as words, and a Spark row for each would take several times the corpus. So a
-block of documents sends each bucket of the key space one packed row. The bucket implies a key's upper bits, and only
-the lower 32 travel. A key may therefore be reported as shared when it is not, but never the reverse.
+block of documents sends each bucket of the key space one packed row, and the answers travel back packed in the same
+way. The bucket implies a key's upper bits, and only the lower 32 are sent. Two keys may therefore be taken for one,
+but no shared key is missed.
 """
 
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
-from cartlake.llm.blocks import ROW_BITS, as_binaries, as_lists, bytes_of, in_blocks, opens_run
-from cartlake.operators.joins import shuffle_partitions
+from cartlake.llm.blocks import ROW_BITS, as_binaries, as_lists, bytes_of, in_blocks, mix, opens_run
 
 KEYS_PER_BUCKET = 2_000_000
 POPULAR_HOLDERS = 8
@@ -20,6 +21,9 @@ POPULAR_HOLDERS = 8
 # Gives, for a block of texts, the row of each key and the key, an unsigned 64-bit hash.
 KeysOf = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
+# The arrays that travel as binary values, with their element types.
+_TYPES = {"keys": np.int32, "holders": np.int64, "firsts": np.int64, "popular": np.bool_}
+
 
 def short_keys(keys: np.ndarray) -> np.ndarray:
     """Keys as ``shared_keys`` reports them."""
@@ -27,20 +31,55 @@ def short_keys(keys: np.ndarray) -> np.ndarray:
 
 
 def shared_keys(texts: DataFrame, keys_of: KeysOf, n_keys: int) -> DataFrame:
-    """Rows of a ``doc_id`` and some of its short ``keys``, which together list all that another document has too.
+    """For each document that has any, its ``doc_id`` and those of its short ``keys`` that another one has too.
 
     ``firsts`` gives each key's least holder, or null for a popular key, one with ``POPULAR_HOLDERS`` or more.
     ``n_keys``, a rough total for the corpus, sets the number of buckets and so bounds a task's memory.
     """
-    n_buckets = max(shuffle_partitions(texts), n_keys // KEYS_PER_BUCKET)
+
+    def gather(answers: pa.Table) -> pa.Table:
+        keys, holders, firsts, popular = _unpacked(answers, *_TYPES)
+        order = np.argsort(holders, kind="stable")
+        offsets = _run_offsets(holders[order])
+        led = pa.array(firsts[order], mask=popular[order])
+        lists = {"keys": as_lists(keys[order], offsets), "firsts": as_lists(led, offsets)}
+        return pa.table({"doc_id": holders[order[offsets[:-1]]], **lists})
+
+    answered = _answers(texts, keys_of, n_keys, *_TYPES)
+    return answered.applyInArrow(gather, "doc_id long, keys array<int>, firsts array<long>")
+
+
+def shared_counts(texts: DataFrame, keys_of: KeysOf, n_keys: int) -> DataFrame:
+    """Like ``shared_keys``, but with only the number of keys, ``n_shared``."""
+
+    def count(answers: pa.Table) -> pa.Table:
+        return pa.table(list(np.unique(*_unpacked(answers, "holders"), return_counts=True)), ["doc_id", "n_shared"])
+
+    return _answers(texts, keys_of, n_keys, "holders").applyInArrow(count, "doc_id long, n_shared long")
+
+
+def _answers(texts: DataFrame, keys_of: KeysOf, n_keys: int, *wanted: str) -> GroupedData:
+    """The wanted arrays about all shared keys, in groups that hold whole documents."""
+    n_buckets = max(texts.sparkSession.sparkContext.defaultParallelism, n_keys // KEYS_PER_BUCKET + 1)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in in_blocks(batches):
             yield from _postings(block["doc_id"].to_numpy(), *keys_of(block["text"]), n_buckets)
 
-    postings = texts.mapInArrow(post, "bucket long, settled boolean, keys binary, doc_ids binary")
-    buckets = postings.groupBy("bucket", "settled")
-    return buckets.applyInArrow(_shared_in_bucket, "doc_id long, keys array<int>, firsts array<long>")
+    def answer(postings: pa.Table) -> pa.Table:
+        found = _shared_in_bucket(postings)
+        scattered = mix(found["holders"].view(np.uint64))
+        order = np.argsort(scattered)
+        buckets = (scattered[order] >> 32).astype(np.int64) * n_buckets >> 32
+        return pa.table(_packed(buckets, **{name: found[name][order] for name in wanted}))
+
+    def by_bucket(rows: DataFrame, *keys: str) -> GroupedData:
+        placed = rows.withColumn("task", F.pmod("bucket", n_buckets).cast("int"))
+        return placed.repartitionById(n_buckets, "task").groupBy("task", *keys)
+
+    postings = texts.mapInArrow(post, "bucket long, keys binary, holders binary, settled boolean")
+    schema = ", ".join(["bucket long", *(f"{name} binary" for name in wanted)])
+    return by_bucket(by_bucket(postings, "bucket", "settled").applyInArrow(answer, schema))
 
 
 def _postings(doc_ids: np.ndarray, rows: np.ndarray, keys: np.ndarray, n_buckets: int) -> Iterator[pa.RecordBatch]:
@@ -50,42 +89,43 @@ def _postings(doc_ids: np.ndarray, rows: np.ndarray, keys: np.ndarray, n_buckets
     """
     entries = np.sort((keys << ROW_BITS) | rows.astype(np.uint64))
     entries = entries[opens_run(entries)]
-    keys, holders = (entries >> ROW_BITS).astype(np.int64), doc_ids[(entries % (1 << ROW_BITS)).astype(np.intp)]
+    keys, holders = (entries >> ROW_BITS).astype(np.int64), doc_ids[(entries & (1 << ROW_BITS) - 1).astype(np.intp)]
     known = np.zeros(len(keys), bool)
     known[POPULAR_HOLDERS:] = keys[POPULAR_HOLDERS:] == keys[:-POPULAR_HOLDERS]
-    buckets = np.where(known, doc_ids[0], keys // ((1 << 64 - ROW_BITS) // n_buckets + 1))
+    own_group = mix(doc_ids[:1].view(np.uint64)).view(np.int64)
+    buckets = np.where(known, own_group, keys // ((1 << 64 - ROW_BITS) // n_buckets + 1))
     for settled in (False, True):
         chosen = known == settled
-        starts = np.flatnonzero(opens_run(buckets[chosen]))
-        offsets = np.append(starts, chosen.sum())
-        yield pa.record_batch(
-            {
-                "bucket": buckets[chosen][starts],
-                "settled": np.full(len(starts), settled),
-                "keys": as_binaries(short_keys(keys[chosen]), 4 * offsets),
-                "doc_ids": as_binaries(holders[chosen], 8 * offsets),
-            }
-        )
-
-
-def _shared_in_bucket(postings: pa.Table) -> pa.Table:
-    keys = bytes_of(postings["keys"].combine_chunks())[0].view(np.int32)
-    holders = bytes_of(postings["doc_ids"].combine_chunks())[0].view(np.int64)
+        packed = _packed(buckets[chosen], keys=keys[chosen], holders=holders[chosen])
+        yield packed.append_column("settled", pa.repeat(settled, len(packed)))
+
+
+def _shared_in_bucket(postings: pa.Table) -> dict[str, np.ndarray]:
+    keys, holders = _unpacked(postings, "keys", "holders")
     firsts, popular = holders, np.ones(len(keys), bool)
     if not postings["settled"][0].as_py():
         entries = np.sort((keys.astype(np.int64) << 32) + np.arange(len(keys)))
         opens = opens_run(entries >> 32)
         shared = entries[~(opens & np.roll(opens, -1))] & 0xFFFFFFFF
         keys, holders = keys[shared], holders[shared]
-        starts = np.flatnonzero(opens_run(keys))
-        counts = np.diff(starts, append=len(keys))
-        firsts, popular = np.minimum.reduceat(holders, starts).repeat(counts), counts.repeat(counts) >= POPULAR_HOLDERS
-    order = np.argsort(holders)
-    offsets = np.append(np.flatnonzero(opens_run(holders[order])), len(keys))
-    return pa.table(
-        {
-            "doc_id": holders[order[offsets[:-1]]],
-            "keys": as_lists(keys[order], offsets),
-            "firsts": as_lists(pa.array(firsts[order], mask=popular[order]), offsets),
-        }
-    )
+        offsets = _run_offsets(keys)
+        counts = np.diff(offsets)
+        firsts = np.minimum.reduceat(holders, offsets[:-1]).repeat(counts)
+        popular = (counts >= POPULAR_HOLDERS).repeat(counts)
+    return {"keys": keys, "holders": holders, "firsts": firsts, "popular": popular}
+
+
+def _run_offsets(values: np.ndarray) -> np.ndarray:
+    return np.append(np.flatnonzero(opens_run(values)), len(values))
+
+
+def _packed(buckets: np.ndarray, **arrays: np.ndarray) -> pa.RecordBatch:
+    """One row for each run of equal buckets, with that stretch of every array as a binary value."""
+    offsets = _run_offsets(buckets)
+    typed = {name: values.astype(_TYPES[name], copy=False) for name, values in arrays.items()}
+    packed = {name: as_binaries(values, values.itemsize * offsets) for name, values in typed.items()}
+    return pa.record_batch({"bucket": buckets[offsets[:-1]], **packed})
+
+
+def _unpacked(rows: pa.Table, *names: str) -> list[np.ndarray]:
+    return [bytes_of(rows[name].combine_chunks())[0].view(_TYPES[name]) for name in names]
