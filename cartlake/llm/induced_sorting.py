@@ -1,8 +1,9 @@
 """Suffix arrays by induced sorting (Nong, Zhang and Chan, 2009), and their permuted longest common prefixes."""
 
 import numpy as np
+import pyarrow.compute as pc
 
-from cartlake.llm.blocks import offsets_of, opens_run, ranges
+from cartlake.llm.blocks import as_binaries, offsets_of, ranges
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
@@ -17,28 +18,21 @@ def _sort_suffixes(symbols: np.ndarray) -> np.ndarray:
     # A suffix is smaller than the next one if the first change of symbol from there on is upward.
     changes = np.flatnonzero(symbols[:-1] != symbols[1:])
     smaller = np.append(np.repeat(symbols[changes] < symbols[changes + 1], np.diff(changes, prepend=-1)), True)
-    is_leftmost = np.append(False, smaller[1:] & ~smaller[:-1])
-    leftmost = np.flatnonzero(is_leftmost)
-
-    # Inducing from the leftmost-smaller positions in any order sorts the substrings that lie between them.
-    rough = _induce(symbols, smaller, leftmost[np.argsort(symbols[leftmost])])
-    by_substring = (np.cumsum(is_leftmost) - 1)[rough[is_leftmost[rough]]]
-    names = _name_substrings(symbols, leftmost, by_substring)
-    in_order = by_substring if names.max() == len(names) - 1 else _sort_suffixes(names)
+    leftmost = np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1
+    names = _name_substrings(2 * symbols + smaller, leftmost)
+    in_order = np.argsort(names) if names.max() == len(names) - 1 else _sort_suffixes(names)
     return _induce(symbols, smaller, leftmost[in_order])
 
 
-def _name_substrings(symbols: np.ndarray, leftmost: np.ndarray, by_substring: np.ndarray) -> np.ndarray:
-    """For each leftmost-smaller position, the rank of the substring up to the next one. Equal ones share a rank."""
-    starts, lengths = leftmost[by_substring], np.diff(leftmost, append=leftmost[-1])[by_substring] + 1
-    differs = opens_run(lengths)
-    alike = np.flatnonzero(~differs)
-    own = ranges(starts[alike], lengths[alike])
-    unequal = symbols[own] != symbols[own + np.repeat(starts[alike - 1] - starts[alike], lengths[alike])]
-    differs[alike] = np.diff(offsets_of(unequal)[offsets_of(lengths[alike])]) > 0
-    names = np.empty(len(leftmost), np.int32)
-    names[by_substring] = np.cumsum(differs) - 1
-    return names
+def _name_substrings(classified: np.ndarray, leftmost: np.ndarray) -> np.ndarray:
+    """For each leftmost-smaller position, the rank of the substring up to the next one. Equal ones share a rank.
+
+    Few of them are distinct, so sorting those is cheaper than the paper's extra round of inducing.
+    """
+    lengths = np.diff(leftmost, append=leftmost[-1]) + 1
+    spelled = classified[ranges(leftmost, lengths)].astype(">u4").tobytes()
+    substrings = as_binaries(spelled, 4 * offsets_of(lengths)).dictionary_encode()
+    return pc.rank(substrings.dictionary).take(substrings.indices).to_numpy().astype(np.int32) - 1
 
 
 def _induce(symbols: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.ndarray:
