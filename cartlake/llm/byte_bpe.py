@@ -1,8 +1,10 @@
 """The ids of a byte-level BPE tokenizer of the ``tokenizers`` library, computed once per distinct word."""
 
+import codecs
 import json
 import string
-from struct import pack
+from array import array
+from itertools import count
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -14,34 +16,52 @@ _SPACE_ENDS = sorted({chr(code).encode()[-1] for code in range(0x3001) if chr(co
 
 
 def byte_bpe_encoder(definition: bytes) -> WordEncoder:
-    """An encoder that gives what ``Tokenizer.encode(text, add_special_tokens=False)`` does for the JSON definition."""
-    tokenizer = Tokenizer.from_buffer(definition)
+    """An encoder that gives what ``Tokenizer.encode(text, add_special_tokens=False)`` does for the JSON definition.
+
+    Only under the standard byte-level splitting rule are texts cut into words. Any other tokenizer gets them whole.
+    """
+    tokenizer, settings = Tokenizer.from_buffer(definition), json.loads(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    is_standard, alphabet, merge = _splits_as_standard(settings), _byte_alphabet(), tokenizer.model.tokenize
+
+    def ids_of(word: bytes) -> list[int]:
+        text = word.decode()
+        # The rule does not split a run of letters any further, and finding that out is most of the library's work.
+        if is_standard and text.removeprefix(" ").isalpha():
+            return [token.id for token in merge(codecs.charmap_decode(word, "strict", alphabet)[0])]
+        return tokenizer.encode(text, add_special_tokens=False).ids
+
+    cuts = _safe_cuts(settings["added_tokens"]) if is_standard else np.zeros((256, 256), bool)
+    return WordEncoder(cuts, lambda words: [array("i", ids_of(word)).tobytes() for word in words])
+
+
+def _splits_as_standard(settings: dict) -> bool:
+    rule = settings["pre_tokenizer"] or {}
+    interferes = any(
+        token["lstrip"] or token["rstrip"] or token["single_word"] or token["content"].replace(" ", "a").isalpha()
+        for token in settings["added_tokens"]
+    )
+    is_byte_level = rule.get("type") == "ByteLevel" and rule.get("use_regex", True) and not rule["add_prefix_space"]
+    return is_byte_level and not interferes and not settings["normalizer"]
 
-    def encode_words(words: list[bytes]) -> list[bytes]:
-        encoded = (tokenizer.encode(word.decode(), add_special_tokens=False).ids for word in words)
-        return [pack(f"<{len(ids)}i", *ids) for ids in encoded]
 
-    return WordEncoder(_safe_cuts(json.loads(definition)), encode_words)
+def _byte_alphabet() -> str:
+    """The character that stands for each byte: itself if it is visible, else the next one from U+0100 on."""
+    stand_ins = map(chr, count(0x100))
+    return "".join(own if own.isprintable() and own != " " else next(stand_ins) for own in map(chr, range(256)))
 
 
-def _safe_cuts(definition: dict) -> np.ndarray:
-    """Pairs of bytes between which the standard byte-level splitting rule always splits, whatever surrounds them.
+def _safe_cuts(added_tokens: list[dict]) -> np.ndarray:
+    """Pairs of bytes between which the standard rule always splits, whatever surrounds them.
 
     It does so between a visible character and a space, and between a letter and punctuation or a line end.
-    A tokenizer with any other rule gets whole texts.
     """
     cuts = np.zeros((256, 256), bool)
-    rule, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
-    is_standard = rule.get("type") == "ByteLevel" and rule.get("use_regex", True) and not rule["add_prefix_space"]
-    looks_around = any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
-    if not is_standard or looks_around or definition["normalizer"]:
-        return cuts
     cuts[:, ord(" ")] = True
     cuts[_SPACE_ENDS, ord(" ")] = False
     cuts[np.ix_(list(string.ascii_letters.encode()), list(b".,;:!?\n"))] = True
-    for token in added:
+    for token in added_tokens:
         content = list(token["content"].encode())
         cuts[content[:-1], content[1:]] = False
     return cuts
