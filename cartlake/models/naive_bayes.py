@@ -35,7 +35,7 @@ class WordModel:
         known = lookup(texts.select("text_id", F.explode("words").alias("word")), self.vocabulary, "word", "inner")
         sums = (F.sum((F.log(F.col("shares")[label]) * _UNITS_PER_NAT).cast("long")) for label in self._labels)
         weighed = texts.join(known.groupBy("text_id").agg(F.array(*sums).alias("evidence")), "text_id", "left")
-        logs = [F.zeroifnull(F.col("evidence")[label]) / _UNITS_PER_NAT + self._log_priors[label] for label in self._labels]
-        odds = weighed.withColumn("odds", F.array(*logs)).withColumn("odds", F.expr("transform(odds, one -> exp(one - array_max(odds)))"))
-        probabilities = F.expr("transform(odds, one -> one / aggregate(odds, 0D, (total, other) -> total + other))")
-        return odds.select(*texts.columns, probabilities.alias("probabilities"))
+        nats = (F.zeroifnull(F.col("evidence")[label]) / _UNITS_PER_NAT for label in self._labels)
+        logs = weighed.withColumn("logs", F.array(*(own + prior for own, prior in zip(nats, self._log_priors))))
+        softmax = "transform(logs, own -> 1 / aggregate(logs, 0D, (total, other) -> total + exp(other - own)))"
+        return logs.select(*texts.columns, F.expr(softmax).alias("probabilities"))

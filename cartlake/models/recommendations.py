@@ -45,12 +45,13 @@ def _unseen_ranks(asking: DataFrame) -> DataFrame:
     """Every ``rank`` after ``seen`` up to ``depth``. A very large customer's ranks are dealt out in portions."""
     portions = asking.selectExpr("*", f"explode(sequence(seen + 1, depth, {_RANKS_PER_PORTION})) AS top")
     return portions.repartition(shuffle_partitions(asking), "customer_id", "anchor", "top").selectExpr(
-        "customer_id", "anchor", "depth", f"explode(sequence(top, least(top + {_RANKS_PER_PORTION - 1}, depth))) AS rank"
+        "*", f"explode(sequence(top, least(top + {_RANKS_PER_PORTION - 1}, depth))) AS rank"
     )
 
 
 def _top(offers: DataFrame, n_products: int) -> DataFrame:
-    scored = offers.groupBy("customer_id", "product_id").agg(F.max("score").alias("score"), F.max("bought").alias("bought"))
+    by_product = offers.groupBy("customer_id", "product_id")
+    scored = by_product.agg(F.max("score").alias("score"), F.max("bought").alias("bought"))
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     ranked = scored.where("bought IS NULL").select(
         "customer_id", F.row_number().over(best_first).alias("recommendation_rank"), "product_id", "score"
@@ -59,8 +60,9 @@ def _top(offers: DataFrame, n_products: int) -> DataFrame:
 
 
 def _still_promising(offered: DataFrame, best: DataFrame, n_products: int) -> DataFrame:
-    """The anchors with more neighbors, whose last offer beats the end of the list. A short list already has everything."""
-    ends = best.where(f"recommendation_rank = {n_products}").selectExpr("customer_id", "struct(-score, product_id) AS bar")
+    """The anchors with more neighbors whose last offer beats the end of the list. A short list is complete."""
+    last_places = best.where(F.col("recommendation_rank") == n_products)
+    ends = last_places.selectExpr("customer_id", "struct(-score, product_id) AS bar")
     last_offers = offered.where("anchor IS NOT NULL AND rank = depth AND rank < n_ranked")
     return lookup(last_offers, ends, "customer_id", "inner").where("struct(-score, product_id) < bar").selectExpr(
         "customer_id", "anchor", "depth AS seen", f"least({_DEEPENING} * depth, n_ranked) AS depth"

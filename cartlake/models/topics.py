@@ -5,17 +5,16 @@ together seed the topics, the reviews that hold seed words teach a naive Bayes m
 review. All words and all their pairs count; only matrices with a row and a column per topic leave the cluster.
 """
 
-from collections.abc import Callable
-
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartlake.functions import ColumnOrName
 from cartlake.models.naive_bayes import WordModel, numbered_texts
 from cartlake.operators.constants import constant_rows
 from cartlake.operators.joins import lookup
 from cartlake.reports.reviews import worded_reviews
-from cartlake.sinks.scratch import workspace
+from cartlake.sinks.scratch import Store, workspace
 
 _KEY_WORDS = 8
 _SAME_TOPIC_COSINE = 0.5
@@ -25,15 +24,14 @@ _PASSES = 6
 # Added to every word's number of reviews, so that a few rare words which only meet each other make no topic.
 _PRIOR_REVIEWS = 10
 
-type Store = Callable[[DataFrame], DataFrame]
-
 
 def topics(reviews: DataFrame, n_topics: int = 8) -> DataFrame:
     """Each review with a word, its main ``topic``, the probability of that, and the topic's key words."""
     texts = numbered_texts(worded_reviews(reviews))
     identity = ("review_id", "order_id", "review_score")
+    paired = texts.where("size(words) > 1")
+    held = paired.selectExpr("text_id", "1 / (size(words) - 1) AS share", "explode(words) AS word")
     with workspace(texts.sparkSession) as store:
-        held = texts.where("size(words) > 1").selectExpr("text_id", "1 / (size(words) - 1) AS share", "explode(words) AS word")
         vectors = _word_vectors(held, max(n_topics - 1, 1), store)
         directions = _topic_directions(vectors, n_topics)
         if not directions:
@@ -50,58 +48,61 @@ def topics(reviews: DataFrame, n_topics: int = 8) -> DataFrame:
 
 
 def _word_vectors(held: DataFrame, n_dimensions: int, store: Store) -> DataFrame:
-    """Each ``word`` with its ``vector`` in the leading eigenvectors of how far words meet beyond chance, and its ``length``.
+    """Each ``word`` with a ``vector`` and its ``length``: the leading eigenvectors of how words meet beyond chance.
 
-    This is subspace iteration. A word's new vector is the mean vector of the other words in its reviews, which takes
+    This is subspace iteration. A word's ``image`` is the mean vector of the other words in its reviews, which takes
     one sum per review and one per word, so pairs of words are never listed.
     """
-    axes = range(n_dimensions + _SPARE_DIRECTIONS)
+    size = n_dimensions + _SPARE_DIRECTIONS
 
-    def summed(term: str) -> Column:
-        return F.expr(f"array({', '.join(f'sum({term}[{axis}])' for axis in axes)})")
+    def summed(term: str, name: str) -> Column:
+        return F.expr(f"array({', '.join(f'sum({term}[{axis}])' for axis in range(size))}) AS {name}")
 
     counted = held.groupBy("word").agg(F.count("*").alias("n_reviews"), F.sum("share").alias("own_share"))
-    start = F.expr(f"transform(sequence(0, {len(axes) - 1}), axis -> xxhash64(word, axis) / 9e18)")
+    start = F.expr(f"transform(sequence(1, {size}), axis -> xxhash64(word, axis) / 9e18)")
     words = store(counted.withColumns({"weight": F.col("n_reviews") + _PRIOR_REVIEWS, "image": start}))
+    image = F.expr("zip_with(around, vector, (all, own) -> (all - own_share * own) / weight)")
     for _ in range(_PASSES):
-        centered = words.withColumn("vector", _orthonormal(words, len(axes)))
-        texts = lookup(held, store(centered.select("word", "vector")), "word").groupBy("text_id").agg(summed("vector").alias("sums"))
-        around = held.join(texts, "text_id").groupBy("word").agg(summed("share * sums").alias("around"))
-        image = F.expr("zip_with(around, vector, (all, own) -> (all - own_share * own) / weight)")
-        words = store(centered.join(around, "word").withColumn("image", image).drop("around"))
+        words = words.withColumn("vector", _orthonormal(words, size))
+        texts = lookup(held, words, "word", "inner").groupBy("text_id").agg(summed("vector", "sums"))
+        around = held.join(texts, "text_id").groupBy("word").agg(summed("share * sums", "around"))
+        words = store(words.join(around, "word").withColumn("image", image).drop("around"))
 
     # The best directions within the subspace, by the Rayleigh-Ritz method.
-    projected = _moments(words, "transform(vector, one -> one * weight)", len(axes), len(axes))
+    projected = _outer_sum(words, "transform(vector, one -> one * weight)", "image", (size, size))
     best = np.linalg.eigh(-projected - projected.T).eigenvectors.T[:n_dimensions]
-    vectors = words.select("word", F.transform(_times(best, "image"), lambda one: one * F.sqrt("weight")).alias("vector"))
-    return store(vectors.withColumn("length", F.sqrt(_dot(F.col("vector"), F.col("vector")))))
+    vectors = words.withColumn("vector", F.transform(_times(best, "image"), lambda one: one * F.sqrt("weight")))
+    return store(vectors.select("word", "vector", F.sqrt(_dot("vector", "vector")).alias("length")))
 
 
 def _orthonormal(words: DataFrame, size: int) -> Column:
     """The ``image`` vectors without their mean, which is what chance explains, and with uncorrelated unit axes."""
-    moments = _moments(words, "transform(image, one -> one * weight) || array(weight, n_reviews)", size + 2, size, ones=True)
+    extended = F.array_append("image", 1.0)
+    weighted = "transform(extended, one -> one * weight) || array(n_reviews)"
+    moments = _outer_sum(words.withColumn("extended", extended), weighted, "extended", (size + 2, size + 1))
     mean = moments[-1, :-1] / max(moments[-1, -1], 1)
     centering = np.column_stack([np.eye(size), -mean])
     variances, axes = np.linalg.eigh(centering @ moments[:-1] @ centering.T)
     is_real = variances > max(1e-12 * variances.max(), 1e-18)
     scaling = (axes * is_real / np.sqrt(np.where(is_real, variances, 1))).T
-    return _times(scaling @ centering, F.array_append("image", 1.0))
+    return _times(scaling @ centering, extended)
 
 
-def _moments(words: DataFrame, factors: str, n_factors: int, size: int, ones: bool = False) -> np.ndarray:
-    """For each of an array of factors, its sum of products with every axis of ``image``, and with 1 if asked."""
-    sums = [F.expr(f"sum(factor * image[{axis}])") for axis in range(size)] + [F.sum("factor")] * ones
-    moments = np.zeros((n_factors, len(sums)))
-    for row, *values in words.selectExpr("image", f"posexplode({factors}) AS (row, factor)").groupBy("row").agg(*sums).collect():
-        moments[row] = values
-    return moments
+def _outer_sum(rows: DataFrame, left: str, right: str, shape: tuple[int, int]) -> np.ndarray:
+    """The sum over all rows of the outer product of an array expression and an array column."""
+    spread = rows.selectExpr(right, f"posexplode({left}) AS (row, factor)")
+    sums = (F.expr(f"sum(factor * {right}[{column}])") for column in range(shape[1]))
+    matrix = np.zeros(shape)
+    for row, *values in spread.groupBy("row").agg(*sums).collect():
+        matrix[row] = values
+    return matrix
 
 
-def _dot(first: Column, second: Column) -> Column:
+def _dot(first: ColumnOrName, second: ColumnOrName) -> Column:
     return F.aggregate(F.zip_with(first, second, lambda x, y: x * y), F.lit(0.0), lambda total, term: total + term)
 
 
-def _times(matrix: np.ndarray | list, vector: Column | str) -> Column:
+def _times(matrix: np.ndarray | list, vector: ColumnOrName) -> Column:
     rows = constant_rows(({"row": list(row)} for row in matrix), "row array<double>")
     return F.transform(rows, lambda one: _dot(one["row"], vector))
 

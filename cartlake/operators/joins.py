@@ -57,9 +57,11 @@ def join_matching_nulls(left: DataFrame, right: DataFrame, key: str, n_keyless:
     salts = min(shuffle_partitions(left), max(n_keyless), math.prod(n_keyless) // _ROWS_PER_SALT)
     if salts <= 1:
         return lookup(left, right, key, "inner", match_nulls=True)
-    many, few = (side.where(F.isnull(key)) for side in ((left, right) if n_keyless[0] >= n_keyless[1] else (right, left)))
+    sides = (left, right) if n_keyless[0] >= n_keyless[1] else (right, left)
+    many, few = (side.where(F.isnull(key)) for side in sides)
     # The salts are stored, since a repeated task could deal its rows out differently.
-    dealt = materialize(many.selectExpr("*", f"int((monotonically_increasing_id() + spark_partition_id()) % {salts}) AS _salt"))
+    salt = (F.monotonically_increasing_id() + F.spark_partition_id()) % salts
+    dealt = materialize(many.withColumn("_salt", salt.cast("int")))
     repeated = few.drop(key).selectExpr("*", f"explode(sequence(0, {salts - 1})) AS _salt")
     block = dealt.repartitionById(salts, "_salt").join(repeated.repartitionById(salts, "_salt"), "_salt")
     return lookup(left, right, key, "inner").unionByName(block.drop("_salt"))

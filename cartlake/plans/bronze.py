@@ -83,7 +83,7 @@ def declared_columns() -> Column:
 
 
 def split_records(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
-    """One row per record with its ``record_number``, its ``cells`` and its file's layout; and one without cells per file.
+    """One row per record, with ``record_number``, ``cells`` and its file's layout; and one per file, without cells.
 
     A small file is cut where it is read, and so is each part of a file that is stored in parts. The records of a large
     file that arrived as one value are dealt out first, so that it does not keep one task busy.
@@ -96,7 +96,8 @@ def split_records(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) ->
     )
     records = small.union(large.hint("rebalance"))
     if "part" in files.columns:
-        records = records.union(_records(whole_records(files.where("part IS NOT NULL").select(*origin, "part", "content"))))
+        parts = files.where("part IS NOT NULL").select(*origin, "part", "content")
+        records = records.union(_records(whole_records(parts)))
     # The header, or the single null of an empty file, keeps no cells and becomes the row that lists the file.
     return records.withColumn("cells", csv_text.cells("IF(record_number > 0, record, NULL)"))
 

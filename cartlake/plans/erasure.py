@@ -56,20 +56,18 @@ class ErasableLayers:
         an interrupted erasure can simply be repeated. The result lists the folders outside the tables that still hold
         earlier rows. Erasure is complete once the storage's owner has removed them; in scratch space there are none.
         """
+        orders = self.bronze[ORDERS.export]
         with workspace(self._spark) as store:
             customers = store(customer_ids.select("customer_id").distinct())
-            marked = lookup(self.bronze[ORDERS.export].read(), customers.withColumn("erased", F.lit(True)), "customer_id")
-            orders = store(marked.groupBy("order_id").agg(F.expr("every(erased IS NOT NULL) AS gone")).where("gone"))
+            marked = lookup(orders.read(), customers.withColumn("erased", F.lit(True)), "customer_id")
+            judged = marked.groupBy("order_id").agg(F.expr("every(erased IS NOT NULL) AS gone"))
+            order_ids = store(judged.where("gone").drop("gone"))
 
-            def drop(table: Dataset, ids: DataFrame, key: str) -> None:
-                rows = table.read()
-                table.overwrite(lookup(rows, ids, key, "left_anti").select(*rows.columns))
-
-            of_orders = [partial(drop, self.bronze[name], orders, "order_id") for name in (ITEMS.export, PAYMENTS.export, REVIEWS)]
-            of_customers = [partial(drop, table, customers, "customer_id") for table in (self.bronze[CUSTOMERS.export], self.silver)]
-            run_together(self._spark, of_orders + of_customers)
+            steps = [(self.bronze[name], order_ids) for name in (ITEMS.export, PAYMENTS.export, REVIEWS)]
+            steps += [(self.bronze[CUSTOMERS.export], customers), (self.silver, customers)]
+            run_together(self._spark, [partial(_drop, *step) for step in steps])
             self.gold.overwrite(revenue_by_state(self.silver.read()))
-            drop(self.bronze[ORDERS.export], customers, "customer_id")
+            _drop(orders, customers)
         return [folder for table in (*self.bronze.values(), self.silver) for folder in table.expired_folders()]
 
     def inventory(self) -> DataFrame:
@@ -83,3 +81,8 @@ class ErasableLayers:
             )
             for name, table in tables.items()
         )
+
+
+def _drop(table: Dataset, ids: DataFrame) -> None:
+    rows = table.read()
+    table.overwrite(lookup(rows, ids, ids.columns, "left_anti").select(*rows.columns))

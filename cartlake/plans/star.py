@@ -48,7 +48,9 @@ class SalesStar:
         self.dimensions = [Dimension(spark, f"{root}/dim_{name}", name) for name in ("customer", "product", "seller")]
         self.facts = Table(spark, f"{root}/fact_sales")
 
-    def load(self, items: DataFrame, orders: DataFrame, customers: DataFrame, products: DataFrame, sellers: DataFrame) -> None:
+    def load(
+        self, items: DataFrame, orders: DataFrame, customers: DataFrame, products: DataFrame, sellers: DataFrame
+    ) -> None:
         """Update the dimensions, then replace the facts. Keys only ever get added, so facts always find theirs.
 
         Every item row gives exactly one fact. A reference that is null or finds nothing gets the unknown member.
@@ -61,7 +63,8 @@ class SalesStar:
         keyed = lookup(lookup(items, product_keys, "product_id"), seller_keys, "seller_id")
         sales = lookup(keyed, lookup(dated, customer_keys, "customer_id"), "order_id")
         keys = [dimension.key for dimension in self.dimensions]
-        self.facts.overwrite(sales.select("order_id", "item_number", "price", "order_day", *keys).fillna(UNKNOWN_KEY, keys))
+        facts = sales.select("order_id", "item_number", "price", "order_day", *keys)
+        self.facts.overwrite(facts.fillna(UNKNOWN_KEY, keys))
 
     def joined(self) -> DataFrame:
         """Every stored fact with all columns of its three members."""

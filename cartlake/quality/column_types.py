@@ -19,7 +19,8 @@ def infer_types(files: DataFrame) -> DataFrame:
     """
     records = split_records(files).where("cells IS NULL OR size(cells) <= width")
     # The null name counts each table's records. A header's row has no cells, and only makes its names known.
-    values = records.selectExpr("table_name", "cells", "posexplode(array_prepend(nvl(header, array()), NULL)) AS (place, column_name)")
+    names = "posexplode(array_prepend(nvl(header, array()), NULL)) AS (place, column_name)"
+    values = records.selectExpr("table_name", "cells", names)
     values = values.withColumn("value", csv_text.cell_value("get(cells, place - 1)"))
     kind = (
         F.when(F.isnull("value"), None)

@@ -62,7 +62,8 @@ def preview_merge(tables: SourceTables, n_rows: int = 5) -> DataFrame:
     They belong to the least order ids that have any. And each is made of rows that are among the first of their own
     side, because every earlier row there would give an earlier result.
     """
-    first_ids = [row[0] for row in preview(_rows_per_order(tables).where("n_rows > 0").select("order_id"), n_rows).collect()]
+    joining = _rows_per_order(tables).where("n_rows > 0").select("order_id")
+    first_ids = [order_id for (order_id,) in preview(joining, n_rows).collect()]
     is_first = F.col("order_id").isin(first_ids) | (F.isnull("order_id") & F.lit(None in first_ids))
     orders, items, products, customers, payments = tables.declared()
     sides = (

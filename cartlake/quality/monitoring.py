@@ -37,9 +37,11 @@ def volume_alerts(
     """
     dated = orders.select(day_of(parse_time("order_purchase_timestamp")).alias("order_day"))
     counted = materialize(dated.groupBy("order_day").agg(F.count("*").alias("n_rows"))).dropna()
+    last_day = F.max("order_day")
     if as_of:
-        counted = counted.where(F.col("order_day") <= day_of(F.lit(as_of)))
-    span = counted.select(F.sequence(F.min("order_day"), day_of(F.lit(as_of)) if as_of else F.max("order_day")).alias("days"))
+        last_day = day_of(F.lit(as_of))
+        counted = counted.where(F.col("order_day") <= last_day)
+    span = counted.select(F.sequence(F.min("order_day"), last_day).alias("days"))
     calendar = span.selectExpr("explode(days) AS order_day", "0L AS n_rows")
     days = counted.union(calendar).groupBy("order_day").agg(F.sum("n_rows").alias("n_rows"))
 

@@ -35,20 +35,22 @@ def misspelled_cities(customers: DataFrame, min_ratio: int = 5) -> DataFrame:
     cities = materialize(ordered_scan(counted, [], commonest_first, running={"rank": F.lit(1)}))
     patterns = materialize(_patterns(cities))
 
-    leaders = patterns.groupBy("beginning", "end").agg(F.min("rank").alias("leader"), F.max("n_rows").alias("likely_rows"))
-    compared = lookup(patterns, leaders, ["beginning", "end"]).where(f"likely_rows >= {min_ratio} * n_rows")
+    shared = ("beginning", "end")
+    leaders = patterns.groupBy(*shared).agg(F.min("rank").alias("leader"), F.max("n_rows").alias("likely_rows"))
+    compared = lookup(patterns, leaders, shared).where(f"likely_rows >= {min_ratio} * n_rows")
     likeliest = cities.join(compared.groupBy("rank").agg(F.min("leader").alias("leader")), "rank")
     likely = cities.selectExpr("rank AS leader", "city_key AS likely_key", "n_rows AS likely_rows")
     return lookup(likeliest, likely, "leader").select(*_CITY, "n_rows", "likely_key", "likely_rows")
 
 
 def _patterns(cities: DataFrame) -> DataFrame:
-    """For every letter and gap of a name, hashes of its state and the ``beginning`` before it, and of the ``end`` after.
+    """For every letter and gap of a name, hashes of the state and ``beginning`` before it and of the ``end`` after.
 
     A letter is hashed with its distance from that side of the name. A key has no tab, so that marks the last gap.
     """
     sized = cities.selectExpr("*", "length(city_key) AS size", "xxhash64(customer_state) AS state")
-    letters = sized.selectExpr("rank", "n_rows", "size", "state", "posexplode(split(city_key || '\\t', '')) AS (place, letter)")
+    spelled = "posexplode(split(city_key || '\\t', '')) AS (place, letter)"
+    letters = sized.selectExpr("rank", "n_rows", "size", "state", spelled)
     hashed = letters.selectExpr("*", "xxhash64(place, letter) AS forward", "xxhash64(size - place, letter) AS backward")
     name = Window.partitionBy("rank").orderBy("place")
     summed = hashed.withColumns(

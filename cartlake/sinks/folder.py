@@ -21,6 +21,9 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._files.getFileStatus(self._path).isFile()
+
     def names(self) -> list[str]:
         """The names directly in the folder; none if it does not exist."""
         if not self.exists():

@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from cartlake.session import is_local, with_defaults
 from cartlake.sinks.folder import Folder
 
+# Writes rows and continues from the written table.
+type Store = Callable[[DataFrame], DataFrame]
+
 # For each shared folder in use, the subfolder that this application made there.
 _own_folders: dict[str, str] = {}
 
@@ -60,9 +63,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def bucketed(rows: DataFrame, key: str) -> DataFrame:
-    """Like ``materialize``, in sorted buckets of the key: joins on it need no shuffle of this side, and filters skip."""
+    """Like ``materialize``, in sorted buckets of the key, so that joins on it do not shuffle this side."""
     spark, name = rows.sparkSession, f"cartlake_{uuid4().hex}"
-    n_buckets = min(int(spark.conf.get("spark.sql.shuffle.partitions")), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
+    n_buckets = min(int(spark.conf.get(limit)) for limit in limits)
     writer = rows.repartition(n_buckets, key).write.bucketBy(n_buckets, key).sortBy(key)
     writer.saveAsTable(name, "parquet", path=scratch_path(spark, "buckets"))
     stored = spark.table(name)
@@ -72,7 +76,7 @@ def bucketed(rows: DataFrame, key: str) -> DataFrame:
 
 
 @contextmanager
-def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def workspace(spark: SparkSession) -> Iterator[Store]:
     """Yield a function like ``materialize`` whose tables are removed when the block ends.
 
     A job keeps its steps here and passes only its result through ``materialize``.

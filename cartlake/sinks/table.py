@@ -59,7 +59,7 @@ class Table:
     def read(self, schema: str | None = None, keys: Column | None = None) -> DataFrame:
         """The rows as of now, under the stored schema or the given one. Later writes don't affect the frame.
 
-        ``keys``, a condition on the columns that the table is updated by, narrows all scans before updates are resolved.
+        ``keys``, a condition on the columns that the table is updated by, narrows the scans before updates are applied.
         """
         commit = self._current()
         fields = StructType.fromDDL(schema) if schema else StructType.fromJson(commit["schema"])

@@ -37,7 +37,8 @@ def as_parts(lines: DataFrame) -> DataFrame:
         "value || '\\n' AS content",
     )
     # The key keeps each task's lines apart, so it does not matter how a repeated task numbers them.
-    bundles = numbered.groupBy("file_path", "modified", F.expr(f"file_block_start + place DIV {LINES_PER_PART} AS part"))
+    part = F.expr(f"file_block_start + place DIV {LINES_PER_PART} AS part")
+    bundles = numbered.groupBy("file_path", "modified", part)
     return bundles.agg(_joined_by("place")).selectExpr(
         "url_decode(replace(file_path, '+', '%2B')) AS path", "modified", "part", "content"
     )
@@ -62,11 +63,13 @@ def whole_records(parts: DataFrame) -> DataFrame:
 
     own = "struct(n_before, substr(content, n_lead + 1) AS content, n_started > 0 AS wanted)"
     handed = "struct(owner AS n_before, left(content, n_lead) AS content, inside AS wanted)"
-    stretches = parts.join(plan.where("inside OR open"), same).selectExpr(*others, "part", f"inline(array({own}, {handed}))")
+    straddling = parts.join(plan.where("inside OR open"), same)
+    stretches = straddling.selectExpr(*others, "part", f"inline(array({own}, {handed}))")
     mended = stretches.where("wanted").groupBy(*others, "n_before").agg(_joined_by("part"))
 
     pieces = aligned.select(*mended.columns).union(mended)
-    headers = materialize(pieces.where("n_before = 0").select("file_name", csv_text.first_record("content").alias("header")))
+    header = csv_text.first_record("content").alias("header")
+    headers = materialize(pieces.where("n_before = 0").select("file_name", header))
     headed = F.expr("IF(n_before = 0, content, header || '\\r\\n' || content)")
     return lookup(pieces, headers, "file_name", "inner").withColumn("content", headed).drop("header")
 

@@ -135,14 +135,15 @@ class CustomerSessions(StreamJob):
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         with workspace(self._spark) as store:
-            spans = store(rows.selectExpr("customer_id", "order_date AS session_start", "order_date AS session_end", "1L AS n_orders"))
+            times = ("order_date AS session_start", "order_date AS session_end")
+            spans = store(rows.selectExpr("customer_id", *times, "1L AS n_orders"))
             near = spans.limit(0)
             if self.sessions.exists():
                 cells = store(_by_day(spans, SESSION_GAP_SECONDS).select("customer_id", "slot").distinct())
                 stored = self.sessions.read(keys=in_cells(cells, "customer_id"))
                 near = store(lookup(stored, cells, ["customer_id", "slot"], "left_semi").drop("slot").distinct())
             merged = _by_day(merge_sessions(union_all([spans, near])))
-            self.sessions.replace_keys(merged, ["customer_id", "slot", "session_start"], clear=_by_day(near), batch=batch)
+            self.sessions.replace_keys(merged, ["customer_id", "slot", "session_start"], _by_day(near), batch)
 
     def result(self) -> DataFrame:
         return self.sessions.read(keys=F.col("slot") == slot_of("session_start", SECONDS_PER_DAY)).drop("slot")

@@ -17,7 +17,7 @@ MAX_VALUES = 4096
 
 
 def in_cells(cells: DataFrame, key: str) -> Column:
-    """A condition that holds for all the different pairs of ``slot`` and ``key`` in a stored frame, and for little else.
+    """A condition that holds for the distinct pairs of ``slot`` and ``key`` in a stored frame, and for little else.
 
     The slots that the batch is busy in are read whole. In the others, which a few late rows reach, only their keys are.
     """

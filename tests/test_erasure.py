@@ -12,8 +12,8 @@ from tests.tables import frame
 
 
 def stored_layers(spark, root: str) -> ErasableLayers:
-    placed = [("expired order", "expired", "2023"), ("shared", "expired", "2023-12-31 23:59:59"), ("shared", "active", "2024")]
-    placed += [("undated", "silent", "soon"), (None, "expired", None)]
+    placed = [("expired order", "expired", "2023"), ("undated", "silent", "soon"), (None, "expired", None)]
+    placed += [("shared", "expired", "2023-12-31 23:59:59"), ("shared", "active", "2024")]
     order_ids = ["expired order", "shared", "orphan", None]
     rows = {
         "shop_orders": [dict(zip(("order_id", "customer_id", "order_purchase_timestamp"), row)) for row in placed],
@@ -44,7 +44,8 @@ def test_interrupted_erasure_is_finished_by_the_next(spark, monkeypatch):
         erase_inactive(layers)
     assert erase_inactive(layers) == [] and files_with_erased_rows(root) == []
     expected = [("shop_orders", 2, None), ("customers", 3, None), ("products", 1, None), ("order_reviews", 3, None)]
-    expected += [("order_items", 3, 3.0), ("order_payments", 3, 15.0), ("fact_orders", 1, 5.0), ("revenue_by_state", 1, 5.0)]
+    expected += [("order_items", 3, 3.0), ("order_payments", 3, 15.0)]
+    expected += [("fact_orders", 1, 5.0), ("revenue_by_state", 1, 5.0)]
     assert_same_rows(layers.inventory(), expected)
 
 

@@ -88,7 +88,8 @@ def test_null_keys_match_in_the_trial_join_but_not_in_silver():
 
 
 def test_one_order_without_an_id_is_joined_by_all_tasks():
-    nameless = source_tables([(None, "c", None)], [(None, "p", 1.0)] * 400, [("p", None)], [("c", None, None)], [(None, 1.0)] * 200)
+    items, payments = [(None, "p", 1.0)] * 400, [(None, 1.0)] * 200
+    nameless = source_tables([(None, "c", None)], items, [("p", None)], [("c", None, None)], payments)
     per_task = raw_merge(nameless).groupBy(F.spark_partition_id()).count()
     assert [row["count"] for row in per_task.collect()] == [10_000] * 8
 
@@ -190,7 +191,8 @@ def test_command_line_loads_bronze_from_files_read_in_place(spark, tmp_path, csv
     main(["load", "--root", root, *(f"--{name.replace('_', '-')}={csv_folder / name}.csv" for name in CSV_FILES)])
     main(["refresh", "--root", root, "--step", "transform_silver", "--step", "aggregate_gold"])
     lake = Lake(spark, root)
-    assert lake.bronze.table(PRODUCTS).collect() == [("p1", None, {"size.`cm`": "7"}, f"file:{csv_folder}/products.csv", 1)]
+    origin = f"file:{csv_folder}/products.csv"
+    assert lake.bronze.table(PRODUCTS).collect() == [("p1", None, {"size.`cm`": "7"}, origin, 1)]
     assert rows_of(lake.gold.read()) == [("AA", 60.0)] and lake.bronze.rejected().isEmpty()
 
 

@@ -76,7 +76,9 @@ def test_streamed_uploads_end_like_a_full_load(result, files):
 def kind_of(cell: str) -> str:
     if re.fullmatch(r" *[+-]?[0-9]+ *", cell) and -(2**63) <= int(cell) < 2**63:
         return "integer"
-    return "decimal" if NUMBER.fullmatch(cell) else "boolean" if cell.strip(" ").lower() in ("true", "false") else "text"
+    if NUMBER.fullmatch(cell):
+        return "decimal"
+    return "boolean" if cell.strip(" ").lower() in ("true", "false") else "text"
 
 
 @pytest.mark.parametrize("job", ["csv_type_inference"])
@@ -84,7 +86,10 @@ def test_every_value_is_counted_under_its_kind(result, files):
     records = [(file.source.name, cells) for file in files for cells in file.fitting]
     sizes = Counter(table for table, _ in records)
     kinds = Counter(
-        (table, name, kind_of(cell)) for table, cells in records for name, cell in cells.items() if cell not in MISSING_WORDS
+        (table, name, kind_of(cell))
+        for table, cells in records
+        for name, cell in cells.items()
+        if cell not in MISSING_WORDS
     )
     columns = {(file.source.name, name) for file in files for name in file.header}
     counts = {column: [kinds[*column, kind] for kind in KINDS] for column in columns}
@@ -146,12 +151,14 @@ def loaded_in_place(spark, folder, source) -> Bronze:
 
 def test_folder_files_are_named_relative_to_it(spark, tmp_path):
     folder = write_folder(tmp_path, {"store 1/orders.csv": "\ufeffé\r\n", "notes.csv": "not a table"})
-    assert rows_of(read_export_folder(spark, folder).select("file_name", "content")) == [("store 1/orders.csv", "\ufeffé\r\n")]
+    found = read_export_folder(spark, folder).select("file_name", "content")
+    assert rows_of(found) == [("store 1/orders.csv", "\ufeffé\r\n")]
 
 
 def test_files_in_parts_follow_the_rules_of_whole_ones(spark, tmp_path, monkeypatch):
     chance = random.Random(0)
-    cells = ["7", "12.5", "free", "NA", "", "é", '5" nail', '"a,b"', '"x\ny"', '"\n\n""\r\n,\n\n\n\n\n\n"', '"q"r', '"\n"']
+    cells = ["7", "12.5", "free", "NA", "", "é", '5" nail', '"q"r']
+    cells += ['"a,b"', '"x\ny"', '"\n\n""\r\n,\n\n\n\n\n\n"', '"\n"']
     headers = ["order_id,product_id,price", '\ufeff\n"two\nlines",price,order_id', "price"]
     files = {}
     for number, end in enumerate(["\n", "\r\n"] * 3):

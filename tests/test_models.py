@@ -136,7 +136,8 @@ def test_rare_words_count_among_very_many_commoner_ones():
 def test_small_subject_of_rare_words_gets_its_own_topic():
     # The review texts are made up for this test. Every word of the third subject is rarer than 1,200 others.
     rng = random.Random(2)
-    subjects = [(made_up_words("late", 600), 6000), (made_up_words("broken", 600), 6000), (made_up_words("cheap", 300), 600)]
+    sizes = {"late": (600, 6000), "broken": (600, 6000), "cheap": (300, 600)}
+    subjects = [(made_up_words(stem, n_words), n_texts) for stem, (n_words, n_texts) in sizes.items()]
     texts = [(n, " ".join(rng.sample(words, 6))) for n, (words, n_texts) in enumerate(subjects) for _ in range(n_texts)]
     reviews = frame("order_reviews", [(None, None, planted, text, None) for planted, text in texts])
     found = dict(rows_of(pairs := topics(reviews, n_topics=3).select("topic", "review_score").distinct().toArrow()))
@@ -247,9 +248,13 @@ def test_recommendations_are_new_personal_and_as_good_as_bestsellers(spark, samp
 def test_lists_are_the_exact_best_over_whole_histories():
     rng = random.Random(3)
     catalog = [f"p{number:02}" for number in range(60)]
-    histories = {f"c{n}": list(dict.fromkeys(rng.choices(catalog, range(1, 61), k=rng.choice([2, 8, 150])))) for n in range(80)}
+    draws = (rng.choices(catalog, range(1, 61), k=rng.choice([2, 8, 150])) for _ in range(80))
+    histories = {f"c{number}": list(dict.fromkeys(drawn)) for number, drawn in enumerate(draws)}
     bought = [(customer, place, item) for customer, own in histories.items() for place, item in enumerate(own)]
-    orders = [{"order_id": c + item, "customer_id": c, "order_purchase_timestamp": str(1900 + n)} for c, n, item in bought]
+    orders = [
+        {"order_id": customer + item, "customer_id": customer, "order_purchase_timestamp": str(1900 + place)}
+        for customer, place, item in bought
+    ]
     items = [{"order_id": customer + item, "product_id": item} for customer, _, item in bought]
 
     buyers = Counter(item for _, _, item in bought)

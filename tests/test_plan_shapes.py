@@ -84,7 +84,7 @@ def test_batch_with_a_very_late_row_reads_a_sliver_of_the_history(spark, tmp_pat
     rows = spark.range(0, 2_000_000, 1, 2).selectExpr("id DIV 100000 AS slot", "'o' || id AS order_id")
     history = Table(spark, str(tmp_path), sort_by=["slot", "order_id"])
     history.overwrite(rows)
-    cells = spark.range(1_990_000, 2_000_000).union(spark.range(7, 8)).selectExpr("id DIV 100000 AS slot", "'o' || id AS order_id")
+    cells = rows.where("order_id = 'o7' OR (slot = 19 AND order_id >= 'o199')")
     touched = history.read(keys=in_cells(cells, "order_id"))
     assert touched.count() == 100_001 and n_rows_scanned(touched) <= 140_000
 

@@ -22,9 +22,10 @@ def test_cohort_value_counts_each_order_once_and_divides_by_the_whole_cohort():
 
 
 def test_concentration_of_unequal_and_of_equal_sellers():
-    sales = [("p1", "s1", 1.0), ("p1", "s2", 2.0), ("p1", "s2", 1.0), ("p1", None, 9.0), ("p2", "s4", 5.0), ("p2", "s3", 5.0)]
+    sales = [("p1", "s1", 1.0), ("p1", "s2", 2.0), ("p1", "s2", 1.0), ("p1", None, 9.0)]
+    sales += [("p2", "s4", 5.0), ("p2", "s3", 5.0)]
     items = frame("product_id string, seller_id string, price double", sales)
-    products = frame("product_id string, product_category_name string", [("p1", "toys"), ("p1", "toys"), ("p2", "tools")])
+    products = frame("product_id string, product_category_name string", [("p1", "toys")] * 2 + [("p2", "tools")])
     expected = [("toys", 2, 400, "s2", 0.75, 0.625), ("tools", 2, 1000, "s3", 0.5, 0.5)]
     assert_same_rows(seller_concentration(items, products), expected)
 
@@ -48,4 +49,5 @@ def test_funnel_loses_one_item_at_each_join_and_doubles_a_repeated_product():
         [("c", None, None)],
         [("paid", 1.0), ("paid", 2.0)],
     )
-    assert_same_rows(join_funnel(tables).drop("table_name"), [(0, 5, 0, 0), (1, 4, 1, 0), (2, 4, 2, 1), (3, 3, 3, 1), (4, 2, 4, 1)])
+    expected = [(0, 5, 0, 0), (1, 4, 1, 0), (2, 4, 2, 1), (3, 3, 3, 1), (4, 2, 4, 1)]
+    assert_same_rows(join_funnel(tables).drop("table_name"), expected)

@@ -26,4 +26,5 @@ def test_session_with_fewer_partitions_keeps_the_other_settings(spark):
 def test_stream_settings_stay_out_of_the_callers_session(spark):
     session = spark.newSession()
     copy = tuned(stream_session)(session)
-    assert all((session.conf.get(name, None), copy.conf.get(name)) == (None, value) for name, value in STREAM_TUNING.items())
+    for name, value in STREAM_TUNING.items():
+        assert (session.conf.get(name, None), copy.conf.get(name)) == (None, value)
