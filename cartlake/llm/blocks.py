@@ -31,7 +31,8 @@ def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def as_binaries(data: np.ndarray | bytes, offsets: np.ndarray, kind: pa.DataType = pa.binary()) -> pa.Array:
     """The inverse of ``bytes_of``."""
-    return pa.Array.from_buffers(kind, len(offsets) - 1, [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)])
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(kind, len(offsets) - 1, buffers)
 
 
 def as_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:

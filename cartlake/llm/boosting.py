@@ -88,7 +88,8 @@ def fit_trees(
             node = 2 * node + (features[np.arange(len(labels)), best[node]] > cut[node])
             chosen += best.tolist()
             thresholds += cut.tolist()
-        leaves = learning_rate * np.bincount(node, slopes, 2**depth) / (np.bincount(node, curvatures, 2**depth) + _RIDGE)
+        slope, curvature = (np.bincount(node, weights, 2**depth) for weights in (slopes, curvatures))
+        leaves = learning_rate * slope / (curvature + _RIDGE)
         margins += leaves[node]
         trees.append(Tree(chosen, thresholds, leaves.tolist()))
     return BoostedTrees(trees, depth)

@@ -14,9 +14,9 @@ _ROW_GROUP_BYTES = 128 << 20
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
     """One table of a corpus. A single small file is dealt out, because text costs far more to process than to move."""
-    rows = spark.read.parquet(export_path(data_dir, table))
-    files = rows.inputFiles()
-    if len(files) == 1 and Folder(spark, export_path(data_dir, table)).n_bytes() <= _ROW_GROUP_BYTES:
+    path = export_path(data_dir, table)
+    rows, stored = spark.read.parquet(path), Folder(spark, path)
+    if stored.is_file() and stored.n_bytes() <= _ROW_GROUP_BYTES:
         return rows.repartition(spark.sparkContext.defaultParallelism)
     return rows
 

@@ -66,7 +66,9 @@ def scan_secrets(
         .otherwise("live")
     )
     judged = lookup(found, ownership(found), "secret_sha256", "inner").withColumn("verdict", verdict)
-    span = F.struct("start", "finder", "end", "kind", "certain", "secret_sha256", "n_repositories", "n_owners", "verdict")
+    span = F.struct(
+        "start", "finder", "end", "kind", "certain", "secret_sha256", "n_repositories", "n_owners", "verdict"
+    )
     listed = judged.where("certain OR verdict = 'live'").groupBy("doc_id").agg(F.collect_list(span).alias("spans"))
     ordered = F.transform(F.sort_array("spans"), lambda one: one.dropFields("finder"))
     return scanned.select("doc_id").join(listed, "doc_id", "left").withColumn("spans", F.coalesce(ordered, F.array()))

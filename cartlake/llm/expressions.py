@@ -35,7 +35,10 @@ def running(values: Column, combine: Callable[[Column, Column], Column] = operat
         stride = F.pow(F.lit(2), power).cast("int")
         return F.transform(totals, lambda own, i: F.when(i < stride, own).otherwise(combine(totals[i - stride], own)))
 
-    return let(values, lambda bound: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(bound) + 1))), bound, widen))
+    def scan(bound: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(bound) + 1))), bound, widen)
+
+    return let(values, scan)
 
 
 def find_spans(text: Column, finders: Sequence[Finder]) -> Column:
@@ -98,7 +101,8 @@ def mask_spans(text: Column, spans: Column) -> Column:
 
 def span_list(spans: Column) -> Column:
     """Spans as one string: ``kind:start:end``, joined by commas."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(written, ",")
 
 
 def count_where(values: Column, test: Callable[[Column], Column]) -> Column:

@@ -27,7 +27,7 @@ from cartlake.llm.prefix_tree import OrderedSet, PrefixTree
 from cartlake.llm.shared_keys import shared_counts
 from cartlake.operators.graphs import connected_components
 from cartlake.operators.joins import lookup, shuffle_partitions
-from cartlake.sinks.scratch import materialize, workspace
+from cartlake.sinks.scratch import Store, materialize, workspace
 
 BLOCK_TOKENS = 200_000
 
@@ -36,12 +36,15 @@ _HASH_BITS = 58
 _LEAST_TOKENS = 200
 
 
-def similar_documents(docs: DataFrame, n_words: int = 5, percent: int = 80, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
-    """For every document its ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
+def similar_documents(
+    docs: DataFrame, n_words: int = 5, percent: int = 80, count_links: bool = True, block_tokens: int = BLOCK_TOKENS
+) -> DataFrame:
+    """For every document its ``doc_id``, ``n_shingles``, ``component_id`` and, with ``count_links``, ``n_links``.
 
     Words end at ASCII white space, and A to Z count as lower case. A document's set is its distinct runs of
     ``n_words`` words, or all its words as one run if it has fewer. Two documents are linked when their sets share at
     least ``percent`` of their union. ``component_id`` is the least id that links lead to, the own one included.
+    Counting links takes all tiles of a large group of near copies, while its components take about one per block.
 
     A text that is null or has no words has no shingles and no links. Texts of any length count whole. Null and
     repeated ids follow ``one_per_id``. Other columns are ignored, and an empty table gives no rows.
@@ -57,26 +60,21 @@ def similar_documents(docs: DataFrame, n_words: int = 5, percent: int = 80, bloc
         hopeful = store(_with_enough_shared(texts, sets, n_words, percent))
         chosen = texts.join(hopeful.selectExpr("set_id AS doc_id"), "doc_id", "left_semi")
         shingled = store(chosen.mapInArrow(partial(_listed, n_words=n_words), "set_id long, shingles array<long>"))
-        ordered = store(_rarest_first(shingled).join(hopeful, "set_id"))
-        memberships = store(_memberships(ordered, percent))
-        met = store(_join_tiles(_tiled(ordered, memberships, block_tokens), percent))
-
-        components = connected_components(met.selectExpr("set_id AS a", "root AS b")).toDF("set_id", "component")
-        least = components.groupBy("component").agg(F.min("set_id").alias("least"))
-        linked = lookup(components, least, "component").join(met.groupBy("set_id").agg(F.sum("n_links").alias("n")), "set_id")
-        labeled = lookup(digests, sets.drop("size").join(linked, "set_id", "left"), "digest").selectExpr(
-            "doc_id",
-            "size AS n_shingles",
-            "coalesce(least, set_id, doc_id) AS component_id",
-            "nvl(copies - 1, 0) + nvl(n, 0) AS n_links",
-        )
-        return materialize(labeled)
+        join = _TiledJoin(store(_rarest_first(shingled).join(hopeful, "set_id")), percent, block_tokens, store)
+        linked = join.with_link_counts() if count_links else join.components_only()
+
+        labeled = lookup(digests, sets.drop("size").join(linked, "set_id", "left"), "digest")
+        columns = ["doc_id", "size AS n_shingles", "coalesce(component, set_id, doc_id) AS component_id"]
+        if count_links:
+            columns.append("nvl(copies - 1, 0) + nvl(n_links, 0) AS n_links")
+        return materialize(labeled.selectExpr(*columns))
 
 
 def drop_near_copies(docs: DataFrame, n_words: int = 5, percent: int = 80) -> DataFrame:
     """The document with the least id of every component of ``similar_documents``, with all its columns."""
     docs = one_per_id(docs)
-    firsts = similar_documents(docs, n_words, percent).where("doc_id = component_id").select("doc_id")
+    groups = similar_documents(docs, n_words, percent, count_links=False)
+    firsts = groups.where("doc_id = component_id").select("doc_id")
     return docs.join(firsts, docs["doc_id"] == firsts["doc_id"], "left_semi")
 
 
@@ -134,42 +132,80 @@ def _rarest_first(shingled: DataFrame) -> DataFrame:
     held = shingled.selectExpr("set_id", "explode(shingles) AS shingle")
     frequencies = held.groupBy("shingle").count().where("count > 1")
     levels = frequencies.selectExpr("shingle", "least(floor(log2(count - 1)), 31) AS level")
-    tokens = lookup(held, levels, "shingle", "inner").selectExpr("set_id", f"shiftleft(level, {_HASH_BITS}) + shingle AS token")
-    return tokens.groupBy("set_id").agg(F.sort_array(F.collect_list("token")).alias("tokens"))
+    token = F.shiftleft("level", _HASH_BITS) + F.col("shingle")
+    ranked = lookup(held, levels, "shingle", "inner").groupBy("set_id")
+    return ranked.agg(F.sort_array(F.collect_list(token)).alias("tokens"))
 
 
-def _memberships(ordered: DataFrame, percent: int) -> DataFrame:
-    """Each set with the ``room`` that it takes and every ``leader`` of a prefix token that it shares."""
-    prefix = f"slice(tokens, 1, int(greatest(size(tokens) - ({percent} * size + 99) DIV 100 + 1, 0)))"
-    prefixes = ordered.selectExpr("set_id", f"greatest(size(tokens), {_LEAST_TOKENS}) AS room", f"explode({prefix}) AS token")
-    led = prefixes.groupBy("token").agg(F.min("set_id").alias("leader"), F.count("*").alias("n")).where("n > 1")
-    return lookup(prefixes, led, "token", "inner").select("set_id", "room", "leader").distinct()
+class _TiledJoin:
+    """Joins stored, ordered sets within the groups of their leaders.
 
+    A *placement* puts a set into one ``block`` of the ``n_blocks`` of a ``leader``. The first ``n_open`` of these are
+    joined with all blocks, and the others not with each other.
+    """
 
-def _tiled(ordered: DataFrame, memberships: DataFrame, block_tokens: int) -> DataFrame:
-    """Each set once for every tile that it lies in. A tile is a ``leader`` with a ``low`` and a ``high`` block."""
-    groups = memberships.groupBy("leader").agg(F.least(F.ceil(F.sum("room") / block_tokens), F.count("*")).alias("n_blocks"))
-    visits = lookup(memberships, groups, "leader", "inner").groupBy("set_id")
-    visits = visits.agg(F.collect_list(F.struct("leader", "n_blocks")).alias("groups"))
-    members = ordered.join(visits, "set_id").selectExpr("*", "inline(groups)")
-    members = members.selectExpr("*", "pmod(xxhash64(set_id), n_blocks) AS block", "explode(sequence(0L, n_blocks - 1)) AS other")
-    return members.selectExpr(
-        *ordered.columns,
-        "leader",
-        "filter(groups.leader, one -> one < leader) AS earlier_leaders",
-        "block",
-        "least(block, other) AS low",
-        "greatest(block, other) AS high",
-    )
+    def __init__(self, ordered: DataFrame, percent: int, block_tokens: int, store: Store):
+        self._ordered, self._percent, self._block_tokens, self._store = ordered, percent, block_tokens, store
+        # The tokens that no other set has are the rarest, so leaving them out shortens the prefix by their number.
+        length = f"int(greatest(size(tokens) - ({percent} * size + 99) DIV 100 + 1, 0))"
+        room = f"least(greatest(size(tokens), {_LEAST_TOKENS}), {block_tokens}) AS room"
+        prefixes = ordered.selectExpr("set_id", room, f"explode(slice(tokens, 1, {length})) AS token")
+        led = prefixes.groupBy("token").agg(F.min("set_id").alias("leader"), F.count("*").alias("n")).where("n > 1")
+        self._members = store(lookup(prefixes, led, "token", "inner").drop("token", "n").distinct())
+
+    def with_link_counts(self) -> DataFrame:
+        met = self._join(self._place(self._members.withColumn("is_open", F.lit(True))))
+        return self._components(met).join(met.groupBy("set_id").agg(F.sum("n_links").alias("n_links")), "set_id")
+
+    def components_only(self) -> DataFrame:
+        """First one block of each group meets all. Sets that this puts in the group's largest component are done."""
+        placements = self._store(self._place(self._members.withColumn("is_open", F.lit(True))))
+        met = self._join(placements.withColumn("n_open", F.lit(1)))
+        components, crowded = self._components(met), placements.where("n_blocks > 1").select(*self._members.columns)
+        if crowded.isEmpty():
+            return components
+        labeled = self._store(crowded.join(components, "set_id", "left"))
+        sizes = labeled.where("component IS NOT NULL").groupBy("leader", "component").count()
+        largest = sizes.groupBy("leader").agg(F.expr("max(struct(count, component)).component AS largest"))
+        judged = lookup(labeled, largest, "leader").withColumn("is_open", F.expr("(component = largest) IS NOT TRUE"))
+        return self._components(met.union(self._join(self._place(judged))))
+
+    def _place(self, members: DataFrame) -> DataFrame:
+        """Hash the open members of each group into its first blocks, and the others into further ones."""
+        groups = members.groupBy("leader").agg(
+            F.expr(f"ceil(sum(IF(is_open, room, 0)) / {self._block_tokens}) AS n_open"),
+            F.expr(f"ceil(sum(IF(is_open, 0, room)) / {self._block_tokens}) AS n_closed"),
+        )
+        block = "IF(is_open, pmod(xxhash64(set_id), n_open), n_open + pmod(xxhash64(set_id), n_closed)) AS block"
+        placed = lookup(members, groups.where("n_open > 0"), "leader", "inner")
+        return placed.selectExpr("*", block, "n_open + n_closed AS n_blocks")
+
+    def _join(self, placements: DataFrame) -> DataFrame:
+        """Send each set to all of its tiles, a ``leader`` with a ``low`` and a ``high`` block, and join those."""
+        reach = F.expr("IF(block < n_open, n_blocks, n_open) AS n_others")
+        visits = placements.groupBy("set_id").agg(F.collect_list(F.struct("leader", "block", reach)).alias("groups"))
+        members = self._ordered.join(visits, "set_id").selectExpr("*", "inline(groups)")
+        tiled = members.selectExpr("*", "explode(sequence(0L, n_others - 1)) AS other").selectExpr(
+            *self._ordered.columns,
+            "leader",
+            "filter(groups.leader, one -> one < leader) AS earlier_leaders",
+            "block",
+            "least(block, other) AS low",
+            "greatest(block, other) AS high",
+        )
+        percent = self._percent
 
+        def join(tile: pa.Table) -> pa.Table:
+            return _join_tile(tile, percent)
 
-def _join_tiles(tiled: DataFrame, percent: int) -> DataFrame:
-    def join(tile: pa.Table) -> pa.Table:
-        return _join_tile(tile, percent)
+        # A fixed number of partitions: tiles take far more time than their bytes would make Spark expect.
+        tiles = tiled.repartition(shuffle_partitions(tiled), "leader", "low", "high").groupBy("leader", "low", "high")
+        return self._store(tiles.applyInArrow(join, "set_id long, root long, n_links long"))
 
-    # A fixed number of partitions: tiles take far more time than their bytes would make Spark expect.
-    tiles = tiled.repartition(shuffle_partitions(tiled), "leader", "low", "high").groupBy("leader", "low", "high")
-    return tiles.applyInArrow(join, "set_id long, root long, n_links long")
+    def _components(self, met: DataFrame) -> DataFrame:
+        """Each linked ``set_id`` with the least one of its ``component``."""
+        found = self._store(connected_components(met.selectExpr("set_id AS a", "root AS b")).toDF("set_id", "label"))
+        return lookup(found, found.groupBy("label").agg(F.min("set_id").alias("component")), "label").drop("label")
 
 
 def _join_tile(tile: pa.Table, percent: int) -> pa.Table:
@@ -189,7 +225,8 @@ def _join_tile(tile: pa.Table, percent: int) -> pa.Table:
 
     n_links, roots = np.zeros(len(ids), np.int64), ids.copy()
     if len(stored):
-        for member, probes in PrefixTree([sets[row] for row in stored]).similar([sets[row] for row in probing], percent):
+        tree = PrefixTree([sets[row] for row in stored])
+        for member, probes in tree.similar([sets[row] for row in probing], percent):
             row = stored[member]
             counts_here = (ids > ids[row]) | (low != high)
             for leader in earlier[row]:

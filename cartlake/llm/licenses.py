@@ -25,7 +25,9 @@ from cartlake.llm.suffix_automaton import SuffixAutomaton
 SHORT_TEMPLATE = 20
 
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
-_SPAN = pa.struct({"start": pa.int64(), "end": pa.int64(), "label": pa.string(), "coverage": pa.float64(), "phrase": pa.bool_()})
+_SPAN = pa.struct(
+    {"start": pa.int64(), "end": pa.int64(), "label": pa.string(), "coverage": pa.float64(), "phrase": pa.bool_()}
+)
 _RESULT = pa.schema({"doc_id": pa.int64(), "n_words": pa.int64(), "spans": pa.list_(_SPAN), "score": pa.float64()})
 
 
@@ -68,6 +70,12 @@ class _Scanner:
     def _coverage(self, chain: _Chain) -> float:
         return chain.n_covered / self._sizes[chain.template]
 
+    def _covers_enough(self, chain: _Chain) -> bool:
+        size = self._sizes[chain.template]
+        if self._templates[chain.template].phrase or size < SHORT_TEMPLATE:
+            return chain.n_covered == chain.end - chain.start == size
+        return self._coverage(chain) >= self._min_coverage
+
     def _chains(self, matches: Iterable[Sequence[int]]) -> list[_Chain]:
         """For each match, the chain ending with it that covers the most of its template; of equal ones the shortest."""
         chains = defaultdict(list)
@@ -87,10 +95,8 @@ class _Scanner:
         spans, taken = [], set()
         for chain in sorted(chains, key=lambda one: (-one.n_covered * self._coverage(one), one.template, one.start)):
             template, coverage = self._templates[chain.template], self._coverage(chain)
-            is_exact = template.phrase or self._sizes[chain.template] < SHORT_TEMPLATE
             words = range(0) if template.phrase else range(chain.start, chain.end)
-            is_enough = coverage == 1 and chain.end - chain.start == chain.n_covered if is_exact else coverage >= self._min_coverage
-            if is_enough and taken.isdisjoint(words):
+            if self._covers_enough(chain) and taken.isdisjoint(words):
                 taken.update(words)
                 spans.append((chain.start, chain.end, template.label, coverage, template.phrase))
         return sorted(spans)

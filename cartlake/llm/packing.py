@@ -91,7 +91,8 @@ def pack_documents(
     unique but not consecutive. A sequence lies within one task, so a repeated task replaces its sequences whole.
 
     A null or empty text is the ``end_id`` alone, and texts of any length are packed whole. Pieces of equal length keep
-    their order. Null and repeated ids follow ``one_per_id``. Other columns are ignored, and an empty table gives no rows.
+    their order. Null and repeated ids follow ``one_per_id``. Other columns are ignored, and an empty table gives
+    no rows.
     """
     if capacity < 1 or not 0 <= slack <= 1:
         raise ValueError("capacity must be positive, and slack must lie between 0 and 1")

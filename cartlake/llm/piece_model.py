@@ -29,8 +29,11 @@ class PieceModel:
     """The pieces, scores and settings of a unigram or BPE model without user-defined or unused pieces."""
 
     def __init__(self, file: bytes):
+        # Field numbers of the format. Model: pieces 1, trainer 2, normalizer 3. Piece: text 1, score 2, kind 3.
+        # Trainer: algorithm 3. Normalizer: character map 2, leading space 3, removal of extra spaces 4.
         model = _fields(file)
-        entries, trainer, normalizer = [_fields(entry) for entry in model[1]], *(_fields(b"".join(model[n])) for n in (2, 3))
+        entries = [_fields(entry) for entry in model[1]]
+        trainer, normalizer = _fields(b"".join(model[2])), _fields(b"".join(model[3]))
         self.pieces = [entry[1][-1].decode() for entry in entries]
         self.kinds = np.array([entry.get(3, [NORMAL])[-1] for entry in entries])
         self.algorithm = trainer.get(3, [UNIGRAM])[-1]
@@ -86,7 +89,7 @@ class PieceModel:
         """Note, for every step by which BPE builds a piece from its characters, its score and the parts at the ends."""
         shape, scores = (len(self.pieces), self.longest), self.scores.tolist()
         self._merge_scores = np.full(shape, -np.inf)
-        self._first_part, self._last_part = np.full(shape, self.unknown, np.int32), np.full(shape, self.unknown, np.int32)
+        self._first_part, self._last_part = np.full((2, *shape), self.unknown, np.int32)
         for text, piece in ids.items():
             parts = list(text)
             for step in range(len(text)):

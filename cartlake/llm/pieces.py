@@ -13,12 +13,21 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from cartlake.llm.blocks import as_binaries, as_lists, bytes_of, in_blocks, offsets_of, opens_run
 from cartlake.llm.corpus import texts_of
-from cartlake.llm.piece_model import BPE, BYTE, CONTROL, HASH_BASE, SPACE, UNKNOWN, PieceModel, character_hashes, code_points
+from cartlake.llm.piece_model import (
+    BPE,
+    BYTE,
+    CONTROL,
+    HASH_BASE,
+    SPACE,
+    UNKNOWN,
+    PieceModel,
+    character_hashes,
+    code_points,
+)
 from cartlake.llm.word_cache import ID_TYPE, WordEncoder, once_per_worker
 
 UNKNOWN_TEXT = " ⁇ "
@@ -95,7 +104,8 @@ class PieceCodec:
         data, offsets = bytes_of(self._surfaces.take(ids))
         spelled = as_binaries(data, offsets[offsets_of(encoded.value_lengths().to_numpy())]).to_pylist()
         added = SPACE * self._model.adds_space
-        return pa.array([text.decode(errors="replace").removeprefix(added).replace(SPACE, " ") for text in spelled], pa.string())
+        texts = [text.decode(errors="replace").removeprefix(added).replace(SPACE, " ") for text in spelled]
+        return pa.array(texts, pa.string())
 
     def _normalized(self, texts: pa.Array) -> pa.Array:
         """The texts as the model sees them, but with plain spaces for its space mark."""

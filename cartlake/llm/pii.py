@@ -111,9 +111,8 @@ def fit_model(labeled: DataFrame, precision: float = 0.97, max_candidates: int =
     """
     span = F.col("span")
     proposed = labeled.select("text", "spans", F.explode(_candidates(whole_text())).alias("span"))
-    is_true = F.exists(
-        "spans", lambda true: (true["kind"] == span["kind"]) & (true["start"] == span["start"]) & (true["end"] == span["end"])
-    )
+    fields = ("kind", "start", "end")
+    is_true = F.exists("spans", lambda true: F.least(*(true[name] == span[name] for name in fields)))
     examples = proposed.where(span["finder"] >= len(CERTAIN)).select(
         F.xxhash64("text").alias("draw"), span["finder"], _features(span), F.coalesce(is_true, F.lit(False))
     )
@@ -132,7 +131,8 @@ def default_model(spark: SparkSession) -> PiiModel:
     """The model learned from the built-in labeled sentences, fitted once per session."""
     if spark not in _default_models:
         schema = "text string, spans array<struct<kind string, start int, end int>>"
-        _default_models[spark] = fit_model(as_frame(spark, constant_rows(labeled_sentences(_DEFAULT_SENTENCES), schema)))
+        sentences = constant_rows(labeled_sentences(_DEFAULT_SENTENCES), schema)
+        _default_models[spark] = fit_model(as_frame(spark, sentences))
     return _default_models[spark]
 
 
@@ -198,6 +198,7 @@ def _selected(text: Column, model: PiiModel) -> Column:
         return F.when(certain | (span["end"] > reach), F.struct(*fields, certain.alias("certain")))
 
     thresholds = F.lit(model.thresholds)
-    likely = F.filter(F.transform(_candidates(text), scored), lambda span: span["probability"] >= thresholds[span["finder"]])
+    proposed = F.transform(_candidates(text), scored)
+    likely = F.filter(proposed, lambda span: span["probability"] >= thresholds[span["finder"]])
     outermost = let(F.sort_array(likely), lambda spans: with_reach(spans, unless_contained))
     return F.transform(F.sort_array(F.array_compact(outermost)), lambda span: span.dropFields("finder"))

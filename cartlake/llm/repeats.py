@@ -23,6 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartlake.functions import quoted
 from cartlake.llm.blocks import as_binaries, bytes_of, in_blocks, mix, offsets_of, opens_run, ranges
 from cartlake.llm.corpus import one_per_id, texts_of, with_text
 from cartlake.llm.expressions import let
@@ -75,6 +76,7 @@ def cut_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     A character that loses any byte goes whole, so texts stay valid UTF-8. Untouched texts, null ones too, stay.
     """
     docs = one_per_id(docs)
+    # Longer than any of the given names, so it cannot clash with one.
     name = "_" * max(map(len, docs.columns)) + "removed"
     joined = docs.join(_repeated_ranges(texts_of(docs), min_bytes).toDF("doc_id", name), "doc_id", "left")
 
@@ -90,13 +92,14 @@ def cut_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
         return let(F.transform(name, widened), lambda removed: _without(data, removed))
 
     text = F.when(F.isnull(name), F.col("text")).otherwise(let(F.col("text").cast("binary"), cut))
-    return with_text(joined, text).select(*(f"`{column}`" for column in docs.columns))
+    return with_text(joined, text).select(*map(quoted, docs.columns))
 
 
 def _without(data: Column, removed: Column) -> Column:
     starts = F.concat(F.array(F.lit(0)), removed["end"])
     ends = F.concat(removed["start"], F.array(F.length(data)))
-    return F.array_join(F.zip_with(starts, ends, lambda start, end: data.substr(start + 1, end - start).cast("string")), "")
+    stretches = F.zip_with(starts, ends, lambda start, end: data.substr(start + 1, end - start).cast("string"))
+    return F.array_join(stretches, "")
 
 
 def _repeated_ranges(texts: DataFrame, min_bytes: int, shard_bytes: int = SHARD_BYTES) -> DataFrame:
@@ -111,8 +114,8 @@ def _repeated_ranges(texts: DataFrame, min_bytes: int, shard_bytes: int = SHARD_
         passages = store(_described(holding.mapInArrow(partial(_shared_passages, min_bytes=min_bytes), _PASSAGES)))
 
         for split in (_by_anchor, _by_window):
-            sizes = passages.select("shard", "digest", "size").distinct().groupBy("shard").agg(F.sum("size").alias("size"))
-            crowded = store(sizes.where(F.col("size") > shard_bytes).select("shard"))
+            sizes = passages.select("shard", "digest", "size").distinct().groupBy("shard")
+            crowded = store(sizes.agg(F.sum("size").alias("size")).where(F.col("size") > shard_bytes).select("shard"))
             if crowded.isEmpty():
                 break
             smaller = store(_described(split(passages.join(crowded, "shard", "left_semi"), min_bytes)))
@@ -124,7 +127,8 @@ def _repeated_ranges(texts: DataFrame, min_bytes: int, shard_bytes: int = SHARD_
         )
         later = passages.join(store(holders), ["shard", "digest"]).where("first < doc_id")
         packed = later.selectExpr("doc_id", "shiftleft(bigint(start + begin), 32) + start + end AS range")
-        return materialize(packed.groupBy("doc_id").agg(let(F.sort_array(F.collect_list("range")), _merged).alias("removed")))
+        removed = let(F.sort_array(F.collect_list("range")), _merged)
+        return materialize(packed.groupBy("doc_id").agg(removed.alias("removed")))
 
 
 def _merged(packed: Column) -> Column:
@@ -138,7 +142,7 @@ def _merged(packed: Column) -> Column:
 
     opening = F.filter(packed, lambda one, i: F.coalesce(end(F.get(packed, i - 1)) < start(one), F.lit(True)))
     closing = F.filter(packed, lambda one, i: F.coalesce(end(one) < start(F.get(packed, i + 1)), F.lit(True)))
-    return F.zip_with(opening, closing, lambda first, last: F.struct(start(first).alias("start"), end(last).alias("end")))
+    return F.arrays_zip(F.transform(opening, start).alias("start"), F.transform(closing, end).alias("end"))
 
 
 def _described(passages: DataFrame) -> DataFrame:
@@ -196,13 +200,14 @@ def _anchor_runs(texts: pa.Array, min_bytes: int) -> _Runs:
 
 
 def _shared_passages(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Cut out the runs whose anchors are among a text's shared ``keys``. A run that fits two keys goes to both shards."""
+    """Cut out the runs whose anchors are among a text's shared ``keys``. One that fits two keys goes to both shards."""
     for block in in_blocks(batches, SHARD_BYTES // 4):
         holders = np.repeat(np.arange(len(block)), block["keys"].value_lengths().to_numpy())
         shared = (holders << 32) + short_keys(block["keys"].flatten().to_numpy())
         order = np.argsort(shared)
         runs = _anchor_runs(block["text"], min_bytes)
-        low, high = (shared[order].searchsorted((runs.rows << 32) + short_keys(runs.keys), side) for side in ("left", "right"))
+        sought = (runs.rows << 32) + short_keys(runs.keys)
+        low, high = (shared[order].searchsorted(sought, side) for side in ("left", "right"))
         runs = runs.take(np.repeat(np.arange(len(low)), high - low))
         firsts = block["firsts"].flatten().take(order[ranges(low, high - low)])
         shards = pc.coalesce(firsts, runs.keys.view(np.int64)).to_numpy()

@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -18,34 +19,30 @@ class Matches(NamedTuple):
     pattern_end: np.ndarray
 
 
+class _Place(NamedTuple):
+    """A position in a pattern, the token there (-2 at its end), and how long a match must be to count."""
+
+    pattern: int
+    end: int
+    following: int
+    n_needed: int
+
+
 class SuffixAutomaton:
     """Recognizes every run of tokens of any pattern. It reports runs of ``min_match`` or more, and whole patterns."""
 
     def __init__(self, patterns: Sequence[Sequence[int]], min_match: int):
         builder = _Builder()
-        ends = defaultdict(list)
         for pattern in patterns:
             builder.add(pattern)
-        for number, pattern in enumerate(patterns):
-            state, needed = 0, min(min_match, len(pattern))
-            for end, token in enumerate(pattern, 1):
-                state = builder.moves[state][token]
-                following = pattern[end] if end < len(pattern) else -2
-                for suffix in builder.suffixes(state):
-                    if builder.lengths[suffix] >= needed:
-                        ends[suffix].append((number, end, following, needed))
-
-        moves = sorted(((state << 32) + token, to) for state, own in enumerate(builder.moves) for token, to in own.items())
-        self._move_keys, self._move_targets = np.array(moves).T.copy()
+        moves = [((state << 32) + token, to) for state, own in enumerate(builder.moves) for token, to in own.items()]
+        self._move_keys, self._move_targets = np.array(sorted(moves)).T.copy()
         self._links, self._lengths = np.array(builder.links), np.array(builder.lengths)
-        # For each state, every place in a pattern that ends like it, and in how many tokens.
-        places = [
-            {place: builder.lengths[suffix] for suffix in reversed(list(builder.suffixes(state))) for place in ends[suffix]}
-            for state in range(len(builder.moves))
-        ]
+
+        places = builder.places(patterns, min_match)
         self._place_offsets = offsets_of([len(own) for own in places])
-        self._places = np.array([(*place, shared) for own in places for place, shared in own.items()])
-        self._least_needed = np.array([min((place[3] for place in own), default=np.inf) for own in places])
+        self._places = np.array([(*place, n_shared) for own in places for place, n_shared in own.items()])
+        self._least_needed = np.array([min((place.n_needed for place in own), default=np.inf) for own in places])
 
     def matching_statistics(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each position, the state and length of the longest run of any pattern that ends there.
@@ -77,7 +74,8 @@ class SuffixAutomaton:
         states, lengths = self.matching_statistics(tokens)
         ends = np.flatnonzero(lengths >= self._least_needed[states])
         n_places = np.diff(self._place_offsets)[states[ends]]
-        pattern, pattern_end, following, needed, shared = self._places[ranges(self._place_offsets[states[ends]], n_places)].T
+        places = self._places[ranges(self._place_offsets[states[ends]], n_places)]
+        pattern, pattern_end, following, needed, shared = places.T
         ends = np.repeat(ends, n_places)
         length = np.minimum(lengths[ends], shared)
         maximal = (length >= needed) & (np.append(tokens, -1)[ends + 1] != following)
@@ -116,6 +114,19 @@ class _Builder:
                 self.moves[suffix][token] = new
             last = new
 
+    def places(self, patterns: Sequence[Sequence[int]], min_match: int) -> list[dict[_Place, int]]:
+        """For each state, the places that enough of its last tokens lead up to, each with the number of those."""
+        ends = defaultdict(list)
+        for number, pattern in enumerate(patterns):
+            state, n_needed = 0, min(min_match, len(pattern))
+            for end, (token, following) in enumerate(pairwise([*pattern, -2]), start=1):
+                state = self.moves[state][token]
+                for suffix in self.suffixes(state):
+                    if self.lengths[suffix] >= n_needed:
+                        ends[suffix].append(_Place(number, end, following, n_needed))
+        shortest_first = (reversed(list(self.suffixes(state))) for state in range(len(self.moves)))
+        return [{place: self.lengths[suffix] for suffix in own for place in ends[suffix]} for own in shortest_first]
+
     def _exact_target(self, state: int, token: int) -> int:
         """The state whose longest run is that of ``state`` and the token, split off from a longer one if need be."""
         target = self.moves[state][token]

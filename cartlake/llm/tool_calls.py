@@ -38,20 +38,22 @@ _ANNOTATIONS = {"title", "description", "default", "examples"}
 
 
 def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping], small_group: int = SMALL_GROUP) -> DataFrame:
-    """For every message its ``conv_id``, new ``position`` from 0, ``turn``, ``role``, ``n_calls``, ``json`` and ``problems``.
+    """Every message with ``conv_id``, new ``position``, ``turn``, ``role``, ``n_calls``, ``json`` and ``problems``.
 
     ``messages`` has the columns of ``MESSAGES``, and ``tools`` maps a tool's name to the JSON Schema of its arguments.
-    Messages keep the order of their turns, except that a result, a message with a ``tool_call_id``, follows the message
-    that made its call, in the order of the calls there. The problems are ``unknown_role``, ``unknown_tool``,
+    Positions count from 0 in the order of turns, except that a result, a message with a ``tool_call_id``, follows the
+    message that made its call, in the order of the calls there. The problems are ``unknown_role``, ``unknown_tool``,
     ``malformed_arguments``, ``invalid_arguments``, ``cyclic_dependency``, ``unresolved_dependency`` (on a call that is
-    absent or in a later message), ``duplicate_call_id``, ``unanswered_call``, ``duplicate_result`` and ``orphan_result``.
+    absent or in a later message), ``duplicate_call_id``, ``unanswered_call``, ``duplicate_result`` and
+    ``orphan_result``.
 
     Repeated rows count once. A null turn comes last, and equal turns are ordered by a hash of their content. Messages
-    without a ``conv_id`` form one conversation, and a null call id matches nothing. Texts stay whole, and a conversation
-    of any length is spread over tasks. Other columns are ignored, and an empty table gives no rows.
+    without a ``conv_id`` form one conversation, and a null call id matches nothing. Texts stay whole, and a long
+    conversation is spread over tasks. Other columns are ignored, and an empty table gives no rows.
     """
-    rows = messages.select(*(F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(MESSAGES))).distinct()
-    rows = rows.withColumn("place", F.expr("struct(turn IS NULL AS last, nvl(turn, 0) AS turn, xxhash64(to_json(struct(*))) AS tie)"))
+    typed = messages.select(*(F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(MESSAGES)))
+    place = F.expr("struct(turn IS NULL AS last, nvl(turn, 0) AS turn, xxhash64(to_json(struct(*))) AS tie)")
+    rows = typed.distinct().withColumn("place", place)
     calls = let(F.coalesce(F.array_compact("tool_calls"), F.array()), _in_dependency_order)
     rows = materialize(rows.withColumn("tool_calls", F.transform(calls, lambda call: _checked(call, tools))))
 
@@ -108,7 +110,7 @@ def conforms(value: Column, schema: Mapping) -> Column:
 
     keywords = {
         "type": lambda types: is_a(*([types] if isinstance(types, str) else types)),
-        "enum": lambda options: F.to_json(value).isin(*(F.to_json(F.parse_json(F.lit(json.dumps(one)))) for one in options)),
+        "enum": lambda options: F.to_json(value).isin(*map(_canonical_constant, options)),
         "minimum": lambda least: ~is_a("number") | (value.try_cast("double") >= least),
         "maximum": lambda most: ~is_a("number") | (value.try_cast("double") <= most),
         "minLength": lambda least: ~is_a("string") | (F.length(value.cast("string")) >= least),
@@ -126,25 +128,35 @@ def conforms(value: Column, schema: Mapping) -> Column:
     return every(keywords[keyword](argument) for keyword, argument in schema.items() if keyword in keywords)
 
 
+def _canonical_constant(value: object) -> Column:
+    return F.to_json(F.parse_json(F.lit(json.dumps(value))))
+
+
 def _in_dependency_order(calls: Column) -> Column:
     """Kahn's algorithm on one message's calls: each pass takes, as listed, those that wait for no other call in it.
 
     Calls that are never taken lie on a cycle or behind one. They come last, marked as ``cyclic``.
     """
 
+    def progress(taken: Column, waiting: Column, going: Column) -> Column:
+        return F.struct(taken.alias("taken"), waiting.alias("waiting"), going.alias("going"))
+
     def take_ready(state: Column, _: Column) -> Column:
-        def waits(call: Column) -> Column:
-            return F.coalesce(F.arrays_overlap(call["depends_on"], state["waiting"]["id"]), F.lit(False))
+        def advanced(awaited: Column) -> Column:
+            def waits(call: Column) -> Column:
+                return F.coalesce(F.arrays_overlap(call["depends_on"], awaited), F.lit(False))
 
-        taken = F.concat(state["taken"], F.filter(state["waiting"], lambda call: ~waits(call)))
-        advanced = F.struct(taken.alias("taken"), F.filter(state["waiting"], waits).alias("waiting"))
-        return F.when(F.size(state["waiting"]) > 0, advanced).otherwise(state)
+            ready = F.filter(state["waiting"], lambda call: ~waits(call))
+            return progress(F.concat(state["taken"], ready), F.filter(state["waiting"], waits), F.size(ready) > 0)
+
+        needed = F.flatten(F.array_compact(state["waiting"]["depends_on"]))
+        return F.when(state["going"], let(F.array_intersect(needed, state["waiting"]["id"]), advanced)).otherwise(state)
 
     def finish(state: Column) -> Column:
         in_order = F.concat(state["taken"], state["waiting"])
         return F.transform(in_order, lambda call, rank: call.withField("cyclic", rank >= F.size(state["taken"])))
 
-    return F.aggregate(calls, F.struct(F.slice(calls, 1, 0).alias("taken"), calls.alias("waiting")), take_ready, finish)
+    return F.aggregate(calls, progress(F.slice(calls, 1, 0), calls, F.lit(True)), take_ready, finish)
 
 
 def _checked(call: Column, tools: Mapping[str, Mapping]) -> Column:
@@ -161,11 +173,13 @@ def _checked(call: Column, tools: Mapping[str, Mapping]) -> Column:
 
 
 def _links(made: DataFrame, rows: DataFrame) -> DataFrame:
-    """One row per id in a conversation, however often it is reused: its ``first_call``, ``n_made`` and ``n_results``."""
+    """One row per id in a conversation, however often it is used: ``first_call``, ``n_made`` and ``n_results``."""
     calls = made.selectExpr("conv_id", "tool_call_id", "struct(place, rank, name) AS call")
     mentions = union_all([calls, rows.select("conv_id", "tool_call_id")]).where("tool_call_id IS NOT NULL")
     return mentions.groupBy("conv_id", "tool_call_id").agg(
-        F.min("call").alias("first_call"), F.count("call").alias("n_made"), F.count_if(F.isnull("call")).alias("n_results")
+        F.min("call").alias("first_call"),
+        F.count("call").alias("n_made"),
+        F.count_if(F.isnull("call")).alias("n_results"),
     )
 
 
@@ -178,14 +192,12 @@ def _with_link(rows: DataFrame, links: DataFrame) -> DataFrame:
 
 def _link_problems(made: DataFrame, links: DataFrame) -> DataFrame:
     """For the messages that have any, the problems between their calls and other messages."""
-    of_calls = _with_link(made, links).selectExpr(
-        "conv_id",
-        "place",
-        "explode(array(IF(n_made > 1, 'duplicate_call_id', NULL), IF(n_results > 0, NULL, 'unanswered_call'))) AS problem",
-    )
+    calls = _with_link(made, links)
     needs = _with_link(made.selectExpr("conv_id", "place", "explode(depends_on) AS tool_call_id"), links)
+    faults = "array(IF(n_made > 1, 'duplicate_call_id', NULL), IF(n_results > 0, NULL, 'unanswered_call'))"
+    of_calls = calls.selectExpr("conv_id", "place", f"explode(array_compact({faults})) AS problem")
     unmet = needs.where("first_call IS NULL OR first_call.place > place")
-    problems = of_calls.where("problem IS NOT NULL").union(unmet.selectExpr("conv_id", "place", "'unresolved_dependency'"))
+    problems = of_calls.union(unmet.selectExpr("conv_id", "place", "'unresolved_dependency'"))
     return problems.groupBy("conv_id", "place").agg(F.collect_set("problem").alias("link_problems"))
 
 
@@ -193,13 +205,15 @@ def _canonical_json() -> Column:
     """Parsing arguments as a variant sorts their keys at every depth. Malformed ones are kept as a string."""
 
     def written(call: Column) -> Column:
+        needed = F.sort_array(F.array_distinct(call["depends_on"]))
         return F.struct(
             F.coalesce(F.try_parse_json(call["arguments"]), call["arguments"].cast("variant")).alias("arguments"),
-            F.when(F.size(call["depends_on"]) > 0, F.sort_array(F.array_distinct(call["depends_on"]))).alias("depends_on"),
+            F.when(F.size(needed) > 0, needed).alias("depends_on"),
             call["id"].alias("id"),
             call["name"].alias("name"),
         )
 
     calls = F.when(F.size("tool_calls") > 0, F.transform("tool_calls", written))
-    message = F.struct(F.col("text").alias("content"), "first_call.name", "role", "tool_call_id", calls.alias("tool_calls"))
+    content = F.col("text").alias("content")
+    message = F.struct(content, "first_call.name", "role", "tool_call_id", calls.alias("tool_calls"))
     return F.to_json(message, {"ignoreNullFields": "true"})

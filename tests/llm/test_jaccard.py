@@ -7,20 +7,32 @@ import pytest
 from cartlake.llm import jaccard, prefix_tree
 from cartlake.llm.prefix_tree import OrderedSet, PrefixTree
 from cartlake.llm.queries import near_copy_groups
-from tests.llm.documents import ODD_TEXTS, by_id, frame, jumbles, numbered, prose, sample_texts, with_edits, write_corpus
+from tests.llm.documents import (
+    ODD_TEXTS,
+    by_id,
+    frame,
+    jumbles,
+    numbered,
+    prose,
+    sample_texts,
+    with_edits,
+    write_corpus,
+)
 
 
 def plain_join(texts: dict[int, str | None], n_words: int, percent: int) -> dict[int, dict]:
     sets, holders = {}, defaultdict(list)
     for doc_id, text in texts.items():
         words = (text or "").encode().lower().split()
-        sets[doc_id] = {tuple(words[start : start + n_words]) for start in range(max(len(words) - n_words, 0) + 1)} - {()}
+        starts = range(max(len(words) - n_words, 0) + 1)
+        sets[doc_id] = {tuple(words[start : start + n_words]) for start in starts if words}
         for shingle in sets[doc_id]:
             holders[shingle].append(doc_id)
     links = {}
     for doc_id, own in sets.items():
         overlaps = Counter(other for shingle in own for other in holders[shingle] if other != doc_id)
-        links[doc_id] = [other for other, n in overlaps.items() if 100 * n >= percent * (len(own) + len(sets[other]) - n)]
+        unions = {other: len(own) + len(sets[other]) - overlap for other, overlap in overlaps.items()}
+        links[doc_id] = [other for other, union in unions.items() if 100 * overlaps[other] >= percent * union]
     components = {}
     for first in sorted(texts):
         waiting = [first]
@@ -44,7 +56,8 @@ def test_groups_match_the_plain_join(spark, sample_dir, tmp_path):
 
 
 @pytest.mark.parametrize(("n_words", "percent"), [(5, 80), (1, 50)])
-def test_large_groups_are_tiled_without_losing_links(spark, n_words, percent):
+@pytest.mark.parametrize("count_links", [True, False])
+def test_large_groups_are_tiled_without_losing_links(spark, n_words, percent, count_links):
     drifting = [prose(150, 2)]
     for seed in range(40):
         drifting.append(with_edits(drifting[-1], 2, seed))
@@ -52,8 +65,11 @@ def test_large_groups_are_tiled_without_losing_links(spark, n_words, percent):
     built = [*crowd, *drifting, *jumbles([f"{word} " for word in "abcdefghijkl"], 60, 12)]
     random.Random(0).shuffle(built)
     texts = numbered(built, 0)
-    found = jaccard.similar_documents(frame(spark, texts.items()), n_words, percent, block_tokens=4000)
-    assert by_id(found) == plain_join(texts, n_words, percent)
+    found = jaccard.similar_documents(frame(spark, texts.items()), n_words, percent, count_links, block_tokens=4000)
+    wanted = found.columns[1:]
+    expected = plain_join(texts, n_words, percent)
+    assert by_id(found) == {doc_id: {name: row[name] for name in wanted} for doc_id, row in expected.items()}
+    assert ("n_links" in wanted) == count_links
 
 
 @pytest.mark.parametrize("percent", [30, 75, 100])

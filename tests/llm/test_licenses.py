@@ -51,7 +51,8 @@ def test_automaton_finds_every_maximal_match(patterns, tokens):
 
 
 def test_phrases_match_a_plain_search(spark, sample_dir, tmp_path):
-    parts = ["CC-", "by ", "By_", "all rights ", "reserved.", "General\nPublic ", "license ", "é", "\x00", "under ", "4.0 "]
+    parts = ["CC-", "by ", "By_", "all rights ", "reserved.", "General\nPublic ", "license ", "é", "\x00"]
+    parts += ["under ", "4.0 "]
     built = [*ODD_TEXTS, "cc", "by", prose(100_000, 1) + " cc by", "cc by " * 5000, *jumbles(parts, 1000, 15)]
     texts = sample_texts(sample_dir) | numbered(built)
     found = by_id(license_labels(spark, write_corpus(tmp_path, texts)))

@@ -32,7 +32,8 @@ def assert_packs(pieces: list[dict], texts: dict[int, str | None]) -> float:
         ids = np.array([*tokenizer.encode(texts[doc_id] or "", add_special_tokens=False).ids, 0], "<u4")
         assert sum(piece["length"] for piece in own) == len(ids)
         for piece in own:
-            assert (piece["ids_crc32"], piece["doc_tokens"]) == (crc32(ids[piece["start"] :][: piece["length"]]), len(ids))
+            checksum = crc32(ids[piece["start"] :][: piece["length"]])
+            assert (piece["ids_crc32"], piece["doc_tokens"]) == (checksum, len(ids))
     lengths = [sum(piece["length"] for piece in own) for own in grouped(pieces, "sequence_id", "offset").values()]
     assert max(lengths) <= 1024
     return 1 - sum(lengths) / (1024 * len(lengths))

@@ -10,7 +10,7 @@ from cartlake.llm.pieces import PieceCodec, decode_pieces, encode_pieces
 from cartlake.llm.queries import PIECE_MODEL_FILE, sentence_pieces
 from tests.llm.documents import ODD_TEXTS, by_id, frame, jumbles, numbered, prose, sample_texts, write_corpus
 
-PARTS = ["a", "b", "e", "in", "the", " ", "   ", "\n", "\t", "=", "-", ".", "*", "0", "é", "中", "😀", "\U000e0001", "<s>"]
+PARTS = [*"abe \n\t=-.*0é中😀\U000e0001", "in", "the", "   ", "<s>"]
 
 # Appended to a model file, these protocol-buffer fields override its settings.
 AS_UNIGRAM = b"\x12\x02\x18\x01"

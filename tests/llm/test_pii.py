@@ -110,7 +110,8 @@ def test_odd_rows_pass_through_redaction(spark):
 
 
 def test_one_sided_labels_are_refused(spark):
-    labeled = spark.sql("SELECT 'a 12345678' AS text, array(named_struct('kind', 'account', 'start', 2, 'end', 10)) AS spans")
+    spans = "array(named_struct('kind', 'account', 'start', 2, 'end', 10))"
+    labeled = spark.sql(f"SELECT 'a 12345678' AS text, {spans} AS spans")
     with pytest.raises(ValueError, match="both true and false"):
         pii.fit_model(labeled)
 

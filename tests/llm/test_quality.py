@@ -70,7 +70,10 @@ def test_the_rule_that_rejects_is_planned_first(spark):
 
 
 def test_later_rules_do_not_run_on_rejected_rows(spark, monkeypatch):
-    rules = {"first": quality.RULES["few_words"], "second": lambda measure: F.assert_true(measure("n_words") > 9).isNull()}
+    rules = {
+        "first": quality.RULES["few_words"],
+        "second": lambda measure: F.assert_true(measure("n_words") > 9).isNull(),
+    }
     monkeypatch.setattr(quality, "plan_cascade", lambda *_: [quality.Step(name, 1, 0) for name in rules])
     assert by_id(quality.assess(frame(spark, [(1, "too short")]), rules)) == {1: {"rejected_by": "first"}}
 

@@ -10,7 +10,17 @@ from hypothesis import strategies as st
 from cartlake.llm import repeats
 from cartlake.llm.induced_sorting import permuted_common_prefixes, suffix_array
 from cartlake.llm.queries import repeated_passages
-from tests.llm.documents import ODD_TEXTS, by_id, frame, jumbles, numbered, prose, sample_texts, with_edits, write_corpus
+from tests.llm.documents import (
+    ODD_TEXTS,
+    by_id,
+    frame,
+    jumbles,
+    numbered,
+    prose,
+    sample_texts,
+    with_edits,
+    write_corpus,
+)
 
 
 def plain_removal(texts: dict[int, str | None], width: int) -> dict[int, dict]:
@@ -42,7 +52,8 @@ def test_suffixes_and_prefixes_match_plain_sorting(text):
 
 def test_report_matches_plain_removal(spark, sample_dir, tmp_path):
     line, long = prose(40, 1).replace("é", "e"), prose(15_000, 2)
-    at_the_limit = [line[:100], f"#{line[:49]}#", f"#{line[10:60]}#", line[:50], line[100:130], line[130:160], line[100:160]]
+    at_the_limit = [line[:100], f"#{line[:49]}#", f"#{line[10:60]}#", line[:50]]
+    at_the_limit += [line[100:130], line[130:160], line[100:160]]
     built = [*ODD_TEXTS, *at_the_limit, prose(30, 3) * 3, "a" * 40_000, "a" * 777, long, with_edits(long, 30, 0)]
     texts = sample_texts(sample_dir) | numbered(built)
     expected = {
@@ -60,8 +71,10 @@ def test_report_matches_plain_removal(spark, sample_dir, tmp_path):
 @pytest.mark.parametrize("width", [16, 50])
 def test_crowded_shards_are_split_without_losing_repeats(spark, width):
     headed = [f"{prose(9, seed)} {prose(12, 0)} {prose(9, -seed - 500)}" for seed in range(1, 80)]
-    texts = numbered([*headed, prose(900, 0), with_edits(prose(900, 0), 9, 0), *jumbles(["ab" * 9, "a" * 13, "b", "é" * 7], 200, 14)], -100)
-    assert by_id(repeats.find_repeats(frame(spark, texts.items()), width, shard_bytes=200)) == plain_removal(texts, width)
+    periodic = jumbles(["ab" * 9, "a" * 13, "b", "é" * 7], 200, 14)
+    texts = numbered([*headed, prose(900, 0), with_edits(prose(900, 0), 9, 0), *periodic], -100)
+    found = repeats.find_repeats(frame(spark, texts.items()), width, shard_bytes=200)
+    assert by_id(found) == plain_removal(texts, width)
 
 
 def test_cutting_keeps_characters_whole_and_columns_in_place(spark):
@@ -71,4 +84,5 @@ def test_cutting_keeps_characters_whole_and_columns_in_place(spark):
     cut = repeats.cut_repeats(docs)
     rows = {doc_id: (row["text"], row["n_chars"], row["removed"]) for doc_id, row in by_id(cut).items()}
     assert cut.columns == docs.columns and rows[1][0] == f"é{passage}😀"
-    assert [rows[2], rows[3], rows[4]] == [("before  after", 13, "removed"), ("", 0, "removed"), (None, None, "removed")]
+    assert rows[2] == ("before  after", 13, "removed")
+    assert (rows[3], rows[4]) == (("", 0, "removed"), (None, None, "removed"))

@@ -50,7 +50,8 @@ def test_search_matches_comparing_all(spark, radius, tile_size):
     chance = random.Random(radius)
     centers = [0, (1 << 64) - 1, *(chance.getrandbits(64) for _ in range(20))]
     chosen = chance.choices(centers, [10] + [1] * 21, k=400)
-    values = [signed(center ^ sum(1 << bit for bit in chance.sample(range(64), chance.randint(0, 4)))) for center in chosen]
+    flips = (sum(1 << bit for bit in chance.sample(range(64), chance.randint(0, 4))) for _ in chosen)
+    values = [signed(center ^ flipped) for center, flipped in zip(chosen, flips)]
     printed = spark.createDataFrame(enumerate(values), "doc_id long, fingerprint long")
     for doc_id, row in by_id(simhash.with_neighbors(printed, radius, tile_size)).items():
         near = [other for other, value in enumerate(values) if n_differing(value, values[doc_id]) <= radius]

@@ -66,7 +66,12 @@ def test_every_fault_is_named_and_no_message_is_lost(spark):
         "malformed_arguments": [asks(2, 0, call("a", arguments='{"q":')), answers(2, 1, "a")],
         "invalid_arguments": [asks(3, 0, call("a", name="find", arguments='{"q": 1}')), answers(3, 1, "a")],
         "cyclic_dependency": [asks(4, 0, call("a", "b"), call("b", "a")), answers(4, 1, "a"), answers(4, 1, "b")],
-        "unresolved_dependency": [asks(5, 0, call("a", "b")), asks(5, 1, call("b")), answers(5, 2, "a"), answers(5, 2, "b")],
+        "unresolved_dependency": [
+            asks(5, 0, call("a", "b")),
+            asks(5, 1, call("b")),
+            answers(5, 2, "a"),
+            answers(5, 2, "b"),
+        ],
         "duplicate_call_id": [asks(6, 0, call("a")), asks(6, 1, call("a")), answers(6, 2, "a")],
         "unanswered_call": [asks(7, 0, call("a"), call(None), None)],
         "duplicate_result": [asks(8, 0, call("a")), answers(8, 1, "a"), answers(8, 2, "a")],
