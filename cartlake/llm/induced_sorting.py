@@ -27,7 +27,7 @@ def _sort_suffixes(symbols: np.ndarray) -> np.ndarray:
 def _name_substrings(classified: np.ndarray, leftmost: np.ndarray) -> np.ndarray:
     """For each leftmost-smaller position, the rank of the substring up to the next one. Equal ones share a rank.
 
-    Few of them are distinct, so sorting those is cheaper than the paper's extra round of inducing.
+    Few of them are distinct, so sorting those is cheaper than the paper's extra pass of inducing.
     """
     lengths = np.diff(leftmost, append=leftmost[-1]) + 1
     spelled = classified[ranges(leftmost, lengths)].astype(">u4").tobytes()

@@ -88,7 +88,7 @@ def pack_documents(
 
     A result row is a piece: ``length`` consecutive ``ids`` (little-endian 32-bit numbers) from ``start`` on, of a
     document with ``doc_tokens`` ids, at ``offset`` in its ``sequence_id``. Sequences have no gaps, and their ids are
-    unique but not consecutive. A sequence lies within one task, so a repeated task replaces its sequences whole.
+    unique but not consecutive. A task takes its documents by id, so a repeated task makes the same sequences.
 
     A null or empty text is the ``end_id`` alone, and texts of any length are packed whole. Pieces of equal length keep
     their order. Null and repeated ids follow ``one_per_id``. Other columns are ignored, and an empty table gives
@@ -118,7 +118,7 @@ def pack_documents(
             yield bins.add(pieces_of(block))
         yield from bins.close()
 
-    return texts_of(one_per_id(docs)).mapInArrow(pack, PIECES)
+    return texts_of(one_per_id(docs)).sortWithinPartitions("doc_id").mapInArrow(pack, PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = 1024, pad_id: int = 0) -> DataFrame:

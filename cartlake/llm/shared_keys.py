@@ -6,7 +6,9 @@ way. The bucket implies a key's upper bits, and only the lower 32 are sent. Two
 but no shared key is missed.
 """
 
+import math
 from collections.abc import Callable, Iterator
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +16,9 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cartlake.llm.blocks import ROW_BITS, as_binaries, as_lists, bytes_of, in_blocks, mix, opens_run
+from cartlake.operators.joins import shuffle_partitions
 
-KEYS_PER_BUCKET = 2_000_000
+KEYS_PER_BUCKET = 1_000_000
 POPULAR_HOLDERS = 8
 
 # Gives, for a block of texts, the row of each key and the key, an unsigned 64-bit hash.
@@ -60,30 +63,34 @@ def shared_counts(texts: DataFrame, keys_of: KeysOf, n_keys: int) -> DataFrame:
 
 def _answers(texts: DataFrame, keys_of: KeysOf, n_keys: int, *wanted: str) -> GroupedData:
     """The wanted arrays about all shared keys, in groups that hold whole documents."""
-    n_buckets = max(texts.sparkSession.sparkContext.defaultParallelism, n_keys // KEYS_PER_BUCKET + 1)
+    n_needed, n_cores = n_keys // KEYS_PER_BUCKET + 1, texts.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(min(n_needed, shuffle_partitions(texts)), n_cores)
+    n_buckets = math.ceil(n_needed / n_tasks) * n_tasks
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in in_blocks(batches):
             yield from _postings(block["doc_id"].to_numpy(), *keys_of(block["text"]), n_buckets)
 
-    def answer(postings: pa.Table) -> pa.Table:
-        found = _shared_in_bucket(postings)
-        scattered = mix(found["holders"].view(np.uint64))
-        order = np.argsort(scattered)
-        buckets = (scattered[order] >> 32).astype(np.int64) * n_buckets >> 32
-        return pa.table(_packed(buckets, **{name: found[name][order] for name in wanted}))
+    def answer(postings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in _shared_in_bucket(postings):
+            scattered = mix(found["holders"].view(np.uint64))
+            order = np.argsort(scattered)
+            buckets = (scattered[order] >> 32).astype(np.int64) * n_buckets >> 32
+            yield _packed(buckets, **{name: found[name][order] for name in wanted})
 
     def by_bucket(rows: DataFrame, *keys: str) -> GroupedData:
-        placed = rows.withColumn("task", F.pmod("bucket", n_buckets).cast("int"))
-        return placed.repartitionById(n_buckets, "task").groupBy("task", *keys)
+        placed = rows.withColumn("task", F.pmod("bucket", n_tasks).cast("int"))
+        return placed.repartitionById(n_tasks, "task").groupBy("task", "bucket", *keys)
 
-    postings = texts.mapInArrow(post, "bucket long, keys binary, holders binary, settled boolean")
+    # What a block sends depends on its documents, so a repeated task must form the same blocks.
+    ordered = texts.sortWithinPartitions("doc_id")
+    postings = ordered.mapInArrow(post, "bucket long, keys binary, holders binary, settled boolean")
     schema = ", ".join(["bucket long", *(f"{name} binary" for name in wanted)])
-    return by_bucket(by_bucket(postings, "bucket", "settled").applyInArrow(answer, schema))
+    return by_bucket(by_bucket(postings, "settled").applyInArrow(answer, schema))
 
 
 def _postings(doc_ids: np.ndarray, rows: np.ndarray, keys: np.ndarray, n_buckets: int) -> Iterator[pa.RecordBatch]:
-    """A key's bucket hears of only a few holders in each block, so a key in every document makes no bucket large.
+    """A key's bucket hears of only a few holders in each block, even if every document has the key.
 
     Further holders know that the key is popular. They travel as ``settled``, in a group that is this block's own.
     """
@@ -100,19 +107,30 @@ def _postings(doc_ids: np.ndarray, rows: np.ndarray, keys: np.ndarray, n_buckets
         yield packed.append_column("settled", pa.repeat(settled, len(packed)))
 
 
-def _shared_in_bucket(postings: pa.Table) -> dict[str, np.ndarray]:
-    keys, holders = _unpacked(postings, "keys", "holders")
-    firsts, popular = holders, np.ones(len(keys), bool)
-    if not postings["settled"][0].as_py():
-        entries = np.sort((keys.astype(np.int64) << 32) + np.arange(len(keys)))
-        opens = opens_run(entries >> 32)
-        shared = entries[~(opens & np.roll(opens, -1))] & 0xFFFFFFFF
-        keys, holders = keys[shared], holders[shared]
+def _shared_in_bucket(postings: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
+    """Popular keys are answered and let go whenever postings pile up, so no key can fill the memory."""
+    waiting, n_waiting, known = [], 0, np.zeros(0, np.int32)
+    for batch, following in pairwise(chain(postings, [None])):
+        waiting.append(_unpacked(pa.table(batch), "keys", "holders"))
+        n_waiting += len(waiting[-1][0])
+        if following is not None and n_waiting < 2 * KEYS_PER_BUCKET:
+            continue
+        keys, holders = map(np.concatenate, zip(*waiting))
+        order = np.sort((keys.astype(np.int64) << 32) + np.arange(len(keys))) & 0xFFFFFFFF
+        keys, holders = keys[order], holders[order]
         offsets = _run_offsets(keys)
-        counts = np.diff(offsets)
-        firsts = np.minimum.reduceat(holders, offsets[:-1]).repeat(counts)
-        popular = (counts >= POPULAR_HOLDERS).repeat(counts)
-    return {"keys": keys, "holders": holders, "firsts": firsts, "popular": popular}
+        distinct, counts = keys[offsets[:-1]], np.diff(offsets)
+        is_popular = (counts >= POPULAR_HOLDERS) | np.isin(distinct, known) | batch["settled"][0].as_py()
+        is_answered = is_popular | ((counts > 1) & (following is None))
+
+        firsts, answered = np.minimum.reduceat(holders, offsets[:-1]), is_answered.repeat(counts)
+        yield {
+            "keys": keys[answered],
+            "holders": holders[answered],
+            "firsts": firsts[is_answered].repeat(counts[is_answered]),
+            "popular": is_popular[is_answered].repeat(counts[is_answered]),
+        }
+        waiting, n_waiting, known = [(keys[~answered], holders[~answered])], 0, np.union1d(known, distinct[is_popular])
 
 
 def _run_offsets(values: np.ndarray) -> np.ndarray:
