@@ -36,7 +36,7 @@ def as_parts(lines: DataFrame) -> DataFrame:
         f"monotonically_increasing_id() % {1 << _ROW_ID_BITS} AS place",
         "value || '\\n' AS content",
     )
-    # The key keeps each task's lines apart, so it does not matter how a repeated task numbers them.
+    # A task has fewer bundles than a split has bytes, so parts ascend through the file.
     part = F.expr(f"file_block_start + place DIV {LINES_PER_PART} AS part")
     bundles = numbered.groupBy("file_path", "modified", part)
     return bundles.agg(_joined_by("place")).selectExpr(
