@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.operators.joins import lookup
-from cartlake.sinks.scratch import materialize
+from cartlake.sinks.scratch import Store, materialize, workspace
 
 # About a million links at Spark's default Arrow batch size.
 _BATCHES_IN_MEMORY = 100
@@ -30,9 +30,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     the lowest-hashing node that some task can connect it to. The graph shrinks by a constant factor per pass, so
     even a long chain needs only logarithmically many, and a hub costs no more than a partial aggregate.
     """
+    with workspace(links.sparkSession) as store:
+        return materialize(_contract(links, store))
+
+
+def _contract(links: DataFrame, store: Store) -> DataFrame:
     renamings = []
     for seed in count():
-        stars = materialize(_stars_within_tasks(links.where("a != b"), seed))
+        stars = store(_stars_within_tasks(links.where("a != b"), seed))
         if renamings and stars.isEmpty():
             break
         names = stars.groupBy("node").agg(F.expr(f"min(struct(xxhash64('{seed}', root), root)).root AS component"))
@@ -86,22 +91,26 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -
     """
     if not 0 < damping < 1 or tolerance < 1e-12:
         raise ValueError("damping must lie between 0 and 1, and tolerance must be at least 1e-12")
-    edges = both_directions(materialize(links))
+    with workspace(links.sparkSession) as store:
+        return materialize(_iterate_pagerank(both_directions(store(links)), damping, tolerance, store))
+
+
+def _iterate_pagerank(edges: DataFrame, damping: float, tolerance: float, store: Store) -> DataFrame:
     strengths = edges.groupBy("node").agg(F.sum("weight").alias("strength"))
     # Numbers are cheaper than names to shuffle and to aggregate by in every step.
-    nodes = materialize(strengths.withColumn("source", F.monotonically_increasing_id()))
+    nodes = store(strengths.withColumn("source", F.monotonically_increasing_id()))
     n_nodes = max(nodes.count(), 1)
     targets = nodes.selectExpr("node AS neighbor", "source AS target")
     numbered = lookup(lookup(edges, nodes, "node"), targets, "neighbor")
     shares = numbered.selectExpr("source", "target", "weight / strength AS share")
     # An edge from each node to itself carries its score along, so that a step reads the scores only once.
-    flows = materialize(shares.unionByName(nodes.selectExpr("source", "source AS target", "0D AS share")))
+    flows = store(shares.unionByName(nodes.selectExpr("source", "source AS target", "0D AS share")))
 
     scores = nodes.selectExpr("source", f"1 / {n_nodes} AS score", "double(NULL) AS before", "2D AS mix")
     while True:
         for _ in range(_STEPS_PER_TABLE):
             scores = _pagerank_step(flows, scores, (1 - damping) / n_nodes, damping)
-        scores = materialize(scores)
+        scores = store(scores)
         if scores.where(f"abs(score - before) > {tolerance}D * score").isEmpty():
             return nodes.join(scores, "source").select("node", "strength", "score")
 

@@ -5,10 +5,11 @@ The settings affect speed and memory only: any session gives the same results.
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from functools import wraps
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings that a running session can take on.
@@ -108,7 +109,9 @@ def stream_session(spark: SparkSession, max_partitions: int | None = None) -> Sp
     inherited = copy.conf.getAll
     for name, value in spark.conf.getAll.items():
         if inherited.get(name) != value:
-            copy.conf.set(name, value)
+            # Spark refuses the settings that count only when an application starts.
+            with suppress(AnalysisException):
+                copy.conf.set(name, value)
     if max_partitions and max_partitions < int(copy.conf.get("spark.sql.shuffle.partitions")):
         copy.conf.set("spark.sql.shuffle.partitions", max_partitions)
     _set_defaults(copy, TUNING | STREAM_TUNING | (LOCAL_STREAM_TUNING if is_local(spark) else {}))
