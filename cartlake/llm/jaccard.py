@@ -204,7 +204,7 @@ class _TiledJoin:
 
     def _components(self, met: DataFrame) -> DataFrame:
         """Each linked ``set_id`` with the least one of its ``component``."""
-        found = self._store(connected_components(met.selectExpr("set_id AS a", "root AS b")).toDF("set_id", "label"))
+        found = connected_components(met.selectExpr("set_id AS a", "root AS b")).toDF("set_id", "label")
         return lookup(found, found.groupBy("label").agg(F.min("set_id").alias("component")), "label").drop("label")
 
 

@@ -17,17 +17,8 @@ from sentencepiece import SentencePieceProcessor
 
 from cartlake.llm.blocks import as_binaries, as_lists, bytes_of, in_blocks, offsets_of, opens_run
 from cartlake.llm.corpus import texts_of
-from cartlake.llm.piece_model import (
-    BPE,
-    BYTE,
-    CONTROL,
-    HASH_BASE,
-    SPACE,
-    UNKNOWN,
-    PieceModel,
-    character_hashes,
-    code_points,
-)
+from cartlake.llm.piece_model import BYTE, CONTROL, SPACE, UNKNOWN, PieceModel, code_points
+from cartlake.llm.viterbi import best_paths
 from cartlake.llm.word_cache import ID_TYPE, WordEncoder, once_per_worker
 
 UNKNOWN_TEXT = " ⁇ "
@@ -35,41 +26,6 @@ UNKNOWN_TEXT = " ⁇ "
 _WORDS_PER_SEARCH = 30_000
 
 
-def viterbi(model: PieceModel, codes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """For each character of the concatenated words, the piece that ends there on its word's best path, or -1.
-
-    All words advance one character per step. They are sorted by length, so those of equal length also end together
-    and the words still going are always the first ones.
-    """
-    order = np.argsort(-lengths, kind="stable")
-    starts, lengths, letters = offsets_of(lengths)[order], lengths[order], character_hashes(codes)
-    pieces, steps_back = np.zeros(len(codes), np.int32), np.zeros(len(codes), np.int32)
-    # Column k holds the hash of a word's last k + 1 characters, and the best score of what precedes them.
-    hashes, before = np.zeros((len(starts), 0), np.uint64), np.zeros((len(starts), 1))
-    for place, n_going in enumerate(np.searchsorted(-lengths, -np.arange(lengths[0]))):
-        here, words = starts[:n_going] + place, np.arange(n_going)
-        longer = hashes[:n_going, : model.longest - 1] * HASH_BASE
-        hashes = np.column_stack([np.zeros(n_going, np.uint64), longer]) + letters[here, None]
-        options = model.probe(hashes)
-        options[options[:, 0] < 0, 0] = model.unknown
-        totals = before[:n_going] + model.scores[options]
-        if model.algorithm == BPE:
-            word, column = np.nonzero(np.isfinite(totals[:, :place]))
-            barred = ~model.may_follow(pieces[here[word] - column - 1], options[word, column])
-            totals[word[barred], column[barred]] = -np.inf
-        # Of equal totals, the longest piece wins.
-        best = totals.shape[1] - 1 - totals[:, ::-1].argmax(axis=1)
-        pieces[here], steps_back[here] = options[words, best], best + 1
-        before = np.column_stack([totals[words, best], before[:n_going, : model.longest - 1]])
-
-    path, ends = np.full(len(codes), -1, np.int32), starts + lengths - 1
-    while len(ends):
-        path[ends] = pieces[ends]
-        ends = ends - steps_back[ends]
-        ends, starts = ends[ends >= starts], starts[ends >= starts]
-    return path
-
-
 class PieceCodec:
     """Encodes and decodes blocks of texts with one model file."""
 
@@ -122,7 +78,7 @@ class PieceCodec:
             opens_character = (data & 0xC0) != 0x80
             n_before = offsets_of(opens_character)
             codes = code_points(data.tobytes().decode().replace(" ", SPACE))
-            ids = viterbi(model, codes, np.diff(n_before[offsets]))[n_before[1:] - 1]
+            ids = best_paths(model, codes, np.diff(n_before[offsets]))[n_before[1:] - 1]
             emitted = opens_character & (ids >= 0)
             if len(model.byte_ids):
                 emitted |= ids == model.unknown

@@ -90,7 +90,7 @@ _CUES = (
     "order|tracking|isbn|serial|invoice|timestamp|part|sku|ticket|total|model|version|released|updated|build|time"
     "|duration|bestellung|commande|pedido",
 )
-_UNITS = r"(?i)^\x20?(?:[%€$]|(?:bytes|[kmg]b|km|kg|ms|usd|eur)\b)"
+_UNITS = r"(?i)^\x20?(?:[%€$](?![%€$])|(?:bytes|[kmg]b|km|kg|ms|usd|eur)\b)"
 
 
 class PiiModel(NamedTuple):

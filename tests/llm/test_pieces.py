@@ -23,7 +23,8 @@ def model_file() -> bytes:
 
 
 def test_ids_equal_those_of_sentencepiece(spark, sample_dir, tmp_path, model_file):
-    built = [*ODD_TEXTS, " " * 100, "ab" * 1500, "=" * 333, prose(40_000, 1), *jumbles(PARTS, 2000, 30)]
+    long_words = [" " * 100, "=" * 333, "ab" * 1500, " " * 100_000, "the" * 700 + "e" * 3000]
+    built = [*ODD_TEXTS, *long_words, prose(40_000, 1), *jumbles(PARTS, 2000, 30)]
     texts = sample_texts(sample_dir) | numbered(built)
     plain = SentencePieceProcessor(model_proto=model_file)
     encoded = by_id(sentence_pieces(spark, write_corpus(tmp_path, texts)))
