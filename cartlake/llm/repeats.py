@@ -126,23 +126,16 @@ def _repeated_ranges(texts: DataFrame, min_bytes: int, shard_bytes: int = SHARD_
             partial(_first_holders, min_bytes=min_bytes), "shard long, digest long, begin int, end int, first long"
         )
         later = passages.join(store(holders), ["shard", "digest"]).where("first < doc_id")
-        packed = later.selectExpr("doc_id", "shiftleft(bigint(start + begin), 32) + start + end AS range")
-        removed = let(F.sort_array(F.collect_list("range")), _merged)
-        return materialize(packed.groupBy("doc_id").agg(removed.alias("removed")))
+        starts, ends = (F.sort_array(F.collect_list(F.col("start") + F.col(side))) for side in ("begin", "end"))
+        listed = later.groupBy("doc_id").agg(starts.alias("starts"), ends.alias("ends"))
+        return materialize(listed.select("doc_id", _merged(F.col("starts"), F.col("ends")).alias("removed")))
 
 
-def _merged(packed: Column) -> Column:
-    """Join ranges that overlap or touch. None lies strictly within another, so their ends ascend with their starts."""
-
-    def start(one: Column) -> Column:
-        return F.shiftright(one, 32).cast("int")
-
-    def end(one: Column) -> Column:
-        return one.bitwiseAND(0x7FFFFFFF).cast("int")
-
-    opening = F.filter(packed, lambda one, i: F.coalesce(end(F.get(packed, i - 1)) < start(one), F.lit(True)))
-    closing = F.filter(packed, lambda one, i: F.coalesce(end(one) < start(F.get(packed, i + 1)), F.lit(True)))
-    return F.arrays_zip(F.transform(opening, start).alias("start"), F.transform(closing, end).alias("end"))
+def _merged(starts: Column, ends: Column) -> Column:
+    """The union of ranges, from their sorted starts and sorted ends. It has a gap where n ends precede start n + 1."""
+    opening = F.filter(starts, lambda start, i: F.coalesce(F.get(ends, i - 1) < start, F.lit(True)))
+    closing = F.filter(ends, lambda end, i: F.coalesce(end < F.get(starts, i + 1), F.lit(True)))
+    return F.arrays_zip(opening.alias("start"), closing.alias("end"))
 
 
 def _described(passages: DataFrame) -> DataFrame:
