@@ -59,7 +59,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage of iterative jobs and feeds results that are used several times. Unlike a cache or an
     RDD checkpoint, the table gives Spark true sizes to plan joins with and lets each reader skip columns.
     """
-    return _store(rows, scratch_path(rows.sparkSession, "rows"))
+    return _store(rows.sparkSession, rows, scratch_path(rows.sparkSession, "rows"))
 
 
 def bucketed(rows: DataFrame, key: str) -> DataFrame:
@@ -83,12 +83,13 @@ def workspace(spark: SparkSession) -> Iterator[Store]:
     """
     path = scratch_path(spark, "steps")
     try:
-        yield lambda rows: _store(rows, f"{path}/{uuid4().hex}")
+        yield lambda rows: _store(spark, rows, f"{path}/{uuid4().hex}")
     finally:
         discard_scratch(spark, path)
 
 
-def _store(rows: DataFrame, path: str) -> DataFrame:
+def _store(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    """The rows may come from another session, such as a stream's, which has no adaptive execution."""
     with with_defaults(rows.sparkSession, _DROP_SHUFFLES):
         rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
