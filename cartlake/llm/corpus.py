@@ -10,6 +10,8 @@ from cartlake.sources.exports import export_path
 
 # Parquet's usual row group, which only one task can read.
 _ROW_GROUP_BYTES = 128 << 20
+# A prime, so that ids with any stride spread over all bits. They fill at most 2 ** 20 words.
+_BITMAP_BITS = 67_108_859
 
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
@@ -48,6 +50,24 @@ def one_per_id(docs: DataFrame) -> DataFrame:
     return docs.groupBy("doc_id").agg(F.max_by(F.struct("*"), whole_text()).alias("row")).select("row.*")
 
 
+def split_by_ids(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents whose ``doc_id`` may be among ``ids``, and those whose id surely is not.
+
+    Only the first need to be shuffled for a join with the ids. The test is a broadcast bitmap of fixed size, which
+    lets more documents through the more ids there are.
+    """
+
+    def word_and_bit(rows: DataFrame) -> tuple[Column, Column]:
+        place = F.pmod(rows["doc_id"].cast("long"), _BITMAP_BITS)
+        return F.shiftright(place, 6), F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
+
+    word, bit = word_and_bit(ids)
+    bitmap = F.broadcast(ids.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
+    word, bit = word_and_bit(docs)
+    is_set = (word == bitmap["word"]) & (bit.bitwiseAND(bitmap["bits"]) != 0)
+    return docs.join(bitmap, is_set, "left_semi"), docs.join(bitmap, is_set, "left_anti")
+
+
 def with_text(docs: DataFrame, text: Column) -> DataFrame:
     """The documents with a new ``text`` and, if they have that column, its ``n_chars``."""
     changed = docs.withColumn("text", text)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.llm.blocks import as_lists, in_blocks, mix, offsets_of, opens_run, ranges, words_of
-from cartlake.llm.corpus import one_per_id, texts_of
+from cartlake.llm.corpus import one_per_id, split_by_ids, texts_of
 from cartlake.llm.prefix_tree import OrderedSet, PrefixTree
 from cartlake.llm.shared_keys import shared_counts
 from cartlake.operators.graphs import connected_components
@@ -58,7 +58,8 @@ def similar_documents(
         sets = store(sets.agg(F.min("doc_id").alias("set_id"), F.count("*").alias("copies")))
 
         hopeful = store(_with_enough_shared(texts, sets, n_words, percent))
-        chosen = texts.join(hopeful.selectExpr("set_id AS doc_id"), "doc_id", "left_semi")
+        hopeful_ids = hopeful.selectExpr("set_id AS doc_id")
+        chosen = split_by_ids(texts, hopeful_ids)[0].join(hopeful_ids, "doc_id", "left_semi")
         shingled = store(chosen.mapInArrow(partial(_listed, n_words=n_words), "set_id long, shingles array<long>"))
         join = _TiledJoin(store(_rarest_first(shingled).join(hopeful, "set_id")), percent, block_tokens, store)
         linked = join.with_link_counts() if count_links else join.components_only()
@@ -74,8 +75,9 @@ def drop_near_copies(docs: DataFrame, n_words: int = 5, percent: int = 80) -> Da
     """The document with the least id of every component of ``similar_documents``, with all its columns."""
     docs = one_per_id(docs)
     groups = similar_documents(docs, n_words, percent, count_links=False)
-    firsts = groups.where("doc_id = component_id").select("doc_id")
-    return docs.join(firsts, docs["doc_id"] == firsts["doc_id"], "left_semi")
+    copies = groups.where("doc_id != component_id").select("doc_id")
+    suspects, others = split_by_ids(docs, copies)
+    return others.unionByName(suspects.join(copies, "doc_id", "left_anti"))
 
 
 def _shingles(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray]:

@@ -25,10 +25,11 @@ from pyspark.sql import functions as F
 
 from cartlake.functions import quoted
 from cartlake.llm.blocks import as_binaries, bytes_of, in_blocks, mix, offsets_of, opens_run, ranges
-from cartlake.llm.corpus import one_per_id, texts_of, with_text
+from cartlake.llm.corpus import one_per_id, split_by_ids, texts_of, with_text
 from cartlake.llm.expressions import let
 from cartlake.llm.induced_sorting import eight_byte_words, permuted_common_prefixes, suffix_array
 from cartlake.llm.shared_keys import shared_keys, short_keys
+from cartlake.operators.joins import union_all
 from cartlake.sinks.scratch import materialize, workspace
 
 MIN_BYTES = 50
@@ -63,7 +64,7 @@ def find_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, shard_bytes: int =
     follow ``one_per_id``. Other columns are ignored, and an empty table gives no rows.
     """
     texts = texts_of(one_per_id(docs))
-    joined = texts.join(_repeated_ranges(texts, min_bytes, shard_bytes), "doc_id", "left")
+    joined = _with_ranges(texts, _repeated_ranges(texts, min_bytes, shard_bytes))
     removed = F.coalesce("removed", F.array())
     kept = let(F.col("text").cast("binary"), lambda data: _without(data, removed)).cast("binary")
     n_bytes = F.octet_length("text").cast("long")
@@ -78,7 +79,7 @@ def cut_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     docs = one_per_id(docs)
     # Longer than any of the given names, so it cannot clash with one.
     name = "_" * max(map(len, docs.columns)) + "removed"
-    joined = docs.join(_repeated_ranges(texts_of(docs), min_bytes).toDF("doc_id", name), "doc_id", "left")
+    joined = _with_ranges(docs, _repeated_ranges(texts_of(docs), min_bytes).toDF("doc_id", name))
 
     def cut(data: Column) -> Column:
         def boundary(position: Column, step: int) -> Column:
@@ -95,6 +96,12 @@ def cut_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     return with_text(joined, text).select(*map(quoted, docs.columns))
 
 
+def _with_ranges(docs: DataFrame, repeated: DataFrame) -> DataFrame:
+    """A left join in which the documents that lose nothing are not shuffled."""
+    suspects, others = split_by_ids(docs, repeated)
+    return union_all([others, suspects.join(repeated, "doc_id", "left")])
+
+
 def _without(data: Column, removed: Column) -> Column:
     starts = F.concat(F.array(F.lit(0)), removed["end"])
     ends = F.concat(removed["start"], F.array(F.length(data)))

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 # Extra columns that are named like the operators' own working and result columns.
-CLASHING = "spans count size keys start removed fingerprint n_words ids component_id row".split()
+CLASHING = "spans count size keys start removed fingerprint n_words ids component_id row word bits".split()
 
 ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "x", "a b", "\x00", "﻿É😀 é 中文 ß", "a\r\nb\n\n\nb\r\n"]
 
