@@ -33,9 +33,10 @@ from cartlake.operators.joins import union_all
 from cartlake.sinks.scratch import materialize, workspace
 
 MIN_BYTES = 50
-# What a task sorts at once, at about 60 bytes of memory each. Smaller shards are combined, and larger ones split.
+# Sorting takes about 60 bytes of memory per byte. A larger shard is split, and small ones are sorted together.
 SHARD_BYTES = 2 << 20
 
+_BATCH_BYTES = 512 << 10
 _MAX_PASSAGE_WINDOWS = 2048
 _PASSAGES = "doc_id long, start int, shard long, text binary"
 # So many windows are hashed at a time, which keeps the arrays in the processor's cache.
@@ -151,7 +152,7 @@ def _described(passages: DataFrame) -> DataFrame:
 
 def _by_anchor(passages: DataFrame, min_bytes: int) -> DataFrame:
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in in_blocks(batches, SHARD_BYTES // 4):
+        for block in in_blocks(batches, _BATCH_BYTES):
             yield _as_passages(block, _anchor_runs(block["text"], min_bytes), min_bytes)
 
     return passages.mapInArrow(split, _PASSAGES)
@@ -201,7 +202,7 @@ def _anchor_runs(texts: pa.Array, min_bytes: int) -> _Runs:
 
 def _shared_passages(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
     """Cut out the runs whose anchors are among a text's shared ``keys``. One that fits two keys goes to both shards."""
-    for block in in_blocks(batches, SHARD_BYTES // 4):
+    for block in in_blocks(batches, _BATCH_BYTES):
         holders = np.repeat(np.arange(len(block)), block["keys"].value_lengths().to_numpy())
         shared = (holders << 32) + short_keys(block["keys"].flatten().to_numpy())
         order = np.argsort(shared)
@@ -234,11 +235,11 @@ def _as_passages(block: pa.RecordBatch, runs: _Runs, min_bytes: int) -> pa.Recor
 
 
 def _whole_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Regroup passages, sorted by shard, into batches of about ``SHARD_BYTES`` that split no shard."""
+    """Regroup passages, sorted by shard, into batches that split no shard."""
     unfinished = []
-    for block in in_blocks(batches, SHARD_BYTES // 4):
+    for block in in_blocks(batches, _BATCH_BYTES):
         unfinished.append(block)
-        if sum(part["text"].nbytes for part in unfinished) >= SHARD_BYTES:
+        if sum(part["text"].nbytes for part in unfinished) > _BATCH_BYTES:
             joined = pa.concat_batches(unfinished)
             shards = joined["shard"].to_numpy()
             last = int(np.searchsorted(shards, shards[-1]))

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from cartlake.llm.blocks import as_binaries, bytes_of
 
 ID_TYPE = np.dtype("<i4")
-MAX_CACHED_WORDS = 1_000_000
+MAX_CACHED_WORDS = 650_000
 MAX_CACHED_WORD_BYTES = 32
 
 
