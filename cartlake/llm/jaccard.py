@@ -3,8 +3,8 @@
 1. Documents with equal sets of shingles are joined as one set with a number of copies.
 2. A set with too many shingles that no other document has can be similar to none, and goes no further.
 3. The other sets are ordered globally, rarest shingle first. Similar sets then share a token of their short prefixes.
-4. Each prefix token is led by the least set that has it there, and a set goes to the leaders of its prefix tokens. So
-   every similar pair meets, while near copies, which have nearly all of those tokens in common, travel about once.
+4. Among sets of like size, each prefix token is led by the least set that has it there, and a set goes to the leaders
+   of its prefix tokens. So every similar pair meets, while near copies, whose tokens mostly agree, travel about once.
 5. A leader's sets are stored in a prefix tree and searched against it. A large group is cut into blocks, and each
    pair of blocks is a task's tile. A tile returns counts and a spanning forest, never its pairs.
 
@@ -151,9 +151,13 @@ class _TiledJoin:
         # The tokens that no other set has are the rarest, so leaving them out shortens the prefix by their number.
         length = f"int(greatest(size(tokens) - ({percent} * size + 99) DIV 100 + 1, 0))"
         room = f"least(greatest(size(tokens), {_LEAST_TOKENS}), {block_tokens}) AS room"
-        prefixes = ordered.selectExpr("set_id", room, f"explode(slice(tokens, 1, {length})) AS token")
-        led = prefixes.groupBy("token").agg(F.min("set_id").alias("leader"), F.count("*").alias("n")).where("n > 1")
-        self._members = store(lookup(prefixes, led, "token", "inner").drop("token", "n").distinct())
+        # Sets meet only within a power of two of size, and a set also goes to those that a larger partner could have.
+        scales = f"explode(sequence(floor(log2(size)), floor(log2(100 * size DIV {percent})))) AS scale"
+        scaled = ordered.selectExpr("*", room, scales)
+        prefixes = scaled.selectExpr("set_id", "room", "scale", f"explode(slice(tokens, 1, {length})) AS token")
+        shared = ["token", "scale"]
+        led = prefixes.groupBy(*shared).agg(F.min("set_id").alias("leader"), F.count("*").alias("n")).where("n > 1")
+        self._members = store(lookup(prefixes, led, shared, "inner").select("set_id", "room", "leader").distinct())
 
     def with_link_counts(self) -> DataFrame:
         met = self._join(self._place(self._members.withColumn("is_open", F.lit(True))))

@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from cartlake.llm import credentials, jaccard, licenses, packing, pieces, pii, quality, repeats, simhash
-from cartlake.llm.corpus import tokenizer_file
+from cartlake.llm.corpus import split_by_ids, tokenizer_file
 from cartlake.llm.queries import BYTE_BPE_FILE, PIECE_MODEL_FILE
 from tests.llm.documents import frame, prose
 
@@ -51,3 +51,12 @@ def test_row_by_row_operators_do_not_shuffle(spark, sample_dir, name, capsys):
     plan = capsys.readouterr().out
     assert "Exchange" not in plan and "struct<doc_id:bigint,text:string>" in plan
     assert ("Arrow" in plan or "Python" in plan) == (name in ("licenses", "pieces"))
+
+
+def test_bitmap_lets_every_listed_id_through_and_loses_no_row(spark):
+    listed = [-(2**63), -1, 0, 63, 2**40, 2**63 - 1]
+    docs = frame(spark, ((doc_id, "") for doc_id in {*listed, *range(100)}))
+    sides = split_by_ids(docs, frame(spark, ((doc_id, "") for doc_id in listed)))
+    suspects, others = ([row["doc_id"] for row in side.collect()] for side in sides)
+    assert set(listed) <= set(suspects) and len(suspects) < 10
+    assert sorted(suspects + others) == sorted({*listed, *range(100)})
