@@ -19,6 +19,8 @@ def in_blocks(batches: Iterable[pa.RecordBatch], max_bytes: int = BLOCK_BYTES) -
             n_rows = int(np.clip(fitting, 1, 1 << ROW_BITS))
             yield batch.slice(first, n_rows)
             first += n_rows
+        # Arrow would keep the memory of the largest block for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
 
 
 def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -4,13 +4,13 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 from cartlake.llm.blocks import as_binaries, bytes_of
 
 ID_TYPE = np.dtype("<i4")
-MAX_CACHED_WORDS = 650_000
-MAX_CACHED_WORD_BYTES = 32
+MAX_CACHE_BYTES = 24 << 20
 
 
 class WordEncoder:
@@ -22,7 +22,9 @@ class WordEncoder:
 
     def __init__(self, cuts: np.ndarray, encode_words: Callable[[list[bytes]], list[bytes]]):
         self._cuts, self._encode_words = cuts.ravel(), encode_words
-        self._known: dict[bytes, bytes] = {}
+        # The cache is a table with an index of sorted hashes, which takes a fifth of the memory of a dictionary.
+        self._known = pa.record_batch({"word": [b""], "ids": [b""]})
+        self._hashes, self._rows = np.array([hash(b"")]), np.array([0])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets of each text's ids among them."""
@@ -32,22 +34,30 @@ class WordEncoder:
         is_boundary[offsets] = True
         boundaries = np.flatnonzero(is_boundary)
         words = as_binaries(data, boundaries).dictionary_encode()
-        encoded = pa.array(self._ids_of(words.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.binary())
+        encoded = self._ids_of(words.dictionary)
         ids, ends = bytes_of(encoded.take(words.indices))
         return ids.view(ID_TYPE), ends[np.searchsorted(boundaries, offsets)] // ID_TYPE.itemsize
 
-    def _ids_of(self, words: list[bytes]) -> list[bytes]:
-        encoded = list(map(self._known.get, words))
-        new = [index for index, ids in enumerate(encoded) if ids is None]
-        if len(self._known) + len(new) > MAX_CACHED_WORDS:
-            # Frequent words are met early, so the half that came last is the cheaper one to forget.
-            for _ in range(len(self._known) // 2):
-                self._known.popitem()
-        for index, ids in zip(new, self._encode_words([words[index] for index in new]), strict=True):
-            encoded[index] = ids
-            if len(words[index]) <= MAX_CACHED_WORD_BYTES:
-                self._known[words[index]] = ids
-        return encoded
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        while len(self._known) > 1 and self._known.nbytes > MAX_CACHE_BYTES:
+            # Frequent words are met early, so those that came last are the cheaper ones to forget.
+            self._known = self._known.slice(0, len(self._known) * 3 // 4)
+            kept = self._rows < len(self._known)
+            self._hashes, self._rows = self._hashes[kept], self._rows[kept]
+
+        spelled = words.to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(hash, spelled), np.int64, len(words))
+        places = np.searchsorted(self._hashes, hashes)
+        rows = self._rows.take(places, mode="clip")
+        new = np.flatnonzero(pc.not_equal(self._known["word"].take(rows), words))
+        new = new[np.argsort(hashes[new])]
+        rows[new] = len(self._known) + np.arange(len(new))
+
+        learned = {"word": words.take(new), "ids": pa.array(self._encode_words(spelled[new].tolist()), pa.binary())}
+        self._known = pa.concat_batches([self._known, pa.record_batch(learned)])
+        self._hashes = np.insert(self._hashes, places[new], hashes[new])
+        self._rows = np.insert(self._rows, places[new], rows[new])
+        return self._known["ids"].take(rows)
 
 
 def once_per_worker[Built](spark: SparkSession, path: str, build: Callable[[bytes], Built]) -> Callable[[], Built]:

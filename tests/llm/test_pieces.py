@@ -44,7 +44,7 @@ def test_unigram_search_reaches_the_best_score(model_file):
 
 
 def test_normalizing_model_with_a_small_cache(model_file, monkeypatch):
-    monkeypatch.setattr(word_cache, "MAX_CACHED_WORDS", 20)
+    monkeypatch.setattr(word_cache, "MAX_CACHE_BYTES", 300)
     file, texts = model_file + TRIMMING_SPACES, ["a▁b", *jumbles(PARTS, 60, 30)]
     plain, codec = SentencePieceProcessor(model_proto=file), PieceCodec(file)
     assert [codec.encode(pa.array([text]))[0].as_py() for text in texts] == plain.encode(texts)
