@@ -20,6 +20,8 @@ TUNING = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Join by hash instead of sorting both sides once every partition of one side is measured to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Batches for Python lie outside the heap, in several copies on either side. The default lets them reach 64 MB.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4000k",
 }
 
 # Settings of the copy of the session in which the library's streams run.
