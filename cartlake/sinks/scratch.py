@@ -16,6 +16,8 @@ type Store = Callable[[DataFrame], DataFrame]
 # For each shared folder in use, the subfolder that this application made there.
 _own_folders: dict[str, str] = {}
 
+_ROWS_PER_BUCKET = 1_000_000
+
 # Nothing reads the shuffles behind a written table again. Spark would keep them until its next garbage collection.
 _DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -62,11 +64,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _store(rows.sparkSession, rows, scratch_path(rows.sparkSession, "rows"))
 
 
-def bucketed(rows: DataFrame, key: str) -> DataFrame:
-    """Like ``materialize``, in sorted buckets of the key, so that joins on it do not shuffle this side."""
+def bucketed(rows: DataFrame, key: str, n_rows: int) -> DataFrame:
+    """Like ``materialize``, in sorted buckets of the key, so that joins on it do not shuffle this side.
+
+    Every read takes a task per bucket, so there are no more than about ``n_rows`` rows need.
+    """
     spark, name = rows.sparkSession, f"cartlake_{uuid4().hex}"
     limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
-    n_buckets = min(int(spark.conf.get(limit)) for limit in limits)
+    n_needed = max(n_rows // _ROWS_PER_BUCKET, spark.sparkContext.defaultParallelism)
+    n_buckets = min(n_needed, *(int(spark.conf.get(limit)) for limit in limits))
     writer = rows.repartition(n_buckets, key).write.bucketBy(n_buckets, key).sortBy(key)
     writer.saveAsTable(name, "parquet", path=scratch_path(spark, "buckets"))
     stored = spark.table(name)

@@ -41,8 +41,9 @@ class SilverAppend(StreamJob):
     def __init__(self, spark: SparkSession, root: str, tables: SourceTables):
         super().__init__(spark, root)
         self.silver = Table(spark, f"{root}/current/fact_orders")
-        self._products = bucketed(tables.products.select(*PRODUCTS.columns), "product_id")
-        self._context = bucketed(order_context(tables.orders, tables.customers, tables.payments), "order_id")
+        self._products = bucketed(tables.products.select(*PRODUCTS.columns), "product_id", tables.products.count())
+        context = order_context(tables.orders, tables.customers, tables.payments)
+        self._context = bucketed(context, "order_id", tables.orders.count())
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         products, context = rows_for(self._products, rows, "product_id"), rows_for(self._context, rows, "order_id")
@@ -64,7 +65,7 @@ class GoldRevenue(StreamJob):
     def __init__(self, spark: SparkSession, root: str, tables: SourceTables):
         super().__init__(spark, root)
         self.gold = Lake(spark, root).gold
-        self._order_rows = bucketed(fact_rows_per_order(tables), "order_id")
+        self._order_rows = bucketed(fact_rows_per_order(tables), "order_id", tables.orders.count())
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         add_payments(self.gold, rows, rows_for(self._order_rows, rows, "order_id"), batch)

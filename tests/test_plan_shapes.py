@@ -91,7 +91,7 @@ def test_batch_with_a_very_late_row_reads_a_sliver_of_the_history(spark, tmp_pat
 
 def test_bucketed_side_is_not_shuffled_and_a_small_batch_reads_one_bucket(as_if_large, plan_of):
     orders = as_if_large.range(0, 50_000, 1, 4).selectExpr("string(id) AS order_id", "id AS amount")
-    stored = bucketed(orders, "order_id")
+    stored = bucketed(orders, "order_id", n_rows=10**9)
     large = plan_of(rows_for(stored, orders.where("amount < 9000"), "order_id"))
     assert large.count("Exchange") == 1 and "Bucketed: true" in large
     assert "SelectedBucketsCount: 1 out of 8" in plan_of(rows_for(stored, orders.where("amount = 1"), "order_id"))
