@@ -90,14 +90,12 @@ def split_records(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) ->
     """
     origin = ("file_name", "upload_id", "table_name")
     whole = files.where("part IS NULL") if "part" in files.columns else files
-    small, large = (
-        _records(whole.where(size).selectExpr(*origin, "content", "0L AS n_before"))
-        for size in (f"n_bytes <= {large_file_bytes}", f"n_bytes > {large_file_bytes}")
-    )
-    records = small.union(large.hint("rebalance"))
+    cut = _records(whole.selectExpr(*origin, "n_bytes", "content", "0L AS n_before"))
+    is_large = F.col("n_bytes") > large_file_bytes
+    records = cut.where(~is_large).union(cut.where(is_large).hint("rebalance")).drop("n_bytes")
     if "part" in files.columns:
         parts = files.where("part IS NOT NULL").select(*origin, "part", "content")
-        records = records.union(_records(whole_records(parts)))
+        records = records.unionByName(_records(whole_records(parts)))
     # The header, or the single null of an empty file, keeps no cells and becomes the row that lists the file.
     return records.withColumn("cells", csv_text.cells("IF(record_number > 0, record, NULL)"))
 
@@ -139,14 +137,14 @@ def parse_files(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> D
 
 def _with_layout(files: DataFrame) -> DataFrame:
     """Each file's ``records`` and what its ``header`` says: its ``width`` and where, from 0, each column stands."""
-    cut = files.select("file_name", "upload_id", "table_name", "n_before", csv_text.records("content").alias("records"))
+    cut = files.withColumn("records", csv_text.records("content"))
     headed = cut.withColumns({"header": csv_text.cells("get(records, 0)"), "declared": declared_columns()})
     places = ", ".join(
         f"IF(array_contains(declared, '{name}'), int(array_position(header, '{name}')) - 1, -1) AS {name}"
         for name in DECLARED_TYPES
     )
     return headed.selectExpr(
-        "* EXCEPT (declared)",
+        "* EXCEPT (content, declared)",
         "size(header) AS width",
         f"struct({places}) AS places",
         "array_except(header, declared) AS other_names",
