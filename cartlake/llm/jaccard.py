@@ -8,7 +8,7 @@
 5. A leader's sets are stored in a prefix tree and searched against it. A large group is cut into blocks, and each
    pair of blocks is a task's tile. A tile returns counts and a spanning forest, never its pairs.
 
-Shingles are compared by 58-bit hashes. Nothing else is approximate.
+Shingles are compared by 58-bit hashes, and whole sets by 128-bit ones. Nothing else is approximate.
 """
 
 from collections.abc import Iterator
@@ -44,7 +44,8 @@ def similar_documents(
     Words end at ASCII white space, and A to Z count as lower case. A document's set is its distinct runs of
     ``n_words`` words, or all its words as one run if it has fewer. Two documents are linked when their sets share at
     least ``percent`` of their union. ``component_id`` is the least id that links lead to, the own one included.
-    Counting links takes all tiles of a large group of near copies, while its components take about one per block.
+    The components of a large group of near copies take about one tile per block. Counting its links takes all tiles,
+    but documents that differ only in shingles of their own, such as a serial number, enter them as one.
 
     A text that is null or has no words has no shingles and no links. Texts of any length count whole. Null and
     repeated ids follow ``one_per_id``. Other columns are ignored, and an empty table gives no rows.
@@ -61,8 +62,11 @@ def similar_documents(
         hopeful_ids = hopeful.selectExpr("set_id AS doc_id")
         chosen = split_by_ids(texts, hopeful_ids)[0].join(hopeful_ids, "doc_id", "left_semi")
         shingled = store(chosen.mapInArrow(partial(_listed, n_words=n_words), "set_id long, shingles array<long>"))
-        join = _TiledJoin(store(_rarest_first(shingled).join(hopeful, "set_id")), percent, block_tokens, store)
-        linked = join.with_link_counts() if count_links else join.components_only()
+        ordered = store(_rarest_first(shingled).join(hopeful, "set_id"))
+        if count_links:
+            linked = _count_links_by_family(ordered, percent, block_tokens, store)
+        else:
+            linked = _TiledJoin(ordered, percent, block_tokens, store).components_only()
 
         labeled = lookup(digests, sets.drop("size").join(linked, "set_id", "left"), "digest")
         columns = ["doc_id", "size AS n_shingles", "coalesce(component, set_id, doc_id) AS component_id"]
@@ -139,6 +143,28 @@ def _rarest_first(shingled: DataFrame) -> DataFrame:
     return ranked.agg(F.sort_array(F.collect_list(token)).alias("tokens"))
 
 
+def _count_links_by_family(ordered: DataFrame, percent: int, block_tokens: int, store: Store) -> DataFrame:
+    """Each ``set_id`` with its ``component`` and its ``n_links`` to the documents of other sets.
+
+    Sets of one size with the same shared tokens are a *family*, as the letters from one template are. Any other set
+    overlaps all of them alike, and they overlap each other in exactly those tokens. So only the least is joined.
+    """
+    members = ordered.selectExpr(
+        "set_id",
+        "copies",
+        "struct(xxhash64(size, tokens) AS high, xxhash64(-size, tokens) AS low) AS family",
+        f"100L * size(tokens) >= {percent} * (2 * size - size(tokens)) AS links_within",
+    )
+    families = store(members.groupBy("family").agg(F.min("set_id").alias("head"), F.sum("copies").alias("n_docs")))
+    heads = store(ordered.drop("copies").join(families.selectExpr("head AS set_id", "n_docs AS copies"), "set_id"))
+    outward = _TiledJoin(heads, percent, block_tokens, store).with_link_counts().withColumnRenamed("set_id", "head")
+    return lookup(members, families.join(outward, "head", "left"), "family").selectExpr(
+        "set_id",
+        "coalesce(component, IF(links_within, head, set_id)) AS component",
+        "nvl(n_links, 0) + IF(links_within, n_docs - copies, 0) AS n_links",
+    )
+
+
 class _TiledJoin:
     """Joins stored, ordered sets within the groups of their leaders.
 

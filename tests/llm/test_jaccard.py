@@ -72,6 +72,23 @@ def test_large_groups_are_tiled_without_losing_links(spark, n_words, percent, co
     assert ("n_links" in wanted) == count_links
 
 
+def test_letters_from_one_template_are_joined_as_one(spark, monkeypatch):
+    def letters(template: int, n_own_words: int) -> list[str]:
+        return [f"{prose(102, template)} {prose(n_own_words, 1000 * template + number)}" for number in range(100)]
+
+    def counting(ordered, *arguments):
+        n_joined.append(ordered.count())
+        return tiled_join(ordered, *arguments)
+
+    n_joined, tiled_join = [], jaccard._TiledJoin
+    monkeypatch.setattr(jaccard, "_TiledJoin", counting)
+    # Letters with two words of their own link with each other. Those with eight link only with their bare template.
+    texts = numbered([*letters(1, 2), *letters(1, 2)[:9], *letters(2, 8), *letters(2, 8)[:9], *letters(3, 8)])
+    texts |= numbered([prose(102, 1), prose(102, 3)], 2 * 10**12)
+    assert by_id(jaccard.similar_documents(frame(spark, texts.items()), 3, 90)) == plain_join(texts, 3, 90)
+    assert n_joined == [5]
+
+
 @pytest.mark.parametrize("percent", [30, 75, 100])
 def test_tree_matches_comparing_all(percent, monkeypatch):
     monkeypatch.setattr(prefix_tree, "_MAX_CELLS", 500)
