@@ -12,18 +12,23 @@ from cartlake.sources.uploads import LARGE_FILE_BYTES, newest_files
 
 _REJECTED = "rejected"
 _FILES = "files"
+_SECTIONS = (*(source.name for source in SOURCES), _REJECTED, _FILES)
 _AMOUNTS = [name for name, kind in DECLARED_TYPES.items() if kind == "double"]
 
+# A task buffers one row group for each section that it writes to.
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(32 << 20)}
+
 
 class Bronze:
     """The five tables, the rejected records and the list of loaded files.
 
     They are the partitions (``section``) of one stored table. The files are thus parsed once, and all sections
-    change in one commit, so silver never joins a refreshed table with a stale one.
+    change in one commit, so silver never joins a refreshed table with a stale one. Parsed records are many times
+    larger than their text, so a task sends each straight to its section's file instead of sorting them by section.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.stored = Table(spark, path, partition_by="section")
+        self.stored = Table(spark, path, partition_by="section", options=_SMALL_ROW_GROUPS, n_partitions=len(_SECTIONS))
 
     def refresh(self, files: DataFrame) -> None:
         """Replace every table in full by the records of the landed files."""

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartlake.operators.joins import lookup
+from cartlake.session import with_defaults
 from cartlake.sinks.folder import Folder
 
 _VERSION = "table_version"
@@ -32,7 +33,11 @@ class Batch(NamedTuple):
 
 
 class Table:
-    """A reader needs just the path and the format. ``sort_by`` orders each file, so that filters can skip its pages."""
+    """A reader needs just the path and the format. ``sort_by`` orders each file, so that filters can skip its pages.
+
+    To write partitions, a task sorts all its rows first. If the table has a small, known ``n_partitions``, the task
+    keeps a file open for each instead and writes the rows as they come.
+    """
 
     def __init__(
         self,
@@ -42,6 +47,7 @@ class Table:
         file_format: str = "parquet",
         options: Mapping[str, str] | None = None,
         sort_by: Sequence[str] = (),
+        n_partitions: int | None = None,
     ):
         self.path = path.rstrip("/")
         self._spark = spark
@@ -52,6 +58,8 @@ class Table:
         self._partition_by = partition_by
         self._format = file_format
         self._options = dict(options or {})
+        # Spark goes back to sorting as soon as the limit is reached, so it must lie above the number of files.
+        self._settings = {"spark.sql.maxConcurrentOutputFileWriters": str(n_partitions + 1)} if n_partitions else {}
 
     def exists(self) -> bool:
         return self._last_commit() is not None
@@ -139,7 +147,8 @@ class Table:
         version = self._latest + 1
         if self._sort_by:
             rows = rows.sortWithinPartitions(*self._sort_by)
-        rows.write.save(self._location(version), self._format, partitionBy=partition_by, **self._options)
+        with with_defaults(rows.sparkSession, self._settings):
+            rows.write.save(self._location(version), self._format, partitionBy=partition_by, **self._options)
         commit = {
             "schema": schema.jsonValue(),
             "partition_by": partition_by,

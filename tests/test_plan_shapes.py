@@ -5,6 +5,7 @@ import re
 import pytest
 
 from cartlake.operators.joins import lookup
+from cartlake.plans.bronze import Bronze
 from cartlake.plans.entities import one_per_id
 from cartlake.plans.gold import revenue_by_state
 from cartlake.plans.silver import fact_orders
@@ -12,9 +13,11 @@ from cartlake.reports.products import top_by_state
 from cartlake.session import tune
 from cartlake.sinks.scratch import bucketed
 from cartlake.sinks.table import Table
-from cartlake.sources.catalog import SourceTables
+from cartlake.sources.catalog import SOURCES, SourceTables
 from cartlake.sources.exports import read_sources
 from cartlake.streaming.touched import in_cells, rows_for
+from tests.stages import stages_of
+from tests.tables import frame
 
 
 @pytest.fixture
@@ -96,3 +99,17 @@ def test_bucketed_side_is_not_shuffled_and_a_small_batch_reads_one_bucket(as_if_
     assert large.count("Exchange") == 1 and "Bucketed: true" in large
     assert "SelectedBucketsCount: 1 out of 8" in plan_of(rows_for(stored, orders.where("amount = 1"), "order_id"))
     assert not as_if_large.catalog.listTables()
+
+
+def test_task_that_fills_every_section_of_bronze_does_not_hold_its_records(spark, tmp_path):
+    content = "order_id,note\no1,one,cell too many\n" + "o2,fine\n" * 5000
+    files = frame(
+        "file_name string, upload_id bigint, table_name string, n_bytes bigint, content string",
+        [(f"{source.name}.csv", 1, source.name, len(content), content) for source in SOURCES],
+    )
+    bronze = Bronze(spark, str(tmp_path))
+    with stages_of(spark) as stages:
+        bronze.refresh(files.coalesce(1))
+    assert max(stage.peakExecutionMemory() for stage in stages) < len(content)
+    assert bronze.load_report().select("n_loaded", "n_rejected").collect() == [(5000, 1)] * len(SOURCES)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
