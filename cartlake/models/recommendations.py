@@ -4,17 +4,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.functions.times import utc
-from cartlake.operators.joins import lookup, shuffle_partitions, union_all
+from cartlake.operators.joins import lookup, union_all
 from cartlake.operators.ordering import ordered_scan
 from cartlake.plans.entities import unique_orders
-from cartlake.sinks.scratch import materialize, workspace
+from cartlake.session import with_defaults
+from cartlake.sinks.scratch import Store, materialize, workspace
 
 # Absolute discounting: a succession seen once says next to nothing, and a product with few says little.
 _DISCOUNT = 0.9
 _PRIOR_SUCCESSIONS = 20
-_RANKS_PER_PORTION = 1000
+_OWNED_PER_PORTION = 1000
+_OFFERS_PER_TASK = 1_000_000
 _DEEPENING = 4
 
+# Spark sizes a join's tasks by their input and cannot foresee that each request turns into a page of offers.
+_SMALL_JOIN_TASKS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m"}
+
 
 def recommend(orders: DataFrame, items: DataFrame, cutoff: str, n_products: int = 10) -> DataFrame:
     """The best products that each customer had not bought before the cutoff, learned from purchases before it.
@@ -25,48 +30,80 @@ def recommend(orders: DataFrame, items: DataFrame, cutoff: str, n_products: int
     Customers are never paired with the whole catalog, and still the result is the model's exact top list. This is the
     threshold algorithm (Fagin, Lotem and Naor, 2003): each owned product offers its best neighbors, and further ones
     only while the last it offered would still enter the customer's list.
+
+    Offers outnumber everything else, so they are shuffled once and never stored. A finished list is not touched again.
     """
     with workspace(orders.sparkSession) as store:
-        histories = store(_histories(orders, items, cutoff))
-        rankings = store(_rankings(histories))
-        bought = histories.selectExpr("customer_id", "product_id", "true AS bought")
-        # Someone who owns m products finds enough others within the first m + n_products bestsellers.
-        bestsellers = histories.where("place = owned").selectExpr("customer_id", f"owned + {n_products} AS depth")
-        neighbors = histories.selectExpr("customer_id", "product_id AS anchor", f"{n_products}L AS depth")
-        asking, best = union_all([neighbors, bestsellers]).withColumn("seen", F.lit(0)), []
-        while not (best and asking.isEmpty()):
-            offered = store(lookup(_unseen_ranks(asking), rankings, ["anchor", "rank"], "inner", match_nulls=True))
-            best = [store(_top(union_all([*best, offered, bought]), n_products))]
-            asking = store(_still_promising(offered, best[0], n_products))
-        return materialize(best[0])
-
-
-def _unseen_ranks(asking: DataFrame) -> DataFrame:
-    """Every ``rank`` after ``seen`` up to ``depth``. A very large customer's ranks are dealt out in portions."""
-    portions = asking.selectExpr("*", f"explode(sequence(seen + 1, depth, {_RANKS_PER_PORTION})) AS top")
-    return portions.repartition(shuffle_partitions(asking), "customer_id", "anchor", "top").selectExpr(
-        "*", f"explode(sequence(top, least(top + {_RANKS_PER_PORTION - 1}, depth))) AS rank"
-    )
+        n_portions = F.ceil(F.col("owned") / _OWNED_PER_PORTION)
+        histories = store(_histories(orders, items, cutoff)).withColumn("n_portions", n_portions)
+        rankings = store(_rankings(histories, store)).withColumn("page", F.ceil(F.col("rank") / n_products))
+        bought = histories.selectExpr("customer_id", "n_portions", "product_id", "true AS bought")
+        asking, known, finished = _first_requests(histories, rankings, n_products), [bought], []
+        first_page = last_page = 1
+        while True:
+            offers = _offers(asking, rankings, first_page, last_page, n_products)
+            with with_defaults(orders.sparkSession, _SMALL_JOIN_TASKS):
+                lists = _lists(union_all([offers, *known]), asking.count() * n_products, n_products, store)
+            finished.append(lists.where("NOT open").select("customer_id", "recommendation_rank", "product_id", "score"))
+            unfinished = store(lists.where("open"))
+            if unfinished.isEmpty():
+                return materialize(union_all(finished))
+            first_page, last_page = last_page + 1, _DEEPENING * last_page
+            pages = F.expr(f"explode(sequence({first_page}L, {last_page}L)) AS page")
+            asking = unfinished.where("anchor IS NOT NULL").select("customer_id", "n_portions", "bar", "anchor", pages)
+            listed = unfinished.where("anchor IS NULL")
+            waiting = listed.where("recommendation_rank = 1").select("customer_id")
+            known = [listed, lookup(bought, waiting, "customer_id", "left_semi")]
+
+
+def _first_requests(histories: DataFrame, rankings: DataFrame, n_products: int) -> DataFrame:
+    """The first ``page`` of each owned ``anchor``, the pages of bestsellers, and the ``bar`` that an offer must reach.
+
+    Someone who owns m products finds enough others within the first m + n_products bestsellers, so nothing that scores
+    less than the last of those can enter their list. If the catalog is shorter than that, there is no bar.
+    """
+    bestsellers = rankings.where("anchor IS NULL").selectExpr(f"rank - {n_products} AS owned", "score AS bar")
+    # Histories of k different lengths take about k * k / 2 purchases, so this table stays tiny.
+    bars = bestsellers.join(F.broadcast(histories.select("owned").distinct()), "owned")
+    owners, customer = histories.join(F.broadcast(bars), "owned", "left"), ("customer_id", "n_portions", "bar")
+    neighbors = owners.selectExpr(*customer, "product_id AS anchor", "1L AS page")
+    pages = f"explode(sequence(1L, ceil(owned / {n_products}) + 1)) AS page"
+    return union_all([neighbors, owners.where("place = owned").selectExpr(*customer, pages)])
 
 
-def _top(offers: DataFrame, n_products: int) -> DataFrame:
-    by_product = offers.groupBy("customer_id", "product_id")
+def _offers(asking: DataFrame, rankings: DataFrame, first_page: int, last_page: int, n_products: int) -> DataFrame:
+    """The products on the requested pages that reach the bar.
+
+    If an anchor has more neighbors, its last offer comes a second time as a *bookmark*, and only that row names the
+    ``anchor``. A customer without a bar is offered all remaining products at once and gets no bookmarks.
+    """
+    pages = rankings.where(f"anchor IS NULL OR page BETWEEN {first_page} AND {last_page}")
+    offered = lookup(asking, pages, ["anchor", "page"], "inner", match_nulls=True).where("bar IS NULL OR score >= bar")
+    goes_on = f"anchor IS NOT NULL AND bar IS NOT NULL AND rank = {last_page * n_products} AND rank < n_ranked"
+    bookmarked = f"explode(IF({goes_on}, array(NULL, anchor), array(NULL))) AS anchor"
+    return offered.selectExpr("customer_id", "n_portions", "product_id", "score", bookmarked)
+
+
+def _lists(offers: DataFrame, n_offers: int, n_products: int, store: Store) -> DataFrame:
+    """Each customer's ``_top``. A very large customer's offers are first narrowed in portions of the catalog."""
+    portion = ["customer_id", "n_portions", "portion"]
+    n_tasks = max(offers.sparkSession.sparkContext.defaultParallelism, n_offers // _OFFERS_PER_TASK + 1)
+    dealt = offers.withColumn("portion", F.pmod(F.xxhash64("product_id"), "n_portions")).repartition(n_tasks, *portion)
+    by_product = dealt.groupBy(*portion, "product_id", "anchor")
     scored = by_product.agg(F.max("score").alias("score"), F.max("bought").alias("bought"))
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
-    ranked = scored.where("bought IS NULL").select(
-        "customer_id", F.row_number().over(best_first).alias("recommendation_rank"), "product_id", "score"
-    )
-    return ranked.where(F.col("recommendation_rank") <= n_products)
+    narrowed = store(_top(scored.where("bought IS NULL").drop("bought"), portion, n_products))
+    merged = _top(narrowed.where("n_portions > 1"), ["customer_id"], n_products)
+    return narrowed.where("n_portions = 1").unionByName(merged)
 
 
-def _still_promising(offered: DataFrame, best: DataFrame, n_products: int) -> DataFrame:
-    """The anchors with more neighbors whose last offer beats the end of the list. A short list is complete."""
-    last_places = best.where(F.col("recommendation_rank") == n_products)
-    ends = last_places.selectExpr("customer_id", "struct(-score, product_id) AS bar")
-    last_offers = offered.where("anchor IS NOT NULL AND rank = depth AND rank < n_ranked")
-    return lookup(last_offers, ends, "customer_id", "inner").where("struct(-score, product_id) < bar").selectExpr(
-        "customer_id", "anchor", "depth AS seen", f"least({_DEEPENING} * depth, n_ranked) AS depth"
-    )
+def _top(scored: DataFrame, keys: list[str], n_products: int) -> DataFrame:
+    """The best products, and the bookmarks that beat the last of them and so keep the list ``open``."""
+    best_first = Window.partitionBy(*keys).orderBy(F.desc("score"), "product_id", "anchor")
+    so_far = best_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = scored.withColumn("recommendation_rank", F.count_if(F.isnull("anchor")).over(so_far).cast("int"))
+    kept = ranked.where(f"recommendation_rank + int(anchor IS NOT NULL) <= {n_products}")
+    return kept.withColumns({"open": F.count("anchor").over(whole) > 0, "bar": F.min("score").over(whole)})
 
 
 def _histories(orders: DataFrame, items: DataFrame, cutoff: str) -> DataFrame:
@@ -80,17 +117,22 @@ def _histories(orders: DataFrame, items: DataFrame, cutoff: str) -> DataFrame:
     return ordered_scan(latest, ["customer_id"], order, neighbors=["product_id"], **counts)
 
 
-def _rankings(histories: DataFrame) -> DataFrame:
+def _rankings(histories: DataFrame, store: Store) -> DataFrame:
     """For each ``anchor`` product its neighbors by ``rank``; the null anchor ranks all products by popularity."""
-    n_purchases = histories.selectExpr("count(*)").scalar()
+    share = F.col("buyers") / histories.selectExpr("count(*)").scalar()
     buyers = histories.groupBy("product_id").agg(
         F.count("*").alias("buyers"), (F.count("previous") + F.count("following")).alias("successions")
     )
-    popular = buyers.select("product_id", (F.col("buyers") / n_purchases).alias("score"))
-    adjacent = histories.selectExpr("product_id", "explode(array(previous.product_id, following.product_id)) AS anchor")
-    pairs = adjacent.where("anchor IS NOT NULL").groupBy("anchor", "product_id").count()
-    rated = lookup(lookup(pairs, buyers.withColumnRenamed("product_id", "anchor"), "anchor"), popular, "product_id")
-    score = F.col("score") + (F.col("count") - _DISCOUNT) / (F.col("successions") + _PRIOR_SUCCESSIONS)
-    scores = union_all([rated.select("anchor", "product_id", score.alias("score")), popular])
+    products = store(buyers.select("product_id", share.alias("score"), "successions"))
+    # A succession counts in both directions, so a pair is counted and joined once and only then mirrored.
+    ends = ("least(product_id, following.product_id) AS a", "greatest(product_id, following.product_id) AS b")
+    pairs = histories.where("following IS NOT NULL").selectExpr(*ends).groupBy("a", "b").count()
+    directions = []
+    for anchor, other in (("a", "b"), ("b", "a")):
+        pairs = lookup(pairs, products.toDF(anchor, f"share_{anchor}", f"successions_{anchor}"), anchor)
+        rate = (F.col("count") - _DISCOUNT) / (F.col(f"successions_{anchor}") + _PRIOR_SUCCESSIONS)
+        score = (F.col(f"share_{other}") + rate).alias("score")
+        directions.append(F.struct(F.col(anchor).alias("anchor"), F.col(other).alias("product_id"), score))
+    scores = union_all([pairs.select(F.inline(F.array(*directions))), products.drop("successions")])
     counts = {"running": {"rank": F.lit(1)}, "totals": {"n_ranked": F.lit(1)}}
     return ordered_scan(scores, ["anchor"], [-F.col("score"), "product_id"], **counts)
