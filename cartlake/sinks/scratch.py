Stop reshuffling all orders for every batch of payments

Symptom: stream_revenue_by_state shuffled its whole bucketed order table in every large batch, so its shuffle grew with batches times orders.
Evidence: on 0.06 GB each of three batches shuffled all 485,864 order rows, 27 MB in six shuffles, because the batch's keys had more partitions than the table had buckets.
Fix: the batch's totals per order now go to the buckets, which stay in place and in their stored order; the first rows of a large batch show that its keys are too many to name.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 510 -> 428 s, shuffle 1.42 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 0.84 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 1553 -> 1254 s, shuffle 10.48 -> 7.06 GB, spill 0.00 -> 0.00 GB, read 6.20 -> 4.96 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 512 -> 409 s, shuffle 1.41 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 0.84 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -18,6 +18,9 @@ _own_folders: dict[str, str] = {}
 
 _ROWS_PER_BUCKET = 1_000_000
 
+# Lets a join stream a ``bucketed`` table in its stored order. By default Spark sorts each bucket again, in memory.
+SORTED_BUCKETS = {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
+
 # Nothing reads the shuffles behind a written table again. Spark would keep them until its next garbage collection.
 _DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 

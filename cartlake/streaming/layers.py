@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cartlake.plans.gold import add_payments
 from cartlake.plans.lake import Lake
 from cartlake.plans.silver import enrich_items, fact_rows_per_order, order_context
-from cartlake.sinks.scratch import bucketed
+from cartlake.session import with_defaults
+from cartlake.sinks.scratch import SORTED_BUCKETS, bucketed
 from cartlake.sinks.table import Batch, Table
 from cartlake.sources.catalog import ITEMS, PAYMENTS, PRODUCTS, SourceTables
 from cartlake.streaming.job import StreamJob
@@ -57,7 +58,7 @@ class SilverAppend(StreamJob):
 
 
 class GoldRevenue(StreamJob):
-    """Adds a stream of payments to the revenue per state."""
+    """Adds a stream of payments to the revenue per state. A batch's totals per order go to the orders' buckets."""
 
     name = "gold_revenue"
     inputs = {PAYMENTS.export: PAYMENTS.columns}
@@ -68,7 +69,9 @@ class GoldRevenue(StreamJob):
         self._order_rows = bucketed(fact_rows_per_order(tables), "order_id", tables.orders.count())
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        add_payments(self.gold, rows, rows_for(self._order_rows, rows, "order_id"), batch)
+        order_rows = rows_for(self._order_rows, rows, "order_id", keep_buckets=True)
+        with with_defaults(order_rows.sparkSession, SORTED_BUCKETS):
+            add_payments(self.gold, rows, order_rows, batch)
 
     def result(self) -> DataFrame:
         return self.gold.read()

@@ -14,6 +14,7 @@ from cartlake.operators.joins import splittable
 
 # No condition names more values than this.
 MAX_VALUES = 4096
+_FIRST_ROWS = 4 * MAX_VALUES
 
 
 def in_cells(cells: DataFrame, key: str) -> Column:
@@ -30,15 +31,28 @@ def in_cells(cells: DataFrame, key: str) -> Column:
 
 
 def in_keys(rows: DataFrame, key: str) -> Column:
-    """A condition that holds for the text keys of the rows; for all keys if there are too many rows to name."""
-    values = rows.select(F.hex(key)).dropna().take(MAX_VALUES + 1)
+    """A condition that holds for the text keys of the rows; for all keys if there are too many to name.
+
+    The first rows mostly settle which it is. Only if they repeat a few keys are all rows shuffled to find the others.
+    """
+    keys = rows.select(key).dropna()
+    first = keys.select(F.hex(key)).take(_FIRST_ROWS)
+    values = set(first)
+    if len(first) == _FIRST_ROWS and len(values) <= MAX_VALUES:
+        values = keys.distinct().select(F.hex(key)).take(MAX_VALUES + 1)
     return _among(key, {f"string(X'{value}')" for (value,) in values}) if len(values) <= MAX_VALUES else F.lit(True)
 
 
-def rows_for(bucketed: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The rows of a ``scratch.bucketed`` table that have a key of the batch. The table itself is never shuffled."""
-    keys = batch.select(key).distinct()
-    return splittable(bucketed.where(in_keys(keys, key)).join(keys, key, "left_semi"), [key])
+def rows_for(bucketed: DataFrame, batch: DataFrame, key: str, keep_buckets: bool = False) -> DataFrame:
+    """The rows of a ``scratch.bucketed`` table that have a key of the batch, ready for a join that splits hot keys.
+
+    A ``lookup`` of one row per key has none to split and should ``keep_buckets``, so that the table is never shuffled.
+    Rows with other keys may then remain, for that join to drop.
+    """
+    narrowed = bucketed.where(in_keys(batch, key))
+    if keep_buckets:
+        return narrowed
+    return splittable(narrowed.join(batch.select(key).distinct(), key, "left_semi"), [key])
 
 
 def _among(column: str, literals: Iterable[str]) -> Column:

@@ -12,10 +12,11 @@ from cartlake.plans.silver import fact_orders
 from cartlake.reports.products import top_by_state
 from cartlake.session import tune
 from cartlake.sinks.scratch import bucketed
-from cartlake.sinks.table import Table
+from cartlake.sinks.table import Batch, Table
 from cartlake.sources.catalog import SOURCES, SourceTables
 from cartlake.sources.exports import read_sources
-from cartlake.streaming.touched import in_cells, rows_for
+from cartlake.streaming.layers import GoldRevenue
+from cartlake.streaming.touched import in_cells, in_keys, rows_for
 from tests.stages import stages_of
 from tests.tables import frame
 
@@ -101,6 +102,24 @@ def test_bucketed_side_is_not_shuffled_and_a_small_batch_reads_one_bucket(as_if_
     assert not as_if_large.catalog.listTables()
 
 
+def test_keys_behind_a_long_run_of_one_key_are_still_named(spark):
+    batch = spark.range(0, 50_000, 1, 1).selectExpr("CASE WHEN id < 49998 THEN '0' WHEN id = 49998 THEN '7' END AS key")
+    stored = spark.range(10).selectExpr("string(id) AS key")
+    assert stored.where(in_keys(batch, "key")).collect() == [("0",), ("7",)]
+
+
+def test_batch_of_payments_shuffles_only_its_own_totals(as_if_large, tmp_path):
+    as_if_large.conf.set("spark.sql.shuffle.partitions", 2 * as_if_large.sparkContext.defaultParallelism)
+    ids = (f"string(id) AS {name}" for name in ("order_id", "customer_id", "product_id"))
+    rows = as_if_large.range(0, 50_000, 1, 2).selectExpr("id", *ids, "'AA' AS customer_state", "1D AS payment_value")
+    job = GoldRevenue(as_if_large, str(tmp_path), SourceTables(*[rows] * len(SOURCES)))
+    payments = as_if_large.range(0, 9000, 1, 2).selectExpr(a_third_hot("order_id"), "1D AS payment_value")
+    with stages_of(as_if_large) as stages:
+        job.apply(payments, Batch("payments", 0))
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 13_000
+    assert job.result().collect() == [("AA", 9000.0)]
+
+
 def test_task_that_fills_every_section_of_bronze_does_not_hold_its_records(spark, tmp_path):
     content = "order_id,note\no1,one,cell too many\n" + "o2,fine\n" * 5000
     files = frame(

@@ -1,5 +1,6 @@
 """Late rows, and crashes between the writes of a batch. Final results on whole tables are compared with SQL."""
 
+import math
 from datetime import timedelta
 
 import pytest
@@ -57,6 +58,24 @@ def test_gold_counts_a_repeated_batch_once(spark, tmp_path, shop, crash_then_res
     assert_same_rows(first.union(second), [("AA", 50.0), ("AA", 60.0)])
 
 
+@pytest.mark.parametrize("n_unknown", [0, 5000])
+def test_gold_multiplies_repeated_ids_and_never_matches_null_ones(spark, tmp_path, n_unknown):
+    buyers = [("o1", "c1"), ("o1", "c1"), ("o1", "c2"), ("o2", "c3"), ("o3", "c4"), ("unpaid", "c5"), (None, "c1")]
+    states = [("c1", "AA"), ("c2", None), ("c3", "BB"), ("c4", "CC"), ("c5", "DD"), (None, "EE")]
+    rows = (
+        [(order, customer, None) for order, customer in buyers],
+        [(order, product, 1.0) for order in ("o1", "o2", "o3", "unpaid", None) for product in ("p1", None)],
+        [("p1", "toys"), ("p1", "games"), (None, "toys")],
+        [(customer, None, state) for customer, state in states],
+        [],
+    )
+    tables = SourceTables(*(frame(source.schema, table) for source, table in zip(SOURCES, rows)))
+    unknown = [(f"unknown {number}", 1.0) for number in range(n_unknown)]
+    batches = [[("o1", 5.0), ("o1", 5.0), (None, 7.0), ("o2", None), *unknown], [], [("o1", 1.0), ("o3", math.nan)]]
+    gold = GoldRevenue(spark, str(tmp_path), tables).replay([frame(PAYMENTS.schema, batch) for batch in batches])
+    assert_same_rows(gold, [("AA", 44.0), (None, 22.0), ("BB", None), ("CC", math.nan)])
+
+
 def payment(number, value, paid_at, loaded_at=None):
     return "o1", number, " Card", None, value, paid_at, loaded_at
 
