Match a batch of orders and payments in one pass over its events

Symptom: stream_order_payment_match read 19 million rows to match 1.1 million orders and payments.
Evidence: each batch joined its own events to their own keys, wrote the touched events to scratch, and scanned and shuffled that copy twice: 42 scans in 63 stages on 0.03 GB.
Fix: only earlier events are looked up, and both payment searches start from one shuffle by order and minute instead of a stored copy; an order with many events is still spread over tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1236 -> 846 s, shuffle 5.12 -> 3.30 GB, spill 0.00 -> 0.00 GB, read 3.99 -> 2.76 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 201 -> 134 MB; at 6 GB of input CPU 4013 -> 3212 s, shuffle 30.44 -> 19.61 GB, spill 0.00 -> 0.00 GB, read 22.45 -> 15.62 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 436 -> 403 MB; with hot keys, at 1 GB of input CPU 1124 -> 856 s, shuffle 5.12 -> 3.30 GB, spill 0.00 -> 0.00 GB, read 3.98 -> 2.75 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 201 -> 134 MB.

@@ -22,7 +22,7 @@ _ROWS_PER_BUCKET = 1_000_000
 SORTED_BUCKETS = {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
 
 # Nothing reads the shuffles behind a written table again. Spark would keep them until its next garbage collection.
-_DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -99,6 +99,6 @@ def workspace(spark: SparkSession) -> Iterator[Store]:
 
 def _store(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     """The rows may come from another session, such as a stream's, which has no adaptive execution."""
-    with with_defaults(rows.sparkSession, _DROP_SHUFFLES):
+    with with_defaults(rows.sparkSession, DROP_SHUFFLES):
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -93,6 +93,10 @@ class Table:
         """Only the rows of the latest write, which was an ``append``."""
         return self._as_written(slice(-1, None))
 
+    def appended_earlier(self) -> DataFrame | None:
+        """All rows but the ``last_appended`` of a table that takes only appends; None if it holds just one write."""
+        return self._as_written(slice(-1)) if len(self._current()["parts"]) > 1 else None
+
     def overwrite(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Create the table or replace all its rows. The new rows may be computed from the old ones."""
         self._write(rows, batch, keep_earlier=False)

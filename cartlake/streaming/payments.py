@@ -8,7 +8,8 @@ from cartlake.functions.text import plain_label
 from cartlake.functions.times import hour_of, parse_time, seconds_between, slot_of
 from cartlake.operators.joins import lookup
 from cartlake.plans.entities import unique_payments
-from cartlake.sinks.scratch import workspace
+from cartlake.session import with_defaults
+from cartlake.sinks.scratch import DROP_SHUFFLES, workspace
 from cartlake.sinks.table import Batch, Table
 from cartlake.sources.catalog import ORDERS, PAYMENTS
 from cartlake.streaming.job import StreamJob
@@ -74,10 +75,12 @@ class PaymentMatch(StreamJob):
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         self._timeline.append(rows.distinct(), batch)
-        with workspace(self._spark) as store:
-            cells = store(self._timeline.last_appended().select("order_id", "slot").distinct())
-            nearby = self._timeline.read().where(in_cells(cells, "order_id"))
-            touched = store(lookup(nearby, cells, ["order_id", "slot"], "left_semi").distinct())
+        touched, earlier = self._timeline.last_appended(), self._timeline.appended_earlier()
+        with workspace(self._spark) as store, with_defaults(self._spark, DROP_SHUFFLES):
+            if earlier is not None:
+                cells = store(touched.select("order_id", "slot").distinct())
+                nearby = earlier.where(in_cells(cells, "order_id"))
+                touched = touched.unionByName(lookup(nearby, cells, ["order_id", "slot"], "left_semi"))
             self.matches.replace_keys(first_payments(touched), ["order_id", "order_date"], batch=batch)
 
     def result(self) -> DataFrame:
@@ -88,17 +91,31 @@ class PaymentMatch(StreamJob):
 
 
 def first_payments(timeline: DataFrame) -> DataFrame:
-    """For each order id and purchase time among different events, the first payment within the term, if any.
+    """For each different order id and purchase time, the first payment within the term, if any.
 
     It is sought within the minute of the purchase, and among the first payments of the later minutes. An order with
-    very many events is thus spread over tasks.
+    very many events is thus spread over tasks. Both searches start from one shuffle, so the timeline is read once.
     """
     cell = ["order_id", "slot"]
-    timed = timeline.withColumns({"minute": slot_of("at", 60), "paid_at": F.expr("IF(paid, at, NULL)")})
+    # If the minute could be null, the join would filter only one search by it, and the two could not share the shuffle.
+    minute = F.coalesce(slot_of("at", 60), F.lit(0))
+    timed = timeline.where("at IS NOT NULL").withColumn("minute", minute).repartition(*cell, "minute")
+
+    paid_at, placed_at = F.expr("IF(paid, at, NULL)"), F.expr("IF(paid, NULL, at)")
+    from_the_end = Window.partitionBy(*cell, "minute").orderBy(F.desc("at"), F.desc("paid"))
+    searched = timed.select(
+        "*",
+        F.min(paid_at).over(from_the_end).alias("soon"),
+        F.count(placed_at).over(from_the_end).alias("n_placed"),
+        F.lag(placed_at).over(from_the_end).eqNullSafe(F.col("at")).alias("is_repeat"),
+        F.lead("at").over(from_the_end).isNull().alias("opens_minute"),
+    )
+    soon = searched.where("NOT paid AND NOT is_repeat").select(*cell, "minute", "at", "soon")
+
     later_minutes = Window.partitionBy(*cell).orderBy(F.desc("minute")).rowsBetween(Window.unboundedPreceding, -1)
-    minutes = timed.groupBy(*cell, "minute").agg(F.min(F.min("paid_at")).over(later_minutes).alias("later"))
-    from_the_end = Window.partitionBy(*cell, "minute").orderBy(F.desc("at"))
-    soon = timed.withColumn("soon", F.min("paid_at").over(from_the_end)).where("NOT paid")
+    openings = searched.where("opens_minute").withColumn("later", F.min("soon").over(later_minutes))
+    minutes = openings.where("n_placed > 0").select(*cell, "minute", "later")
+
     purchases = soon.join(minutes, [*cell, "minute"]).withColumn("next", F.coalesce("soon", "later"))
     in_term = seconds_between("at", "next") <= PAYMENT_TERM_SECONDS
     return purchases.select(

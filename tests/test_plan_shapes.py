@@ -16,6 +16,7 @@ from cartlake.sinks.table import Batch, Table
 from cartlake.sources.catalog import SOURCES, SourceTables
 from cartlake.sources.exports import read_sources
 from cartlake.streaming.layers import GoldRevenue
+from cartlake.streaming.payments import PaymentMatch
 from cartlake.streaming.touched import in_cells, in_keys, rows_for
 from tests.stages import stages_of
 from tests.tables import frame
@@ -120,6 +121,23 @@ def test_batch_of_payments_shuffles_only_its_own_totals(as_if_large, tmp_path):
     assert job.result().collect() == [("AA", 9000.0)]
 
 
+def test_payment_match_reads_the_stored_events_once(as_if_large, tmp_path):
+    job = PaymentMatch(as_if_large, str(tmp_path))
+    time = "TIMESTAMP_NTZ '1970-01-01' AS at"
+
+    def n_rows_read(number, paid):
+        events = as_if_large.range(10_000).selectExpr("string(id) AS order_id", time, f"{paid} AS paid", "0L AS slot")
+        with stages_of(as_if_large) as stages:
+            job.apply(events, Batch("events", number))
+        return sum(stage.inputRecords() for stage in stages)
+
+    # The batch and its stored copy.
+    assert n_rows_read(0, paid=False) <= 20_000
+    # Also the earlier events, and three passes to list the batch's cells, count them and join them.
+    assert n_rows_read(1, paid=True) <= 60_000
+    assert job.result().groupBy("status").count().collect() == [("paid", 10_000)]
+
+
 def test_task_that_fills_every_section_of_bronze_does_not_hold_its_records(spark, tmp_path):
     content = "order_id,note\no1,one,cell too many\n" + "o2,fine\n" * 5000
     files = frame(

@@ -101,6 +101,18 @@ def test_payment_matches_orders_on_both_sides_of_its_arrival(spark, tmp_path, cr
     assert_same_rows(matches, expected + [("o1", time, None, "unpaid") for time in outside])
 
 
+def test_match_ignores_null_and_unreadable_rows_and_those_repeated_in_later_batches(spark, tmp_path):
+    times = [NOON, later(seconds=10), later(seconds=20), later(minutes=9)]
+    placed = [("o1", None, str(time)) for time in times] + [(None, None, str(NOON)), ("o2", None, "soon")]
+    orders = frame(ORDERS.schema, placed * 2 + [("o3", None, None)])
+    paid = [payment(1, 9.0, times[1]), payment(2, 9.0, later(minutes=5)), payment(3, 9.0, None), payment(4, None, NOON)]
+    payments = frame("order_payments", paid * 2 + [{"payment_value": 9.0, "paid_at": NOON}])
+    feeds = ([rows.limit(0), rows, rows] for rows in (orders, payments))
+    settled = [(times[1], "paid"), (times[1], "paid"), (later(minutes=5), "paid"), (None, "unpaid")]
+    expected = [("o1", time, *outcome) for time, outcome in zip(times, settled)]
+    assert_same_rows(PaymentMatch(spark, str(tmp_path)).replay(*feeds), expected)
+
+
 def test_alert_is_raised_by_the_clock_and_withdrawn_by_a_late_change(spark, tmp_path, crash_then_resume):
     def change(number, order, status, hours):
         return frame("order_changes", [(number, order, "upsert", None, status, None, later(hours=hours), NOON)])
